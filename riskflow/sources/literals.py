@@ -1,0 +1,15 @@
+"""Small results that Python already holds, such as coefficients or a list of versions, as DataFrames."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """Passed as Arrow, the rows become a constant of the plan. A list would start Python workers."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

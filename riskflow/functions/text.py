@@ -52,6 +52,12 @@ def split_fields(column: str, padding: str, separator: str = ",") -> Column:
     return F.when(F.col(column).rlike(f"[{_escaped(padding)}]"), stripped).otherwise(fields)
 
 
+def field_count(column: str, separator: str = ",") -> Column:
+    """How many fields :func:`split_fields` would give, without cutting the line."""
+    removed = F.length(column) - F.length(F.replace(column, F.lit(separator)))
+    return (removed / len(separator)).cast("int") + 1
+
+
 def column_name(header_field: Column) -> Column:
     """A header field as a column name: ASCII letters in lower case, spaces as underscores."""
     return F.translate(header_field, "ABCDEFGHIJKLMNOPQRSTUVWXYZ ", "abcdefghijklmnopqrstuvwxyz_")

@@ -7,6 +7,7 @@ from riskflow.functions.file_names import chunk_file_name, chunk_number
 from riskflow.operators.chunking import CHUNK_SIZE, assign_chunks, plan_chunks
 from riskflow.reporting import log
 from riskflow.schema import ACCOUNT_COLUMNS
+from riskflow.session import many_small_files
 from riskflow.sources.chunks import read_chunks
 from riskflow.sources.export import read_numbered_export
 from riskflow.storage.filesystem import Location, OwnFolder
@@ -53,4 +54,5 @@ def chunk_and_monitor(
 def gather_chunks(spark: SparkSession, folder: str, output: str, multiline: bool = False) -> DataFrame:
     """Store the rows of all chunk files below ``folder`` as one Parquet table, and return it."""
     check_apart(spark, folder, output)
-    return replace_parquet(read_chunks(spark, folder, multiline=multiline), output)
+    with many_small_files(spark):
+        return replace_parquet(read_chunks(spark, folder, multiline=multiline), output)

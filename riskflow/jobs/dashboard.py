@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from riskflow.operators import charts
 from riskflow.operators.figures import figures_by_column, figures_by_row, stack_figures
 from riskflow.schema import STATUSES
+from riskflow.session import many_small_files
 from riskflow.sources.chunks import read_chunks
 from riskflow.storage.outputs import check_apart, replace_parquet
 from riskflow.storage.scratch import materialized
@@ -18,9 +19,10 @@ def refresh_dashboard(spark: SparkSession, folder: str, output: str, multiline:
     one copy, so they agree even while files keep arriving.
     """
     check_apart(spark, folder, output)
-    shown = read_chunks(spark, folder, multiline=multiline).select(*charts.SCATTER_COLUMNS, "education", *STATUSES)
-    with materialized(shown, "dashboard") as accounts:
-        return replace_parquet(panels(accounts), output)
+    with many_small_files(spark):
+        shown = read_chunks(spark, folder, multiline=multiline).select(*charts.SCATTER_COLUMNS, "education", *STATUSES)
+        with materialized(shown, "dashboard") as accounts:
+            return replace_parquet(panels(accounts), output)
 
 
 def panels(accounts: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Bulk-loading staged CSV files into the warehouse's raw table, each file exactly once."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,26 +18,28 @@ from riskflow.storage.scratch import write_and_read
 RAW_TABLE = "accounts_raw"
 QUARANTINE_TABLE = "accounts_quarantine"
 
-_REJECT_TYPES = {
-    "file_path": "string",
+_REJECT_DETAILS = {
     "line_no": "bigint",
     "line_text": "string",
     "field_count": "int",
     "reason": "string",
     "bad_column": "string",
 }
-_SCHEMAS = {RAW_TABLE: f"{ACCOUNT_SCHEMA}, file_path string", QUARANTINE_TABLE: ddl(_REJECT_TYPES)}
+_SCHEMAS = {
+    RAW_TABLE: f"{ACCOUNT_SCHEMA}, file_path string, load_id string",
+    QUARANTINE_TABLE: f"file_path string, {ddl(_REJECT_DETAILS)}, load_id string",
+}
 
 
 def validate_stage(spark: SparkSession, stage: str, quarantine: str, separator: str = ",") -> DataFrame:
     """Load nothing, but store the lines that would not load in ``quarantine``, and return them."""
     check_apart(spark, stage, quarantine)
     checked = check_by_position(read_stage(spark, stage), separator=separator)
-    return replace_parquet(checked.where("reason IS NOT NULL").select(*_REJECT_TYPES), quarantine)
+    return replace_parquet(checked.where("reason IS NOT NULL").select("file_path", *_REJECT_DETAILS), quarantine)
 
 
 class RawLoader:
-    """The raw table and its quarantine. Beside their own columns both have ``file_path`` and ``load_no``.
+    """The raw table and its quarantine. Their rows name the ``file_path`` and ``load_id`` they came from.
 
     A load writes the list of its files, their rows and their rejected lines into one new folder, and
     then commits that folder. An interrupted load has thus loaded nothing, and the next one takes its
@@ -43,7 +47,6 @@ class RawLoader:
     """
 
     def __init__(self, namespace: Namespace):
-        self._spark = namespace.spark
         self._namespace = namespace
         self._location = namespace.location / "raw"
         self._log = CommitLog(self._location)
@@ -53,63 +56,68 @@ class RawLoader:
         files = lines.select("file_path").distinct()
         number = len(self._log)
         if number and not replace:
-            loaded = self.loaded_files()
+            loaded = self._loaded_files()
             files, lines = (rows.join(loaded, "file_path", "left_anti") for rows in (files, lines))
 
         folder = OwnFolder(self._location, "load")
         count = write_and_read(files, f"{folder.path}/files").count()
         if count or replace:
-            _routed(check_by_position(lines, separator=separator)).write.partitionBy("target").parquet(f"{folder.path}/lines")
-            self._log.add(number, {"folder": folder.name, "replaces": replace})
+            routed = _routed(check_by_position(lines, separator=separator))
+            routed.write.partitionBy("target").parquet(f"{folder.path}/lines")
+            self._log.add(number, {"load_id": folder.name, "replaces": replace})
         else:
             folder.remove()
-        self._register()
+        self.register_tables(replace)
         log.info("Loaded %d files into %s.%s", count, self._namespace.name, RAW_TABLE)
         return count
 
+    def register_tables(self, replace: bool = False) -> None:
+        """Bring the catalog's two tables in line with the committed loads."""
+        loads = self._loads()
+        for table, schema in _SCHEMAS.items():
+            if replace or not self._namespace.has(table):
+                self._namespace.create_or_replace(table, schema, f"{self._location.path}/{table}", "load_id")
+            folders = {load_id: f"{path}/lines/target={table}" for load_id, path in loads.items()}
+            self._namespace.set_partitions(table, "load_id", folders)
+
     def accounts(self) -> DataFrame:
         """The raw table's account columns."""
         return self._namespace.read(RAW_TABLE).select(*ACCOUNT_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """The quarantined lines, each with the reason why it did not load."""
-        return self._namespace.read(QUARANTINE_TABLE).select(*_REJECT_TYPES)
-
-    def loaded_files(self) -> DataFrame:
-        return self._spark.read.schema("file_path string").parquet(*(f"{path}/files" for path in self._loads().values()))
+        return self._namespace.read(QUARANTINE_TABLE).drop("load_id")
 
     def report(self) -> DataFrame:
         """Per loaded file, the rows and rejected lines that the two tables hold of it."""
-        entries = (
-            self.loaded_files()
-            .unionByName(self._namespace.read(RAW_TABLE).selectExpr("file_path", "1 AS loaded"), allowMissingColumns=True)
-            .unionByName(self.rejects().select("file_path", "line_no"), allowMissingColumns=True)
+        parts = (
+            self._loaded_files(),
+            self._namespace.read(RAW_TABLE).select("file_path", "load_id"),
+            self.rejects().select("file_path", "line_no"),
         )
-        return entries.groupBy("file_path").agg(
-            F.count("loaded").alias("loaded_rows"),
+        mentions = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
+        return mentions.groupBy("file_path").agg(
+            F.count("load_id").alias("loaded_rows"),
             F.count("line_no").alias("rejected_lines"),
             F.min("line_no").alias("first_rejected_line"),
         )
 
-    def _loads(self) -> dict[int, str]:
-        """The folders of the loads in force, by number: those from the last replacement on."""
+    def _loaded_files(self) -> DataFrame:
+        lists = (f"{path}/files" for path in self._loads().values())
+        return self._namespace.spark.read.schema("file_path string").parquet(*lists)
+
+    def _loads(self) -> dict[str, str]:
+        """The folders of the loads in force, which are those from the last replacement on."""
         loads = {}
-        for number, entry in enumerate(self._log.entries()):
+        for entry in self._log.entries():
             if entry["replaces"]:
                 loads.clear()
-            loads[number] = f"{self._location.path}/{entry['folder']}"
+            loads[entry["load_id"]] = f"{self._location.path}/{entry['load_id']}"
         return loads
 
-    def _register(self) -> None:
-        loads = self._loads()
-        for table, schema in _SCHEMAS.items():
-            self._namespace.create_or_replace(table, f"{schema}, load_no int", f"{self._location.path}/{table}", "load_no")
-            partitions = {number: f"{path}/lines/target={table}" for number, path in loads.items()}
-            self._namespace.add_partitions(table, "load_no", partitions)
-
 
 def _routed(checked: DataFrame) -> DataFrame:
     """Mark each line with its ``target`` table, so that one pass over the stage fills both."""
-    rejected_only = (f"if(reason IS NULL, NULL, {name}) AS {name}" for name in _REJECT_TYPES if name != "file_path")
+    details = (f"if(reason IS NULL, NULL, {name}) AS {name}" for name in _REJECT_DETAILS)
     target = f"if(reason IS NULL, '{RAW_TABLE}', '{QUARANTINE_TABLE}') AS target"
-    return checked.selectExpr(*ACCOUNT_COLUMNS, "file_path", *rejected_only, target)
+    return checked.selectExpr(*ACCOUNT_COLUMNS, "file_path", *details, target)

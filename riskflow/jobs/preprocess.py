@@ -6,7 +6,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.operators.cleaning import drop_incomplete, drop_repeats, fill_gaps, fill_with_means, parse_columns
+from riskflow.operators.cleaning import (
+    computed_once,
+    drop_incomplete,
+    drop_repeats,
+    fill_gaps,
+    fill_with_means,
+    parse_columns,
+)
 from riskflow.operators.features import clean_layout, preprocessed_layout, strict_layout
 from riskflow.operators.insights import category_summary
 from riskflow.operators.profiling import column_totals
@@ -36,7 +43,7 @@ def preprocess(spark: SparkSession, source: str, output: str, multiline: bool =
 
 def preprocess_strict(spark: SparkSession, source: str, output: str | None = None, multiline: bool = False) -> DataFrame:
     """Clean the export under the strict profile. With ``output``, the result is stored there as well."""
-    table = _strict(parse_columns(read_export(spark, source, multiline)))
+    table = _strict(computed_once(parse_columns(read_export(spark, source, multiline))))
     if output is None:
         return table
     check_apart(spark, source, output)

@@ -1,5 +1,6 @@
 """Training the default predictor on 80% of the accounts and judging it on the rest."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,13 +38,7 @@ def train_on_complete(spark: SparkSession, source: str, output: str | None = Non
     if output:
         check_apart(spark, source, output)
     with materialized(split_rows(parse_columns(read_export(spark, source, multiline))), "split") as rows:
-        gaps = missing_counts(rows, ACCOUNT_COLUMNS, weight=COPIES)
-        log_missing("Export", dict(gaps.select("column_name", "missing_count").collect()))
-        usable = F.coalesce(is_usable(), F.lit(False))
-        conditions = {"usable_rows": usable, "skipped_rows": ~usable, "test_rows": usable & (F.col("side") == TEST)}
-        sizes = rows.agg(*(F.sum(F.when(met, F.col(COPIES))).alias(name) for name, met in conditions.items())).first()
-        counts = {name: size or 0 for name, size in sizes.asDict().items()}
-        return _train_and_report(rows.where(usable), counts, output)
+        return _train_and_report(rows.where(is_usable()), _count_usable(rows), output)
 
 
 def train_on_filled(spark: SparkSession, source: str, output: str | None = None, multiline: bool = False) -> DataFrame:
@@ -93,6 +88,17 @@ def calibration_by(accounts: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _count_usable(rows: DataFrame) -> dict[str, int]:
+    """The sizes of the split. The same pass counts each column's missing values, which are reported."""
+    parts = rows.withColumn("part", F.when(is_usable(), F.col("side")).otherwise("skipped"))
+    sizes, missing = Counter(), Counter()
+    for part, name, gaps, size in missing_counts(parts, ACCOUNT_COLUMNS, ["part"], COPIES).collect():
+        sizes[part] = size
+        missing[name] += gaps
+    log_missing("Export", missing)
+    return {"usable_rows": sizes[TRAIN] + sizes[TEST], "skipped_rows": sizes["skipped"], "test_rows": sizes[TEST]}
+
+
 def _train_and_report(rows: DataFrame, counts: Mapping[str, int], output: str | None) -> DataFrame:
     spark = rows.sparkSession
     model = logistic.fit(rows.where(F.col("side") == TRAIN), weight=COPIES)
@@ -107,10 +113,11 @@ def _train_and_report(rows: DataFrame, counts: Mapping[str, int], output: str |
 
 def _measure(tested: DataFrame) -> Sequence[float | None]:
     """The test side's ``METRICS``; null unless both sides hold both labels."""
-    scores = metrics.valid_scores(tested, LABEL)
-    area = roc.exact_area(scores, ["side"], LABEL, weight=COPIES).where("auc_roc IS NOT NULL")
-    shares = metrics.weighted_metrics(metrics.confusion(scores, ["side"], LABEL, F.col("prediction"), COPIES))
-    return area.join(shares, "side").select(*METRICS).first() or [None] * len(METRICS)
+    with materialized(tested.select("side", LABEL, "probability", "prediction", COPIES), "scores") as stored:
+        scores = metrics.valid_scores(stored, LABEL)
+        area = roc.exact_area(scores, ["side"], LABEL, weight=COPIES).where("auc_roc IS NOT NULL")
+        shares = metrics.weighted_metrics(metrics.confusion(scores, ["side"], LABEL, F.col("prediction"), COPIES))
+        return area.join(shares, "side").select(*METRICS).first() or [None] * len(METRICS)
 
 
 def _predictions(scored: DataFrame) -> DataFrame:

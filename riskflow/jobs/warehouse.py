@@ -12,7 +12,7 @@ from riskflow.reporting import log_table
 from riskflow.schema import CATEGORY, LABEL, NEWEST_PAYMENT, READABLE_NAMES, ddl
 from riskflow.sources.stage import read_stage
 from riskflow.storage.catalog import Namespace
-from riskflow.storage.versioned import Version, VersionedTable, utc_now
+from riskflow.storage.versioned import VersionedTable, utc_now
 
 DEFAULT_NAMESPACE = "card_risk"
 CLEAN_TABLE = "accounts_clean"
@@ -28,14 +28,23 @@ class Warehouse:
 
     def build_clean(self, accounts: DataFrame) -> DataFrame:
         """Create or replace the clean table from raw accounts, and return it."""
-        return self._publish(self.clean.create(clean_layout(accounts)))
+        self.clean.create(clean_layout(accounts))
+        return self._publish_clean()
 
     def raise_payments(self, tag: str = "raise") -> DataFrame:
         """Commit a 10% raise of the newest payments to the clean table, once per ``tag``."""
         raise_payments(self.clean, tag=tag)
-        return self._publish(self.clean.current())
+        return self._publish_clean()
 
-    def _publish(self, version: Version) -> DataFrame:
+    def register_tables(self) -> None:
+        """Make the stored tables known to a catalog that is new, or behind their latest commits."""
+        self.raw.register_tables()
+        if self.clean.versions():
+            self._publish_clean()
+
+    def _publish_clean(self) -> DataFrame:
+        """Point the catalog at the current version. SQL needs plain files, so merged values are folded in."""
+        version = self.clean.compact()
         self.namespace.create_or_replace(CLEAN_TABLE, ddl(version.types), self.clean.snapshot_path(version))
         return self.namespace.read(CLEAN_TABLE)
 

@@ -1,6 +1,7 @@
 """The default predictor: an unpenalised logistic regression on the raw features."""
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -71,9 +72,9 @@ def fit(
     max_iterations: int = MAX_ITERATIONS,
 ) -> DefaultModel:
     """Fit to rows that have all features and a label of 0 or 1. A row counts ``weight`` times."""
-    lowest, highest = training.agg(F.min(label), F.max(label)).first()
-    if lowest == highest:
-        return DefaultModel(None, {}, [])
+    untrained = DefaultModel(None, {}, [])
+    if training.isEmpty():
+        return untrained
     examples = training.select(
         array_to_vector(feature_array(features)).alias("features"),
         F.col(label).alias("label"),
@@ -83,5 +84,7 @@ def fit(
         maxIter=max_iterations, tol=TOLERANCE, regParam=0.0, family="binomial", weightCol="weight"
     )
     fitted = regression.fit(examples)
+    if math.isinf(fitted.intercept):
+        return untrained
     coefficients = dict(zip(features, fitted.coefficients.toArray().tolist()))
     return DefaultModel(fitted.intercept, coefficients, list(fitted.summary.objectiveHistory))

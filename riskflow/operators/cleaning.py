@@ -19,6 +19,15 @@ def parse_columns(fields: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES) -
     )
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step that later filters cannot be pushed through.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. Where
+    those parse text, the parsing would be done again for every mention of a column.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")
+
+
 def fill_gaps(rows: DataFrame, values: Mapping[str, int]) -> DataFrame:
     """Replace the nulls of the named columns by fixed values. This works on streams too."""
     return rows.fillna(dict(values)) if values else rows

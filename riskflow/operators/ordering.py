@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 ROWS_PER_SLICE = 50_000
-MIN_SLICES, MAX_SLICES = 16, 50_000
+MIN_SLICES, MAX_SLICES = 256, 50_000
 
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 

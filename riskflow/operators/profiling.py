@@ -60,13 +60,15 @@ def per_column(
 
 def column_profile(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, gaps, mean and range of each integer column."""
+    types = dict(rows.dtypes)
 
     def measures(name: str) -> dict[str, str]:
         column = quoted(name)
+        total = _exact_sum(column) if types[name] == "bigint" else f"sum(CAST({column} AS double))"
         return {
             "value_count": f"count({column})",
             "null_count": f"count(*) - count({column})",
-            "mean_value": f"try_divide(CAST({_exact_sum(column)} AS double), count({column}))",
+            "mean_value": f"try_divide(CAST({total} AS double), count({column}))",
             "min_value": f"CAST(min({column}) AS bigint)",
             "max_value": f"CAST(max({column}) AS bigint)",
         }

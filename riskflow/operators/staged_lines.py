@@ -9,8 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.text import BYTE_ORDER_MARK, QUOTE, WHITE_SPACE, column_name, split_fields
-from riskflow.operators.cleaning import parse_columns
+from riskflow.functions.text import BYTE_ORDER_MARK, QUOTE, WHITE_SPACE, column_name, field_count, split_fields
+from riskflow.operators.cleaning import computed_once, parse_columns
 from riskflow.schema import ACCOUNT_TYPES, literal, quoted
 from riskflow.storage.scratch import materialize
 
@@ -34,19 +34,13 @@ def check_by_position(lines: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES
         f"WHEN {quoted(name)} IS NULL AND get(_fields, {place}) <> '' THEN {literal(name)}"
         for place, name in enumerate(types)
     )
-    return (
-        parse_columns(texts, types)
-        .selectExpr(
-            "*",
-            "size(_fields) AS field_count",
-            f"CASE WHEN size(_fields) <> {len(types)} THEN NULL {unreadable} END AS bad_column",
-        )
-        .withColumn(
-            "reason",
-            F.when(F.col("field_count") != len(types), "field_count").when(F.col("bad_column").isNotNull(), "bad_value"),
-        )
-        .drop("_fields")
+    checked = parse_columns(texts, types).selectExpr(
+        "* EXCEPT (_fields)",
+        "size(_fields) AS field_count",
+        f"CASE WHEN size(_fields) <> {len(types)} THEN NULL {unreadable} END AS bad_column",
     )
+    reason = F.when(F.col("field_count") != len(types), "field_count").when(F.isnotnull("bad_column"), "bad_value")
+    return computed_once(checked.withColumn("reason", reason))
 
 
 def header_report(lines: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES, separator: str = ",") -> DataFrame:
@@ -73,13 +67,12 @@ def bind_by_header(lines: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES, s
     them if they are few, and otherwise splits the partition of a very long file when it joins.
     """
     places = F.transform(_names_of(types), lambda name: (F.array_position("names", name) - 1).cast("int"))
-    layouts = _header_names(lines, separator).select("file_path", F.size("names").alias("width"), places.alias("places"))
-    layouts = materialize(layouts.where(F.array_max("places") >= 0), "layouts")
-    width = (F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(separator)))) / len(separator.encode()) + 1
+    headers = computed_once(_header_names(lines, separator)).where(F.arrays_overlap("names", _names_of(types)))
+    layouts = materialize(headers.select("file_path", F.size("names").alias("width"), places.alias("places")), "layouts")
     texts = (
         lines.where(F.col("line_no") != HEADER_LINE)
         .join(layouts, "file_path")
-        .where(width == F.col("width"))
+        .where(field_count("line_text", separator) == F.col("width"))
         .withColumn("_fields", split_fields("line_text", _PADDING + BYTE_ORDER_MARK, separator))
         .selectExpr(
             "file_path",

@@ -33,24 +33,22 @@ FROM card_feed FULL JOIN (SELECT file_path FROM feed_files) USING (file_path) GR
 def stream_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's stored statistics and anomalies per file after a recovery drill.
 
-    The monitor handles the first half of the day and stops. The second half arrives while it is down.
-    A new monitor on the same output catches up, and a third finds nothing to do.
+    The first half of the day has arrived when the monitor starts, and it is stopped after one file. The
+    second half arrives while it is down. A new monitor on the same output catches up with both, and a
+    third finds nothing to do.
     """
     reports = read_table(spark, data_dir, "card_feed")
     first, last = reports.agg(F.min("arrived_at"), F.max("arrived_at")).first()
     halfway = F.lit(first and (first + (last - first) / 2).isoformat()).cast("timestamp_ntz")
     work = scratch_folder(spark, "monitor").path
+    inbox, output = f"{work}/inbox", f"{work}/output"
 
-    def run_monitor() -> Monitor:
-        monitor = Monitor(spark, f"{work}/inbox", f"{work}/output")
-        monitor.job.drain()
-        return monitor
-
-    restore_feed(reports.where(F.col("arrived_at") <= halfway), f"{work}/inbox/early")
-    run_monitor()
-    restore_feed(reports.where(F.col("arrived_at") > halfway), f"{work}/inbox/late")
-    run_monitor()
-    monitor = run_monitor()
+    restore_feed(reports.where(F.col("arrived_at") <= halfway), f"{inbox}/early")
+    Monitor(spark, inbox, output, max_files=1).job.step()
+    restore_feed(reports.where(F.col("arrived_at") > halfway), f"{inbox}/late")
+    Monitor(spark, inbox, output).job.drain()
+    monitor = Monitor(spark, inbox, output)
+    monitor.job.drain()
 
     stored = monitor.anomalies().groupBy("file_path").agg(F.count("*").alias("n"), F.sum(NEWEST_PAYMENT).alias("paid"))
     anomalies = (

@@ -1,4 +1,7 @@
-"""The Spark session that the command line uses. Library functions work with any session."""
+"""Spark sessions and their settings. Library functions work with any session."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,3 +16,32 @@ def get_session(app_name: str = "riskflow") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a ``with`` block, and then put them back as they were."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for reading chunk files.
+
+    Left alone, Spark starts a task for each file that it looks up, and gives a scan task only 32 files
+    however small they are. Its output then consists of as many small files.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+    return session_settings(spark, settings)

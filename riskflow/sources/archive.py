@@ -6,48 +6,58 @@ any character and one file any share of the rows, so a restored file is called
 in several pieces. A restored name matches the chunk pattern exactly if the original name does.
 """
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+import re
+import uuid
+
+import pyarrow as pa
+from pyarrow import csv, fs
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.file_names import CHUNK_SUFFIX, file_name
 from riskflow.schema import ACCOUNT_COLUMNS
-from riskflow.storage.outputs import replace_csv_files
+from riskflow.storage.filesystem import Location
 
-LINES_PER_PIECE = 200_000
+LINES_PER_PIECE = 50_000
 
 
 def restore_feed(
     reports: DataFrame, folder: str, listing: DataFrame | None = None, lines_per_piece: int = LINES_PER_PIECE
-) -> None:
-    """Write the reports back to CSV files. Paths that only ``listing`` has become header-only files."""
-    places = reports.withColumn("piece", F.expr(f"line_no DIV {lines_per_piece:d}"))
-    counted = places.select("file_path", "piece", F.lit(1).alias("row_count"))
+) -> int:
+    """Write the reports back to CSV files, and return their number.
+
+    Paths that only ``listing`` has become files with just a header. A file is written under a hidden
+    name and then renamed, so it is never seen in part, and a task that is run again does no harm.
+    """
+    target = Location(reports.sparkSession, folder)
+    target.make_folder()
+    uri = target.arrow_uri
+
+    def write_piece(key: tuple[pa.Scalar, ...], lines: pa.Table) -> pa.Table:
+        path, piece = (part.as_py() for part in key)
+        original = path.rpartition("/")[2]
+        # The plain beginning of the name leaves out whatever would make Spark hide or unzip the file.
+        stem = re.match(r"([A-Za-z0-9][\w-]{0,80})?", original, re.ASCII).group()
+        suffix = CHUNK_SUFFIX if original.endswith(CHUNK_SUFFIX) else ""
+        name = f"{stem}~{hashlib.sha224(path.encode()).hexdigest()}~{piece}{suffix}"
+
+        system, root = fs.FileSystem.from_uri(uri)
+        draft = f"{root}/.{uuid.uuid4().hex}.draft"
+        with system.open_output_stream(draft) as stream:
+            csv.write_csv(lines.filter(lines["line_no"].is_valid()).sort_by("line_no").select(ACCOUNT_COLUMNS), stream)
+        system.move(draft, f"{root}/{name}")
+        return pa.table({"file_name": [name]})
+
+    rows = reports.select("file_path", "line_no", *ACCOUNT_COLUMNS)
     if listing is not None:
-        counted = counted.unionByName(listing.selectExpr("file_path", "0L AS piece", "0 AS row_count"))
-    files = counted.groupBy("file_path", "piece").agg(F.sum("row_count").alias("row_count"))
-    rows = (
-        places.repartition("file_path", "piece")
-        .withColumn("file_name", _restored_name())
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", *ACCOUNT_COLUMNS)
-    )
-    replace_csv_files(rows, files.withColumn("file_name", _restored_name()), folder)
+        rows = rows.unionByName(listing.select("file_path"), allowMissingColumns=True)
+    pieces = rows.withColumn("piece", F.expr(f"coalesce(line_no DIV {lines_per_piece:d}, 0)"))
+    return pieces.groupBy("file_path", "piece").applyInArrow(write_piece, "file_name string").count()
 
 
 def with_archived_paths(rows: DataFrame, archived: DataFrame) -> DataFrame:
     """Turn the ``file_path`` of restored files back into the one that ``archived`` has for them."""
-    paths = archived.select("file_path").distinct().withColumn("_key", _key())
+    paths = archived.select("file_path").distinct().withColumn("_key", F.sha2("file_path", 224))
     keyed = rows.withColumn("_key", F.regexp_extract(file_name(), "~([0-9a-f]+)~", 1)).drop("file_path")
     return keyed.join(paths, "_key").select(rows.columns)
-
-
-def _key() -> Column:
-    return F.sha2("file_path", 224)
-
-
-def _restored_name() -> Column:
-    """The stem is the name's plain beginning, which leaves out what Spark would hide or unzip."""
-    name = file_name()
-    stem = F.regexp_extract(name, r"\A([A-Za-z0-9][\w-]{0,80})?", 0)
-    suffix = F.when(name.endswith(CHUNK_SUFFIX), CHUNK_SUFFIX).otherwise("")
-    return F.concat(F.concat_ws("~", stem, _key(), F.col("piece").cast("string")), suffix)

@@ -17,24 +17,35 @@ class Namespace:
         self.location = Location(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {literal(self.location.path)}")
 
+    def has(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self._full_name(table))
+
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._full_name(table))
 
     def create_or_replace(self, table: str, schema: str, location: str, partitioned_by: str | None = None) -> None:
         """Declare a table over ``location``. A partitioned one is empty until it is given partitions."""
         name = self._full_name(table)
+        if self.has(table):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} was not made by this library, and dropping it could delete data")
+            self.spark.sql(f"DROP TABLE {name}")
         partitioning = f"PARTITIONED BY ({quoted(partitioned_by)})" if partitioned_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {partitioning} LOCATION {literal(location)}")
 
-    def add_partitions(self, table: str, column: str, locations: Mapping[int, str]) -> None:
-        """Append whole folders to a partitioned table. Partitions that it has already stay as they are."""
-        if locations:
-            partitions = " ".join(
-                f"PARTITION ({quoted(column)} = {value:d}) LOCATION {literal(location)}"
-                for value, location in locations.items()
-            )
-            self.spark.sql(f"ALTER TABLE {self._full_name(table)} ADD IF NOT EXISTS {partitions}")
+    def set_partitions(self, table: str, column: str, locations: Mapping[str, str]) -> None:
+        """Make a partitioned table consist of these folders, by partition value. No data is moved."""
+        name = self._full_name(table)
+        present = {row.partition.partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+
+        def partition(value: str) -> str:
+            return f"PARTITION ({quoted(column)} = {literal(value)})"
+
+        if surplus := present - locations.keys():
+            self.spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(partition, surplus))}")
+        if absent := locations.keys() - present:
+            added = " ".join(f"{partition(value)} LOCATION {literal(locations[value])}" for value in absent)
+            self.spark.sql(f"ALTER TABLE {name} ADD {added}")
 
     def _full_name(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"

@@ -4,6 +4,7 @@ A location means here what it means to Spark's readers and writers, whatever its
 credentials come from the cluster's configuration.
 """
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,9 +24,9 @@ class Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     @property
-    def uri(self) -> str:
-        """The path with its special characters escaped, as libraries other than Spark need it."""
-        return self._path.toUri().toASCIIString()
+    def arrow_uri(self) -> str:
+        """The same location for ``pyarrow.fs``, through which Python code in tasks reaches it."""
+        return re.sub(r"\As3[an]:", "s3:", self._path.toUri().toASCIIString())
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

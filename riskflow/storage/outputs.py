@@ -1,8 +1,8 @@
 """Job outputs that take the place of the previous run's: Parquet tables and named CSV files."""
 
-import re
 from collections.abc import Iterable
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from riskflow.storage.filesystem import Location
@@ -38,8 +38,7 @@ def replace_csv_files(rows: DataFrame, files: DataFrame, folder: str) -> None:
 
     ``rows`` holds ``file_name`` and the fields. Each file's rows must lie in one partition, and
     partitions must be sorted by ``file_name`` and then as the lines should be. ``files`` lists every
-    ``file_name`` once, with its ``row_count``; a count of 0 gives a file with only the header.
-    Names consist of ASCII letters, digits and ``_.~-``.
+    ``file_name`` once. Names consist of ASCII letters, digits and ``_.-``.
 
     Spark cannot name its output files. It therefore commits each into a hidden folder, from where
     tasks move it into place, so a stream that watches ``folder`` sees whole files only.
@@ -48,22 +47,15 @@ def replace_csv_files(rows: DataFrame, files: DataFrame, folder: str) -> None:
     _check_replaceable(target)
     writer = rows.withColumnRenamed("file_name", _PENDING).write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=0)
     writer.mode("overwrite").partitionBy(_PENDING).csv(target.path)
-    header = ",".join(name for name in rows.columns if name != "file_name") + "\n"
-    _move_into_place(files, re.sub(r"\As3[an]:", "s3:", target.uri), header)
+    _move_into_place(files, target.arrow_uri)
 
 
-def _move_into_place(files: DataFrame, folder_uri: str, header: str) -> None:
+def _move_into_place(files: DataFrame, folder_uri: str) -> None:
     def move(partition: Iterable[Row]) -> None:
         """Safe to repeat: a task that is run again finds some files already in place."""
-        from pyarrow import fs
-
         system, folder = fs.FileSystem.from_uri(folder_uri)
-        for name, row_count in partition:
+        for (name,) in partition:
             pending, final = f"{folder}/{_PENDING}={name}", f"{folder}/{name}"
-            if row_count == 0:
-                system.create_dir(pending)
-                with system.open_output_stream(f"{pending}/part-header", compression=None) as stream:
-                    stream.write(header.encode())
             for entry in system.get_file_info(fs.FileSelector(pending, allow_not_found=True)):
                 if entry.base_name.startswith("part-"):
                     system.move(entry.path, final)
@@ -72,7 +64,7 @@ def _move_into_place(files: DataFrame, folder_uri: str, header: str) -> None:
             if system.get_file_info(pending).type != fs.FileType.NotFound:
                 system.delete_dir(pending)
 
-    files.select("file_name", "row_count").foreachPartition(move)
+    files.select("file_name").foreachPartition(move)
 
 
 def _check_replaceable(folder: Location) -> None:

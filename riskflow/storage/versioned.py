@@ -109,8 +109,7 @@ class VersionedTable:
     ) -> Version:
         """Set columns, on all rows or those matching ``where``, unless ``tag`` is already committed.
 
-        A column takes the type of its new value. Without assignments, this folds the overlay of
-        earlier merges into a plain snapshot.
+        A column takes the type of its new value.
         """
         for version in self.versions():
             if version.tag == tag:
@@ -154,6 +153,13 @@ class VersionedTable:
             version = replace(base, number=number, committed_at=pending[tag], tag=tag, overlay=overlay)
             self._log.add(number, version.to_entry())
 
+    def compact(self) -> Version:
+        """The current state as a plain snapshot: a new version with the same rows, if it had an overlay."""
+        current = self.current()
+        if current.overlay is None:
+            return current
+        return self._commit_snapshot(self._rows(current), current.number + 1, "compact", None, None, current.committed_at)
+
     def diff(self, before: Version, after: Version, column: str, keep: Sequence[str] = ()) -> DataFrame:
         """The rows whose ``column`` differs between two versions: ``keep``, ``before`` and ``after``."""
         old = self._rows(before).select(_ROW, F.col(column).alias("before"))

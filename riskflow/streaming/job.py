@@ -5,28 +5,33 @@ Starting a job on a folder that was used before carries on from there.
 """
 
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskflow.session import many_small_files, session_settings
 from riskflow.sources.literals import literal_rows
 from riskflow.storage.filesystem import Location
 from riskflow.storage.live_table import LiveTable, Transform
 
 TRIGGER_SECONDS = 5.0
 
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.05
+_NO_SECOND_TRIGGER = 30 * 24 * 3600
 # Every state partition writes a file per batch, which is waste for a figure of a few dozen rows.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start. ``result`` reads what it has stored so far, at any time."""
+    """A stream that is ready to start.
+
+    ``result`` reads what it has stored so far, at any time. ``settings`` hold for this query alone,
+    which takes a copy of the session's settings as it starts.
+    """
 
     spark: SparkSession
     writer: DataStreamWriter
@@ -38,25 +43,36 @@ class StreamJob:
         """Look for input at this interval, or with ``None`` handle what is there and then end."""
         trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", f"{self.output}/_checkpoint").trigger(**trigger)
-        with _session_settings(self.spark, self.settings):
+        with session_settings(self.spark, self.settings):
             return writer.start()
 
     def drain(self) -> DataFrame:
         """Handle all input that is there now, stop, and return the result."""
-        self.start(None).awaitTermination()
-        return self.result()
+        return self._run(None, StreamingQuery.awaitTermination)
+
+    def step(self) -> DataFrame:
+        """Handle one micro-batch, stop even if input remains, and return the result."""
+        return self._run(_NO_SECOND_TRIGGER, lambda query: _wait(query, lambda: query.lastProgress is not None))
 
     def run_until(self, stop: threading.Event, trigger_seconds: float = TRIGGER_SECONDS) -> DataFrame:
         """Run until ``stop`` is set, let the batch in hand finish, and return the result."""
-        query = self.start(trigger_seconds)
-        try:
-            while not stop.is_set() and not query.awaitTermination(_POLL_SECONDS):
-                pass
-            finished = _last_batch(query)
-            while query.isActive and query.status["isTriggerActive"] and _last_batch(query) == finished:
-                query.awaitTermination(_POLL_SECONDS)
-        finally:
-            query.stop()
+
+        def supervise(query: StreamingQuery) -> None:
+            _wait(query, stop.is_set)
+            finished = _last_trigger(query)
+            _wait(query, lambda: not query.status["isTriggerActive"] or _last_trigger(query) != finished)
+
+        return self._run(trigger_seconds, supervise)
+
+    def _run(self, trigger_seconds: float | None, supervise: Callable[[StreamingQuery], object]) -> DataFrame:
+        with many_small_files(self.spark):
+            query = self.start(trigger_seconds)
+            try:
+                supervise(query)
+            finally:
+                query.stop()
+        if failure := query.exception():
+            raise failure
         return self.result()
 
 
@@ -102,19 +118,12 @@ def read_appended(spark: SparkSession, table: str, schema: StructType) -> DataFr
     return spark.read.schema(schema).parquet(table).select(schema.names)
 
 
-def _last_batch(query: StreamingQuery) -> str | None:
-    progress = query.lastProgress
-    return progress.timestamp if progress else None
+def _wait(query: StreamingQuery, condition: Callable[[], bool]) -> None:
+    """Return once the condition holds or the query has ended."""
+    while not condition() and not query.awaitTermination(_POLL_SECONDS):
+        pass
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need to hold only for that moment."""
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def _last_trigger(query: StreamingQuery) -> str | None:
+    progress = query.lastProgress
+    return progress.timestamp if progress else None

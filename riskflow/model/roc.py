@@ -62,7 +62,7 @@ def approximate_area(
         F.array(quantiles(0), quantiles(1)).alias("by_label"),
     )
     keys = [*by, "all_positives", "all_negatives"]
-    thinned = sketches.select(*keys, F.posexplode("by_label").alias(label, score)).withColumn(score, F.explode_outer(score))
+    thinned = sketches.select(*keys, F.posexplode("by_label").alias(label, score)).withColumn(score, F.explode(score))
     wins = _join_blocks(_with_tied_pairs(_counts_per_score(thinned, keys, label, score)), keys, score)
     return _as_area(wins, keys).selectExpr(*by, "all_positives AS positives", "all_negatives AS negatives", "auc_roc")
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskflow.functions.draws import DEFAULT_SEED, uniform_draw
 from riskflow.operators.profiling import per_column
 from riskflow.schema import ID, quoted
+from riskflow.sources.literals import literal_rows
 
 PERCENT_LEVELS = (1, 25, 50, 75, 95, 99)
 MAX_PARTIAL_RESULTS = 10_000
@@ -51,8 +52,10 @@ def distinct_customers(reports: DataFrame, segment: str, key: str = ID, log2_ent
         .groupBy(segment)
         .agg(F.count("*").alias("records"), F.theta_sketch_agg(key, log2_entries).alias("sketch"))
     )
+    even_without_rows = literal_rows(reports.sparkSession, [("All", 0)], "segment string, records bigint")
     return (
         sketches.select(F.explode(F.array(segment, F.lit("All"))).alias("segment"), "records", "sketch")
+        .unionByName(even_without_rows, allowMissingColumns=True)
         .groupBy("segment")
         .agg(
             F.sum("records").alias("total_records"),

@@ -13,7 +13,7 @@ Transform = Callable[[DataFrame], DataFrame]
 
 
 class LiveTable:
-    """Readers always get the state after some whole batch, and a repeated batch is ignored.
+    """Readers always get the state after some whole batch, and a repeated batch changes nothing.
 
     :meth:`replace` suits small results. :meth:`upsert` suits those that grow with the stream, and
     needs ``combine``: an aggregation that reduces rows with the same key to one row of the same
@@ -54,10 +54,11 @@ class LiveTable:
         return self._combine(rows) if len(folders) > 1 else rows
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole content."""
-        number, last_batch, _ = self._state()
-        if batch_id > last_batch:
-            self._commit(number, batch_id, {self._write(rows): 1})
+        """Make ``rows`` the whole content.
+
+        A repeated batch is written again, because Spark saves a stream's state only as its rows are read.
+        """
+        self._commit(len(self._log), batch_id, {self._write(rows): 1})
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert the rows with new keys and combine the others with what the table holds."""

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskflow.schema import quoted
+from riskflow.sql_text import quoted
 
 
 def row_sum(columns: Sequence[str]) -> Column:

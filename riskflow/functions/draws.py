@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskflow.schema import quoted
+from riskflow.sql_text import quoted
 
 DEFAULT_SEED = 42
 

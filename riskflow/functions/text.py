@@ -7,7 +7,7 @@ into the JVM per column builds a plan many times faster than one call per operat
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskflow.schema import quoted
+from riskflow.sql_text import quoted
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 QUOTE = '"'

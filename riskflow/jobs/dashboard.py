@@ -27,10 +27,11 @@ def refresh_dashboard(spark: SparkSession, folder: str, output: str, multiline:
 
 def panels(accounts: DataFrame) -> DataFrame:
     """The summary cards and the data of the four charts."""
+    occupied_bins = charts.histogram(accounts).where("account_count > 0")
     return stack_figures(
         "panel",
         figures_by_column(charts.summary_cards(accounts), "item").withColumn("topic", F.lit("cards")),
-        figures_by_row(charts.histogram(accounts).where("account_count > 0"), "credit_dist", ["bin_no"], "account_count"),
+        figures_by_row(occupied_bins, "credit_dist", ["bin_no"], "account_count"),
         figures_by_row(charts.scatter_points(accounts), "age_credit", charts.SCATTER_COLUMNS, "point_count"),
         figures_by_row(charts.default_share_by(accounts), "edu_default", ["education"], "default_share"),
         figures_by_row(charts.status_profile(accounts), "pay_status", ["status_column"], "avg_status"),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from riskflow.operators.staged_lines import check_by_position
 from riskflow.reporting import log
-from riskflow.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA, ddl
+from riskflow.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA
 from riskflow.sources.stage import read_stage
+from riskflow.sql_text import ddl
 from riskflow.storage.catalog import Namespace
 from riskflow.storage.commit_log import CommitLog
 from riskflow.storage.filesystem import OwnFolder
@@ -102,6 +103,13 @@ class RawLoader:
             F.min("line_no").alias("first_rejected_line"),
         )
 
+    def outcomes(self) -> DataFrame:
+        """How many lines were ``loaded``, and how many were rejected for each reason and column."""
+        rejected = self.rejects().selectExpr("reason AS outcome", "bad_column")
+        loaded = self.accounts().select(F.lit("loaded").alias("outcome"))
+        lines = rejected.unionByName(loaded, allowMissingColumns=True)
+        return lines.groupBy("outcome", "bad_column").agg(F.count("*").alias("line_count"))
+
     def _loaded_files(self) -> DataFrame:
         lists = (f"{path}/files" for path in self._loads().values())
         return self._namespace.spark.read.schema("file_path string").parquet(*lists)

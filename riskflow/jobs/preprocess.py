@@ -41,7 +41,9 @@ def preprocess(spark: SparkSession, source: str, output: str, multiline: bool =
     return table
 
 
-def preprocess_strict(spark: SparkSession, source: str, output: str | None = None, multiline: bool = False) -> DataFrame:
+def preprocess_strict(
+    spark: SparkSession, source: str, output: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Clean the export under the strict profile. With ``output``, the result is stored there as well."""
     table = _strict(computed_once(parse_columns(read_export(spark, source, multiline))))
     if output is None:

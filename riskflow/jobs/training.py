@@ -21,16 +21,19 @@ from riskflow.model.dataset import (
 from riskflow.operators.cleaning import drop_repeats, fill_gaps, parse_columns
 from riskflow.operators.profiling import column_totals, missing_counts
 from riskflow.reporting import log, log_missing, log_table
-from riskflow.schema import ACCOUNT_COLUMNS, FEATURES, ID, LABEL, ddl
+from riskflow.schema import ACCOUNT_COLUMNS, FEATURES, ID, LABEL
 from riskflow.sources.export import read_export
 from riskflow.sources.literals import literal_rows
+from riskflow.sql_text import ddl
 from riskflow.storage.outputs import check_apart, replace_parquet
 from riskflow.storage.scratch import materialize, materialized
 
 METRICS = ("auc_roc", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
 
 
-def train_on_complete(spark: SparkSession, source: str, output: str | None = None, multiline: bool = False) -> DataFrame:
+def train_on_complete(
+    spark: SparkSession, source: str, output: str | None = None, multiline: bool = False
+) -> DataFrame:
     """Train on the export's complete, labelled rows as they are. Returns one row of counts and metrics.
 
     With ``output``, the model's ``coefficients`` and the test side's ``predictions`` are stored below it.

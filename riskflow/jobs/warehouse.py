@@ -9,8 +9,9 @@ from riskflow.operators import insights
 from riskflow.operators.features import clean_layout
 from riskflow.operators.figures import figures_by_column, figures_by_row, stack_figures
 from riskflow.reporting import log_table
-from riskflow.schema import CATEGORY, LABEL, NEWEST_PAYMENT, READABLE_NAMES, ddl
+from riskflow.schema import CATEGORY, LABEL, NEWEST_PAYMENT, READABLE_NAMES
 from riskflow.sources.stage import read_stage
+from riskflow.sql_text import ddl
 from riskflow.storage.catalog import Namespace
 from riskflow.storage.versioned import VersionedTable, utc_now
 

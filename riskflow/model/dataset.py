@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.draws import DEFAULT_SEED, uniform_draw
-from riskflow.schema import FEATURES, LABEL, quoted
+from riskflow.schema import FEATURES, LABEL
+from riskflow.sql_text import quoted
 
 TEST_SHARE = 0.2
 TRAIN, TEST = "train", "test"

@@ -99,6 +99,16 @@ def confusion_by_cut_off(scores: DataFrame, by: Sequence[str], label: str) -> Da
     return swept.where("threshold_percent > 0").withColumn("accuracy", accuracy)
 
 
+def calibration(scores: DataFrame, by: Sequence[str], label: str, bands: int = 10) -> DataFrame:
+    """The claimed chance of default beside the observed rate, in equal bands of probability."""
+    band = F.least(F.floor(F.col("probability") * bands), F.lit(bands - 1)).cast("int")
+    return scores.groupBy(*by, band.alias("band_no")).agg(
+        F.count("*").alias("scored_rows"),
+        F.avg("probability").alias("predicted_rate"),
+        F.avg(label).alias("actual_rate"),
+    )
+
+
 def _outcome_counts(label: str, prediction: Column, weight: str | None = None) -> list[Column]:
     outcome, copies = F.col(label) * 2 + prediction, F.col(weight) if weight else F.lit(1)
     return [

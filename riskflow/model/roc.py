@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from riskflow.model.dataset import has_label
 from riskflow.operators.ordering import running_sums, sampled_slices
 from riskflow.operators.sketches import with_bounded_tasks
-from riskflow.schema import FEATURES, LABEL, literal, quoted
+from riskflow.schema import FEATURES, LABEL
+from riskflow.sql_text import literal, quoted
 
 CURVE_POINTS = 1000
 

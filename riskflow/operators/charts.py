@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from riskflow.functions.bands import equal_width_bin
 from riskflow.operators.cleaning import drop_incomplete
 from riskflow.operators.profiling import per_column
-from riskflow.schema import LABEL, LIMIT, STATUSES, quoted
+from riskflow.schema import LABEL, LIMIT, STATUSES
+from riskflow.sql_text import quoted
 
 HISTOGRAM_BINS = 50
 SCATTER_COLUMNS = ("age", LIMIT, LABEL)

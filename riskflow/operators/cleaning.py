@@ -4,19 +4,15 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from riskflow.functions.text import integer_sql
+from riskflow.functions.text import parse_integer
 from riskflow.operators.profiling import column_totals
-from riskflow.schema import ACCOUNT_TYPES, FEATURES, quoted
+from riskflow.schema import ACCOUNT_TYPES, FEATURES
+from riskflow.sql_text import quoted
 
 
 def parse_columns(fields: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES) -> DataFrame:
     """Turn the named text columns into integers, null where unreadable. Other columns pass through."""
-    return fields.selectExpr(
-        *(
-            f"{integer_sql(quoted(name), types[name])} AS {quoted(name)}" if name in types else quoted(name)
-            for name in fields.columns
-        )
-    )
+    return fields.withColumns({name: parse_integer(name, sql_type) for name, sql_type in types.items()})
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

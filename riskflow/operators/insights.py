@@ -5,8 +5,9 @@ before the shuffle, so the size of a group does not matter.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.functions.arithmetic import rounded_percent, row_sum
@@ -35,8 +36,8 @@ def default_rate_by_each(accounts: DataFrame, dimensions: Sequence[str], label:
         F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in dimensions)).alias("dimension_name"),
         *_default_counts(label),
     )
-    segment = F.coalesce(*(F.col(name).cast("string") for name in dimensions), F.lit("null"))
-    return _with_default_rate(counts.select("dimension_name", segment.alias("segment"), "total_clients", "default_count"))
+    segment = F.coalesce(*(F.col(name).cast("string") for name in dimensions), F.lit("null")).alias("segment")
+    return _with_default_rate(counts.select("dimension_name", segment, "total_clients", "default_count"))
 
 
 def payment_totals(accounts: DataFrame, label: str = LABEL) -> DataFrame:
@@ -72,6 +73,18 @@ def monthly_profile_by_outcome(accounts: DataFrame) -> DataFrame:
     return outcomes.agg(F.array(*months).alias("months")).select("default_next_month", F.inline("months"))
 
 
+def roll_rates(accounts: DataFrame, statuses: Sequence[str] = STATUSES) -> DataFrame:
+    """How often each payment status was followed by each other a month later, and its share of those moves.
+
+    The window runs over the counted pairs of status codes, not over accounts.
+    """
+    pairs = (F.expr(f"struct({older} AS from_status, {newer} AS to_status)") for newer, older in pairwise(statuses))
+    moves = accounts.select(F.inline(F.array(*pairs))).dropna()
+    counts = moves.groupBy("from_status", "to_status").agg(F.count("*").alias("move_count"))
+    all_moves = F.sum("move_count").over(Window.partitionBy("from_status"))
+    return counts.withColumn("roll_rate", F.col("move_count") / all_moves)
+
+
 def _default_counts(label: str) -> list[Column]:
     return [F.count("*").alias("total_clients"), F.sum(label).alias("default_count")]
 

@@ -45,19 +45,27 @@ def slices_from(starts: DataFrame, order: Column) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def running_sums(rows: DataFrame, by: Sequence[str], order: Column, slices: Column, columns: Sequence[str]) -> DataFrame:
+def running_sums(
+    rows: DataFrame, by: Sequence[str], order: Column, slices: Column, columns: Sequence[str]
+) -> DataFrame:
     """Add ``<column>_so_far``, the sum up to and including each row, and ``<column>_overall``.
 
     ``order`` must be unique within a group of ``by``, and ``slices`` must never fall as it rises.
     """
-    return _running(rows, by, order, slices, columns, F.sum, lambda before, within: F.coalesce(before + within, before, within))
+    return _running(rows, by, order, slices, columns, F.sum, _sum_of_known)
 
 
-def running_minima(rows: DataFrame, by: Sequence[str], order: Column, slices: Column, columns: Sequence[str]) -> DataFrame:
+def running_minima(
+    rows: DataFrame, by: Sequence[str], order: Column, slices: Column, columns: Sequence[str]
+) -> DataFrame:
     """Like :func:`running_sums`, with the lowest value in place of the sum."""
     return _running(rows, by, order, slices, columns, F.min, F.least)
 
 
+def _sum_of_known(first: Column, second: Column) -> Column:
+    return F.coalesce(first + second, first, second)
+
+
 def _running(
     rows: DataFrame,
     by: Sequence[str],

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.text import blank_sql, integer_sql
-from riskflow.schema import ACCOUNT_TYPES, literal, quoted
+from riskflow.schema import ACCOUNT_TYPES
+from riskflow.sql_text import literal, quoted
 
 
 @dataclass(frozen=True)

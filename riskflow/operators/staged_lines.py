@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from riskflow.functions.text import BYTE_ORDER_MARK, QUOTE, WHITE_SPACE, column_name, field_count, split_fields
 from riskflow.operators.cleaning import computed_once, parse_columns
-from riskflow.schema import ACCOUNT_TYPES, literal, quoted
+from riskflow.schema import ACCOUNT_TYPES
+from riskflow.sql_text import literal, quoted
 from riskflow.storage.scratch import materialize
 
 HEADER_LINE = 1
@@ -68,10 +69,10 @@ def bind_by_header(lines: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES, s
     """
     places = F.transform(_names_of(types), lambda name: (F.array_position("names", name) - 1).cast("int"))
     headers = computed_once(_header_names(lines, separator)).where(F.arrays_overlap("names", _names_of(types)))
-    layouts = materialize(headers.select("file_path", F.size("names").alias("width"), places.alias("places")), "layouts")
+    layouts = headers.select("file_path", F.size("names").alias("width"), places.alias("places"))
     texts = (
         lines.where(F.col("line_no") != HEADER_LINE)
-        .join(layouts, "file_path")
+        .join(materialize(layouts, "layouts"), "file_path")
         .where(field_count("line_text", separator) == F.col("width"))
         .withColumn("_fields", split_fields("line_text", _PADDING + BYTE_ORDER_MARK, separator))
         .selectExpr(
@@ -83,6 +84,24 @@ def bind_by_header(lines: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES, s
     return parse_columns(texts, types)
 
 
+def copied_files(lines: DataFrame) -> DataFrame:
+    """The files with the same lines as a file whose path sorts first. A load would count their rows twice.
+
+    A file's fingerprint is the sum of 120 bits of each numbered line's SHA-256. A sum can be taken in
+    parts and in any order, so the lines are neither sorted nor shuffled.
+    """
+    digests = lines.select("file_path", F.sha2(F.concat_ws(":", "line_no", "line_text"), 256).alias("digest"))
+    halves = (F.expr(f"sum(CAST(conv(substr(digest, {start}, 15), 16, 10) AS decimal(28,0)))") for start in (1, 16))
+    sums = digests.groupBy("file_path").agg(F.count("*").alias("line_count"), F.struct(*halves).alias("content"))
+    files = materialize(sums, "fingerprints")
+    originals = files.groupBy("content").agg(F.min("file_path").alias("copy_of"), F.count("*").alias("files"))
+    return (
+        files.join(materialize(originals.where("files > 1"), "originals"), "content")
+        .where("file_path <> copy_of")
+        .select("file_path", "copy_of", "line_count")
+    )
+
+
 def _header_names(lines: DataFrame, separator: str) -> DataFrame:
     names = F.transform(split_fields("line_text", _PADDING + BYTE_ORDER_MARK, separator), column_name)
     return lines.where(F.col("line_no") == HEADER_LINE).select("file_path", names.alias("names"))

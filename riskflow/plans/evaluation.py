@@ -78,7 +78,9 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.weighted_metrics(_confusion(spark, data_dir))
 
 
-CLASSIFICATION_METRICS_SQL = f"WITH {_SCORES}, {_CLASSES} SELECT name AS model_name, {_WEIGHTED} FROM classes GROUP BY name"
+CLASSIFICATION_METRICS_SQL = f"""
+WITH {_SCORES}, {_CLASSES} SELECT name AS model_name, {_WEIGHTED} FROM classes GROUP BY name
+"""
 
 
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +110,19 @@ FROM tried GROUP BY name, percent_no
 """
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's probabilities can be taken at face value, which no ranking measure shows."""
+    return metrics.calibration(_scores(spark, data_dir), _MODEL, _OUTCOME)
+
+
+SCORE_CALIBRATION_SQL = f"""
+WITH {_SCORES}
+SELECT name AS model_name, CAST(least(floor(score * 10), 9) AS INTEGER) AS band_no, count(*) AS scored_rows,
+       avg(score) AS predicted_rate, avg(label) AS actual_rate
+FROM scores GROUP BY ALL
+"""
+
+
 def baseline_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of two rules that a model must beat: nobody defaults, and whoever is two months late does."""
     labelled = read_table(spark, data_dir, "card_accounts").where(has_label())

@@ -3,15 +3,18 @@
 from pyspark.sql import SparkSession
 
 from riskflow.sources.archive import restore_feed
-from riskflow.sources.export import write_export
+from riskflow.sources.export import ROWS_PER_PART, write_export
 from riskflow.sources.tables import read_table
 from riskflow.storage.scratch import scratch_folder
 
 
 def export_files(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with ``card_export`` as CSV parts. Its fields may hold line breaks."""
-    folder = scratch_folder(spark, "export").path
-    write_export(read_table(spark, data_dir, "card_export"), folder)
+    """A new folder with ``card_export`` as CSV parts.
+
+    Fields may hold line breaks, so a part is read by one task, and there is at least one for each core.
+    """
+    export, folder = read_table(spark, data_dir, "card_export"), scratch_folder(spark, "export").path
+    write_export(export, folder, min(export.count() // spark.sparkContext.defaultParallelism + 1, ROWS_PER_PART))
     return folder
 
 

@@ -87,5 +87,20 @@ MONTHLY_PROFILE_BY_OUTCOME_SQL = " UNION ALL ".join(
 )
 
 
+def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where accounts go from each payment status in a month: who catches up, and who falls further behind."""
+    return insights.roll_rates(_accounts(spark, data_dir))
+
+
+STATUS_ROLL_RATES_SQL = """
+SELECT from_status, to_status, count(*) AS move_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY from_status) AS roll_rate
+FROM (SELECT unnest([pay_6, pay_5, pay_4, pay_3, pay_2]) AS from_status,
+             unnest([pay_5, pay_4, pay_3, pay_2, pay_0]) AS to_status
+      FROM card_accounts)
+WHERE from_status IS NOT NULL AND to_status IS NOT NULL GROUP BY from_status, to_status
+"""
+
+
 def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_accounts").withColumn(CATEGORY, limit_category())

@@ -86,7 +86,9 @@ def stream_payment_anomalies(spark: SparkSession, data_dir: str, threshold: int
     return records.payment_alerts(*_feed_and_output(spark, data_dir), threshold).drain()
 
 
-STREAM_PAYMENT_ANOMALIES_SQL = "SELECT file_path, line_no, id, pay_amt1, limit_bal FROM card_feed WHERE pay_amt1 > 50000"
+STREAM_PAYMENT_ANOMALIES_SQL = """
+SELECT file_path, line_no, id, pay_amt1, limit_bal FROM card_feed WHERE pay_amt1 > 50000
+"""
 
 
 def stream_trigger_stats(spark: SparkSession, data_dir: str) -> DataFrame:

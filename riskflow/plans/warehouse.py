@@ -7,6 +7,7 @@ from riskflow.jobs.loading import validate_stage
 from riskflow.jobs.warehouse import Warehouse, run_warehouse
 from riskflow.operators import staged_lines
 from riskflow.plans import shared_sql as sql
+from riskflow.plans.inputs import export_files
 from riskflow.schema import ACCOUNT_COLUMNS, ACCOUNT_TYPES
 from riskflow.sources.stage import read_stage
 from riskflow.sources.tables import read_table, table_path
@@ -15,6 +16,7 @@ from riskflow.storage.scratch import scratch_folder
 _PADDING = """' "' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"""
 _PLACES = {name: place for place, name in enumerate(ACCOUNT_COLUMNS, start=1)}
 _EXPECTED = str(list(ACCOUNT_COLUMNS))
+_UNREADABLE = " ".join(f"WHEN fields[{at}] <> '' AND {name} IS NULL THEN '{name}'" for name, at in _PLACES.items())
 
 _CHECKED_LINES = f"""
 split AS (
@@ -25,9 +27,7 @@ typed AS (
     FROM split),
 checked AS MATERIALIZED (
     SELECT *,
-           CASE WHEN len(fields) <> 25 THEN NULL
-                {sql.each(lambda name: f"WHEN fields[{_PLACES[name]}] <> '' AND {name} IS NULL THEN '{name}'", joined_by=" ")}
-           END AS bad_column,
+           CASE WHEN len(fields) <> 25 THEN NULL {_UNREADABLE} END AS bad_column,
            len(fields) = 25 AND bad_column IS NULL AS loads
     FROM typed)
 """
@@ -150,6 +150,36 @@ SELECT file_path, line_no, {sql.each(lambda name: f"{sql.as_integer(name, ACCOUN
 """
 
 
+def duplicate_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged files that repeat another one line for line under a different path."""
+    return staged_lines.copied_files(_stage(spark, data_dir))
+
+
+DUPLICATE_STAGE_FILES_SQL = """
+SELECT file_path, min(file_path) OVER (PARTITION BY content) AS copy_of, len(content) AS line_count
+FROM (SELECT file_path, list((line_no, line_text) ORDER BY line_no) AS content FROM stage_lines GROUP BY file_path)
+QUALIFY file_path <> copy_of
+"""
+
+
+def stage_and_load_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the export on a stage as CSV files, load it, and count its lines by outcome and offending column."""
+    loader = Warehouse(spark, *_new_warehouse(spark)).raw
+    loader.load(read_stage(spark, export_files(spark, data_dir)))
+    return loader.outcomes()
+
+
+STAGE_AND_LOAD_EXPORT_SQL = rf"""
+WITH stage_lines AS (
+    SELECT 2 AS line_no, unnest(string_split_regex(record, '\r\n?|\n')) AS line_text
+    FROM (SELECT concat_ws(',', {sql.each(lambda name: f"coalesce({name}, '')")}) AS record FROM card_export)),
+{_CHECKED_LINES}
+SELECT CASE WHEN loads THEN 'loaded' WHEN len(fields) <> 25 THEN 'field_count' ELSE 'bad_value' END AS outcome,
+       bad_column, count(*) AS line_count
+FROM checked GROUP BY ALL
+"""
+
+
 def _stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stage(spark, table_path(data_dir, "stage_lines"))
 

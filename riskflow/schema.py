@@ -1,6 +1,6 @@
 """The account record: its columns, their types and the names they get once cleaned."""
 
-from collections.abc import Mapping
+from riskflow.sql_text import ddl
 
 ID = "id"
 LIMIT = "limit_bal"
@@ -15,6 +15,8 @@ NEWEST_STATUS, NEWEST_BILL, NEWEST_PAYMENT = STATUSES[0], BILLS[0], PAYMENTS[0]
 FEATURES = (LIMIT, "sex", "education", "marriage", "age", *STATUSES, *BILLS, *PAYMENTS)
 ACCOUNT_COLUMNS = (ID, *FEATURES, LABEL)
 ACCOUNT_TYPES = {name: "bigint" if name == ID else "int" for name in ACCOUNT_COLUMNS}
+ACCOUNT_SCHEMA = ddl(ACCOUNT_TYPES)
+ACCOUNT_TEXT_SCHEMA = ddl(dict.fromkeys(ACCOUNT_COLUMNS, "string"))
 
 # The columns that cleaned tables show under a more readable name.
 READABLE_NAMES = {
@@ -26,22 +28,3 @@ READABLE_NAMES = {
 }
 
 CATEGORY = "credit_limit_category"
-
-
-def quoted(name: str) -> str:
-    """A column, table or namespace name in the form that SQL text needs."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def literal(text: str) -> str:
-    """A string constant in the form that SQL text needs."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def ddl(types: Mapping[str, str]) -> str:
-    """A schema string for the given column names and SQL types."""
-    return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in types.items())
-
-
-ACCOUNT_SCHEMA = ddl(ACCOUNT_TYPES)
-ACCOUNT_TEXT_SCHEMA = ddl(dict.fromkeys(ACCOUNT_COLUMNS, "string"))

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
-from riskflow.schema import ACCOUNT_COLUMNS, quoted
+from riskflow.schema import ACCOUNT_COLUMNS
 from riskflow.sources.numbering import number_lines
+from riskflow.sql_text import quoted
 from riskflow.storage.filesystem import Location
 from riskflow.storage.outputs import CSV_WRITE_OPTIONS
 
+ROWS_PER_PART = 1_000_000
+
 
 def read_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The 25 account fields as text, found by their header names in any case and order.
@@ -34,9 +37,9 @@ def read_numbered_export(spark: SparkSession, path: str, multiline: bool = False
     return spark.read.parquet(path).select("row_no", *ACCOUNT_COLUMNS)
 
 
-def write_export(accounts: DataFrame, path: str) -> None:
+def write_export(accounts: DataFrame, path: str, rows_per_part: int = ROWS_PER_PART) -> None:
     """Write the 25 account fields as CSV parts with a header into a new folder, such as a stage."""
-    accounts.select(*ACCOUNT_COLUMNS).write.options(**CSV_WRITE_OPTIONS).csv(path)
+    accounts.select(*ACCOUNT_COLUMNS).write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=rows_per_part).csv(path)
 
 
 def _column_name(header: str) -> str:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskflow.schema import literal, quoted
+from riskflow.sql_text import literal, quoted
 from riskflow.storage.filesystem import Location
 
 

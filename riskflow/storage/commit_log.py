@@ -17,13 +17,19 @@ class CommitLog:
 
     def __init__(self, table: Location):
         self._folder = table / "_commits"
-        self._length = sum(name.endswith(".json") for name in self._folder.names())
+        self._length = 0
         self._entries: list[Entry] = []
 
     def __len__(self) -> int:
-        while self._file(self._length).exists():
-            self._length += 1
-        return self._length
+        """Numbers have no gaps, so probes at doubling distances find the end without listing the folder."""
+        length, step = self._length, 1
+        while step:
+            if self._file(length + step - 1).exists():
+                length, step = length + step, step * 2
+            else:
+                step //= 2
+        self._length = length
+        return length
 
     def __getitem__(self, number: int) -> Entry:
         return json.loads(self._file(number).read_text())
@@ -37,7 +43,8 @@ class CommitLog:
         """Commit. ``number`` is the log's length at the time the writer read the table.
 
         If someone else has committed since, that number is taken and ``FileExistsError`` is raised,
-        so that neither change is lost unnoticed.
+        so that neither change is lost unnoticed. Only HDFS also decides between two writers that commit
+        in the same instant; elsewhere, give a table one writer at a time.
         """
         self._file(number).create_text(json.dumps(entry))
 

@@ -11,8 +11,8 @@ Snapshot rows carry a hidden number that they keep through all versions. Two ver
 compared row by row even though the data has no key: ids repeat or are missing.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 from itertools import groupby
@@ -20,8 +20,8 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskflow.schema import ddl
 from riskflow.sources.literals import literal_rows
+from riskflow.sql_text import ddl
 from riskflow.storage.commit_log import CommitLog, Entry
 from riskflow.storage.filesystem import Location, OwnFolder
 
@@ -45,7 +45,7 @@ class Version:
     snapshot: str
     overlay: str | None = None
     overlay_key: str | None = None
-    overlay_columns: Sequence[str] = ()
+    overlay_columns: list[str] = field(default_factory=list)
 
     def to_entry(self) -> Entry:
         return asdict(self) | {"committed_at": self.committed_at.isoformat()}
@@ -98,7 +98,7 @@ class VersionedTable:
     def create(self, rows: DataFrame, committed_at: datetime | None = None) -> Version:
         """Create or replace the table. Its history starts anew."""
         numbered = rows.withColumn(_ROW, F.monotonically_increasing_id())
-        return self._commit_snapshot(numbered, len(self._log), "create", None, committed_at)
+        return self._commit_snapshot(numbered, "create", follows=None, committed_at=committed_at)
 
     def update(
         self,
@@ -121,7 +121,7 @@ class VersionedTable:
         if where is not None:
             assignments = {name: F.when(where, value).otherwise(F.col(name)) for name, value in assignments.items()}
         updated = self._rows(current).withColumns(dict(assignments))
-        return self._commit_snapshot(updated, current.number + 1, "update", tag, committed_at, current.committed_at)
+        return self._commit_snapshot(updated, "update", current, tag, committed_at)
 
     def merge(self, changes: DataFrame, key: str, columns: Sequence[str], commits: Mapping[str, datetime]) -> None:
         """Set ``columns`` on the rows whose ``key`` is in ``changes``, as one version per commit.
@@ -138,7 +138,7 @@ class VersionedTable:
         base = self.current()
         _check_columns(base, [key, *columns])
         _check_order(base, list(pending.values()))
-        if base.overlay and (base.overlay_key, list(base.overlay_columns)) != (key, list(columns)):
+        if base.overlay and (base.overlay_key, base.overlay_columns) != (key, list(columns)):
             base = replace(base, snapshot=self._write(self._rows(base), "snapshot"), overlay=None)
         base = replace(base, operation="merge", overlay_key=key, overlay_columns=list(columns))
 
@@ -158,7 +158,7 @@ class VersionedTable:
         current = self.current()
         if current.overlay is None:
             return current
-        return self._commit_snapshot(self._rows(current), current.number + 1, "compact", None, None, current.committed_at)
+        return self._commit_snapshot(self._rows(current), "compact", current)
 
     def diff(self, before: Version, after: Version, column: str, keep: Sequence[str] = ()) -> DataFrame:
         """The rows whose ``column`` differs between two versions: ``keep``, ``before`` and ``after``."""
@@ -221,15 +221,15 @@ class VersionedTable:
     def _commit_snapshot(
         self,
         rows: DataFrame,
-        number: int,
         operation: str,
-        tag: str | None,
-        committed_at: datetime | None,
-        not_before: datetime = datetime.min,
+        follows: Version | None,
+        tag: str | None = None,
+        committed_at: datetime | None = None,
     ) -> Version:
+        number, earliest = (follows.number + 1, follows.committed_at) if follows else (len(self._log), datetime.min)
         snapshot = self._write(rows, "snapshot")
-        moment = _in_utc(committed_at) if committed_at else max(utc_now(), not_before)
-        version = Version(number, moment, operation, tag, dict(rows.drop(_ROW).dtypes), snapshot, overlay_columns=[])
+        moment = _in_utc(committed_at) if committed_at else max(utc_now(), earliest)
+        version = Version(number, moment, operation, tag, dict(rows.drop(_ROW).dtypes), snapshot)
         self._log.add(number, version.to_entry())
         return version
 
@@ -266,7 +266,7 @@ def _in_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def _check_columns(version: Version, names: Sequence[str] | Mapping[str, Column]) -> None:
+def _check_columns(version: Version, names: Iterable[str]) -> None:
     if unknown := [name for name in names if name not in version.types]:
         raise ValueError(f"the table has no column {', '.join(unknown)}")
 

@@ -1,9 +1,12 @@
 """The monitor: statistics and unusually high payments for every CSV file that arrives in a folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.operators import activity
+from riskflow.reporting import log
 from riskflow.sources.chunks import watch_chunks, watch_listing
 from riskflow.streaming.job import StreamJob, append_batch, read_appended
 
@@ -34,13 +37,17 @@ class Monitor:
 
     def totals(self) -> DataFrame:
         """The stored sums, one row per file and batch."""
-        schema = self._rows.select("file_path", *activity.TOTALS).schema
+        schema = self._rows.select("file_path", *activity.TOTALS).schema.add("batch_id", "long")
         return read_appended(self._spark, self._statistics, schema)
 
     def statistics(self) -> DataFrame:
         """Per file: its records, mean newest bill, defaults and anomalies."""
         return activity.statistics(activity.add_up(self.totals(), "file_path"), "file_path")
 
+    def batch_statistics(self) -> DataFrame:
+        """The same figures per micro-batch, over all the files that it held."""
+        return activity.statistics(activity.add_up(self.totals(), "batch_id"), "batch_id")
+
     def anomalies(self) -> DataFrame:
         """The file, id, payment and limit of every anomaly."""
         return read_appended(self._spark, self._anomalies, _anomalies_in(self._rows).schema)
@@ -51,6 +58,9 @@ class Monitor:
             totals = activity.add_up(batch, "file_path")
             append_batch(totals.withColumn("avg_bill_amt1", activity.mean_bill()), self._statistics, batch_id)
             append_batch(_anomalies_in(batch), self._anomalies, batch_id)
+            if log.isEnabledFor(logging.INFO):
+                summary = activity.add_up(batch.withColumn("batch_id", F.lit(batch_id)), "batch_id")
+                log.info("Stored %s", activity.statistics(summary, "batch_id").first())
         finally:
             batch.unpersist()
 

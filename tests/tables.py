@@ -21,7 +21,10 @@ DIRTY_FIELDS = (
     *("2147483647.9", "2147483648", "-2147483648.9", "-2147483649", "9223372036854775807", "9" * 45),
     *("5\N{NO-BREAK SPACE}", "\N{FULLWIDTH DIGIT FIVE}", "\x015", "5\x7f", "5\x00", "5\x85", "\x0c6\x0b"),
 )
-FIELDS_THAT_NEED_QUOTES = ("12,500", '"8"', '"', 'say "no"', "\\", '\\"', "3\n", "\r\n9", "8\r", "1\n2", "remark " * 900)
+FIELDS_THAT_NEED_QUOTES = (
+    *("12,500", '"8"', '"', 'say "no"', "\\", '\\"'),
+    *("3\n", "\r\n9", "8\r", "1\n2", "a long remark, " * 500),
+)
 
 _ARROW_TYPES = {
     "int": pa.int32(),

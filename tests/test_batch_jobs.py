@@ -25,8 +25,8 @@ def test_preprocessing_fills_before_it_removes_repeats_and_reports(spark, tmp_pa
     for _ in range(2):
         preprocess.preprocess(spark, source, str(tmp_path / "clean"))
     assert_rows(spark.read.parquet(str(tmp_path / "clean")).select("age"), [(20,), (51,), (30,)])
-    for expected in ("Export, columns: id bigint", "age: 1", "sex: none", "Preprocessed table, first rows", "3 of 5 rows"):
-        assert expected in caplog.text
+    reports = ("Export, columns: id bigint", "age: 1", "sex: none", "Preprocessed table, first rows", "3 of 5 rows")
+    assert [report for report in reports if report not in caplog.text] == []
 
 
 def test_means_are_exact_and_cut_toward_zero(spark):

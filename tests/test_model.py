@@ -177,7 +177,7 @@ def test_nothing_is_learned_without_both_outcomes(spark, tmp_path, labels):
 
     assert_rows(models.default_model_fit(spark, folder), [])
     assert_rows(models.default_model_convergence(spark, folder), [])
-    assert_rows(models.default_model_predictions(spark, folder).select("probability", "prediction"), [(None, None)] * count)
+    assert_rows(models.default_model_predictions(spark, folder).drop("id", "label", "side"), [(None, None)] * count)
     assert_rows(models.default_model_by_education(spark, folder).select("predicted_rate"), [(None,)] * bool(count))
     assert_rows(streams.stream_score_accounts(spark, folder), [("a.csv", 2, 1, True, None, None)])
     for query in (models.default_model_report, models.preprocess_and_train):
@@ -218,7 +218,8 @@ def test_measures_agree_with_spark_s_evaluators(spark, medium_data):
     assert area == pytest.approx(BinaryClassificationEvaluator(numBins=0).evaluate(judged), rel=1e-12)
     _, *found = metrics.weighted_metrics(metrics.confusion(scores, [], "actual_label", predicted_label())).first()
     names = ("accuracy", "weightedPrecision", "weightedRecall", "f1")
-    assert found == pytest.approx([MulticlassClassificationEvaluator(metricName=name).evaluate(judged) for name in names])
+    expected = [MulticlassClassificationEvaluator(metricName=name).evaluate(judged) for name in names]
+    assert found == pytest.approx(expected)
 
 
 def test_the_area_survives_more_pairs_than_64_bits_hold(spark):

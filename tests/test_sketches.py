@@ -55,7 +55,7 @@ def test_the_sample_is_made_of_different_rows_and_looks_like_the_whole(spark, da
     for place in (2, 3, 4):
         drawn, whole = (sorted(row[place] for row in rows) for rows in (sample, eligible))
         for cut in set(whole):
-            assert bisect_right(drawn, cut) / len(drawn) == pytest.approx(bisect_right(whole, cut) / len(whole), abs=0.08)
+            assert abs(bisect_right(drawn, cut) / len(drawn) - bisect_right(whole, cut) / len(whole)) <= 0.08
 
 
 def test_the_sample_depends_on_the_seed_and_not_on_the_partitioning(spark):

@@ -78,7 +78,8 @@ def test_chunk_folders_are_read_at_any_depth_by_name(spark, tmp_path):
     write_csv(tmp_path / "a" / "credit_chunk_1.csv", [])
     for stray in ("credit_chunk_2.csv.tmp", "Credit_Chunk_3.CSV"):
         write_csv(tmp_path / "a" / stray, [account(id=9)])
-    assert_rows(chunks.read_chunks(spark, str(tmp_path)).select("id", "limit_bal"), [(1, 120_000), (2, None), (None, None)])
+    accounts = chunks.read_chunks(spark, str(tmp_path))
+    assert_rows(accounts.select("id", "limit_bal"), [(1, 120_000), (2, None), (None, None)])
 
 
 def test_streamed_reports_know_their_line_and_arrival(spark, tmp_path):

@@ -78,7 +78,10 @@ def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
 
 
 def counting_table(spark, folder, **options):
-    return LiveTable(spark, str(folder), COUNTS, lambda rows: rows.groupBy("key").agg(F.sum("count").alias("count")), **options)
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("count").alias("count"))
+
+    return LiveTable(spark, str(folder), COUNTS, add_up, **options)
 
 
 def test_upserts_add_up_ignore_repeated_batches_and_leave_few_folders(spark, tmp_path):

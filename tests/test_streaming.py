@@ -127,6 +127,7 @@ def test_a_crash_between_the_monitor_s_two_tables_leaves_one_copy_in_each(spark,
     forget_last_batch(output)
     restarted = Monitor(spark, str(inbox), str(output))
     assert_rows(by_name(restarted.job.drain()), STATISTICS)
+    assert_rows(restarted.batch_statistics(), [(0, 3, 15.5, 1, 1)])
     assert_rows(by_name(restarted.anomalies()), [("a.csv", 2, 50_001, 10_000)])
 
 

@@ -120,4 +120,5 @@ def test_corrections_resumed_after_a_stop_apply_no_commit_twice(spark, tmp_path,
         payments.apply_corrections(VersionedTable(spark, str(tmp_path)), corrections, commits)
     assert [version.tag for version in table.versions()] == [None, "1", "4", "5", "2", "6", "7", "8"]
     trail = payments.payment_changes(table).withColumn("tag", F.col("tag").cast("bigint"))
-    assert_matches_sql(trail.toDF("version_no", "id", "pay_amt1_before", "pay_amt1_after"), awkward_data, VERSION_CHANGES_SQL)
+    renamed = trail.toDF("version_no", "id", "pay_amt1_before", "pay_amt1_after")
+    assert_matches_sql(renamed, awkward_data, VERSION_CHANGES_SQL)

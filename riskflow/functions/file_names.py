@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 # Chunk number N is delivered as credit_chunk_N.csv.
 CHUNK_PREFIX = "credit_chunk_"
 CHUNK_SUFFIX = ".csv"
-CHUNK_GLOB = f"{CHUNK_PREFIX}*{CHUNK_SUFFIX}"
+CHUNK_NAME = CHUNK_PREFIX + "{}" + CHUNK_SUFFIX
+CHUNK_GLOB = CHUNK_NAME.format("*")
 
 _NUMBERED_CHUNK = rf"\A\Q{CHUNK_PREFIX}\E(0|[1-9][0-9]{{0,8}})\Q{CHUNK_SUFFIX}\E\z"
 

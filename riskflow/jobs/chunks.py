@@ -1,12 +1,10 @@
 """Cutting an export into chunk files, monitoring them, and gathering them into one table again."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskflow.functions.file_names import chunk_file_name, chunk_number
-from riskflow.operators.chunking import CHUNK_SIZE, assign_chunks, plan_chunks
+from riskflow.functions.file_names import CHUNK_NAME, chunk_number
+from riskflow.operators.chunking import CHUNK_SIZE, arrange_in_runs, plan_chunks, run_length
 from riskflow.reporting import log
-from riskflow.schema import ACCOUNT_COLUMNS
 from riskflow.session import many_small_files
 from riskflow.sources.chunks import read_chunks
 from riskflow.sources.export import read_numbered_export
@@ -26,13 +24,10 @@ def write_chunks(
     check_apart(spark, source, output)
     export = read_numbered_export(spark, source, multiline)
     chunks = materialize(plan_chunks(export, chunk_size), "chunks")
-    rows = (
-        assign_chunks(export, chunks, chunk_size)
-        .withColumn("file_name", chunk_file_name(F.col("chunk_no")))
-        .sortWithinPartitions("file_name", "row_no")
-        .select("file_name", *ACCOUNT_COLUMNS)
-    )
-    replace_csv_files(rows, chunks, output)
+    count = chunks.count()
+    per_run = run_length(count, chunk_size, spark.sparkContext.defaultParallelism)
+    rows = arrange_in_runs(export, chunks, count, per_run).drop("row_no")
+    replace_csv_files(rows, output, CHUNK_NAME, files=count, files_per_run=per_run, rows_per_file=chunk_size)
     return chunks
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskflow.model.dataset import has_label
-from riskflow.operators.ordering import running_sums, sampled_slices
+from riskflow.operators.ordering import SLICE, running_sums, slice_evenly
 from riskflow.operators.sketches import with_bounded_tasks
 from riskflow.schema import FEATURES, LABEL
 from riskflow.sql_text import literal, quoted
@@ -23,7 +23,7 @@ def curve(scores: DataFrame, by: Sequence[str], label: str, score: str = "probab
     """At each distinct score, the defaults caught and the false alarms among the rows at or above it."""
     downward = -F.col(score)
     counts = _counts_per_score(scores, by, label, score)
-    reached = running_sums(counts, by, downward, sampled_slices(scores, downward), ["positives", "negatives"])
+    reached = running_sums(slice_evenly(counts, downward, like=scores), by, downward, ["positives", "negatives"])
     return reached.select(
         *by,
         F.col(score).alias("threshold"),
@@ -39,7 +39,7 @@ def exact_area(
 ) -> DataFrame:
     """``positives``, ``negatives`` and ``auc_roc`` per group; the area is null without both labels."""
     counts = _counts_per_score(scores, by, label, score, weight)
-    return _as_area(_pair_wins(counts, by, score, sampled_slices(scores, F.col(score))), by)
+    return _as_area(_pair_wins(slice_evenly(counts, F.col(score), like=scores), by, score), by)
 
 
 def approximate_area(
@@ -78,7 +78,8 @@ def feature_areas(accounts: DataFrame, features: Sequence[str] = FEATURES, label
         "0 AS value, 0L AS positives, 0L AS negatives"
     )
     # The upper half of a 32-bit value makes at most 2**16 slices of 2**16 values, without a sample.
-    return _as_area(_pair_wins(counts.unionByName(every_feature), by, "value", F.shiftright("value", 16)), by)
+    sliced = counts.unionByName(every_feature).withColumn(SLICE, F.shiftright("value", 16))
+    return _as_area(_pair_wins(sliced, by, "value"), by)
 
 
 def _counts_per_score(
@@ -90,10 +91,10 @@ def _counts_per_score(
     )
 
 
-def _pair_wins(counts: DataFrame, by: Sequence[str], score: str, slices: Column) -> DataFrame:
+def _pair_wins(sliced: DataFrame, by: Sequence[str], score: str) -> DataFrame:
     """Scores are joined into slices and slices into groups, so no task sorts a whole group."""
-    per_slice = _join_blocks(_with_tied_pairs(counts).withColumn("_slice", slices), [*by, "_slice"], score)
-    return _join_blocks(per_slice, by, "_slice")
+    per_slice = _join_blocks(_with_tied_pairs(sliced), [*by, SLICE], score)
+    return _join_blocks(per_slice, by, SLICE)
 
 
 def _with_tied_pairs(counts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.operators.ordering import running_sums, sampled_slices
+from riskflow.operators.ordering import running_sums, slice_evenly
 from riskflow.schema import ID, LABEL, LIMIT, NEWEST_BILL, NEWEST_PAYMENT
 
 HIGH_PAYMENT = 50_000
@@ -52,8 +52,7 @@ def statistics(totals: DataFrame, key: str) -> DataFrame:
 def running_bill_average(file_totals: DataFrame) -> DataFrame:
     """The record count and mean bill over each file and all that arrived before it."""
     arrival = F.struct("arrived_at", "file_path")
-    slices = sampled_slices(file_totals, arrival)
-    so_far = running_sums(file_totals, [], arrival, slices, ["total_records", "bill_sum", "bill_count"])
+    so_far = running_sums(slice_evenly(file_totals, arrival), [], arrival, ["total_records", "bill_sum", "bill_count"])
     return so_far.select(
         "file_path",
         F.col("total_records_so_far").alias("records_so_far"),

@@ -1,12 +1,13 @@
 """Cutting an ordered table into numbered chunks of equal size, with one shuffle of the wide rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.file_names import chunk_file_name
-from riskflow.operators.ordering import MAX_SLICES, running_sums, sampled_slices, slices_from
+from riskflow.operators.ordering import MAX_SLICES, SLICE, running_sums, slice_at, slice_evenly
 
 CHUNK_SIZE = 1000
+ROWS_PER_TASK = 1_000_000
 
 
 def plan_chunks(rows: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
@@ -17,9 +18,9 @@ def plan_chunks(rows: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     if chunk_size < 1:
         raise ValueError("a chunk holds at least one row")
     numbers, order = rows.select("row_no", F.lit(1).alias("rows")), F.col("row_no")
-    ranked = running_sums(numbers, [], order, sampled_slices(numbers, order), ["rows"])
     return (
-        ranked.withColumn("chunk_no", F.expr(f"(rows_so_far - 1) DIV {chunk_size:d}"))
+        running_sums(slice_evenly(numbers, order), [], order, ["rows"])
+        .withColumn("chunk_no", F.expr(f"(rows_so_far - 1) DIV {chunk_size:d}"))
         .groupBy("chunk_no")
         .agg(
             chunk_file_name(F.col("chunk_no")).alias("file_name"),
@@ -30,15 +31,17 @@ def plan_chunks(rows: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     )
 
 
-def assign_chunks(rows: DataFrame, chunks: DataFrame, chunk_size: int, max_slices: int = MAX_SLICES) -> DataFrame:
-    """Add ``chunk_no`` as planned in ``chunks``. Each chunk ends up whole in one partition.
+def run_length(chunk_count: int, chunk_size: int, cores: int) -> int:
+    """How many chunks one task should write: few enough to busy all cores, within the limit on slices."""
+    return max(min(chunk_count // cores, ROWS_PER_TASK // chunk_size), chunk_count // MAX_SLICES) + 1
 
-    The order is cut at the first row of every n-th chunk. A row's place within its slice then gives
-    its chunk, and no chunk crosses a slice.
+
+def arrange_in_runs(rows: DataFrame, chunks: DataFrame, chunk_count: int, chunks_per_run: int) -> DataFrame:
+    """Give each task one ``run`` of consecutive chunks, sorted by ``row_no``.
+
+    Runs are numbered from 0 and begin where the plan ``chunks`` says that a chunk does. Cutting a run
+    into pieces of the chunk size therefore gives exactly the planned chunks.
     """
-    chunks_per_slice = chunks.count() // max_slices + 1
-    starts = chunks.groupBy(F.expr(f"chunk_no DIV {chunks_per_slice}")).agg(F.min("first_row_no").alias("start"))
-    sliced = rows.withColumn("_slice", slices_from(starts.select("start"), F.col("row_no")))
-    placed = sliced.withColumn("_place", F.row_number().over(Window.partitionBy("_slice").orderBy("row_no")))
-    chunk_no = F.expr(f"(_slice - 1L) * {chunks_per_slice} + (_place - 1) DIV {chunk_size:d}")
-    return placed.select(*rows.columns, chunk_no.alias("chunk_no"))
+    runs = chunks.groupBy(F.expr(f"chunk_no DIV {chunks_per_run:d}").alias("run")).agg(F.min("first_row_no"))
+    numbered = slice_at(rows, F.col("row_no"), runs.where("run > 0").drop("run")).withColumnRenamed(SLICE, "run")
+    return numbered.repartitionById(chunk_count // chunks_per_run + 1, "run").sortWithinPartitions("run", "row_no")

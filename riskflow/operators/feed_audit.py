@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskflow.functions.bands import limit_category
 from riskflow.functions.file_names import chunk_number, folder_name
 from riskflow.operators.activity import HIGH_PAYMENT, is_high_payment
-from riskflow.operators.ordering import running_minima
+from riskflow.operators.ordering import SLICE, running_minima
 from riskflow.schema import ACCOUNT_COLUMNS, CATEGORY, ID, LABEL, NEWEST_PAYMENT
 
 
@@ -19,9 +19,8 @@ def delivery_report(files: DataFrame) -> DataFrame:
     named = files.select(folder_name().alias("folder"), chunk_number().alias("chunk_no"), "arrived_at")
     downward = -F.col("chunk_no")
     # Chunk numbers are unique in a folder and below 2**30: at most 2**15 slices of 2**15 chunks.
-    chunks = running_minima(
-        named.where("chunk_no IS NOT NULL"), ["folder"], downward, F.shiftright(downward, 15), ["arrived_at"]
-    )
+    sliced = named.where("chunk_no IS NOT NULL").withColumn(SLICE, F.shiftright(downward, 15))
+    chunks = running_minima(sliced, ["folder"], downward, ["arrived_at"])
     everything = chunks.unionByName(named.where("chunk_no IS NULL"), allowMissingColumns=True)
     return everything.groupBy("folder").agg(
         F.count("chunk_no").alias("chunk_files"),

@@ -1,65 +1,66 @@
 """Running sums and minima over an order, for groups of any size.
 
 An ordinary window gives each group to one task, which fails when a group is a whole table or a
-third of it. Here the order is cut into *slices*. Windows run inside each slice, and a second window
-over just one summary row per slice carries the result from slice to slice.
+third of it. Here the order is cut into *slices*, whose number a row carries in the column ``SLICE``.
+Windows run inside each slice, and a second window over just one summary row per slice carries the
+result from slice to slice.
 """
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+SLICE = "_slice"
 ROWS_PER_SLICE = 50_000
-MIN_SLICES, MAX_SLICES = 256, 50_000
+MIN_SLICES, MAX_SLICES = 200, 50_000
 
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def sampled_slices(rows: DataFrame, order: Column) -> Column:
-    """An expression that numbers slices of similar size along ``order``, cut at a sample of ``rows``.
+def slice_evenly(rows: DataFrame, order: Column, like: DataFrame | None = None) -> DataFrame:
+    """Cut ``order`` into slices of similar size, at a sample of the rows or of a cheaper table ``like`` them.
 
     The sample decides only how evenly work is spread. Once drawn it is a constant of the plan, so a
     row falls into the same slice in every task, including those that are run again.
     """
-    total = rows.count()
+    values = (rows if like is None else like).select(order)
+    total = values.count()
     slices = min(max(total // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
-    return slices_from(rows.select(order).sample(min(slices / max(total, 1), 1.0), seed=0), order)
+    return slice_at(rows, order, values.sample(min(slices / max(total, 1), 1.0), seed=0))
 
 
-def slices_from(starts: DataFrame, order: Column) -> Column:
-    """An expression that counts the values of ``starts`` at or below ``order``, by binary search.
+def slice_at(rows: DataFrame, order: Column, starts: DataFrame) -> DataFrame:
+    """Give each row, as its slice, the number of values in ``starts`` that lie at or below ``order``.
 
     ``starts`` has one column. Its values become part of the plan, so the caller keeps their number
-    near ``MAX_SLICES`` at most.
+    near ``MAX_SLICES`` at most. They are searched as a binary tree with one projection per level,
+    which Spark compiles, as it would not a loop over an array.
     """
-    values = F.sort_array(F.collect_set("start"))
-    count, encoded = starts.toDF("start").agg(F.size(values), F.to_json(values, _EXACT_JSON)).first()
-    edges = F.from_json(F.lit(encoded), ArrayType(starts.schema[0].dataType), _EXACT_JSON)
-    steps = F.lit([1 << bit for bit in reversed(range(max(count.bit_length(), 1)))])
+    in_order = F.to_json(F.sort_array(F.collect_set("start")), _EXACT_JSON)
+    edges = json.loads(starts.toDF("start").agg(in_order).first()[0])
+    edge_type, node = ArrayType(starts.schema[0].dataType), F.col(SLICE)
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(edges, passed + step - 1) <= order, passed + step).otherwise(passed)
+    sliced = rows.withColumn(SLICE, F.lit(0))
+    for height in reversed(range(len(edges).bit_length())):
+        level = F.from_json(F.lit(json.dumps(edges[2**height - 1 :: 2 ** (height + 1)])), edge_type, _EXACT_JSON)
+        sliced = sliced.withColumn(SLICE, node * 2 + F.when(F.get(level, node) <= order, 1).otherwise(0))
+    return sliced
 
-    return F.aggregate(steps, F.lit(0), advance)
 
-
-def running_sums(
-    rows: DataFrame, by: Sequence[str], order: Column, slices: Column, columns: Sequence[str]
-) -> DataFrame:
+def running_sums(sliced: DataFrame, by: Sequence[str], order: Column, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_so_far``, the sum up to and including each row, and ``<column>_overall``.
 
-    ``order`` must be unique within a group of ``by``, and ``slices`` must never fall as it rises.
+    ``order`` must be unique within a group of ``by``, and ``SLICE`` must never fall as it rises.
     """
-    return _running(rows, by, order, slices, columns, F.sum, _sum_of_known)
+    return _running(sliced, by, order, columns, F.sum, _sum_of_known)
 
 
-def running_minima(
-    rows: DataFrame, by: Sequence[str], order: Column, slices: Column, columns: Sequence[str]
-) -> DataFrame:
+def running_minima(sliced: DataFrame, by: Sequence[str], order: Column, columns: Sequence[str]) -> DataFrame:
     """Like :func:`running_sums`, with the lowest value in place of the sum."""
-    return _running(rows, by, order, slices, columns, F.min, F.least)
+    return _running(sliced, by, order, columns, F.min, F.least)
 
 
 def _sum_of_known(first: Column, second: Column) -> Column:
@@ -67,30 +68,29 @@ def _sum_of_known(first: Column, second: Column) -> Column:
 
 
 def _running(
-    rows: DataFrame,
+    sliced: DataFrame,
     by: Sequence[str],
     order: Column,
-    slices: Column,
     columns: Sequence[str],
     aggregate: Callable[[str], Column],
     carry: Callable[[Column, Column], Column],
 ) -> DataFrame:
     # As one struct the key matches null groups too, and the window and the join share one shuffle.
-    sliced = rows.withColumn("_slice", F.struct(*by, slices.alias("_number")))
-    in_slice = Window.partitionBy("_slice").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_group = Window.partitionBy(*(F.col("_slice")[name] for name in by)).orderBy("_slice._number")
+    keyed = sliced.withColumn("_key", F.struct(*by, SLICE))
+    in_slice = Window.partitionBy("_key").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_group = Window.partitionBy(*(F.col("_key")[name] for name in by)).orderBy(F.col("_key")[SLICE])
     earlier_slices = in_group.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    summaries = sliced.groupBy("_slice").agg(*(aggregate(name).alias(name) for name in columns))
+    summaries = keyed.groupBy("_key").agg(*(aggregate(name).alias(name) for name in columns))
     carried = summaries.select(
-        "_slice",
+        "_key",
         *(aggregate(name).over(earlier_slices).alias(f"_{name}_before") for name in columns),
         *(aggregate(name).over(all_slices).alias(f"{name}_overall") for name in columns),
     )
-    within = sliced.withColumns({f"_{name}_within": aggregate(name).over(in_slice) for name in columns})
-    return within.join(carried, "_slice").select(
-        *rows.columns,
+    within = keyed.withColumns({f"_{name}_within": aggregate(name).over(in_slice) for name in columns})
+    return within.join(carried, "_key").select(
+        *sliced.drop(SLICE).columns,
         *(carry(F.col(f"_{name}_before"), F.col(f"_{name}_within")).alias(f"{name}_so_far") for name in columns),
         *(f"{name}_overall" for name in columns),
     )

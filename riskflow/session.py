@@ -42,6 +42,6 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.files.openCostInBytes": "16k",
     }
     return session_settings(spark, settings)

@@ -1,5 +1,6 @@
-"""Job outputs that take the place of the previous run's: Parquet tables and named CSV files."""
+"""Job outputs that take the place of the previous run's: Parquet tables and numbered CSV files."""
 
+import re
 from collections.abc import Iterable
 
 from pyarrow import fs
@@ -33,38 +34,40 @@ def replace_parquet(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def replace_csv_files(rows: DataFrame, files: DataFrame, folder: str) -> None:
-    """Write CSV files with a header, under chosen names, in place of an earlier run's.
+def replace_csv_files(
+    rows: DataFrame, folder: str, name_pattern: str, files: int, files_per_run: int, rows_per_file: int
+) -> None:
+    """Write ``files`` numbered CSV files with a header in place of an earlier job's.
 
-    ``rows`` holds ``file_name`` and the fields. Each file's rows must lie in one partition, and
-    partitions must be sorted by ``file_name`` and then as the lines should be. ``files`` lists every
-    ``file_name`` once. Names consist of ASCII letters, digits and ``_.-``.
+    ``rows`` holds the fields and a ``run`` from 0. Each run lies in one partition, in order, and fills
+    ``files_per_run`` files. ``name_pattern`` has ``{}`` where the number goes.
 
-    Spark cannot name its output files. It therefore commits each into a hidden folder, from where
-    tasks move it into place, so a stream that watches ``folder`` sees whole files only.
+    Spark cannot name its output files, but it counts those of a run. It commits them into a hidden
+    folder, from where tasks move them into place, so a stream that watches ``folder`` sees whole files only.
     """
-    target = Location(rows.sparkSession, folder)
+    spark = rows.sparkSession
+    target = Location(spark, folder)
     _check_replaceable(target)
-    writer = rows.withColumnRenamed("file_name", _PENDING).write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=0)
-    writer.mode("overwrite").partitionBy(_PENDING).csv(target.path)
-    _move_into_place(files, target.arrow_uri)
+    writer = rows.withColumnRenamed("run", _PENDING).write.mode("overwrite").partitionBy(_PENDING)
+    writer.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static").csv(folder)
+    uri = target.arrow_uri
 
-
-def _move_into_place(files: DataFrame, folder_uri: str) -> None:
-    def move(partition: Iterable[Row]) -> None:
+    def move_into_place(first_numbers: Iterable[Row]) -> None:
         """Safe to repeat: a task that is run again finds some files already in place."""
-        system, folder = fs.FileSystem.from_uri(folder_uri)
-        for (name,) in partition:
-            pending, final = f"{folder}/{_PENDING}={name}", f"{folder}/{name}"
+        system, root = fs.FileSystem.from_uri(uri)
+        for (first,) in first_numbers:
+            pending = f"{root}/{_PENDING}={first // files_per_run}"
+            numbers = range(first, min(first + files_per_run, files))
+            final_paths = [f"{root}/{name_pattern.format(number)}" for number in numbers]
             for entry in system.get_file_info(fs.FileSelector(pending, allow_not_found=True)):
-                if entry.base_name.startswith("part-"):
-                    system.move(entry.path, final)
-            if not system.get_file_info(final).is_file:
-                raise FileNotFoundError(f"{final} was not written; is the folder shared by all executors?")
-            if system.get_file_info(pending).type != fs.FileType.NotFound:
+                if counted := re.fullmatch(r"part-.*\.c(\d+)\.csv", entry.base_name):
+                    system.move(entry.path, final_paths[int(counted.group(1))])
+            if absent := [info.path for info in system.get_file_info(final_paths) if not info.is_file]:
+                raise FileNotFoundError(f"{absent[0]} was not written; is the folder shared by all executors?")
+            if system.get_file_info(pending).type == fs.FileType.Directory:
                 system.delete_dir(pending)
 
-    files.select("file_name").foreachPartition(move)
+    spark.range(0, files, files_per_run).foreachPartition(move_into_place)
 
 
 def _check_replaceable(folder: Location) -> None:

@@ -35,11 +35,12 @@ def test_means_are_exact_and_cut_toward_zero(spark):
     assert_rows(filled, [*rows[:2], (LONG_MAX - 2, 0, None)])
 
 
-def test_chunk_files_hold_the_export_in_order_and_untouched(spark, tmp_path, awkward_data):
+@pytest.mark.parametrize(("chunk_size", "files"), [(170, 13), (700, 3), (5000, 1)])
+def test_chunk_files_hold_the_export_in_order_and_untouched(spark, tmp_path, awkward_data, chunk_size, files):
     folder = tmp_path / "my chunks"
-    listed = chunks.write_chunks(spark, table_path(awkward_data, "card_export"), str(folder), chunk_size=170)
+    listed = chunks.write_chunks(spark, table_path(awkward_data, "card_export"), str(folder), chunk_size)
     names = [row.file_name for row in listed.orderBy("chunk_no").collect()]
-    assert visible(folder) == sorted(names) and len(names) == 13
+    assert visible(folder) == sorted(names) and len(names) == files
     assert not [path for path in folder.iterdir() if path.is_dir()]
 
     written = []

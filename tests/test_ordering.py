@@ -29,27 +29,39 @@ def test_running_results_match_a_loop_with_a_hot_group_and_nulls(spark, operator
         expected += [(*row, result, results[-1]) for row, result in zip(members, results)]
 
     order = F.col("place")
-    assert_rows(operator(table, ["team"], order, ordering.sampled_slices(table, order), ["amount"]), expected)
+    assert_rows(operator(ordering.slice_evenly(table, order), ["team"], order, ["amount"]), expected)
 
 
 def test_slices_stay_small_when_most_rows_share_the_leading_value(spark):
     rows = spark.range(30_000).selectExpr("if(id < 20000, 0, id) AS moment", "CAST(id AS string) AS name")
-    slices = ordering.sampled_slices(rows, F.struct("moment", "name"))
-    assert rows.groupBy(slices).count().agg(F.max("count")).first()[0] < 1500
+    sliced = ordering.slice_evenly(rows, F.struct("moment", "name"))
+    assert sliced.groupBy(ordering.SLICE).count().agg(F.max("count")).first()[0] < 1500
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 7, 8, 9])
 def test_binary_search_counts_the_starts_at_or_below_a_value(spark, count):
-    slices = ordering.slices_from(spark.range(0, 2 * count, 2), F.col("id"))
     expected = [(value, sum(start <= value for start in range(0, 2 * count, 2))) for value in range(-1, 20)]
-    assert_rows(spark.range(-1, 20).select("id", slices), expected)
+    assert_rows(ordering.slice_at(spark.range(-1, 20), F.col("id"), spark.range(0, 2 * count, 2)), expected)
 
 
-@pytest.mark.parametrize(("chunk_size", "max_slices"), [(1, 1000), (7, 4), (100, 1), (1000, 1000)])
-def test_chunk_numbers_follow_the_position_and_no_chunk_is_split(spark, chunk_size, max_slices):
+def test_the_largest_number_of_slices_still_makes_a_workable_plan(spark):
+    rows, order = spark.range(3 * ordering.MAX_SLICES).withColumn("one", F.lit(1)), F.col("id")
+    sliced = ordering.slice_at(rows, order, spark.range(0, 3 * ordering.MAX_SLICES, 3))
+    counted = ordering.running_sums(sliced, [], order, ["one"])
+    assert counted.where("one_so_far = id + 1").count() == 3 * ordering.MAX_SLICES
+
+
+@pytest.mark.parametrize(("chunk_size", "per_run"), [(1, 125), (7, 4), (100, 1), (1000, 1)])
+def test_each_task_gets_one_run_of_whole_chunks_in_order(spark, chunk_size, per_run):
     numbers = sorted(random.Random(3).sample(range(2**60, 2**60 + 5000), 500))
     rows = literal_rows(spark, [(number,) for number in numbers], "row_no bigint").repartition(3)
-    assigned = chunking.assign_chunks(rows, chunking.plan_chunks(rows, chunk_size), chunk_size, max_slices)
-    placed = assigned.withColumn("task", F.spark_partition_id()).collect()
-    assert sorted(row[:2] for row in placed) == [(number, place // chunk_size) for place, number in enumerate(numbers)]
-    assert len({row[1:] for row in placed}) == len({row.chunk_no for row in placed})
+    chunks = chunking.plan_chunks(rows, chunk_size)
+    arranged = chunking.arrange_in_runs(rows, chunks, chunks.count(), per_run)
+    runs = [place // (chunk_size * per_run) for place in range(len(numbers))]
+    assert arranged.withColumn("task", F.spark_partition_id()).collect() == list(zip(numbers, runs, runs))
+
+
+def test_runs_busy_all_cores_and_stay_bounded_in_number():
+    assert chunking.run_length(70, 1000, cores=8) == 9
+    assert chunking.run_length(10**6, 1000, cores=8) == 1001
+    assert 10**9 / chunking.run_length(10**9, 1000, cores=8000) <= ordering.MAX_SLICES

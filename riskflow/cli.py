@@ -11,7 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskflow.jobs import chunks, dashboard, loading, payments, preprocess, training, warehouse
+from riskflow.jobs import chunks, dashboard, loading, monitoring, payments, preprocess, training, warehouse
 from riskflow.operators.activity import HIGH_PAYMENT
 from riskflow.operators.chunking import CHUNK_SIZE
 from riskflow.reporting import log
@@ -23,7 +23,6 @@ from riskflow.storage.outputs import check_apart, replace_parquet
 from riskflow.storage.versioned import VersionedTable
 from riskflow.streaming import figures, records
 from riskflow.streaming.job import TRIGGER_SECONDS, StreamJob
-from riskflow.streaming.monitor import Monitor
 
 FIGURE_STREAMS = {
     "cards": figures.summary_cards,
@@ -62,7 +61,7 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _chunk(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cut an export into numbered CSV chunk files."""
-    job = chunks.chunk_and_monitor if args.monitor else chunks.write_chunks
+    job = monitoring.chunk_and_monitor if args.monitor else chunks.write_chunks
     return job(spark, args.source, args.output, args.chunk_size, args.multiline).orderBy("chunk_no")
 
 
@@ -78,21 +77,18 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     """Watch a folder and store each file's statistics and high payments."""
-    check_apart(spark, args.folder, args.output)
-    return _follow(Monitor(spark, args.folder, args.output, args.threshold, args.max_files, args.multiline).job, args)
+    interval, stop = (None, None) if args.once else (args.trigger_seconds, _stop_request())
+    monitor = monitoring.monitor_folder(
+        spark, args.folder, args.output, interval, stop, args.threshold, args.max_files, args.multiline
+    )
+    return monitor.statistics()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Watch a folder and keep one table current."""
     check_apart(spark, args.folder, args.output)
-    if args.table in FIGURE_STREAMS:
-        return _follow(FIGURE_STREAMS[args.table](watch_chunks(spark, args.folder, args.max_files), args.output), args)
-    reports = watch_numbered_chunks(spark, args.folder, args.max_files)
-    if args.table in RECORD_STREAMS:
-        return _follow(RECORD_STREAMS[args.table](reports, args.output), args)
-    if args.accounts is None:
-        raise SystemExit(f"the table {args.table} needs --accounts")
-    return _follow(STREAMS_WITH_ACCOUNTS[args.table](reports, args.output, spark.read.parquet(args.accounts)), args)
+    job = _stream_job(spark, args)
+    return job.drain() if args.once else job.run_until(_stop_request(), args.trigger_seconds)
 
 
 def _stage(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +122,7 @@ def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     """List a versioned table's versions with their payment totals."""
-    return payments.payment_history(VersionedTable(spark, args.table))
+    return payments.payment_history(VersionedTable(spark, args.table)).orderBy("version")
 
 
 def _as_of(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -149,14 +145,23 @@ def _stored(result: DataFrame, source: str, output: str | None) -> DataFrame:
     return replace_parquet(result, output)
 
 
-def _follow(job: StreamJob, args: Namespace) -> DataFrame:
-    """Run a stream until its input is used up (``--once``), or until SIGINT or SIGTERM."""
-    if args.once:
-        return job.drain()
+def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    if args.table in FIGURE_STREAMS:
+        return FIGURE_STREAMS[args.table](watch_chunks(spark, args.folder, args.max_files), args.output)
+    reports = watch_numbered_chunks(spark, args.folder, args.max_files)
+    if args.table in RECORD_STREAMS:
+        return RECORD_STREAMS[args.table](reports, args.output)
+    if args.accounts is None:
+        raise SystemExit(f"the table {args.table} needs --accounts")
+    return STREAMS_WITH_ACCOUNTS[args.table](reports, args.output, spark.read.parquet(args.accounts))
+
+
+def _stop_request() -> threading.Event:
+    """An event that SIGINT and SIGTERM set, in place of ending the process."""
     stop = threading.Event()
     for number in (signal.SIGINT, signal.SIGTERM):
         signal.signal(number, lambda *_: stop.set())
-    return job.run_until(stop, args.trigger_seconds)
+    return stop
 
 
 _OPTIONS = {

@@ -1,17 +1,14 @@
-"""Cutting an export into chunk files, monitoring them, and gathering them into one table again."""
+"""Cutting an export into chunk files, and gathering them into one table again."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskflow.functions.file_names import CHUNK_NAME, chunk_number
+from riskflow.functions.file_names import CHUNK_NAME
 from riskflow.operators.chunking import CHUNK_SIZE, arrange_in_runs, plan_chunks, run_length
-from riskflow.reporting import log
 from riskflow.session import many_small_files
 from riskflow.sources.chunks import read_chunks
 from riskflow.sources.export import read_numbered_export
-from riskflow.storage.filesystem import Location, OwnFolder
 from riskflow.storage.outputs import check_apart, replace_csv_files, replace_parquet
 from riskflow.storage.scratch import materialize
-from riskflow.streaming.monitor import Monitor
 
 
 def write_chunks(
@@ -31,21 +28,6 @@ def write_chunks(
     return chunks
 
 
-def chunk_and_monitor(
-    spark: SparkSession, source: str, output: str, chunk_size: int = CHUNK_SIZE, multiline: bool = False
-) -> DataFrame:
-    """Cut the export into chunks, stream them through the monitor and return each chunk's statistics.
-
-    A monitor remembers file names, and a new export reuses them. Each run therefore gets a folder of
-    its own below ``output``, with ``chunks`` and the monitor's ``statistics`` and ``anomalies``.
-    """
-    run = OwnFolder(Location(spark, output), "run").path
-    write_chunks(spark, source, f"{run}/chunks", chunk_size, multiline)
-    statistics = Monitor(spark, f"{run}/chunks", run, multiline=True).job.drain()
-    log.info("Chunks, statistics and anomalies are in %s", run)
-    return statistics.select(chunk_number().alias("chunk_no"), "*").drop("file_path")
-
-
 def gather_chunks(spark: SparkSession, folder: str, output: str, multiline: bool = False) -> DataFrame:
     """Store the rows of all chunk files below ``folder`` as one Parquet table, and return it."""
     check_apart(spark, folder, output)

@@ -2,11 +2,13 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.arithmetic import scaled_amount
+from riskflow.operators.ordering import SLICE, running_sums
 from riskflow.schema import ID, NEWEST_PAYMENT
+from riskflow.storage.scratch import materialize
 from riskflow.storage.versioned import Version, VersionedTable
 
 RAISE_FACTOR = Decimal("1.10")
@@ -46,8 +48,7 @@ def payment_changes(table: VersionedTable) -> DataFrame:
 def payment_history(table: VersionedTable) -> DataFrame:
     """The table's versions, each with the rows whose payment it changed and the payments' total.
 
-    No version but the first is summed. The total of each later one follows from the changes up to it,
-    in a window over one row per version.
+    No version but the first is summed. The total of each later one follows from the changes up to it.
     """
     first = table.versions()[0]
     opening = table.read(first).select(F.lit(first.number).alias("version"), F.col(NEWEST_PAYMENT).alias("after"))
@@ -62,9 +63,10 @@ def payment_history(table: VersionedTable) -> DataFrame:
         )
     )
     history = table.history()
-    so_far = Window.orderBy("version")
-    return history.join(steps, "version", "left").select(
+    versions = materialize(history.join(steps, "version", "left"), "history")
+    sliced = versions.withColumn(SLICE, F.shiftright("version", 16))
+    return running_sums(sliced, [], F.col("version"), ["added_amount", "added_values"]).select(
         *history.columns,
         F.coalesce("changed_rows", F.lit(0)).alias("changed_rows"),
-        F.when(F.sum("added_values").over(so_far) > 0, F.sum("added_amount").over(so_far)).alias("total_pay_amt1"),
+        F.when(F.col("added_values_so_far") > 0, F.col("added_amount_so_far")).alias("total_pay_amt1"),
     )

@@ -35,7 +35,8 @@ def repeated_ids(reports: DataFrame) -> DataFrame:
     """The ids with several reports, and whether those reports disagree.
 
     Both distinct counts first group by the id together with what is being counted. That spreads a
-    hot id over all tasks, and only their partial counts meet in one.
+    hot id over all tasks, and only their partial counts meet in one. Both results are then partitioned
+    by id, and are joined where they lie.
     """
     known = reports.where(F.col(ID).isNotNull())
     variants = (
@@ -46,7 +47,7 @@ def repeated_ids(reports: DataFrame) -> DataFrame:
         .where("report_count > 1")
     )
     files = known.groupBy(ID).agg(F.count_distinct("file_path").alias("file_count"))
-    return variants.join(files, ID).withColumn("has_conflict", F.col("distinct_reports") > 1)
+    return variants.join(files.hint("merge"), ID).withColumn("has_conflict", F.col("distinct_reports") > 1)
 
 
 def high_payments_by_category(reports: DataFrame, threshold: int = HIGH_PAYMENT) -> DataFrame:

@@ -78,7 +78,7 @@ def _running(
     # As one struct the key matches null groups too, and the window and the join share one shuffle.
     keyed = sliced.withColumn("_key", F.struct(*by, SLICE))
     in_slice = Window.partitionBy("_key").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_group = Window.partitionBy(*(F.col("_key")[name] for name in by)).orderBy(F.col("_key")[SLICE])
+    in_group = Window.partitionBy(F.col("_key").withField(SLICE, F.lit(0))).orderBy(F.col("_key")[SLICE])
     earlier_slices = in_group.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
@@ -89,7 +89,7 @@ def _running(
         *(aggregate(name).over(all_slices).alias(f"{name}_overall") for name in columns),
     )
     within = keyed.withColumns({f"_{name}_within": aggregate(name).over(in_slice) for name in columns})
-    return within.join(carried, "_key").select(
+    return within.join(carried.hint("merge"), "_key").select(
         *sliced.drop(SLICE).columns,
         *(carry(F.col(f"_{name}_before"), F.col(f"_{name}_within")).alias(f"{name}_so_far") for name in columns),
         *(f"{name}_overall" for name in columns),

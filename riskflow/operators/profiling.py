@@ -115,5 +115,12 @@ def unreadable_field_report(fields: DataFrame, types: Mapping[str, str] = ACCOUN
 
 
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:
-    """The first rows in the order of all columns, nulls last: the same however the table is stored."""
+    """The first rows in the order of all columns, nulls last: the same however the table is stored.
+
+    A pass over just the first column finds where they end, so the scan of whole rows can skip the rest.
+    """
+    leading = F.col(quoted(rows.columns[0]))
+    lowest = rows.select(leading).dropna().orderBy(leading).take(count)
+    if lowest and len(lowest) == count:
+        rows = rows.where(leading <= lowest[-1][0])
     return rows.orderBy(*(F.asc_nulls_last(quoted(name)) for name in rows.columns)).limit(count)

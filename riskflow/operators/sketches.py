@@ -67,4 +67,5 @@ def distinct_customers(reports: DataFrame, segment: str, key: str = ID, log2_ent
 
 def uniform_sample(rows: DataFrame, key: Sequence[str], size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` rows, or all if there are fewer: those whose unique ``key`` draws lowest."""
-    return with_bounded_tasks(rows).orderBy(uniform_draw(key, seed), *key).limit(size)
+    drawn = with_bounded_tasks(rows.withColumn("_draw", uniform_draw(key, seed)))
+    return drawn.orderBy("_draw", *key).limit(size).drop("_draw")

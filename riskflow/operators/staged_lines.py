@@ -46,7 +46,8 @@ def check_by_position(lines: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES
 
 def header_report(lines: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES, separator: str = ",") -> DataFrame:
     """Per file, whether its header is ``ok``, ``reordered`` or a ``mismatch``, and by how many names."""
-    files = lines.select("file_path").distinct().join(_header_names(lines, separator), "file_path", "left")
+    headers = _header_names(lines, separator).hint("merge")
+    files = lines.select("file_path").distinct().join(headers, "file_path", "left")
     names, expected = F.coalesce("names", F.array().cast("array<string>")), _names_of(types)
     status = F.when(names == expected, "ok").when(F.sort_array(names) == F.sort_array(expected), "reordered")
     return files.select(

@@ -20,8 +20,8 @@ strict_profile AS (SELECT DISTINCT {sql.ACCOUNT} FROM typed WHERE {sql.COMPLETE}
 
 def preprocess_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export as a stored table: typed, gaps filled with means, repeats removed, features added."""
-    output = scratch_folder(spark, "preprocessed").path
-    return preprocess.preprocess(spark, export_files(spark, data_dir), output, multiline=True)
+    with export_files(spark, data_dir) as source:
+        return preprocess.preprocess(spark, source, scratch_folder(spark, "clean").path, multiline=True)
 
 
 PREPROCESS_ACCOUNTS_SQL = f"WITH {_PROFILES} SELECT {sql.PREPROCESSED_ACCOUNT} FROM fill_profile"
@@ -29,7 +29,8 @@ PREPROCESS_ACCOUNTS_SQL = f"WITH {_PROFILES} SELECT {sql.PREPROCESSED_ACCOUNT} F
 
 def preprocess_accounts_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's distinct complete rows, with limit category and bill total."""
-    return preprocess.preprocess_strict(spark, export_files(spark, data_dir), multiline=True)
+    with export_files(spark, data_dir) as source:
+        return preprocess.preprocess_strict(spark, source, scratch_folder(spark, "clean").path, multiline=True)
 
 
 PREPROCESS_ACCOUNTS_STRICT_SQL = f"""

@@ -31,7 +31,8 @@ _STORED = "WITH accounts AS (SELECT * FROM card_accounts)"
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards and all four charts, computed from the feed's chunk files."""
-    return refresh_dashboard(spark, feed_files(spark, data_dir), scratch_folder(spark, "panels").path)
+    with feed_files(spark, data_dir) as folder:
+        return refresh_dashboard(spark, folder, scratch_folder(spark, "panels").path)
 
 
 DASHBOARD_REFRESH_SQL = f"""

@@ -27,7 +27,8 @@ GROUP BY chunk_no
 
 def read_chunk_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all files named like chunks, gathered into one Parquet table."""
-    return chunks.gather_chunks(spark, feed_files(spark, data_dir), scratch_folder(spark, "accounts").path)
+    with feed_files(spark, data_dir) as folder:
+        return chunks.gather_chunks(spark, folder, scratch_folder(spark, "accounts").path)
 
 
 READ_CHUNK_FOLDERS_SQL = f"SELECT {sql.ACCOUNT} FROM ({sql.CHUNK_REPORTS})"

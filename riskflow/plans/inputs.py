@@ -1,25 +1,34 @@
-"""The data folder's archived export and feed as CSV files again, for the jobs that read files."""
+"""The data folder's archived export and feed as CSV files again, for the jobs that read files.
+
+The rows are the archive's own. The files are there for the length of a ``with`` block.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from riskflow.sources.archive import restore_feed
 from riskflow.sources.export import ROWS_PER_PART, write_export
 from riskflow.sources.tables import read_table
-from riskflow.storage.scratch import scratch_folder
+from riskflow.storage.scratch import temporary_folder
 
 
-def export_files(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with ``card_export`` as CSV parts.
+@contextmanager
+def export_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A folder with ``card_export`` as CSV parts.
 
     Fields may hold line breaks, so a part is read by one task, and there is at least one for each core.
     """
-    export, folder = read_table(spark, data_dir, "card_export"), scratch_folder(spark, "export").path
-    write_export(export, folder, min(export.count() // spark.sparkContext.defaultParallelism + 1, ROWS_PER_PART))
-    return folder
+    export = read_table(spark, data_dir, "card_export")
+    with temporary_folder(spark, "export") as folder:
+        write_export(export, folder, min(export.count() // spark.sparkContext.defaultParallelism + 1, ROWS_PER_PART))
+        yield folder
 
 
-def feed_files(spark: SparkSession, data_dir: str) -> str:
-    """A new folder with the CSV files of ``card_feed``."""
-    folder = scratch_folder(spark, "inbox").path
-    restore_feed(read_table(spark, data_dir, "card_feed"), folder)
-    return folder
+@contextmanager
+def feed_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """A folder with the CSV files of ``card_feed``."""
+    with temporary_folder(spark, "inbox") as folder:
+        restore_feed(read_table(spark, data_dir, "card_feed"), folder)
+        yield folder

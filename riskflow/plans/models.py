@@ -14,12 +14,14 @@ from riskflow.sources.tables import read_table
 
 def default_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five test-side metrics of a model trained on 80% of the export's complete rows."""
-    return training.train_on_complete(spark, export_files(spark, data_dir), multiline=True)
+    with export_files(spark, data_dir) as source:
+        return training.train_on_complete(spark, source, multiline=True)
 
 
 def preprocess_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same metrics when the export's repeats are removed and its gaps filled first."""
-    return training.train_on_filled(spark, export_files(spark, data_dir), multiline=True)
+    with export_files(spark, data_dir) as source:
+        return training.train_on_filled(spark, source, multiline=True)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:

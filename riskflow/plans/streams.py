@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.jobs import chunks
+from riskflow.jobs import monitoring
 from riskflow.operators import activity
 from riskflow.plans import shared_sql as sql
 from riskflow.schema import FEATURES, NEWEST_PAYMENT, STATUSES
 from riskflow.sources.archive import restore_feed, with_archived_paths
 from riskflow.sources.tables import read_table, stream_table, table_path
-from riskflow.storage.scratch import scratch_folder
+from riskflow.storage.scratch import scratch_folder, temporary_folder
 from riskflow.streaming import figures, records
 from riskflow.streaming.monitor import Monitor
 
@@ -17,11 +17,10 @@ from riskflow.streaming.monitor import Monitor
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's statistics for each CSV file of the feed, those with only a header included."""
     reports, listing = (read_table(spark, data_dir, name) for name in ("card_feed", "feed_files"))
-    work = scratch_folder(spark, "monitor").path
-    restore_feed(reports, f"{work}/inbox", listing)
-    monitor = Monitor(spark, f"{work}/inbox", f"{work}/output")
-    monitor.job.drain()
-    return _per_archived_file(monitor, reports.select("file_path").union(listing.select("file_path")))
+    with temporary_folder(spark, "inbox") as inbox:
+        restored = restore_feed(reports, inbox, listing)
+        monitor = monitoring.monitor_folder(spark, inbox, _new_output(spark), trigger_seconds=None)
+    return _per_archived_file(monitor, restored)
 
 
 STREAM_MONITOR_SQL = f"""
@@ -40,23 +39,22 @@ def stream_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_table(spark, data_dir, "card_feed")
     first, last = reports.agg(F.min("arrived_at"), F.max("arrived_at")).first()
     halfway = F.lit(first and (first + (last - first) / 2).isoformat()).cast("timestamp_ntz")
-    work = scratch_folder(spark, "monitor").path
-    inbox, output = f"{work}/inbox", f"{work}/output"
+    output = _new_output(spark)
 
-    restore_feed(reports.where(F.col("arrived_at") <= halfway), f"{inbox}/early")
-    Monitor(spark, inbox, output, max_files=1).job.step()
-    restore_feed(reports.where(F.col("arrived_at") > halfway), f"{inbox}/late")
-    Monitor(spark, inbox, output).job.drain()
-    monitor = Monitor(spark, inbox, output)
-    monitor.job.drain()
+    with temporary_folder(spark, "inbox") as inbox:
+        early = restore_feed(reports.where(F.col("arrived_at") <= halfway), f"{inbox}/early")
+        Monitor(spark, inbox, output, max_files=1).job.step()
+        late = restore_feed(reports.where(F.col("arrived_at") > halfway), f"{inbox}/late")
+        monitoring.monitor_folder(spark, inbox, output, trigger_seconds=None)
+        monitor = monitoring.monitor_folder(spark, inbox, output, trigger_seconds=None)
 
-    stored = monitor.anomalies().groupBy("file_path").agg(F.count("*").alias("n"), F.sum(NEWEST_PAYMENT).alias("paid"))
+    restored = early.union(late).distinct()
     anomalies = (
-        with_archived_paths(stored, reports)
+        with_archived_paths(monitor.anomalies(), restored)
         .groupBy("file_path")
-        .agg(F.sum("n").alias("stored_anomalies"), F.sum("paid").alias("anomaly_payment_sum"))
+        .agg(F.count("*").alias("stored_anomalies"), F.sum(NEWEST_PAYMENT).alias("anomaly_payment_sum"))
     )
-    statistics = _per_archived_file(monitor, reports).drop("anomaly_count")
+    statistics = _per_archived_file(monitor, restored).drop("anomaly_count")
     return statistics.join(anomalies, "file_path", "left").fillna(0, ["stored_anomalies", "anomaly_payment_sum"])
 
 
@@ -71,7 +69,7 @@ FROM card_feed GROUP BY file_path
 
 def chunk_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's statistics for each chunk of 1,000 rows that the export is cut into."""
-    return chunks.chunk_and_monitor(spark, table_path(data_dir, "card_export"), scratch_folder(spark, "monitor").path)
+    return monitoring.chunk_and_monitor(spark, table_path(data_dir, "card_export"), _new_output(spark))
 
 
 CHUNK_AND_MONITOR_SQL = f"""
@@ -208,9 +206,13 @@ def stream_score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_and_output(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
-    return stream_table(spark, data_dir, "card_feed"), scratch_folder(spark, "stream").path
+    return stream_table(spark, data_dir, "card_feed"), _new_output(spark)
 
 
-def _per_archived_file(monitor: Monitor, archived: DataFrame) -> DataFrame:
-    totals = with_archived_paths(monitor.totals(), archived)
+def _new_output(spark: SparkSession) -> str:
+    return scratch_folder(spark, "stream").path
+
+
+def _per_archived_file(monitor: Monitor, restored: DataFrame) -> DataFrame:
+    totals = with_archived_paths(monitor.totals(), restored)
     return activity.statistics(activity.add_up(totals, "file_path"), "file_path")

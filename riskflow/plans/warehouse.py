@@ -165,7 +165,8 @@ QUALIFY file_path <> copy_of
 def stage_and_load_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the export on a stage as CSV files, load it, and count its lines by outcome and offending column."""
     loader = Warehouse(spark, *_new_warehouse(spark)).raw
-    loader.load(read_stage(spark, export_files(spark, data_dir)))
+    with export_files(spark, data_dir) as stage:
+        loader.load(read_stage(spark, stage))
     return loader.outcomes()
 
 

@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from riskflow.functions.file_names import CHUNK_SUFFIX, file_name
 from riskflow.schema import ACCOUNT_COLUMNS
 from riskflow.storage.filesystem import Location
+from riskflow.storage.scratch import materialize
 
 LINES_PER_PIECE = 50_000
 
 
 def restore_feed(
     reports: DataFrame, folder: str, listing: DataFrame | None = None, lines_per_piece: int = LINES_PER_PIECE
-) -> int:
-    """Write the reports back to CSV files, and return their number.
+) -> DataFrame:
+    """Write the reports back to CSV files. Returns each one's ``file_name`` and ``archived_path``.
 
     Paths that only ``listing`` has become files with just a header. A file is written under a hidden
     name and then renamed, so it is never seen in part, and a task that is run again does no harm.
@@ -47,17 +48,17 @@ def restore_feed(
         with system.open_output_stream(draft) as stream:
             csv.write_csv(lines.filter(lines["line_no"].is_valid()).sort_by("line_no").select(ACCOUNT_COLUMNS), stream)
         system.move(draft, f"{root}/{name}")
-        return pa.table({"file_name": [name]})
+        return pa.table({"file_name": [name], "archived_path": [path]})
 
     rows = reports.select("file_path", "line_no", *ACCOUNT_COLUMNS)
     if listing is not None:
         rows = rows.unionByName(listing.select("file_path"), allowMissingColumns=True)
     pieces = rows.withColumn("piece", F.expr(f"coalesce(line_no DIV {lines_per_piece:d}, 0)"))
-    return pieces.groupBy("file_path", "piece").applyInArrow(write_piece, "file_name string").count()
+    written = pieces.groupBy("file_path", "piece").applyInArrow(write_piece, "file_name string, archived_path string")
+    return materialize(written, "restored")
 
 
-def with_archived_paths(rows: DataFrame, archived: DataFrame) -> DataFrame:
-    """Turn the ``file_path`` of restored files back into the one that ``archived`` has for them."""
-    paths = archived.select("file_path").distinct().withColumn("_key", F.sha2("file_path", 224))
-    keyed = rows.withColumn("_key", F.regexp_extract(file_name(), "~([0-9a-f]+)~", 1)).drop("file_path")
-    return keyed.join(paths, "_key").select(rows.columns)
+def with_archived_paths(rows: DataFrame, restored: DataFrame) -> DataFrame:
+    """Turn the ``file_path`` of the files that ``restored`` lists back into their path in the archive."""
+    named = rows.withColumn("file_name", file_name()).join(restored, "file_name")
+    return named.withColumn("file_path", F.col("archived_path")).select(rows.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from riskflow.functions.file_names import CHUNK_GLOB
 from riskflow.operators.cleaning import parse_columns
 from riskflow.schema import ACCOUNT_TEXT_SCHEMA
-from riskflow.sources.tables import batch_limit
+from riskflow.sources.tables import stream_options
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "recursiveFileLookup": True}
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -31,7 +31,7 @@ def read_chunks(spark: SparkSession, folder: str, pattern: str = CHUNK_GLOB, mul
 
 def watch_chunks(spark: SparkSession, folder: str, max_files: int | None = None, multiline: bool = False) -> DataFrame:
     """A stream of the reports in all files that arrive, with ``file_path`` and ``arrived_at`` (UTC)."""
-    reader = spark.readStream.schema(ACCOUNT_TEXT_SCHEMA).options(**_CSV_OPTIONS, **batch_limit(spark, max_files))
+    reader = spark.readStream.schema(ACCOUNT_TEXT_SCHEMA).options(**_CSV_OPTIONS, **stream_options(spark, max_files))
     return parse_columns(reader.csv(folder, multiLine=multiline).selectExpr("*", *_ORIGIN))
 
 
@@ -41,7 +41,7 @@ def watch_numbered_chunks(spark: SparkSession, folder: str, max_files: int | Non
     A stream can number lines only by taking a file in one piece. That is meant for chunk files;
     cut larger ones first.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, **batch_limit(spark, max_files))
+    reader = spark.readStream.options(recursiveFileLookup=True, **stream_options(spark, max_files))
     lines = (
         reader.text(folder, wholetext=True)
         .selectExpr(*_ORIGIN, r"posexplode(split(value, r'\r\n?|\n')) AS (place, line)")
@@ -55,4 +55,4 @@ def watch_numbered_chunks(spark: SparkSession, folder: str, max_files: int | Non
 def watch_listing(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """A stream of the ``file_path`` of each arriving file, rows or not. No content is read."""
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    return reader.load(folder, recursiveFileLookup=True, **batch_limit(spark, max_files)).selectExpr(_ORIGIN[0])
+    return reader.load(folder, recursiveFileLookup=True, **stream_options(spark, max_files)).selectExpr(_ORIGIN[0])

@@ -1,9 +1,10 @@
 """Line numbers for text and CSV scans, without shuffling the lines or giving a file to one task."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.storage.scratch import materialize
+from riskflow.operators.ordering import running_sums, slice_evenly
+from riskflow.storage.scratch import materialize, materialized
 
 _SPLIT = ["file_path", "_split_start"]
 
@@ -15,7 +16,7 @@ def number_lines(scan: DataFrame, per_file: bool = True) -> DataFrame:
 
     A task reads each split of a file from start to end, so consecutive ids give a line's place in
     its split. A first pass counts the lines of every split, and their running total says where each
-    split begins. That table has one row per split; Spark broadcasts it while its size allows.
+    split ends. That table has one row per split; Spark broadcasts it while its size allows.
     """
     lines = scan.select(
         F.col("_metadata.file_path").alias("file_path"),
@@ -23,9 +24,10 @@ def number_lines(scan: DataFrame, per_file: bool = True) -> DataFrame:
         F.monotonically_increasing_id().alias("_id"),
         "*",
     )
-    splits = lines.groupBy(_SPLIT).agg(F.min("_id").alias("_first_id"), F.count("*").alias("_lines"))
-    in_order = (Window.partitionBy("file_path") if per_file else Window).orderBy(_SPLIT)
-    lines_before = F.sum("_lines").over(in_order) - F.col("_lines")
-    shifts = materialize(splits.select(*_SPLIT, (lines_before + 1 - F.col("_first_id")).alias("_shift")), "splits")
+    counted = lines.groupBy(_SPLIT).agg(F.max("_id").alias("last_id"), F.count("*").alias("lines"))
+    with materialized(counted, "splits") as splits:
+        order = F.struct(*_SPLIT)
+        ends = running_sums(slice_evenly(splits, order), ["file_path"] if per_file else [], order, ["lines"])
+        shifts = materialize(ends.selectExpr(*_SPLIT, "lines_so_far - last_id AS _shift"), "shifts")
     numbered = lines.join(shifts, _SPLIT).withColumn("line_no", F.col("_id") + F.col("_shift"))
     return numbered.select("file_path", "line_no", *scan.columns)

@@ -34,11 +34,14 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, and this pattern matches just the one file.
         path = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**batch_limit(spark)).parquet(path)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**stream_options(spark)).parquet(path)
 
 
-def batch_limit(spark: SparkSession, max_files: int | None = None) -> dict[str, int]:
-    """File stream options that split a backlog into micro-batches of a size the cluster can redo."""
-    if max_files:
-        return {"maxFilesPerTrigger": max_files}
-    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+def stream_options(spark: SparkSession, max_files: int | None = None) -> dict[str, int | str]:
+    """File stream options that split a backlog into micro-batches of a size the cluster can redo.
+
+    They also lift Spark's age limit, under which a file dated a week before the newest is never read.
+    """
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": batch_bytes}
+    return limit | {"maxFileAge": "36500d"}

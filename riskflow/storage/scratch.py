@@ -28,6 +28,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(Location(spark, f"{shared_folder(spark)}/riskflow"), purpose)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """The path of a new scratch folder, which is removed at the end of the ``with`` block."""
+    folder = scratch_folder(spark, purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table, which stays for as long as someone may read it."""
     return write_and_read(rows, scratch_folder(rows.sparkSession, purpose).path)
@@ -36,11 +46,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a table that is needed only inside the ``with`` block."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    try:
-        yield write_and_read(rows, folder.path)
-    finally:
-        folder.remove()
+    with temporary_folder(rows.sparkSession, purpose) as path:
+        yield write_and_read(rows, path)
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:

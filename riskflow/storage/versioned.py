@@ -161,10 +161,13 @@ class VersionedTable:
         return self._commit_snapshot(self._rows(current), "compact", current)
 
     def diff(self, before: Version, after: Version, column: str, keep: Sequence[str] = ()) -> DataFrame:
-        """The rows whose ``column`` differs between two versions: ``keep``, ``before`` and ``after``."""
+        """The rows whose ``column`` differs between two versions: ``keep``, ``before`` and ``after``.
+
+        Both sides are as long as the table, however small their files look, so neither may be broadcast.
+        """
         old = self._rows(before).select(_ROW, F.col(column).alias("before"))
         new = self._rows(after).select(_ROW, *keep, F.col(column).alias("after"))
-        return _changed(old.join(new, _ROW).select(*keep, "before", "after"))
+        return _changed(old.join(new.hint("merge"), _ROW).select(*keep, "before", "after"))
 
     def changes(self, column: str, keep: Sequence[str] = ()) -> DataFrame:
         """Every change of ``column`` from one version to the next: ``version`` and as in :meth:`diff`."""

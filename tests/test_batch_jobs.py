@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from riskflow.jobs import chunks, dashboard, preprocess
+from riskflow.jobs import chunks, dashboard, monitoring, preprocess
 from riskflow.operators.cleaning import fill_with_means
 from riskflow.schema import ACCOUNT_COLUMNS
 from riskflow.sources.literals import literal_rows
@@ -65,10 +65,10 @@ def test_cutting_again_leaves_no_chunk_of_the_earlier_run(spark, tmp_path):
 def test_monitoring_a_new_export_does_not_report_the_old_one(spark, tmp_path):
     for count, expected in ((3, [(0, 2), (1, 1)]), (1, [(0, 1)])):
         source = write_csv(tmp_path / "export.csv", [account()] * count)
-        statistics = chunks.chunk_and_monitor(spark, source, str(tmp_path / "runs"), chunk_size=2)
+        statistics = monitoring.chunk_and_monitor(spark, source, str(tmp_path / "runs"), chunk_size=2)
         assert_rows(statistics.select("chunk_no", "total_records"), expected)
     with pytest.raises(FileNotFoundError, match="no account export"):
-        chunks.chunk_and_monitor(spark, str(tmp_path / "absent.csv"), str(tmp_path / "runs"))
+        monitoring.chunk_and_monitor(spark, str(tmp_path / "absent.csv"), str(tmp_path / "runs"))
 
 
 def test_a_dashboard_refresh_takes_in_new_chunks(spark, tmp_path):

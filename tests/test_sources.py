@@ -97,6 +97,7 @@ def test_streamed_reports_know_their_line_and_arrival(spark, tmp_path):
 def test_restored_feed_holds_every_report_and_splits_long_files(spark, tmp_path, awkward_data):
     reports = read_table(spark, awkward_data, "card_feed")
     folder = tmp_path / "in box"
-    count = archive.restore_feed(reports, str(folder), lines_per_piece=20_000)
-    assert len(os.listdir(folder)) == count > reports.select("file_path").distinct().count()
+    restored = dict(archive.restore_feed(reports, str(folder), lines_per_piece=20_000).collect())
+    assert set(os.listdir(folder)) == restored.keys()
+    assert len(restored) > len(set(restored.values())) == reports.select("file_path").distinct().count()
     assert_rows(chunks.read_chunks(spark, str(folder), "*"), reports.select(*ACCOUNT_COLUMNS).collect())

@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut up and wherever they are interrupted."""
 
+import os
 import random
 import threading
 import time
@@ -142,6 +143,15 @@ def test_one_step_leaves_input_behind_and_an_idle_start_adds_nothing(spark, tmp_
     assert_rows(by_name(job().step()), STATISTICS)
 
 
+def test_a_file_dated_long_ago_is_still_read(spark, tmp_path, inbox):
+    def drain():
+        return Monitor(spark, str(inbox), str(tmp_path / "output")).job.drain()
+
+    drain()
+    os.utime(write_csv(inbox / "old.csv", [account()]), (86_400, 86_400))
+    assert_rows(by_name(drain()), [*STATISTICS, ("old.csv", 1, 1, 0, 0)])
+
+
 def test_the_monitor_takes_files_as_they_arrive_and_stops_on_request(spark, tmp_path, inbox):
     watcher, stop = Monitor(spark, str(inbox), str(tmp_path / "output"), threshold=0), threading.Event()
 

@@ -18,7 +18,6 @@ from riskflow.reporting import log
 from riskflow.session import get_session
 from riskflow.sources.chunks import watch_chunks, watch_numbered_chunks
 from riskflow.sources.export import read_export, write_export
-from riskflow.sources.stage import read_stage
 from riskflow.storage.outputs import check_apart, replace_parquet
 from riskflow.storage.versioned import VersionedTable
 from riskflow.streaming import figures, records
@@ -88,6 +87,8 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Watch a folder and keep one table current."""
     check_apart(spark, args.folder, args.output)
     job = _stream_job(spark, args)
+    if args.read:
+        return job.result()
     return job.drain() if args.once else job.run_until(_stop_request(), args.trigger_seconds)
 
 
@@ -104,7 +105,7 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the staged files that the warehouse does not have yet."""
     loader = warehouse.Warehouse(spark, args.location, args.namespace).raw
-    loader.load(read_stage(spark, args.stage), args.replace, args.separator)
+    loader.load(args.stage, args.replace, args.separator)
     return loader.report()
 
 
@@ -176,6 +177,7 @@ _OPTIONS = {
     "--offset-seconds": {"type": float, "default": 0, "help": "how long before the moment"},
     "--once": {"action": "store_true", "help": "handle the files that are there, then stop"},
     "--output": {"help": "where to store the result"},
+    "--read": {"action": "store_true", "help": "only show the table, which another process may be keeping current"},
     "--replace": {"action": "store_true", "help": "forget earlier loads"},
     "--separator": {"default": ",", "help": "what stands between two fields"},
     "--strict": {"action": "store_true", "help": "drop incomplete rows instead of filling them"},
@@ -190,7 +192,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "gather": (_gather, "folder output --multiline"),
     "dashboard": (_dashboard, "folder output --multiline"),
     "monitor": (_monitor, "folder output --trigger-seconds --once --max-files --threshold --multiline"),
-    "stream": (_stream, "folder output --table --trigger-seconds --once --max-files --accounts"),
+    "stream": (_stream, "folder output --table --trigger-seconds --once --read --max-files --accounts"),
     "stage": (_stage, "source folder --multiline"),
     "validate": (_validate, "stage quarantine --separator"),
     "load": (_load, "stage location --namespace --replace --separator"),

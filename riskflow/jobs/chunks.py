@@ -6,7 +6,7 @@ from riskflow.functions.file_names import CHUNK_NAME
 from riskflow.operators.chunking import CHUNK_SIZE, arrange_in_runs, plan_chunks, run_length
 from riskflow.session import many_small_files
 from riskflow.sources.chunks import read_chunks
-from riskflow.sources.export import read_numbered_export
+from riskflow.sources.export import open_numbered_export
 from riskflow.storage.outputs import check_apart, replace_csv_files, replace_parquet
 from riskflow.storage.scratch import materialize
 
@@ -19,12 +19,12 @@ def write_chunks(
     They take the place of an earlier run's. Returns one row per file.
     """
     check_apart(spark, source, output)
-    export = read_numbered_export(spark, source, multiline)
-    chunks = materialize(plan_chunks(export, chunk_size), "chunks")
-    count = chunks.count()
-    per_run = run_length(count, chunk_size, spark.sparkContext.defaultParallelism)
-    rows = arrange_in_runs(export, chunks, count, per_run).drop("row_no")
-    replace_csv_files(rows, output, CHUNK_NAME, files=count, files_per_run=per_run, rows_per_file=chunk_size)
+    with open_numbered_export(spark, source, multiline) as export:
+        chunks = materialize(plan_chunks(export, chunk_size), "chunks")
+        count = chunks.count()
+        per_run = run_length(count, chunk_size, spark.sparkContext.defaultParallelism)
+        rows = arrange_in_runs(export, chunks, count, per_run).drop("row_no")
+        replace_csv_files(rows, output, CHUNK_NAME, files=count, files_per_run=per_run, rows_per_file=chunk_size)
     return chunks
 
 

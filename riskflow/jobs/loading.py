@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskflow.operators.staged_lines import check_by_position
 from riskflow.reporting import log
 from riskflow.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA
-from riskflow.sources.stage import read_stage
+from riskflow.sources.stage import open_stage
 from riskflow.sql_text import ddl
 from riskflow.storage.catalog import Namespace
 from riskflow.storage.commit_log import CommitLog
@@ -35,8 +35,9 @@ _SCHEMAS = {
 def validate_stage(spark: SparkSession, stage: str, quarantine: str, separator: str = ",") -> DataFrame:
     """Load nothing, but store the lines that would not load in ``quarantine``, and return them."""
     check_apart(spark, stage, quarantine)
-    checked = check_by_position(read_stage(spark, stage), separator=separator)
-    return replace_parquet(checked.where("reason IS NOT NULL").select("file_path", *_REJECT_DETAILS), quarantine)
+    with open_stage(spark, stage) as lines:
+        rejected = check_by_position(lines, separator=separator).where("reason IS NOT NULL")
+        return replace_parquet(rejected.select("file_path", *_REJECT_DETAILS), quarantine)
 
 
 class RawLoader:
@@ -52,8 +53,14 @@ class RawLoader:
         self._location = namespace.location / "raw"
         self._log = CommitLog(self._location)
 
-    def load(self, lines: DataFrame, replace: bool = False, separator: str = ",") -> int:
-        """Append the files not loaded yet, or with ``replace`` start over. Returns how many were loaded."""
+    def load(self, stage: str, replace: bool = False, separator: str = ",") -> int:
+        """Append the stage's files not loaded yet, or with ``replace`` start over. Returns their number."""
+        check_apart(self._namespace.spark, stage, self._location.path)
+        with open_stage(self._namespace.spark, stage) as lines:
+            return self.load_lines(lines, replace, separator)
+
+    def load_lines(self, lines: DataFrame, replace: bool = False, separator: str = ",") -> int:
+        """Like :meth:`load`, from the lines of whole files."""
         files = lines.select("file_path").distinct()
         number = len(self._log)
         if number and not replace:

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.literals import literal_rows
 from riskflow.model import logistic, metrics, roc
 from riskflow.model.dataset import (
     COPIES,
@@ -23,7 +24,6 @@ from riskflow.operators.profiling import column_totals, missing_counts
 from riskflow.reporting import log, log_missing, log_table
 from riskflow.schema import ACCOUNT_COLUMNS, FEATURES, ID, LABEL
 from riskflow.sources.export import read_export
-from riskflow.sources.literals import literal_rows
 from riskflow.sql_text import ddl
 from riskflow.storage.outputs import check_apart, replace_parquet
 from riskflow.storage.scratch import materialize, materialized

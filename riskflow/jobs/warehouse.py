@@ -10,7 +10,6 @@ from riskflow.operators.features import clean_layout
 from riskflow.operators.figures import figures_by_column, figures_by_row, stack_figures
 from riskflow.reporting import log_table
 from riskflow.schema import CATEGORY, LABEL, NEWEST_PAYMENT, READABLE_NAMES
-from riskflow.sources.stage import read_stage
 from riskflow.sql_text import ddl
 from riskflow.storage.catalog import Namespace
 from riskflow.storage.versioned import VersionedTable, utc_now
@@ -57,7 +56,7 @@ def run_warehouse(spark: SparkSession, stage: str, location: str, namespace: str
     time travel once the raise is committed.
     """
     warehouse = Warehouse(spark, location, namespace)
-    warehouse.raw.load(read_stage(spark, stage), replace=True)
+    warehouse.raw.load(stage, replace=True)
     log_table("Raw table", warehouse.raw.accounts())
     log_table("Clean table", warehouse.build_clean(warehouse.raw.accounts()))
     noted = utc_now()

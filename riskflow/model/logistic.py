@@ -10,9 +10,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskflow.literals import literal_rows
 from riskflow.model.dataset import feature_array
 from riskflow.schema import FEATURES, LABEL
-from riskflow.sources.literals import literal_rows
 from riskflow.sql_text import quoted
 from riskflow.storage.filesystem import Location
 

@@ -1 +1 @@
-"""Transformations from DataFrame to DataFrame. They know nothing of where their rows are stored."""
+"""Transformations from DataFrame to DataFrame."""

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.text import blank_sql, integer_sql
+from riskflow.literals import literal_rows
 from riskflow.schema import ACCOUNT_TYPES
-from riskflow.sources.literals import literal_rows
 from riskflow.sql_text import literal, quoted
 
 

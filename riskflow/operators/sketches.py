@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.draws import DEFAULT_SEED, uniform_draw
+from riskflow.literals import literal_rows
 from riskflow.operators.profiling import per_column
 from riskflow.schema import ID
-from riskflow.sources.literals import literal_rows
 from riskflow.sql_text import quoted
 
 PERCENT_LEVELS = (1, 25, 50, 75, 95, 99)

@@ -9,7 +9,6 @@ from riskflow.operators import staged_lines
 from riskflow.plans import shared_sql as sql
 from riskflow.plans.inputs import export_files
 from riskflow.schema import ACCOUNT_COLUMNS, ACCOUNT_TYPES
-from riskflow.sources.stage import read_stage
 from riskflow.sources.tables import read_table, table_path
 from riskflow.storage.scratch import scratch_folder
 
@@ -68,7 +67,7 @@ SELECT 'avg_total_bill', {sql.LIMIT_CATEGORY} AS category, avg({sql.BILL_TOTAL})
 def warehouse_load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading the staged files by column position, bad lines kept out."""
     loader = Warehouse(spark, *_new_warehouse(spark)).raw
-    loader.load(_stage(spark, data_dir), replace=True)
+    loader.load(table_path(data_dir, "stage_lines"), replace=True)
     return loader.accounts()
 
 
@@ -94,11 +93,11 @@ def warehouse_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     A first load stops short of the last file. Two more are given the whole stage, each by a new loader
     that knows only what is stored, so the first loads the rest and the second nothing.
     """
-    lines, warehouse = _stage(spark, data_dir), _new_warehouse(spark)
+    lines, warehouse = _lines(spark, data_dir), _new_warehouse(spark)
     last_file = lines.agg(F.max("file_path")).first()[0]
     for offered in (lines.where(F.col("file_path") < last_file), lines, lines):
         loader = Warehouse(spark, *warehouse).raw
-        loader.load(offered)
+        loader.load_lines(offered)
     return loader.report()
 
 
@@ -120,7 +119,7 @@ WAREHOUSE_BUILD_CLEAN_SQL = f"SELECT {sql.CLEAN_ACCOUNT} FROM card_accounts"
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged file's header against the account columns: which files a load by position would garble."""
-    return staged_lines.header_report(_stage(spark, data_dir))
+    return staged_lines.header_report(_lines(spark, data_dir))
 
 
 CSV_HEADER_CHECK_SQL = f"""
@@ -137,7 +136,7 @@ FROM (SELECT file_path, coalesce(names, []) AS names
 
 def read_csv_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged lines as typed accounts, each file's fields bound by its own header."""
-    return staged_lines.bind_by_header(_stage(spark, data_dir))
+    return staged_lines.bind_by_header(_lines(spark, data_dir))
 
 
 READ_CSV_BY_HEADER_SQL = f"""
@@ -152,7 +151,7 @@ SELECT file_path, line_no, {sql.each(lambda name: f"{sql.as_integer(name, ACCOUN
 
 def duplicate_stage_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged files that repeat another one line for line under a different path."""
-    return staged_lines.copied_files(_stage(spark, data_dir))
+    return staged_lines.copied_files(_lines(spark, data_dir))
 
 
 DUPLICATE_STAGE_FILES_SQL = """
@@ -166,7 +165,7 @@ def stage_and_load_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the export on a stage as CSV files, load it, and count its lines by outcome and offending column."""
     loader = Warehouse(spark, *_new_warehouse(spark)).raw
     with export_files(spark, data_dir) as stage:
-        loader.load(read_stage(spark, stage))
+        loader.load(stage)
     return loader.outcomes()
 
 
@@ -181,8 +180,8 @@ FROM checked GROUP BY ALL
 """
 
 
-def _stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stage(spark, table_path(data_dir, "stage_lines"))
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stage_lines")
 
 
 def _new_warehouse(spark: SparkSession) -> tuple[str, str]:

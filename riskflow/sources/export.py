@@ -1,10 +1,14 @@
 """The account export: CSV with a header, as one large file or a folder of parts."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.functions.text import BYTE_ORDER_MARK, WHITE_SPACE
 from riskflow.schema import ACCOUNT_COLUMNS
-from riskflow.sources.numbering import number_lines
+from riskflow.sources.numbering import numbered_lines
+from riskflow.sources.tables import is_table
 from riskflow.sql_text import quoted
 from riskflow.storage.filesystem import Location
 from riskflow.storage.outputs import CSV_WRITE_OPTIONS
@@ -18,8 +22,7 @@ def read_export(spark: SparkSession, path: str, multiline: bool = False) -> Data
     Parts whose headers disagree fail the job rather than mix up columns. Set ``multiline`` if quoted
     fields may hold line breaks; Spark then reads each file in one task, so deliver many parts.
     """
-    if not Location(spark, path).matches_anything():
-        raise FileNotFoundError(f"there is no account export at {path}")
+    Location(spark, path).require("account export")
     fields = spark.read.csv(path, header=True, enforceSchema=False, escape='"', multiLine=multiline)
     headers = {_column_name(header): header for header in reversed(fields.columns)}
     if missing := [name for name in ACCOUNT_COLUMNS if name not in headers]:
@@ -27,14 +30,15 @@ def read_export(spark: SparkSession, path: str, multiline: bool = False) -> Data
     return fields.selectExpr(*(f"{quoted(headers[name])} AS {name}" for name in ACCOUNT_COLUMNS))
 
 
-def read_numbered_export(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+@contextmanager
+def open_numbered_export(spark: SparkSession, path: str, multiline: bool = False) -> Iterator[DataFrame]:
     """The export with a ``row_no`` that gives its order. A ``.parquet`` export brings its own."""
-    if not path.rstrip("/").endswith(".parquet"):
-        lines = number_lines(read_export(spark, path, multiline), per_file=False)
-        return lines.selectExpr("line_no AS row_no", *ACCOUNT_COLUMNS)
-    if not Location(spark, path).matches_anything():
-        raise FileNotFoundError(f"there is no account export at {path}")
-    return spark.read.parquet(path).select("row_no", *ACCOUNT_COLUMNS)
+    Location(spark, path).require("account export")
+    if is_table(path):
+        yield spark.read.parquet(path).select("row_no", *ACCOUNT_COLUMNS)
+    else:
+        with numbered_lines(read_export(spark, path, multiline), per_file=False) as lines:
+            yield lines.selectExpr("line_no AS row_no", *ACCOUNT_COLUMNS)
 
 
 def write_export(accounts: DataFrame, path: str, rows_per_part: int = ROWS_PER_PART) -> None:

@@ -1,33 +1,37 @@
-"""Line numbers for text and CSV scans, without shuffling the lines or giving a file to one task."""
+"""Line numbers for text and CSV scans, without sorting the lines or giving a file to one task."""
+
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.operators.ordering import running_sums, slice_evenly
-from riskflow.storage.scratch import materialize, materialized
+from riskflow.storage.scratch import materialized
 
 _SPLIT = ["file_path", "_split_start"]
 
 
-def number_lines(scan: DataFrame, per_file: bool = True) -> DataFrame:
-    """Put ``file_path`` and ``line_no`` in front of the columns of a plain file scan.
+@contextmanager
+def numbered_lines(scan: DataFrame, per_file: bool = True) -> Iterator[DataFrame]:
+    """A plain file scan with ``file_path`` and ``line_no`` in front, readable inside the ``with`` block.
 
     Lines count from 1 in each file, or with ``per_file`` off through all files in path order.
 
-    A task reads each split of a file from start to end, so consecutive ids give a line's place in
-    its split. A first pass counts the lines of every split, and their running total says where each
-    split ends. That table has one row per split; Spark broadcasts it while its size allows.
+    A task reads each split of a file from start to end, so consecutive ids give a line's place in its
+    split, and the running total of the splits' lengths says where each one ends. How Spark cuts files
+    depends on how many executors it has at the moment. The lines are therefore read only once, and
+    stored with their ids.
     """
-    lines = scan.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        F.monotonically_increasing_id().alias("_id"),
-        "*",
-    )
-    counted = lines.groupBy(_SPLIT).agg(F.max("_id").alias("last_id"), F.count("*").alias("lines"))
-    with materialized(counted, "splits") as splits:
+    with ExitStack() as stack:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return stack.enter_context(materialized(rows, "numbering"))
+
+        origin = ("_metadata.file_path AS file_path", "_metadata.file_block_start AS _split_start")
+        lines = stored(scan.selectExpr(*origin, "monotonically_increasing_id() AS _id", "*"))
+        splits = stored(lines.groupBy(_SPLIT).agg(F.max("_id").alias("last_id"), F.count("*").alias("lines")))
         order = F.struct(*_SPLIT)
         ends = running_sums(slice_evenly(splits, order), ["file_path"] if per_file else [], order, ["lines"])
-        shifts = materialize(ends.selectExpr(*_SPLIT, "lines_so_far - last_id AS _shift"), "shifts")
-    numbered = lines.join(shifts, _SPLIT).withColumn("line_no", F.col("_id") + F.col("_shift"))
-    return numbered.select("file_path", "line_no", *scan.columns)
+        shifts = stored(ends.selectExpr(*_SPLIT, "lines_so_far - last_id AS _shift"))
+        yield lines.join(shifts, _SPLIT).select("file_path", F.expr("_id + _shift AS line_no"), *scan.columns)

@@ -4,20 +4,25 @@ A stage is just a location. Access to it is granted to the cluster, so no creden
 this library.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskflow.sources.numbering import number_lines
-from riskflow.sources.tables import TABLE_SCHEMAS
+from riskflow.sources.numbering import numbered_lines
+from riskflow.sources.tables import TABLE_SCHEMAS, is_table
 from riskflow.storage.filesystem import Location
 
 
-def read_stage(spark: SparkSession, path: str) -> DataFrame:
-    """Every staged line as ``file_path``, ``line_no`` (from 1) and ``line_text``.
+@contextmanager
+def open_stage(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """Every staged line as ``file_path``, ``line_no`` (from 1) and ``line_text``, inside a ``with`` block.
 
     ``path`` holds the CSV files at any depth or, if it ends in ``.parquet``, a table of their lines.
     """
-    if not Location(spark, path).matches_anything():
-        raise FileNotFoundError(f"there is no stage at {path}")
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(TABLE_SCHEMAS["stage_lines"]).parquet(path)
-    return number_lines(spark.read.text(path, recursiveFileLookup=True)).withColumnRenamed("value", "line_text")
+    Location(spark, path).require("stage")
+    if is_table(path):
+        yield spark.read.schema(TABLE_SCHEMAS["stage_lines"]).parquet(path)
+    else:
+        with numbered_lines(spark.read.text(path, recursiveFileLookup=True)) as lines:
+            yield lines.withColumnRenamed("value", "line_text")

@@ -36,9 +36,10 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def matches_anything(self) -> bool:
-        """Whether the path, which may hold wildcards, stands for at least one file or folder."""
-        return bool(self._fs.globStatus(self._path))
+    def require(self, what: str) -> None:
+        """Fail unless the path, which may hold wildcards, stands for at least one file or folder."""
+        if not self._fs.globStatus(self._path):
+            raise FileNotFoundError(f"there is no {what} at {self.path}")
 
     def contains(self, other: "Location") -> bool:
         """Whether ``other`` is this location or lies below it."""

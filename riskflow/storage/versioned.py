@@ -20,7 +20,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskflow.sources.literals import literal_rows
+from riskflow.literals import literal_rows
 from riskflow.sql_text import ddl
 from riskflow.storage.commit_log import CommitLog, Entry
 from riskflow.storage.filesystem import Location, OwnFolder

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskflow.literals import literal_rows
 from riskflow.session import many_small_files, session_settings
-from riskflow.sources.literals import literal_rows
 from riskflow.storage.filesystem import Location
 from riskflow.storage.live_table import LiveTable, Transform
 

@@ -7,9 +7,9 @@ import os
 import pytest
 
 from riskflow.jobs import chunks, dashboard, monitoring, preprocess
+from riskflow.literals import literal_rows
 from riskflow.operators.cleaning import fill_with_means
 from riskflow.schema import ACCOUNT_COLUMNS
-from riskflow.sources.literals import literal_rows
 from riskflow.sources.tables import read_table, table_path
 from tests.compare import assert_rows
 from tests.tables import LONG_MAX, account, write_csv
@@ -62,6 +62,14 @@ def test_cutting_again_leaves_no_chunk_of_the_earlier_run(spark, tmp_path):
     assert_rows(gathered.select("id"), [(number,) for number in range(10)])
 
 
+def test_the_tasks_that_name_the_chunks_can_be_run_again(spark, tmp_path, monkeypatch):
+    frame_class = type(spark.range(1))
+    run_tasks = frame_class.foreachPartition
+    monkeypatch.setattr(frame_class, "foreachPartition", lambda rows, task: [run_tasks(rows, task) for _ in range(2)])
+    chunks.write_chunks(spark, write_csv(tmp_path / "export.csv", [account()] * 3), str(tmp_path / "chunks"), 2)
+    assert visible(tmp_path / "chunks") == ["credit_chunk_0.csv", "credit_chunk_1.csv"]
+
+
 def test_monitoring_a_new_export_does_not_report_the_old_one(spark, tmp_path):
     for count, expected in ((3, [(0, 2), (1, 1)]), (1, [(0, 1)])):
         source = write_csv(tmp_path / "export.csv", [account()] * count)

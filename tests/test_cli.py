@@ -49,7 +49,8 @@ def test_chunks_streams_and_dashboard(run, tmp_path, export):
     assert "|1|credit_chunk_1.csv|80|121|200|" in run("chunk", export, inbox, "--chunk-size", 120)
     assert "|80|1.0|" in run("monitor", inbox, tmp_path / "monitor", "--once")
     assert "|total_customers|200.0|" in run("dashboard", inbox, tmp_path / "panels")
-    assert "|200|10000.0|" in run("stream", inbox, tmp_path / "cards", "--table", "cards", "--once")
+    for mode, cards in (("--read", "|0|NULL|"), ("--once", "|200|10000.0|"), ("--read", "|200|10000.0|")):
+        assert cards in run("stream", inbox, tmp_path / "cards", "--table", "cards", mode)
     assert "|81|199|60000|" in run("stream", inbox, tmp_path / "alerts", "--table", "alerts", "--once")
 
     scoring = ("stream", inbox, tmp_path / "scores", "--table", "scores", "--once", "--rows", 200)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from riskflow.functions import arithmetic, bands, file_names, text
 from riskflow.functions.draws import uniform_draw
+from riskflow.literals import literal_rows
 from riskflow.session import session_settings
-from riskflow.sources.literals import literal_rows
 from tests.tables import DIRTY_FIELDS, FIELDS_THAT_NEED_QUOTES, INT_MAX, INT_MIN
 
 

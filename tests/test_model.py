@@ -11,11 +11,11 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 from pyspark.sql import functions as F
 
 from riskflow.jobs import training
+from riskflow.literals import literal_rows
 from riskflow.model import dataset, metrics, roc
 from riskflow.model.logistic import predicted_label
 from riskflow.plans import evaluation, models, shared_sql, streams
 from riskflow.schema import ACCOUNT_COLUMNS, FEATURES, LABEL
-from riskflow.sources.literals import literal_rows
 from riskflow.sources.tables import read_table
 from tests.compare import assert_rows, connect
 from tests.tables import NOON, account, write_folder

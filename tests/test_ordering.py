@@ -6,8 +6,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from riskflow.literals import literal_rows
 from riskflow.operators import chunking, ordering
-from riskflow.sources.literals import literal_rows
 from tests.compare import assert_rows
 
 

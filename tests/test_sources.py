@@ -9,8 +9,8 @@ import pytest
 from riskflow.schema import ACCOUNT_COLUMNS
 from riskflow.session import session_settings
 from riskflow.sources import archive, chunks
-from riskflow.sources.export import read_export, read_numbered_export
-from riskflow.sources.stage import read_stage
+from riskflow.sources.export import read_export, open_numbered_export
+from riskflow.sources.stage import open_stage
 from riskflow.sources.tables import read_table
 from riskflow.streaming.job import append_rows
 from tests.compare import assert_rows
@@ -39,19 +39,18 @@ def test_export_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_export(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("read", [read_export, read_numbered_export, read_stage])
+@pytest.mark.parametrize("read", [read_export, open_numbered_export, open_stage])
 @pytest.mark.parametrize("name", ["absent.csv", "absent.parquet"])
 def test_missing_input_is_named(spark, tmp_path, read, name):
-    with pytest.raises(FileNotFoundError, match=name):
-        read(spark, str(tmp_path / name))
+    with pytest.raises(FileNotFoundError, match=name), read(spark, str(tmp_path / name)):
+        pass
 
 
 def test_export_rows_are_numbered_through_files_and_splits(spark, tmp_path):
     write_csv(tmp_path / "part_0.csv", (account(id=number) for number in range(1, 41)))
     write_csv(tmp_path / "part_1.csv", (account(id=number) for number in range(41, 301)))
-    with session_settings(spark, TINY_SPLITS):
-        numbered = read_numbered_export(spark, str(tmp_path)).select("row_no", "id")
-        assert_rows(numbered, [(number, str(number)) for number in range(1, 301)])
+    with session_settings(spark, TINY_SPLITS), open_numbered_export(spark, str(tmp_path)) as export:
+        assert_rows(export.select("row_no", "id"), [(number, str(number)) for number in range(1, 301)])
 
 
 def test_staged_lines_keep_their_numbers_across_splits(spark, tmp_path):
@@ -65,13 +64,22 @@ def test_staged_lines_keep_their_numbers_across_splits(spark, tmp_path):
         for name, lines in files.items()
         for number, line in enumerate([HEADER, *lines], start=1)
     ]
-    with session_settings(spark, TINY_SPLITS):
-        lines = read_stage(spark, str(tmp_path))
+    with session_settings(spark, TINY_SPLITS), open_stage(spark, str(tmp_path)) as lines:
         assert lines.rdd.getNumPartitions() > 3
         assert_rows(lines, expected)
         assert_rows(lines.where("line_text = 'line 700'").select("line_no"), [(702,)])
 
 
+def test_line_numbers_hold_when_the_cluster_shrinks_meanwhile(spark, tmp_path):
+    def cores(count):
+        splitting = {"spark.sql.files.minPartitionNum": count, "spark.sql.files.openCostInBytes": "0"}
+        return session_settings(spark, splitting)
+
+    write_csv(tmp_path / "a.csv", map(str, range(2, 1001)), header="1")
+    with cores("4"), open_stage(spark, str(tmp_path)) as lines, cores("3"):
+        assert_rows(lines.drop("file_path"), [(number, str(number)) for number in range(1, 1001)])
+
+
 def test_chunk_folders_are_read_at_any_depth_by_name(spark, tmp_path):
     write_csv(tmp_path / "credit_chunk_0.csv", [account(id=1, limit_bal="120000.0"), dict.fromkeys(ACCOUNT_COLUMNS)])
     write_csv(tmp_path / "a" / "b=1" / "credit_chunk_0_retry.csv", [account(id=2, limit_bal="NA")])

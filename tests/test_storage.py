@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from riskflow.literals import literal_rows
 from riskflow.session import session_settings
-from riskflow.sources.literals import literal_rows
 from riskflow.storage import outputs, scratch
 from riskflow.storage.catalog import Namespace
 from riskflow.storage.commit_log import CommitLog

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskflow.jobs import payments
+from riskflow.literals import literal_rows
 from riskflow.plans.versions import VERSION_CHANGES_SQL
-from riskflow.sources.literals import literal_rows
 from riskflow.sources.tables import read_table
 from riskflow.storage.versioned import VersionedTable
 from tests.compare import assert_matches_sql, assert_rows

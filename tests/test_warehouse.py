@@ -6,7 +6,6 @@ import uuid
 import pytest
 
 from riskflow.jobs.warehouse import Warehouse, run_warehouse
-from riskflow.sources.stage import read_stage
 from tests.compare import assert_rows
 from tests.failures import Interrupted, failing_commit
 from tests.tables import HEADER, account, csv_line, write_csv
@@ -43,7 +42,7 @@ def test_the_whole_job_can_be_run_again_and_its_tables_answer_sql(spark, tmp_pat
 def test_each_file_lands_once_whatever_happens_in_between(spark, tmp_path, stage, namespace):
     def load():
         loader = Warehouse(spark, str(tmp_path / "warehouse"), namespace).raw
-        return loader, loader.load(read_stage(spark, str(stage)))
+        return loader, loader.load(str(stage))
 
     loader, _ = load()
     (stage / "copy.csv").write_bytes((stage / "a.csv").read_bytes())
@@ -67,6 +66,6 @@ def test_a_new_catalog_gets_the_tables_back_from_storage(spark, tmp_path, stage,
 def test_another_separator_can_be_loaded(spark, tmp_path, namespace):
     write_csv(tmp_path / "stage" / "a.csv", [csv_line(account()).replace(",", ";")], HEADER.replace(",", ";"))
     loader = Warehouse(spark, str(tmp_path / "warehouse"), namespace).raw
-    loader.load(read_stage(spark, str(tmp_path / "stage")), separator=";")
+    loader.load(str(tmp_path / "stage"), separator=";")
     assert_rows(loader.accounts(), [account().values()])
     assert_rows(loader.rejects(), [])

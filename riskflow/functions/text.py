@@ -15,6 +15,7 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _DECIMAL = r"\A\s*+[+-]?\d++\.?\d*+\s*+\z"
 _BARE_FRACTION = r"\A\s*+[+-]?\.\d++\s*+\z"
+_SHORT_INTEGER = r"-?\d{1,9}+"
 _BLANK = r"\A\s*+\z"
 
 
@@ -42,16 +43,23 @@ def blank_sql(text: str) -> str:
     return f"({text} IS NULL OR {text} RLIKE r'{_BLANK}')"
 
 
-def split_fields(column: str, padding: str, separator: str = ",") -> Column:
+def split_fields(column: str, padding: str = "", separator: str = ",") -> Column:
     """Cut a line at every separator and strip the ``padding`` characters from each field's ends.
 
     Most lines hold no padding at all and skip the work per field.
     """
     fields = F.split(column, _escaped(separator))
+    if not padding:
+        return fields
     stripped = F.transform(fields, lambda field: F.btrim(field, F.lit(padding)))
     return F.when(F.col(column).rlike(f"[{_escaped(padding)}]"), stripped).otherwise(fields)
 
 
+def has_only_short_integers(column: str, separator: str = ",") -> Column:
+    """Whether every field of a line is a bare whole number that a plain cast reads into 32 bits."""
+    return F.col(column).rlike(rf"\A{_SHORT_INTEGER}(?:{_escaped(separator)}{_SHORT_INTEGER})*+\z")
+
+
 def field_count(column: str, separator: str = ",") -> Column:
     """How many fields :func:`split_fields` would give, without cutting the line."""
     removed = F.length(column) - F.length(F.replace(column, F.lit(separator)))

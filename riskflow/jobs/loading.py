@@ -72,6 +72,8 @@ class RawLoader:
         if count or replace:
             routed = _routed(check_by_position(lines, separator=separator))
             routed.write.partitionBy("target").parquet(f"{folder.path}/lines")
+            for table in _SCHEMAS:
+                (folder / f"lines/target={table}").make_folder()
             self._log.add(number, {"load_id": folder.name, "replaces": replace})
         else:
             folder.remove()

@@ -4,12 +4,22 @@ The input has ``file_path``, ``line_no`` and ``line_text``. Lines are handled on
 gathered per file, so one very long file is spread over the cluster like many short ones.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.text import BYTE_ORDER_MARK, QUOTE, WHITE_SPACE, column_name, field_count, split_fields
+from riskflow.functions.text import (
+    BYTE_ORDER_MARK,
+    QUOTE,
+    WHITE_SPACE,
+    column_name,
+    field_count,
+    has_only_short_integers,
+    integer_sql,
+    split_fields,
+)
 from riskflow.operators.cleaning import computed_once, parse_columns
 from riskflow.schema import ACCOUNT_TYPES
 from riskflow.sql_text import literal, quoted
@@ -26,22 +36,25 @@ def check_by_position(lines: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES
     ``reason`` is null for a line that loads. It is ``field_count`` for one with too few or too many
     fields, and ``bad_value`` for one with a field that is neither empty nor a number of its column's
     type; ``bad_column`` then names the first such column.
+
+    Most lines are spotless, which one match over the line shows. Only the others are read field by field.
     """
-    split = lines.where(F.col("line_no") != HEADER_LINE).withColumn(
-        "_fields", split_fields("line_text", _PADDING, separator)
-    )
-    texts = split.selectExpr("*", *(f"get(_fields, {place}) AS {quoted(name)}" for place, name in enumerate(types)))
-    unreadable = " ".join(
-        f"WHEN {quoted(name)} IS NULL AND get(_fields, {place}) <> '' THEN {literal(name)}"
-        for place, name in enumerate(types)
-    )
-    checked = parse_columns(texts, types).selectExpr(
-        "* EXCEPT (_fields)",
-        "size(_fields) AS field_count",
-        f"CASE WHEN size(_fields) <> {len(types)} THEN NULL {unreadable} END AS bad_column",
+    spotless = F.col("_spotless")
+    fields = F.when(spotless, split_fields("line_text", separator=separator))
+    values = F.when(spotless, F.col("_fields").cast("array<bigint>")).otherwise(_parse_each("_fields", types))
+    unreadable = F.zip_with("_fields", "_values", lambda field, value: (field != "") & value.isNull())
+    first_unreadable = F.get(_names_of(types), (F.array_position(unreadable, True) - 1).cast("int"))
+    checked = (
+        lines.where(F.col("line_no") != HEADER_LINE)
+        .withColumn("_spotless", has_only_short_integers("line_text", separator))
+        .withColumn("_fields", fields.otherwise(split_fields("line_text", _PADDING, separator)))
+        .withColumns({"_values": values, "field_count": F.size("_fields")})
+        .withColumn("bad_column", F.when(~spotless & (F.col("field_count") == len(types)), first_unreadable))
+        .drop("_spotless", "_fields")
     )
+    typed = (f"CAST(get(_values, {place}) AS {types[name]}) AS {quoted(name)}" for place, name in enumerate(types))
     reason = F.when(F.col("field_count") != len(types), "field_count").when(F.isnotnull("bad_column"), "bad_value")
-    return computed_once(checked.withColumn("reason", reason))
+    return computed_once(checked).selectExpr("* EXCEPT (_values)", *typed).withColumn("reason", reason)
 
 
 def header_report(lines: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES, separator: str = ",") -> DataFrame:
@@ -103,6 +116,15 @@ def copied_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def _parse_each(fields: str, types: Mapping[str, str]) -> Column:
+    """The array of text ``fields`` as numbers, each held to the type of its place."""
+    places = defaultdict(list)
+    for place, sql_type in enumerate(types.values()):
+        places[sql_type].append(str(place))
+    cases = (f"WHEN place IN ({', '.join(places[kind])}) THEN {integer_sql('field', kind)}" for kind in places)
+    return F.expr(f"transform({fields}, (field, place) -> CASE {' '.join(cases)} END)")
+
+
 def _header_names(lines: DataFrame, separator: str) -> DataFrame:
     names = F.transform(split_fields("line_text", _PADDING + BYTE_ORDER_MARK, separator), column_name)
     return lines.where(F.col("line_no") == HEADER_LINE).select("file_path", names.alias("names"))

@@ -30,6 +30,7 @@ class Namespace:
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                 raise ValueError(f"{name} was not made by this library, and dropping it could delete data")
             self.spark.sql(f"DROP TABLE {name}")
+        Location(self.spark, location).make_folder()
         partitioning = f"PARTITIONED BY ({quoted(partitioned_by)})" if partitioned_by else ""
         self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {partitioning} LOCATION {literal(location)}")
 

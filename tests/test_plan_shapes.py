@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskflow.operators import staged_lines
 from riskflow.plans import cleaning, dashboard, evaluation, feed, portfolio, versions
+from riskflow.schema import ACCOUNT_TYPES
 from riskflow.session import session_settings
 from riskflow.sources.tables import read_table
 from riskflow.storage.scratch import materialize
@@ -63,7 +64,7 @@ def test_filters_reach_the_scans(spark, small_data):
 def test_filtering_checked_lines_does_not_parse_them_again(spark, small_data):
     checked = staged_lines.check_by_position(read_table(spark, small_data, "stage_lines"))
     plan = plan_of(checked.where("reason IS NOT NULL"))
-    assert plan.count("substring_index(") == 25
+    assert plan.count("substring_index(") == len(set(ACCOUNT_TYPES.values()))
     assert "Exchange" not in plan
 
 

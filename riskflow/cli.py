@@ -58,6 +58,11 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     return job(spark, args.source, args.output, args.multiline)
 
 
+def _score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score a CSV export with a model that the train command stored."""
+    return training.score_export(spark, args.source, args.model, args.output, args.multiline)
+
+
 def _chunk(spark: SparkSession, args: Namespace) -> DataFrame:
     """Cut an export into numbered CSV chunk files."""
     job = monitoring.chunk_and_monitor if args.monitor else chunks.write_chunks
@@ -188,6 +193,7 @@ _OPTIONS = {
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], str]] = {
     "preprocess": (_preprocess, "source output --strict --multiline"),
     "train": (_train, "source --output --fill --multiline"),
+    "score": (_score, "source model output --multiline"),
     "chunk": (_chunk, "source output --chunk-size --monitor --multiline"),
     "gather": (_gather, "folder output --multiline"),
     "dashboard": (_dashboard, "folder output --multiline"),

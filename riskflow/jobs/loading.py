@@ -56,15 +56,14 @@ class RawLoader:
     def load(self, stage: str, replace: bool = False, separator: str = ",") -> int:
         """Append the stage's files not loaded yet, or with ``replace`` start over. Returns their number."""
         check_apart(self._namespace.spark, stage, self._location.path)
-        with open_stage(self._namespace.spark, stage) as lines:
+        with open_stage(self._namespace.spark, stage, self._files_to_skip(replace)) as lines:
             return self.load_lines(lines, replace, separator)
 
     def load_lines(self, lines: DataFrame, replace: bool = False, separator: str = ",") -> int:
         """Like :meth:`load`, from the lines of whole files."""
         files = lines.select("file_path").distinct()
         number = len(self._log)
-        if number and not replace:
-            loaded = self._loaded_files()
+        if (loaded := self._files_to_skip(replace)) is not None:
             files, lines = (rows.join(loaded, "file_path", "left_anti") for rows in (files, lines))
 
         folder = OwnFolder(self._location, "load")
@@ -119,6 +118,9 @@ class RawLoader:
         lines = rejected.unionByName(loaded, allowMissingColumns=True)
         return lines.groupBy("outcome", "bad_column").agg(F.count("*").alias("line_count"))
 
+    def _files_to_skip(self, replace: bool) -> DataFrame | None:
+        return self._loaded_files() if len(self._log) and not replace else None
+
     def _loaded_files(self) -> DataFrame:
         lists = (f"{path}/files" for path in self._loads().values())
         return self._namespace.spark.read.schema("file_path string").parquet(*lists)

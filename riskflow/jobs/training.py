@@ -63,6 +63,18 @@ def train_on_filled(spark: SparkSession, source: str, output: str | None = None,
         return _train_and_report(filled.withColumn(COPIES, F.lit(1)), counts, output)
 
 
+def score_export(spark: SparkSession, source: str, model: str, output: str, multiline: bool = False) -> DataFrame:
+    """Score every row of an export with the model that a training job stored in ``model``.
+
+    Rows that lack a feature get nulls. Returns the Parquet table written to ``output``.
+    """
+    for read in (source, f"{model}/coefficients"):
+        check_apart(spark, read, output)
+    predictor = logistic.DefaultModel.from_terms(spark.read.parquet(f"{model}/coefficients"))
+    scored = predictor.score(parse_columns(read_export(spark, source, multiline)))
+    return replace_parquet(scored.select(ID, "probability", "prediction"), output)
+
+
 def model_input(accounts: DataFrame) -> DataFrame:
     """The ``id``, ``label`` and ``features`` of each usable account. The number skipped is reported."""
     total, usable = accounts.agg(F.count("*"), F.count_if(is_usable())).first()

@@ -53,6 +53,12 @@ class DefaultModel:
         terms = {} if self.intercept is None else {"intercept": self.intercept} | self.coefficients
         return literal_rows(spark, terms.items(), "term string, coefficient double")
 
+    @classmethod
+    def from_terms(cls, terms: DataFrame) -> "DefaultModel":
+        """The model whose :meth:`terms` these are."""
+        coefficients = dict(terms.select("term", "coefficient").orderBy("term").collect())
+        return cls(coefficients.pop("intercept", None), coefficients, [])
+
     def loss_history(self, spark: SparkSession) -> DataFrame:
         """The losses as rows. Iteration 0 is the model with an intercept only."""
         return literal_rows(spark, enumerate(self.losses), "iteration int, log_loss double")

@@ -7,7 +7,8 @@ this library.
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskflow.sources.numbering import numbered_lines
 from riskflow.sources.tables import TABLE_SCHEMAS, is_table
@@ -15,14 +16,26 @@ from riskflow.storage.filesystem import Location
 
 
 @contextmanager
-def open_stage(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+def open_stage(spark: SparkSession, path: str, known: DataFrame | None = None) -> Iterator[DataFrame]:
     """Every staged line as ``file_path``, ``line_no`` (from 1) and ``line_text``, inside a ``with`` block.
 
     ``path`` holds the CSV files at any depth or, if it ends in ``.parquet``, a table of their lines.
+    Files whose ``file_path`` is in ``known`` are not needed and may be left out.
     """
     Location(spark, path).require("stage")
     if is_table(path):
         yield spark.read.schema(TABLE_SCHEMAS["stage_lines"]).parquet(path)
-    else:
-        with numbered_lines(spark.read.text(path, recursiveFileLookup=True)) as lines:
-            yield lines.withColumnRenamed("value", "line_text")
+        return
+    text = spark.read.text(path, recursiveFileLookup=True)
+    if known is not None:
+        text = text.where(_as_recent_as_a_new_file(spark, path, known))
+    with numbered_lines(text) as lines:
+        yield lines.withColumnRenamed("value", "line_text")
+
+
+def _as_recent_as_a_new_file(spark: SparkSession, path: str, known: DataFrame) -> Column:
+    """Spark applies this to its list of files, so a stage's history is not read again with every load."""
+    modified = F.unix_micros("_metadata.file_modification_time")
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    new_files = files.select("_metadata.file_path", modified.alias("modified")).join(known, "file_path", "left_anti")
+    return modified >= new_files.agg(F.min("modified")).first()[0]

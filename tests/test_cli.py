@@ -41,7 +41,11 @@ def test_cleaning_and_training(spark, run, tmp_path, export):
         assert spark.read.parquet(str(tmp_path / "clean")).count() == count
     assert "|199|1|" in run("train", export, "--output", tmp_path / "model")
     assert dict(spark.read.parquet(str(tmp_path / "model" / "coefficients")).collect())["pay_0"] > 0.5
-    assert 20 < spark.read.parquet(str(tmp_path / "model" / "predictions")).count() < 60
+    tested = spark.read.parquet(str(tmp_path / "model" / "predictions")).drop("label", "side")
+    assert 20 < tested.count() < 60
+
+    assert "|199|NULL|NULL|" in run("score", export, tmp_path / "model", tmp_path / "scores", "--rows", 200)
+    assert_rows(spark.read.parquet(str(tmp_path / "scores")).join(tested, "id", "left_semi"), tested.collect())
 
 
 def test_chunks_streams_and_dashboard(run, tmp_path, export):

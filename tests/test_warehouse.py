@@ -1,6 +1,8 @@
 """Loading a stage of real CSV files, and the tables that SQL then sees."""
 
+import gzip
 import logging
+import os
 import uuid
 
 import pytest
@@ -56,6 +58,26 @@ def test_each_file_lands_once_whatever_happens_in_between(spark, tmp_path, stage
     assert_rows(loader.report(), [(f"file:{stage}/{name}", *outcome) for name, outcome in outcomes.items()])
 
 
+def test_loaded_files_older_than_all_new_ones_are_not_opened_again(spark, tmp_path, namespace):
+    def put(name, content, modified):
+        (stage / name).write_bytes(content)
+        os.utime(stage / name, (modified, modified))
+
+    stage, loader = tmp_path / "the stage", Warehouse(spark, str(tmp_path / "warehouse"), namespace).raw
+    stage.mkdir()
+    one_account = f"{HEADER}\n{csv_line(account())}\n".encode()
+    put("first.csv.gz", gzip.compress(one_account), modified=2000)
+    assert loader.load(str(stage)) == 1
+    put("backdated.csv", one_account, modified=1000)
+    assert loader.load(str(stage)) == 1
+
+    # Corrupted on purpose: opening this file would fail the load.
+    put("first.csv.gz", b"no longer gzip", modified=2000)
+    put("newest.csv", one_account, modified=3000)
+    assert [loader.load(str(stage)) for _ in range(2)] == [1, 0]
+    assert loader.accounts().count() == 3
+
+
 def test_a_new_catalog_gets_the_tables_back_from_storage(spark, tmp_path, stage, namespace):
     run_warehouse(spark, str(stage), str(tmp_path / "warehouse"), namespace)
     Warehouse(spark, str(tmp_path / "warehouse"), f"{namespace}_new").register_tables()

@@ -18,7 +18,7 @@ from riskflow.reporting import log
 from riskflow.session import get_session
 from riskflow.sources.chunks import watch_chunks, watch_numbered_chunks
 from riskflow.sources.export import read_export, write_export
-from riskflow.storage.outputs import check_apart, replace_parquet
+from riskflow.storage.outputs import check_apart, create_parquet
 from riskflow.storage.versioned import VersionedTable
 from riskflow.streaming import figures, records
 from riskflow.streaming.job import TRIGGER_SECONDS, StreamJob
@@ -134,21 +134,18 @@ def _history(spark: SparkSession, args: Namespace) -> DataFrame:
 def _as_of(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a versioned table as it was at an earlier moment."""
     table = VersionedTable(spark, args.table)
-    return _stored(table.read(table.as_of(args.moment, args.offset_seconds)), args.table, args.output)
+    return _stored(table.read(table.as_of(args.moment, args.offset_seconds)), args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query, such as portfolio.bill_trend, on a data folder."""
     module, _, function = args.name.partition(".")
     query = getattr(importlib.import_module(f"riskflow.plans.{module}"), function)
-    return _stored(query(spark, args.data_dir), args.data_dir, args.output)
+    return _stored(query(spark, args.data_dir), args.output)
 
 
-def _stored(result: DataFrame, source: str, output: str | None) -> DataFrame:
-    if output is None:
-        return result
-    check_apart(result.sparkSession, source, output)
-    return replace_parquet(result, output)
+def _stored(result: DataFrame, output: str | None) -> DataFrame:
+    return create_parquet(result, output) if output else result
 
 
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
@@ -181,7 +178,7 @@ _OPTIONS = {
     "--namespace": {"default": warehouse.DEFAULT_NAMESPACE, "help": "database of the warehouse's tables"},
     "--offset-seconds": {"type": float, "default": 0, "help": "how long before the moment"},
     "--once": {"action": "store_true", "help": "handle the files that are there, then stop"},
-    "--output": {"help": "where to store the result"},
+    "--output": {"help": "a new folder for the result"},
     "--read": {"action": "store_true", "help": "only show the table, which another process may be keeping current"},
     "--replace": {"action": "store_true", "help": "forget earlier loads"},
     "--separator": {"default": ",", "help": "what stands between two fields"},

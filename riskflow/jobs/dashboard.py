@@ -1,5 +1,7 @@
 """Everything the dashboard shows, as one table of ``panel``, ``item`` and ``figure`` for a BI tool to draw."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +10,15 @@ from riskflow.operators.figures import figures_by_column, figures_by_row, stack_
 from riskflow.schema import STATUSES
 from riskflow.session import many_small_files
 from riskflow.sources.chunks import read_chunks
-from riskflow.storage.outputs import check_apart, replace_parquet
+from riskflow.storage.outputs import check_apart, create_parquet
 from riskflow.storage.scratch import materialized
 
 
 def refresh_dashboard(spark: SparkSession, folder: str, output: str, multiline: bool = False) -> DataFrame:
-    """Compute all panels from the chunk files below ``folder``, store them in ``output`` and return them.
+    """Compute all panels from the chunk files below ``folder``, store them and return them.
+
+    Each refresh adds a partition ``refreshed_at=<UTC time>`` to the table ``output``, so the figures
+    that someone is looking at are never taken away.
 
     The files are parsed once, and only for the ten columns that are shown. All panels come from that
     one copy, so they agree even while files keep arriving.
@@ -22,7 +27,7 @@ def refresh_dashboard(spark: SparkSession, folder: str, output: str, multiline:
     with many_small_files(spark):
         shown = read_chunks(spark, folder, multiline=multiline).select(*charts.SCATTER_COLUMNS, "education", *STATUSES)
         with materialized(shown, "dashboard") as accounts:
-            return replace_parquet(panels(accounts), output)
+            return create_parquet(panels(accounts), f"{output}/refreshed_at={datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
 
 
 def panels(accounts: DataFrame) -> DataFrame:

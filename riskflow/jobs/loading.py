@@ -13,8 +13,7 @@ from riskflow.sql_text import ddl
 from riskflow.storage.catalog import Namespace
 from riskflow.storage.commit_log import CommitLog
 from riskflow.storage.filesystem import OwnFolder
-from riskflow.storage.outputs import check_apart, replace_parquet
-from riskflow.storage.scratch import write_and_read
+from riskflow.storage.outputs import check_apart, create_parquet
 
 RAW_TABLE = "accounts_raw"
 QUARANTINE_TABLE = "accounts_quarantine"
@@ -33,11 +32,11 @@ _SCHEMAS = {
 
 
 def validate_stage(spark: SparkSession, stage: str, quarantine: str, separator: str = ",") -> DataFrame:
-    """Load nothing, but store the lines that would not load in ``quarantine``, and return them."""
+    """Load nothing, but store the lines that would not load in the new folder ``quarantine``, and return them."""
     check_apart(spark, stage, quarantine)
     with open_stage(spark, stage) as lines:
         rejected = check_by_position(lines, separator=separator).where("reason IS NOT NULL")
-        return replace_parquet(rejected.select("file_path", *_REJECT_DETAILS), quarantine)
+        return create_parquet(rejected.select("file_path", *_REJECT_DETAILS), quarantine)
 
 
 class RawLoader:
@@ -67,7 +66,7 @@ class RawLoader:
             files, lines = (rows.join(loaded, "file_path", "left_anti") for rows in (files, lines))
 
         folder = OwnFolder(self._location, "load")
-        count = write_and_read(files, f"{folder.path}/files").count()
+        count = create_parquet(files, f"{folder.path}/files").count()
         if count or replace:
             routed = _routed(check_by_position(lines, separator=separator))
             routed.write.partitionBy("target").parquet(f"{folder.path}/lines")

@@ -20,7 +20,7 @@ from riskflow.operators.profiling import column_totals
 from riskflow.reporting import log, log_missing, log_table
 from riskflow.schema import ACCOUNT_COLUMNS, LABEL, READABLE_NAMES
 from riskflow.sources.export import read_export
-from riskflow.storage.outputs import check_apart, replace_parquet
+from riskflow.storage.outputs import check_apart, create_parquet, replace_parquet
 from riskflow.storage.scratch import materialize, materialized
 
 
@@ -44,12 +44,12 @@ def preprocess(spark: SparkSession, source: str, output: str, multiline: bool =
 def preprocess_strict(
     spark: SparkSession, source: str, output: str | None = None, multiline: bool = False
 ) -> DataFrame:
-    """Clean the export under the strict profile. With ``output``, the result is stored there as well."""
+    """Clean the export under the strict profile. With ``output``, the result is stored in that new folder."""
     table = _strict(computed_once(parse_columns(read_export(spark, source, multiline))))
     if output is None:
         return table
     check_apart(spark, source, output)
-    return replace_parquet(table, output)
+    return create_parquet(table, output)
 
 
 def compare_profiles(fields: DataFrame) -> DataFrame:

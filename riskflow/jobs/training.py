@@ -25,7 +25,8 @@ from riskflow.reporting import log, log_missing, log_table
 from riskflow.schema import ACCOUNT_COLUMNS, FEATURES, ID, LABEL
 from riskflow.sources.export import read_export
 from riskflow.sql_text import ddl
-from riskflow.storage.outputs import check_apart, replace_parquet
+from riskflow.storage.filesystem import Location
+from riskflow.storage.outputs import check_apart, create_parquet
 from riskflow.storage.scratch import materialize, materialized
 
 METRICS = ("auc_roc", "accuracy", "weighted_precision", "weighted_recall", "weighted_f1")
@@ -38,8 +39,7 @@ def train_on_complete(
 
     With ``output``, the model's ``coefficients`` and the test side's ``predictions`` are stored below it.
     """
-    if output:
-        check_apart(spark, source, output)
+    _check_output(spark, source, output)
     with materialized(split_rows(parse_columns(read_export(spark, source, multiline))), "split") as rows:
         return _train_and_report(rows.where(is_usable()), _count_usable(rows), output)
 
@@ -49,8 +49,7 @@ def train_on_filled(spark: SparkSession, source: str, output: str | None = None,
 
     The fill values are the training side's means, so the test side has no say in the model.
     """
-    if output:
-        check_apart(spark, source, output)
+    _check_output(spark, source, output)
     distinct = drop_repeats(parse_columns(read_export(spark, source, multiline)).where(has_label()))
     with materialized(distinct.withColumn("side", side_of(ACCOUNT_COLUMNS)), "split") as rows:
         train, test = (column_totals(rows.where(F.col("side") == side), FEATURES) for side in (TRAIN, TEST))
@@ -68,11 +67,10 @@ def score_export(spark: SparkSession, source: str, model: str, output: str, mult
 
     Rows that lack a feature get nulls. Returns the Parquet table written to ``output``.
     """
-    for read in (source, f"{model}/coefficients"):
-        check_apart(spark, read, output)
+    check_apart(spark, source, output)
     predictor = logistic.DefaultModel.from_terms(spark.read.parquet(f"{model}/coefficients"))
     scored = predictor.score(parse_columns(read_export(spark, source, multiline)))
-    return replace_parquet(scored.select(ID, "probability", "prediction"), output)
+    return create_parquet(scored.select(ID, "probability", "prediction"), output)
 
 
 def model_input(accounts: DataFrame) -> DataFrame:
@@ -103,6 +101,14 @@ def calibration_by(accounts: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _check_output(spark: SparkSession, source: str, output: str | None) -> None:
+    """Fail before the training, not after it."""
+    if output:
+        check_apart(spark, source, output)
+        if Location(spark, output).names():
+            raise FileExistsError(f"{output} is not empty; give each model a folder of its own")
+
+
 def _count_usable(rows: DataFrame) -> dict[str, int]:
     """The sizes of the split. The same pass counts each column's missing values, which are reported."""
     parts = rows.withColumn("part", F.when(is_usable(), F.col("side")).otherwise("skipped"))
@@ -120,8 +126,8 @@ def _train_and_report(rows: DataFrame, counts: Mapping[str, int], output: str |
     tested = model.score(rows.where(F.col("side") == TEST))
     log_table("Predictions", tested.select(feature_array().alias("features"), LABEL, "prediction", "probability"))
     if output:
-        replace_parquet(model.terms(spark), f"{output}/coefficients")
-        replace_parquet(_predictions(tested), f"{output}/predictions")
+        create_parquet(model.terms(spark), f"{output}/coefficients")
+        create_parquet(_predictions(tested), f"{output}/predictions")
     schema = ddl(dict.fromkeys(counts, "bigint") | dict.fromkeys(METRICS, "double"))
     return literal_rows(spark, [(*counts.values(), *_measure(tested))], schema)
 

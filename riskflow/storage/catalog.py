@@ -27,8 +27,7 @@ class Namespace:
         """Declare a table over ``location``. A partitioned one is empty until it is given partitions."""
         name = self._full_name(table)
         if self.has(table):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} was not made by this library, and dropping it could delete data")
+            self._check_external(name)
             self.spark.sql(f"DROP TABLE {name}")
         Location(self.spark, location).make_folder()
         partitioning = f"PARTITIONED BY ({quoted(partitioned_by)})" if partitioned_by else ""
@@ -43,10 +42,15 @@ class Namespace:
             return f"PARTITION ({quoted(column)} = {literal(value)})"
 
         if surplus := present - locations.keys():
+            self._check_external(name)
             self.spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(partition, surplus))}")
         if absent := locations.keys() - present:
             added = " ".join(f"{partition(value)} LOCATION {literal(locations[value])}" for value in absent)
             self.spark.sql(f"ALTER TABLE {name} ADD {added}")
 
+    def _check_external(self, name: str) -> None:
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} was not made by this library, and dropping any of it would delete data")
+
     def _full_name(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"

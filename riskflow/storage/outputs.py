@@ -1,4 +1,4 @@
-"""Job outputs that take the place of the previous run's: Parquet tables and numbered CSV files."""
+"""Job outputs: Parquet tables and numbered CSV files."""
 
 import re
 from collections.abc import Iterable
@@ -27,6 +27,12 @@ def check_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"the output {output} overlaps the input {source}")
 
 
+def create_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Write a Parquet folder that does not exist yet, and return the stored rows."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def replace_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Write a Parquet folder in place of an earlier run's, and return the stored rows."""
     _check_replaceable(Location(rows.sparkSession, folder))

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from riskflow.storage.filesystem import Location, OwnFolder
+from riskflow.storage.outputs import create_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -40,20 +41,14 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table, which stays for as long as someone may read it."""
-    return write_and_read(rows, scratch_folder(rows.sparkSession, purpose).path)
+    return create_parquet(rows, scratch_folder(rows.sparkSession, purpose).path)
 
 
 @contextmanager
 def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a table that is needed only inside the ``with`` block."""
     with temporary_folder(rows.sparkSession, purpose) as path:
-        yield write_and_read(rows, path)
-
-
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet folder that does not exist yet, and return its rows."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        yield create_parquet(rows, path)
 
 
 @functools.cache

@@ -23,6 +23,8 @@ _POLL_SECONDS = 0.05
 _NO_SECOND_TRIGGER = 30 * 24 * 3600
 # Every state partition writes a file per batch, which is waste for a figure of a few dozen rows.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+# Streams started from several threads must not pick up each other's settings.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class StreamJob:
         """Look for input at this interval, or with ``None`` handle what is there and then end."""
         trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}
         writer = self.writer.option("checkpointLocation", f"{self.output}/_checkpoint").trigger(**trigger)
-        with session_settings(self.spark, self.settings):
+        with _STARTING, session_settings(self.spark, self.settings):
             return writer.start()
 
     def drain(self) -> DataFrame:

@@ -85,3 +85,5 @@ def test_a_dashboard_refresh_takes_in_new_chunks(spark, tmp_path):
         panels = dashboard.refresh_dashboard(spark, str(tmp_path / "inbox"), str(tmp_path / "panels"))
     cards = panels.where("panel = 'cards'").drop("panel")
     assert_rows(cards, [("total_customers", 2), ("avg_credit_limit", 10_000), ("default_rate", 50)])
+    refreshes = spark.read.parquet(str(tmp_path / "panels")).where("item = 'total_customers'").orderBy("refreshed_at")
+    assert [row.figure for row in refreshes.collect()] == [1, 2]

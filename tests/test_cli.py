@@ -36,10 +36,12 @@ def export(tmp_path):
 
 
 def test_cleaning_and_training(spark, run, tmp_path, export):
-    for options, count in (([], 200), (["--strict"], 199)):
-        run("preprocess", export, tmp_path / "clean", *options)
-        assert spark.read.parquet(str(tmp_path / "clean")).count() == count
+    for name, options, count in (("filled", [], 200), ("complete", ["--strict"], 199)):
+        run("preprocess", export, tmp_path / name, *options)
+        assert spark.read.parquet(str(tmp_path / name)).count() == count
     assert "|199|1|" in run("train", export, "--output", tmp_path / "model")
+    with pytest.raises(FileExistsError):
+        run("train", export, "--output", tmp_path / "model")
     assert dict(spark.read.parquet(str(tmp_path / "model" / "coefficients")).collect())["pay_0"] > 0.5
     tested = spark.read.parquet(str(tmp_path / "model" / "predictions")).drop("label", "side")
     assert 20 < tested.count() < 60

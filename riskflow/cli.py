@@ -137,6 +137,13 @@ def _as_of(spark: SparkSession, args: Namespace) -> DataFrame:
     return _stored(table.read(table.as_of(args.moment, args.offset_seconds)), args.output)
 
 
+def _restore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make a versioned table's state at an earlier moment the current one again."""
+    table = VersionedTable(spark, args.table)
+    table.restore(table.as_of(args.moment, args.offset_seconds))
+    return table.history()
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query, such as portfolio.bill_trend, on a data folder."""
     module, _, function = args.name.partition(".")
@@ -203,6 +210,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None]
     "correct": (_correct, "table corrections commits"),
     "history": (_history, "table"),
     "as-of": (_as_of, "table --moment --offset-seconds --output"),
+    "restore": (_restore, "table --moment --offset-seconds"),
     "query": (_query, "name data_dir --output"),
 }
 

@@ -39,8 +39,11 @@ def parse_integer(column: str, sql_type: str = "int") -> Column:
 
 
 def blank_sql(text: str) -> str:
-    """SQL that is true where the string expression is null, empty or only ASCII white space."""
-    return f"({text} IS NULL OR {text} RLIKE r'{_BLANK}')"
+    """SQL that is true where the string expression is null, empty or only ASCII white space.
+
+    White space sorts before ``!``, and that comparison spares nearly every field the pattern match.
+    """
+    return f"({text} IS NULL OR ({text} < '!' AND {text} RLIKE r'{_BLANK}'))"
 
 
 def split_fields(column: str, padding: str = "", separator: str = ",") -> Column:

@@ -20,7 +20,7 @@ from riskflow.functions.text import (
     integer_sql,
     split_fields,
 )
-from riskflow.operators.cleaning import computed_once, parse_columns
+from riskflow.operators.cleaning import computed_once
 from riskflow.schema import ACCOUNT_TYPES
 from riskflow.sql_text import literal, quoted
 from riskflow.storage.scratch import materialize
@@ -36,20 +36,13 @@ def check_by_position(lines: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES
     ``reason`` is null for a line that loads. It is ``field_count`` for one with too few or too many
     fields, and ``bad_value`` for one with a field that is neither empty nor a number of its column's
     type; ``bad_column`` then names the first such column.
-
-    Most lines are spotless, which one match over the line shows. Only the others are read field by field.
     """
-    spotless = F.col("_spotless")
-    fields = F.when(spotless, split_fields("line_text", separator=separator))
-    values = F.when(spotless, F.col("_fields").cast("array<bigint>")).otherwise(_parse_each("_fields", types))
     unreadable = F.zip_with("_fields", "_values", lambda field, value: (field != "") & value.isNull())
     first_unreadable = F.get(_names_of(types), (F.array_position(unreadable, True) - 1).cast("int"))
     checked = (
-        lines.where(F.col("line_no") != HEADER_LINE)
-        .withColumn("_spotless", has_only_short_integers("line_text", separator))
-        .withColumn("_fields", fields.otherwise(split_fields("line_text", _PADDING, separator)))
-        .withColumns({"_values": values, "field_count": F.size("_fields")})
-        .withColumn("bad_column", F.when(~spotless & (F.col("field_count") == len(types)), first_unreadable))
+        _read_fields(lines.where(F.col("line_no") != HEADER_LINE), _PADDING, separator, _by_place(types))
+        .withColumn("field_count", F.size("_fields"))
+        .withColumn("bad_column", F.when(~F.col("_spotless") & (F.col("field_count") == len(types)), first_unreadable))
         .drop("_spotless", "_fields")
     )
     typed = (f"CAST(get(_values, {place}) AS {types[name]}) AS {quoted(name)}" for place, name in enumerate(types))
@@ -84,18 +77,14 @@ def bind_by_header(lines: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES, s
     places = F.transform(_names_of(types), lambda name: (F.array_position("names", name) - 1).cast("int"))
     headers = computed_once(_header_names(lines, separator)).where(F.arrays_overlap("names", _names_of(types)))
     layouts = headers.select("file_path", F.size("names").alias("width"), places.alias("places"))
-    texts = (
+    fitting = (
         lines.where(F.col("line_no") != HEADER_LINE)
         .join(materialize(layouts, "layouts"), "file_path")
         .where(field_count("line_text", separator) == F.col("width"))
-        .withColumn("_fields", split_fields("line_text", _PADDING + BYTE_ORDER_MARK, separator))
-        .selectExpr(
-            "file_path",
-            "line_no",
-            *(f"get(_fields, places[{place}]) AS {quoted(name)}" for place, name in enumerate(types)),
-        )
     )
-    return parse_columns(texts, types)
+    numbers = _read_fields(fitting, _PADDING + BYTE_ORDER_MARK, separator, integer_sql("field", "bigint"))
+    typed = (f"try_cast(get(_values, places[{at}]) AS {types[name]}) {quoted(name)}" for at, name in enumerate(types))
+    return numbers.selectExpr("file_path", "line_no", *typed)
 
 
 def copied_files(lines: DataFrame) -> DataFrame:
@@ -116,13 +105,28 @@ def copied_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parse_each(fields: str, types: Mapping[str, str]) -> Column:
-    """The array of text ``fields`` as numbers, each held to the type of its place."""
+def _read_fields(lines: DataFrame, padding: str, separator: str, number: str) -> DataFrame:
+    """Add the arrays ``_fields`` and ``_values``. ``number`` is SQL that reads the ``field`` at a ``place``.
+
+    Most lines are ``_spotless``, which one match over the line shows. Only the others are read field by field.
+    """
+    spotless = F.col("_spotless")
+    fields = F.when(spotless, split_fields("line_text", separator=separator))
+    values = F.when(spotless, F.col("_fields").cast("array<bigint>"))
+    return (
+        lines.withColumn("_spotless", has_only_short_integers("line_text", separator))
+        .withColumn("_fields", fields.otherwise(split_fields("line_text", padding, separator)))
+        .withColumn("_values", values.otherwise(F.expr(f"transform(_fields, (field, place) -> {number})")))
+    )
+
+
+def _by_place(types: Mapping[str, str]) -> str:
+    """SQL that reads a ``field`` as the type of the column at its ``place``."""
     places = defaultdict(list)
     for place, sql_type in enumerate(types.values()):
         places[sql_type].append(str(place))
     cases = (f"WHEN place IN ({', '.join(places[kind])}) THEN {integer_sql('field', kind)}" for kind in places)
-    return F.expr(f"transform({fields}, (field, place) -> CASE {' '.join(cases)} END)")
+    return f"CASE {' '.join(cases)} END"
 
 
 def _header_names(lines: DataFrame, separator: str) -> DataFrame:

@@ -80,6 +80,22 @@ UNION ALL SELECT 'current', id, {sql.RAISED_PAYMENT} FROM card_accounts WHERE id
 """
 
 
+def undo_payment_raise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table's history after the raise has been committed and then taken back."""
+    table = _raised(spark, data_dir)
+    table.restore(table.versions()[0])
+    return payments.payment_history(table).select("version", "operation", "changed_rows", "total_pay_amt1")
+
+
+UNDO_PAYMENT_RAISE_SQL = f"""
+SELECT unnest([0, 1, 2]) AS version, unnest(['create', 'update', 'restore']) AS operation,
+       unnest([0, changed, changed]) AS changed_rows, CAST(unnest([plain, raised, plain]) AS BIGINT) AS total_pay_amt1
+FROM (SELECT count(*) FILTER (abs(CAST(pay_amt1 AS BIGINT)) >= 5) AS changed,
+             sum(pay_amt1) AS plain, sum({sql.RAISED_PAYMENT}) AS raised
+      FROM card_accounts)
+"""
+
+
 def merge_payment_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts after all finished commits of corrections, each with the last commit that named it."""
     return _corrected(spark, data_dir).read()

@@ -153,6 +153,21 @@ class VersionedTable:
             version = replace(base, number=number, committed_at=pending[tag], tag=tag, overlay=overlay)
             self._log.add(number, version.to_entry())
 
+    def restore(self, version: Version) -> Version:
+        """Make an earlier state the current one again. The versions in between stay readable.
+
+        A plain snapshot is shared rather than copied, so undoing an update moves no data.
+        """
+        current = self.current()
+        if version not in self.versions():
+            raise ValueError("that version is not part of this table's history")
+        if version.overlay:
+            return self._commit_snapshot(self._rows(version), "restore", current)
+        moment = max(utc_now(), current.committed_at)
+        restored = Version(current.number + 1, moment, "restore", None, version.types, version.snapshot)
+        self._log.add(restored.number, restored.to_entry())
+        return restored
+
     def compact(self) -> Version:
         """The current state as a plain snapshot: a new version with the same rows, if it had an overlay."""
         current = self.current()
@@ -174,7 +189,7 @@ class VersionedTable:
         first, *later = self.versions()
         steps = [self.diff(first, first, column, keep).limit(0).withColumn("version", F.lit(first.number))]
         previous = first
-        for _, written_together in groupby(later, lambda version: (version.snapshot, version.overlay)):
+        for _, written_together in groupby(later, lambda version: version.overlay or version.number):
             *_, last = written_together
             if last.overlay is None:
                 steps.append(self.diff(previous, last, column, keep).withColumn("version", F.lit(last.number)))

@@ -81,6 +81,8 @@ def test_warehouse_corrections_and_time_travel(spark, run, tmp_path, export):
     assert "|merge|77|1|2289|" in run("history", location / "clean")
     run("as-of", location / "clean", "--moment", before, "--offset-seconds", 0.001, "--output", tmp_path / "then")
     assert_rows(spark.read.parquet(str(tmp_path / "then")).select("pay_amt1").distinct(), [(11,)])
+    run("restore", location / "clean", "--moment", before, "--offset-seconds", 0.001)
+    assert "|restore|NULL|1|2189|" in run("history", location / "clean")
 
 
 def test_a_named_query(run, blank_data):

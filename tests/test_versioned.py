@@ -106,6 +106,21 @@ def test_a_history_of_merges_updates_and_compactions_stays_readable(spark, table
     )
 
 
+def test_any_earlier_state_can_be_restored_and_a_snapshot_is_not_copied(spark, tmp_path, table):
+    table.merge(changes(spark, "pay_amt1", ("a", 1, 2, 4)), "id", ["pay_amt1"], {"a": at(1)})
+    created, merged = table.versions()
+    for _ in range(2):
+        table.restore(created)
+    assert_rows(table.read(), ROWS)
+    assert len(list(tmp_path.glob("snapshot-*"))) == 1
+    table.restore(merged)
+    assert_rows(table.changes("pay_amt1", ["id"]), [(1, 2, None, 4), (2, 2, 4, None), (4, 2, None, 4)])
+
+    table.create(table.read())
+    with pytest.raises(ValueError, match="not part of this table's history"):
+        table.restore(created)
+
+
 def test_corrections_resumed_after_a_stop_apply_no_commit_twice(spark, tmp_path, awkward_data):
     accounts, corrections, commits = (
         read_table(spark, awkward_data, name) for name in ("card_accounts", "payment_corrections", "table_commits")

@@ -111,10 +111,11 @@ class VersionedTable:
 
         A column takes the type of its new value.
         """
+        # In this order, a commit that slips in is either found by its tag or takes the next number first.
+        current = self.current()
         for version in self.versions():
             if version.tag == tag:
                 return version
-        current = self.current()
         _check_columns(current, assignments)
         if committed_at:
             _check_order(current, [committed_at])
@@ -131,11 +132,11 @@ class VersionedTable:
         ``priority``, of which the highest wins within a key and commit. Changes with a null or
         unknown key, or with any other tag, do nothing. No row is added or removed.
         """
+        base = self.current()
         done = {version.tag for version in self.versions()}
         pending = {tag: _in_utc(moment) for tag, moment in commits.items() if tag not in done}
         if not pending:
             return
-        base = self.current()
         _check_columns(base, [key, *columns])
         _check_order(base, list(pending.values()))
         if base.overlay and (base.overlay_key, base.overlay_columns) != (key, list(columns)):
@@ -146,6 +147,7 @@ class VersionedTable:
         values = _winning_values(changes, base, numbers)
         if base.overlay:
             values = values.unionByName(self._overlay_in_force(base).select(values.columns))
+        # A key has at most one row per commit by now, so no window is larger than the list of commits.
         per_key = Window.partitionBy("_key").orderBy("_since")
         neighbours = {"_until": F.lead("_since").over(per_key), "_previous": F.lag("_values").over(per_key)}
         overlay = self._write(values.withColumns(neighbours), "overlay")

@@ -52,6 +52,20 @@ def test_an_interrupted_raise_is_invisible_and_resuming_raises_once(spark, tmp_p
     assert [version.operation for version in table.versions()] == ["create", "update"]
 
 
+def test_a_raise_that_another_run_commits_meanwhile_is_not_applied_on_top(spark, tmp_path, table, monkeypatch):
+    list_versions = table.versions
+
+    def list_and_be_overtaken():
+        versions = list_versions()
+        payments.raise_payments(VersionedTable(spark, str(tmp_path)))
+        return versions
+
+    monkeypatch.setattr(table, "versions", list_and_be_overtaken)
+    with pytest.raises(FileExistsError):
+        payments.raise_payments(table)
+    assert_rows(table.read(), RAISED)
+
+
 def test_rows_that_share_an_id_are_compared_with_themselves_only(table):
     payments.raise_payments(table)
     differences = table.diff(*table.versions(), "pay_amt1", ["id"])

@@ -38,7 +38,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for reading chunk files.
+    """Settings for reading chunk files, where the session has not chosen its own.
 
     Left alone, Spark starts a task for each file that it looks up, and gives a scan task only 32 files
     however small they are. Its output then consists of as many small files.
@@ -47,4 +47,4 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
         "spark.sql.files.openCostInBytes": "16k",
     }
-    return session_settings(spark, settings)
+    return session_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})

@@ -1,5 +1,7 @@
 """Every named query that has a SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskflow.plans import cleaning, dashboard, evaluation, feed, models, portfolio, streams, versions, warehouse
@@ -13,11 +15,19 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder", ["small_data", "awkward_data", "blank_data", "empty_data"])
 @pytest.mark.parametrize(("query", "statement"), CASES)
-def test_query_matches_its_sql(spark, request, query, statement, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(query(spark, data_dir), data_dir, statement)
+def test_query_matches_its_sql(spark, query, statement, small_data, awkward_data, blank_data, empty_data):
+    """The four folders run side by side, which saves time and shows that queries can share a session."""
+
+    def check(data_dir):
+        try:
+            assert_matches_sql(query(spark, data_dir), data_dir, statement)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, (small_data, awkward_data, blank_data, empty_data)))
 
 
 @pytest.mark.parametrize(

@@ -102,7 +102,7 @@ class _Replay:
         self.tokens[absorbed] = self.pending[absorbed] = self.pending[chosen] = _NONE
 
         preceding = self.before[chosen]
-        unmerged = np.append(True, preceding[1:] != chosen[:-1])
+        unmerged = np.append(True, preceding[1:] != chosen[:-1]) & (self.tokens[preceding] != _NONE)
         self._post(np.concatenate([chosen, preceding[unmerged], positions[self.pending[positions] == rank]]))
 
     def _without_overlaps(self, positions: np.ndarray) -> np.ndarray:

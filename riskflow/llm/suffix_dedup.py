@@ -13,6 +13,7 @@ mostly share their core and travel together as a *piece*.
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -59,10 +60,9 @@ def remove_repeated_bytes(
         wanted = _per_document(pieces.join(shared_cores, "core", "left_semi").drop("digest"), "pieces")
         flanks = flat_map_blocks(texts.join(wanted, list(KEY)), partial(_cut_flanks, min_length, core_length), _FLANKS)
 
-        state = F.when(F.col("repeated"), FIRST_COPY).otherwise(UNIQUE)
-        whole_pieces = pieces.select(*KEY, "start", "windows", state.alias("state"))
-        parts_of_pieces = _sort_buckets(flanks, min_length - core_length, bucket_pieces, work)
-        verdicts = keep(_per_document(reduce(DataFrame.union, parts_of_pieces, whole_pieces), "verdicts"), "repeats")
+        sorted_out = _sort_buckets(flanks, min_length - core_length, bucket_pieces, work)
+        all_verdicts = reduce(DataFrame.unionByName, sorted_out, _as_verdicts(pieces, depth=0))
+        verdicts = keep(_per_document(all_verdicts, "verdicts"), "repeats")
 
     cut = per_block(partial(_cut_out, min_length, LATER_COPY if keep_first else FIRST_COPY), _RESULT)
     return with_findings(docs, verdicts, lambda found: cut(text(), found["verdicts"]))
@@ -80,21 +80,29 @@ def _per_document(rows: DataFrame, name: str) -> DataFrame:
     return rows.repartition(*KEY).groupBy(*KEY).agg(F.collect_list(F.struct(*rows.drop(*KEY).columns)).alias(name))
 
 
+def _as_verdicts(pieces: DataFrame, depth: int) -> DataFrame:
+    """What being the earliest of its kind says about a piece. A greater depth, then a higher state, overrules it."""
+    state = F.when(F.col("repeated"), FIRST_COPY).otherwise(UNIQUE)
+    return pieces.select(*KEY, "start", "windows", state.alias("state"), F.lit(depth).alias("depth"))
+
+
 def _sort_buckets(pieces: DataFrame, flank: int, bucket_pieces: int, work: Workspace) -> Iterator[DataFrame]:
     """Verdicts on the windows of all buckets. Splitting ends at the latest when a core is a whole window."""
-    pieces = pieces.withColumn("branch", F.lit(0).cast("bigint"))
-    while True:
-        pieces = work.store(_earliest(pieces, [*_BUCKET, "left", "right"]), "flanks")
-        windows = F.length("left") + F.length("right") - flank + 1
-        yield pieces.where("repeated").select(*KEY, "start", windows, F.lit(FIRST_COPY))
+    for depth in count(1):
+        pieces = _earliest(pieces, [*_BUCKET, "left", "right"])
+        pieces = work.store(pieces.withColumn("windows", F.length("left") + F.length("right") - flank + 1), "flanks")
+        yield _as_verdicts(pieces, depth)
         if flank == 0:
             return
         crowded = work.store(pieces.groupBy(*_BUCKET).count().where(F.col("count") > bucket_pieces), "crowded")
         small = pieces.join(crowded, _BUCKET, "left_anti").repartition(*_BUCKET)
-        yield map_batches(small.sortWithinPartitions(*_BUCKET, *KEY, "start"), partial(_judge, flank), _VERDICTS)
+        judged = map_batches(small.sortWithinPartitions(*_BUCKET, *KEY, "start"), partial(_judge, flank), _VERDICTS)
+        yield judged.withColumn("depth", F.lit(depth))
         if crowded.isEmpty():
             return
-        pieces, flank = _lengthen_cores(pieces.join(crowded, _BUCKET, "left_semi"), flank), flank // _BRANCHES
+        divided = pieces.join(crowded, _BUCKET, "left_semi")
+        yield _as_verdicts(divided, depth).withColumn("state", F.lit(LATER_COPY))
+        pieces, flank = _lengthen_cores(divided, flank), flank // _BRANCHES
 
 
 def _lengthen_cores(pieces: DataFrame, flank: int) -> DataFrame:
@@ -210,7 +218,9 @@ def _cut_out(length: int, removed_from: int, block: TextBlock, verdicts: pa.List
     states = np.full(len(block.data), UNIQUE, np.uint8)
     for start, end in zip(block.starts.tolist(), np.maximum(block.ends - length + 1, 0).tolist()):
         states[start:end] = LATER_COPY
-    for state, start, end in sorted(zip(runs.field("state").to_numpy().tolist(), starts.tolist(), ends.tolist())):
+    decided = runs.field("state").to_numpy()
+    order = np.lexsort([decided, runs.field("depth").to_numpy()])
+    for state, start, end in zip(decided[order].tolist(), starts[order].tolist(), ends[order].tolist()):
         states[start:end] = state
 
     removed = states >= removed_from

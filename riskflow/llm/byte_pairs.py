@@ -8,6 +8,7 @@ import base64
 import os
 from collections.abc import Sequence
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.llm.arrays import as_struct, bounds_of, pack, unpack
-from riskflow.llm.blocks import TextBlock, per_block
+from riskflow.llm.blocks import TextBlock, byte_class, per_block
 from riskflow.llm.documents import text, with_fields
 from riskflow.llm.merge_replay import MergeTable, encode_words
 
@@ -25,30 +26,31 @@ from riskflow.llm.merge_replay import MergeTable, encode_words
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
 
-_REPLAY_BYTES = 6 << 20
+_REPLAY_BYTES = 8 << 20
+_VISIBLE_ASCII = byte_class(range(0x21, 0x7F))
 
 
 class BytePairCodec:
     """A vocabulary: ``tokens[i]`` has id ``i``, and lower ids are merged first. It must hold all 256 bytes."""
 
-    def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
+    def __init__(self, tokens: Sequence[bytes]):
         self._vocabulary = pa.array(tokens, pa.binary()), tuple(MergeTable.of(tokens))
-        self._pattern = pattern
 
     @classmethod
-    def from_file(cls, name: str, folder: str | None = None, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
+    def from_file(cls, name: str, folder: str | None = None) -> Self:
         """Read a file with a Base64 token and its rank on each line. The folder defaults to ``$TOKENIZER_DIR``."""
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as lines:
             tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
-        return cls([tokens.get(rank, b"") for rank in range(max(tokens) + 1)], pattern)
+        return cls([tokens.get(rank, b"") for rank in range(max(tokens) + 1)])
 
     def encode(self, docs: DataFrame, round_trip: bool = False) -> DataFrame:
         """Add ``n_tokens`` and ``token_ids``, packed as ``ID_TYPE``, ready for ``numpy.frombuffer``.
 
         There are no special tokens, and a null or empty text has no tokens. With ``round_trip`` the ids
-        are also decoded, as by :meth:`decode`, in the same pass.
+        are also decoded, as by :meth:`decode`, in the same pass. What counts as a letter or a digit follows
+        the Unicode version of the ``regex`` package.
         """
-        encode = partial(_encode, self._broadcast(docs), self._pattern, round_trip)
+        encode = partial(_encode, self._broadcast(docs), round_trip)
         result = "n_tokens bigint, token_ids binary" + ", decoded binary" * round_trip
         return with_fields(docs, per_block(encode, result, _REPLAY_BYTES)(text()))
 
@@ -66,19 +68,37 @@ class BytePairCodec:
         return rows.sparkSession.sparkContext.broadcast(self._vocabulary)
 
 
-def _encode(vocabulary: Broadcast, pattern: str, round_trip: bool, block: TextBlock) -> pa.Array:
+def _encode(vocabulary: Broadcast, round_trip: bool, block: TextBlock) -> pa.Array:
     tokens, table = vocabulary.value
-    split = regex.compile(pattern).findall
-    per_text = [pa.array(split(one), pa.string()) for one in block.strings()]
-    words = pa.concat_arrays(per_text).dictionary_encode()
+    chunks, chunk_bounds = _chunks(block)
+    words, word_bounds = _words(chunks.dictionary)
+    ids, id_bounds = encode_words(TextBlock(words.dictionary), MergeTable(*table))
 
-    ids, bounds = encode_words(TextBlock(words.dictionary), MergeTable(*table))
-    per_word = pack(ids.astype(ID_TYPE), bounds * ID_TYPE.itemsize)
-    token_ids = _spell(per_word, words.indices, bounds_of([len(one) for one in per_text]))
+    per_word = pack(ids.astype(ID_TYPE), id_bounds * ID_TYPE.itemsize)
+    token_ids = _spell(_spell(per_word, words.indices, word_bounds), chunks.indices, chunk_bounds)
     decoded = {"decoded": _decode(tokens, token_ids)} if round_trip else {}
     return as_struct(n_tokens=np.diff(unpack(token_ids)[1]) // ID_TYPE.itemsize, token_ids=token_ids, **decoded)
 
 
+def _chunks(block: TextBlock) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The texts cut before each space that touches a visible character, where the pattern always cuts too.
+
+    The pattern is slow, and now needs to see each distinct chunk only once.
+    """
+    spaces, visible = np.flatnonzero(block.data == ord(" ")), block.mask(_VISIBLE_ASCII)
+    cuts = np.sort(np.append(spaces[visible[spaces - 1] | visible[spaces + 1]], block.bounds))
+    chunks = pack(np.delete(block.data, block.ends), cuts - np.searchsorted(block.ends, cuts))
+    return chunks.dictionary_encode(), np.searchsorted(cuts, block.bounds)
+
+
+def _words(chunks: pa.BinaryArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    split, words, bounds = regex.compile(SPLIT_PATTERN).findall, [], [0]
+    for chunk in TextBlock(chunks).strings():
+        words += split(chunk)
+        bounds.append(len(words))
+    return pa.array(words, pa.string()).dictionary_encode(), np.array(bounds)
+
+
 def _decode(tokens: pa.BinaryArray, token_ids: pa.BinaryArray) -> pa.BinaryArray:
     data, bounds = unpack(token_ids)
     return _spell(tokens, pa.array(np.frombuffer(data, ID_TYPE)), bounds // ID_TYPE.itemsize)

@@ -112,7 +112,8 @@ def _replace(whole: Column, spans: Column) -> Column:
     """The text with each span's replacement in its place. A span that starts inside another only extends it."""
 
     def sortable(span: Column) -> Column:
-        return F.struct(span["start"].alias("start"), (-span["end"]).alias("minus_end"), span["replacement"].alias("by"))
+        place = span["start"].alias("start"), (-span["end"]).alias("minus_end")
+        return F.struct(*place, span["replacement"].alias("by"))
 
     def rebuild(in_order: Column, reached: Column) -> Column:
         def piece(span: Column, at: Column) -> Column:

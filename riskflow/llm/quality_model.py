@@ -7,7 +7,7 @@ No feature names a word, so a model carries over to languages that it was not fi
 import string
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ _CHARACTER_CLASSES = [
     for members in (string.ascii_uppercase, string.digits, _PROSE_MARKS, _EMPHATIC_MARKS, _SYMBOLS)
 ]
 _PENALTY = 0.1
+_MEAN_RUN_LINES = 3
 
 
 class _Lines(NamedTuple):
@@ -42,19 +43,21 @@ class QualityModel:
     chain: Chain
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 6000, max_bytes: int = 20 << 20) -> "QualityModel":
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 6000, max_bytes: int = 20 << 20) -> Self:
         """Fit on at most ``max_rows`` documents and ``max_bytes`` of text; ``label`` is 1 for good and 0 for bad.
 
-        A line takes the label of its document. Documents are chained in twos, so that the field also sees
-        good text turn bad, and learns to judge a line rather than to follow its neighbours blindly.
+        A line takes the label of its document. The field also sees the same lines shuffled in short runs, so
+        that it meets good text turning bad and learns to judge a line rather than follow its neighbours blindly.
         Without labelled texts, every line is good with probability one half.
         """
-        features, line_labels, lengths = [_lines(TextBlock(pa.array([""]))).features], [[]], [[0]]
+        nothing = _lines(TextBlock(pa.array([""])))
+        features, line_labels, lengths = [_with_neighbours(nothing.features, nothing.bounds)], [[]], [[0]]
         for block, good in labelled_blocks(labelled_sample(docs, labels, max_rows, max_bytes)):
             lines = _lines(block)
-            features.append(lines.features)
-            line_labels.append(good[owners(lines.bounds)])
-            lengths.append(np.diff(lines.bounds[::2], append=lines.bounds[-1]))
+            for order in (np.arange(len(lines.starts)), _shuffled_in_runs(len(lines.starts))):
+                features.append(_with_neighbours(lines.features[order], lines.bounds))
+                line_labels.append(good[owners(lines.bounds)][order])
+                lengths.append(np.diff(lines.bounds))
         bounds = bounds_of(np.concatenate(lengths))
         return cls(fit_chain(DenseFeatures(np.vstack(features)), np.concatenate(line_labels), bounds, _PENALTY))
 
@@ -73,7 +76,8 @@ class QualityModel:
 
 def _judge(chain: Chain, block: TextBlock) -> pa.Array:
     lines = _lines(block)
-    good, lengths = chain.marginals(DenseFeatures(lines.features), lines.bounds), lines.ends - lines.starts
+    good = chain.marginals(DenseFeatures(_with_neighbours(lines.features, lines.bounds)), lines.bounds)
+    lengths = lines.ends - lines.starts
     score = row_sums(good * lengths, lines.bounds) / np.maximum(row_sums(lengths, lines.bounds), 1)
     bad = good < 0.5
     return as_struct(score=score.clip(0, 1), bad_lines=block.character_spans(lines.starts[bad], lines.ends[bad]))
@@ -107,10 +111,19 @@ def _lines(block: TextBlock) -> _Lines:
             block.data[words.ends[word_bounds[filled + 1] - 1] - 1] == ord("."),
         ]
     ).astype(np.float32)
-    first = changes(texts)[:, None]
-    last = np.roll(first, -1)
-    features = np.hstack([own, np.roll(own, 1, axis=0) * ~first, np.roll(own, -1, axis=0) * ~last])
-    return _Lines(starts, ends, np.searchsorted(starts, block.bounds), features)
+    return _Lines(starts, ends, np.searchsorted(starts, block.bounds), own)
+
+
+def _with_neighbours(own: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each line's features, followed by those of the lines before and after it in its text."""
+    first = changes(owners(bounds))[:, None]
+    return np.hstack([own, np.roll(own, 1, axis=0) * ~first, np.roll(own * ~first, -1, axis=0)])
+
+
+def _shuffled_in_runs(count: int) -> np.ndarray:
+    draws = np.random.default_rng(0)
+    runs = np.cumsum(draws.random(count) < 1 / _MEAN_RUN_LINES)
+    return np.argsort(draws.random(count + 1)[runs], kind="stable")
 
 
 def _repeated(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:

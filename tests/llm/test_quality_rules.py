@@ -53,7 +53,7 @@ def test_each_standard_rule_rejects_its_kind_of_junk(spark):
 
 def test_rules_are_ordered_by_what_they_newly_reject_for_their_cost(spark):
     docs = spark.range(400).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
-    slow = F.length(F.sha2(F.repeat("text", 1_000_000), 512)) > 0
+    slow = F.length(F.sha2(F.repeat("text", 100_000), 512)) > 0
     rules = {"slow": slow & (F.col("doc_id") < 300), "never": F.lit(None), "cheap": F.col("doc_id") < 200}
     steps = plan_cascade(docs, rules)
     assert [(step.name, step.rejection_rate) for step in steps] == [("cheap", 0.5), ("slow", 0.5), ("never", 0)]

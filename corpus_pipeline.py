@@ -42,7 +42,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     if "n_chars" in docs.columns:
         length = F.when(F.size("spans") > 0, F.length("sanitized_text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", length)
-    return sanitized.select(F.inline(F.array(row)))
+    return sanitized.select(row.alias("row")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

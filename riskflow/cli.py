@@ -8,6 +8,7 @@ import threading
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +17,12 @@ from riskflow.operators.activity import HIGH_PAYMENT
 from riskflow.operators.chunking import CHUNK_SIZE
 from riskflow.reporting import log
 from riskflow.session import get_session
-from riskflow.sources.chunks import watch_chunks, watch_numbered_chunks
+from riskflow.sources.chunks import watch_chunks
 from riskflow.sources.export import read_export, write_export
 from riskflow.storage.outputs import check_apart, create_parquet
 from riskflow.storage.versioned import VersionedTable
 from riskflow.streaming import figures, records
+from riskflow.streaming.arrivals import NumberedArrivals
 from riskflow.streaming.job import TRIGGER_SECONDS, StreamJob
 
 FIGURE_STREAMS = {
@@ -58,6 +60,11 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     return job(spark, args.source, args.output, args.multiline)
 
 
+def _cross_validate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Test the default predictor on every account once, fold by fold."""
+    return training.cross_validate(spark, args.source, args.folds, args.multiline)
+
+
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score a CSV export with a model that the train command stored."""
     return training.score_export(spark, args.source, args.model, args.output, args.multiline)
@@ -85,7 +92,7 @@ def _monitor(spark: SparkSession, args: Namespace) -> DataFrame:
     monitor = monitoring.monitor_folder(
         spark, args.folder, args.output, interval, stop, args.threshold, args.max_files, args.multiline
     )
-    return monitor.statistics()
+    return monitor.batch_statistics().orderBy("batch_id") if args.by_batch else monitor.statistics()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -104,13 +111,13 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the staged lines that would not load."""
-    return loading.validate_stage(spark, args.stage, args.quarantine, args.separator)
+    return loading.validate_stage(spark, args.stage, args.quarantine, _layout(args))
 
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the staged files that the warehouse does not have yet."""
     loader = warehouse.Warehouse(spark, args.location, args.namespace).raw
-    loader.load(args.stage, args.replace, args.separator)
+    loader.load(args.stage, args.replace, _layout(args))
     return loader.report()
 
 
@@ -119,6 +126,27 @@ def _warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
     return warehouse.run_warehouse(spark, args.stage, args.location, args.namespace)
 
 
+def _append(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load a later delivery and add its accounts to the clean table."""
+    return warehouse.Warehouse(spark, args.location, args.namespace).append_delivery(args.stage, _layout(args))
+
+
+def _raise(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Raise the newest payments of a versioned table, as its next version."""
+    table = VersionedTable(spark, args.table)
+    payments.raise_payments(table, args.factor, args.tag)
+    return table.history()
+
+
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run SQL on a warehouse; accounts_clean_earlier is the clean table as it was at the given moment."""
+    tables = warehouse.Warehouse(spark, args.location, args.namespace)
+    tables.register_tables()
+    if tables.clean.versions():
+        tables.name_earlier_state(args.moment, args.offset_seconds)
+    return _stored(spark.sql(args.statement), args.output)
+
+
 def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge Parquet tables of payment corrections and their commits into a versioned table."""
     table = VersionedTable(spark, args.table)
@@ -151,6 +179,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return _stored(query(spark, args.data_dir), args.output)
 
 
+def _layout(args: Namespace) -> loading.CsvFormat:
+    return loading.CsvFormat(args.separator, args.skip_header)
+
+
 def _stored(result: DataFrame, output: str | None) -> DataFrame:
     return create_parquet(result, output) if output else result
 
@@ -158,7 +190,8 @@ def _stored(result: DataFrame, output: str | None) -> DataFrame:
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
     if args.table in FIGURE_STREAMS:
         return FIGURE_STREAMS[args.table](watch_chunks(spark, args.folder, args.max_files), args.output)
-    reports = watch_numbered_chunks(spark, args.folder, args.max_files)
+    watch = watch_chunks if args.table == "cleaned" else NumberedArrivals
+    reports = watch(spark, args.folder, args.max_files)
     if args.table in RECORD_STREAMS:
         return RECORD_STREAMS[args.table](reports, args.output)
     if args.accounts is None:
@@ -176,8 +209,11 @@ def _stop_request() -> threading.Event:
 
 _OPTIONS = {
     "--accounts": {"help": "Parquet table of accounts, for the fill means or the model"},
+    "--by-batch": {"action": "store_true", "help": "show the figures per micro-batch instead of per file"},
     "--chunk-size": {"type": int, "default": CHUNK_SIZE, "help": "rows per file"},
+    "--factor": {"type": Decimal, "default": payments.RAISE_FACTOR, "help": "what each payment is multiplied by"},
     "--fill": {"action": "store_true", "help": "remove repeats and fill gaps instead of skipping incomplete rows"},
+    "--folds": {"type": int, "default": 5, "help": "how many parts the accounts are dealt into"},
     "--max-files": {"type": int, "help": "files per micro-batch"},
     "--moment": {"type": datetime.fromisoformat, "help": "ISO time, UTC unless it has a zone; default now"},
     "--monitor": {"action": "store_true", "help": "also stream the chunks through the monitor"},
@@ -189,7 +225,9 @@ _OPTIONS = {
     "--read": {"action": "store_true", "help": "only show the table, which another process may be keeping current"},
     "--replace": {"action": "store_true", "help": "forget earlier loads"},
     "--separator": {"default": ",", "help": "what stands between two fields"},
+    "--skip-header": {"type": int, "default": 1, "help": "lines to pass over at the top of each file"},
     "--strict": {"action": "store_true", "help": "drop incomplete rows instead of filling them"},
+    "--tag": {"help": "a name for this change; a run with a tag that is in force changes nothing"},
     "--threshold": {"type": int, "default": HIGH_PAYMENT, "help": "payments above this are anomalies"},
     "--trigger-seconds": {"type": float, "default": TRIGGER_SECONDS, "help": "how often to look for files"},
     "--table": {"required": True, "choices": [*FIGURE_STREAMS, *RECORD_STREAMS, *STREAMS_WITH_ACCOUNTS]},
@@ -197,16 +235,20 @@ _OPTIONS = {
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame | None], str]] = {
     "preprocess": (_preprocess, "source output --strict --multiline"),
     "train": (_train, "source --output --fill --multiline"),
+    "cross-validate": (_cross_validate, "source --folds --multiline"),
     "score": (_score, "source model output --multiline"),
     "chunk": (_chunk, "source output --chunk-size --monitor --multiline"),
     "gather": (_gather, "folder output --multiline"),
     "dashboard": (_dashboard, "folder output --multiline"),
-    "monitor": (_monitor, "folder output --trigger-seconds --once --max-files --threshold --multiline"),
+    "monitor": (_monitor, "folder output --trigger-seconds --once --max-files --threshold --multiline --by-batch"),
     "stream": (_stream, "folder output --table --trigger-seconds --once --read --max-files --accounts"),
     "stage": (_stage, "source folder --multiline"),
-    "validate": (_validate, "stage quarantine --separator"),
-    "load": (_load, "stage location --namespace --replace --separator"),
+    "validate": (_validate, "stage quarantine --separator --skip-header"),
+    "load": (_load, "stage location --namespace --replace --separator --skip-header"),
     "warehouse": (_warehouse, "stage location --namespace"),
+    "append": (_append, "stage location --namespace --separator --skip-header"),
+    "raise": (_raise, "table --factor --tag"),
+    "sql": (_sql, "location statement --namespace --moment --offset-seconds --output"),
     "correct": (_correct, "table corrections commits"),
     "history": (_history, "table"),
     "as-of": (_as_of, "table --moment --offset-seconds --output"),

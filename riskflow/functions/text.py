@@ -46,7 +46,7 @@ def blank_sql(text: str) -> str:
     return f"({text} IS NULL OR ({text} < '!' AND {text} RLIKE r'{_BLANK}'))"
 
 
-def split_fields(column: str, padding: str = "", separator: str = ",") -> Column:
+def split_fields(column: str | Column, padding: str = "", separator: str = ",") -> Column:
     """Cut a line at every separator and strip the ``padding`` characters from each field's ends.
 
     Most lines hold no padding at all and skip the work per field.
@@ -55,7 +55,12 @@ def split_fields(column: str, padding: str = "", separator: str = ",") -> Column
     if not padding:
         return fields
     stripped = F.transform(fields, lambda field: F.btrim(field, F.lit(padding)))
-    return F.when(F.col(column).rlike(f"[{_escaped(padding)}]"), stripped).otherwise(fields)
+    return F.when(F.rlike(column, F.lit(f"[{_escaped(padding)}]")), stripped).otherwise(fields)
+
+
+def header_names(column: str | Column, separator: str = ",") -> Column:
+    """The column names that a header line spells."""
+    return F.transform(split_fields(column, WHITE_SPACE + QUOTE + BYTE_ORDER_MARK, separator), column_name)
 
 
 def has_only_short_integers(column: str, separator: str = ",") -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.operators import charts
-from riskflow.operators.figures import figures_by_column, figures_by_row, stack_figures
-from riskflow.schema import STATUSES
+from riskflow.operators.cleaning import computed_once, drop_incomplete
+from riskflow.operators.figures import figures_by_column, figures_by_row, one_row, stack_figures
+from riskflow.schema import LABEL, LIMIT, STATUSES
 from riskflow.session import many_small_files
 from riskflow.sources.chunks import read_chunks
 from riskflow.storage.outputs import check_apart, create_parquet
@@ -20,24 +21,40 @@ def refresh_dashboard(spark: SparkSession, folder: str, output: str, multiline:
     Each refresh adds a partition ``refreshed_at=<UTC time>`` to the table ``output``, so the figures
     that someone is looking at are never taken away.
 
-    The files are parsed once, and only for the ten columns that are shown. All panels come from that
-    one copy, so they agree even while files keep arriving.
+    The files are parsed once, for the ten columns that are shown, into one aggregate. All panels come
+    from that, so they agree even while files keep arriving.
     """
     check_apart(spark, folder, output)
     with many_small_files(spark):
-        shown = read_chunks(spark, folder, multiline=multiline).select(*charts.SCATTER_COLUMNS, "education", *STATUSES)
-        with materialized(shown, "dashboard") as accounts:
-            return create_parquet(panels(accounts), f"{output}/refreshed_at={datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+        with materialized(_measure(read_chunks(spark, folder, multiline=multiline)), "dashboard") as levels:
+            return create_parquet(_panels(levels), f"{output}/refreshed_at={datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+
+
+def _measure(accounts: DataFrame) -> DataFrame:
+    """The same measures at each ``level`` that a panel shows: all accounts, an education level, a point of the plot."""
+    keys = ("education", *charts.SCATTER_COLUMNS)
+    level = F.when(F.grouping("education") == 0, "education").when(F.grouping(LIMIT) == 0, "point").otherwise("all")
+    shown = computed_once(accounts.select(*keys, *STATUSES))
+    return shown.groupingSets([[], ["education"], list(charts.SCATTER_COLUMNS)], *keys).agg(
+        level.alias("level"),
+        F.struct(*charts.card_measures()).alias("cards"),
+        F.avg(LABEL).alias("default_share"),
+        *(F.avg(name).alias(name) for name in STATUSES),
+    )
 
 
-def panels(accounts: DataFrame) -> DataFrame:
+def _panels(levels: DataFrame) -> DataFrame:
     """The summary cards and the data of the four charts."""
-    occupied_bins = charts.histogram(accounts).where("account_count > 0")
+    whole = levels.where("level = 'all'")
+    cards = one_row(whole.select("cards.*")).fillna(0, ["total_customers"])
+    points = levels.where("level = 'point'").select(*charts.SCATTER_COLUMNS, "cards.total_customers")
+    occupied_bins = charts.histogram(points, weight="total_customers").where("account_count > 0")
+    shares = levels.where("level = 'education' AND education IS NOT NULL")
     return stack_figures(
         "panel",
-        figures_by_column(charts.summary_cards(accounts), "item").withColumn("topic", F.lit("cards")),
+        figures_by_column(cards, "item").withColumn("topic", F.lit("cards")),
         figures_by_row(occupied_bins, "credit_dist", ["bin_no"], "account_count"),
-        figures_by_row(charts.scatter_points(accounts), "age_credit", charts.SCATTER_COLUMNS, "point_count"),
-        figures_by_row(charts.default_share_by(accounts), "edu_default", ["education"], "default_share"),
-        figures_by_row(charts.status_profile(accounts), "pay_status", ["status_column"], "avg_status"),
+        figures_by_row(drop_incomplete(points), "age_credit", charts.SCATTER_COLUMNS, "total_customers"),
+        figures_by_row(shares, "edu_default", ["education"], "default_share"),
+        figures_by_column(one_row(whole.select(*STATUSES)), "item").withColumn("topic", F.lit("pay_status")),
     )

@@ -1,19 +1,26 @@
 """Bulk-loading staged CSV files into the warehouse's raw table, each file exactly once."""
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.operators.staged_lines import check_by_position
+from riskflow.literals import literal_rows
+from riskflow.operators.staged_lines import check_by_position, is_header
 from riskflow.reporting import log
 from riskflow.schema import ACCOUNT_COLUMNS, ACCOUNT_SCHEMA
-from riskflow.sources.stage import open_stage
+from riskflow.session import many_small_files
+from riskflow.sources.listing import FILES_AT_ONCE, exactly, list_files
+from riskflow.sources.numbering import first_in_each_split, split_offsets, with_line_numbers
+from riskflow.sources.stage import in_groups, read_line_table, read_lines
+from riskflow.sources.tables import is_table
 from riskflow.sql_text import ddl
 from riskflow.storage.catalog import Namespace
 from riskflow.storage.commit_log import CommitLog
-from riskflow.storage.filesystem import OwnFolder
+from riskflow.storage.filesystem import Location, OwnFolder
 from riskflow.storage.outputs import check_apart, create_parquet
+from riskflow.storage.scratch import materialized
 
 RAW_TABLE = "accounts_raw"
 QUARANTINE_TABLE = "accounts_quarantine"
@@ -26,17 +33,31 @@ _REJECT_DETAILS = {
     "bad_column": "string",
 }
 _SCHEMAS = {
-    RAW_TABLE: f"{ACCOUNT_SCHEMA}, file_path string, load_id string",
-    QUARANTINE_TABLE: f"file_path string, {ddl(_REJECT_DETAILS)}, load_id string",
+    RAW_TABLE: f"{ACCOUNT_SCHEMA}, file_path string",
+    QUARANTINE_TABLE: f"file_path string, {ddl(_REJECT_DETAILS)}",
 }
+# Where a load keeps its part of each table, unless its commit names another folder.
+_PARTS = {table: f"lines/target={table}" for table in _SCHEMAS}
 
 
-def validate_stage(spark: SparkSession, stage: str, quarantine: str, separator: str = ",") -> DataFrame:
+@dataclass(frozen=True)
+class CsvFormat:
+    """How staged files are laid out. The first ``skip_header`` lines of each are passed over, whatever they say."""
+
+    separator: str = ","
+    skip_header: int = 1
+
+
+def validate_stage(spark: SparkSession, stage: str, quarantine: str, layout: CsvFormat = CsvFormat()) -> DataFrame:
     """Load nothing, but store the lines that would not load in the new folder ``quarantine``, and return them."""
     check_apart(spark, stage, quarantine)
-    with open_stage(spark, stage) as lines:
-        rejected = check_by_position(lines, separator=separator).where("reason IS NOT NULL")
-        return create_parquet(rejected.select("file_path", *_REJECT_DETAILS), quarantine)
+    Location(spark, stage).require("stage")
+    if is_table(stage):
+        checked = check_by_position(read_line_table(spark, stage), separator=layout.separator)
+        return create_parquet(_rejects(checked, layout), quarantine)
+    routed = _routed(read_lines(spark, stage), layout).drop(*ACCOUNT_COLUMNS)
+    with materialized(routed, "checked") as checked, split_offsets(checked) as offsets:
+        return create_parquet(_rejects(with_line_numbers(checked, offsets), layout), quarantine)
 
 
 class RawLoader:
@@ -48,64 +69,88 @@ class RawLoader:
     """
 
     def __init__(self, namespace: Namespace):
-        self._namespace = namespace
+        self._namespace, self._spark = namespace, namespace.spark
         self._location = namespace.location / "raw"
         self._log = CommitLog(self._location)
 
-    def load(self, stage: str, replace: bool = False, separator: str = ",") -> int:
-        """Append the stage's files not loaded yet, or with ``replace`` start over. Returns their number."""
-        check_apart(self._namespace.spark, stage, self._location.path)
-        with open_stage(self._namespace.spark, stage, self._files_to_skip(replace)) as lines:
-            return self.load_lines(lines, replace, separator)
-
-    def load_lines(self, lines: DataFrame, replace: bool = False, separator: str = ",") -> int:
-        """Like :meth:`load`, from the lines of whole files."""
-        files = lines.select("file_path").distinct()
-        number = len(self._log)
-        if (loaded := self._files_to_skip(replace)) is not None:
-            files, lines = (rows.join(loaded, "file_path", "left_anti") for rows in (files, lines))
+    def load(
+        self, stage: str, replace: bool = False, layout: CsvFormat = CsvFormat(), max_files: int = FILES_AT_ONCE
+    ) -> int:
+        """Append the stage's files not loaded yet, or with ``replace`` start over. Returns their number.
+
+        Each group of ``max_files`` files, or of fewer large ones, is a load of its own, so an interruption
+        costs one group. Carry on by loading again, without ``replace``.
+        """
+        check_apart(self._spark, stage, self._location.path)
+        Location(self._spark, stage).require("stage")
+        if is_table(stage):
+            return self.load_lines(read_line_table(self._spark, stage), replace, layout)
+        count = 0
+        with many_small_files(self._spark):
+            for group in in_groups(self.not_loaded(list_files(self._spark, stage), replace), max_files):
+                lines = read_lines(self._spark, [exactly(file.path) for file in group])
+                self._load_files([file.file_path for file in group], lines, replace and not count, layout)
+                count += len(group)
+        if replace and not count:
+            self._load_files([], read_lines(self._spark, []), replace, layout)
+        self.register_tables()
+        return count
 
-        folder = OwnFolder(self._location, "load")
+    def load_lines(self, lines: DataFrame, replace: bool = False, layout: CsvFormat = CsvFormat()) -> int:
+        """Like :meth:`load`, as one load, from the numbered lines of whole files."""
+        number, folder = len(self._log), OwnFolder(self._location, "load")
+        files = self.not_loaded(lines.select("file_path").distinct(), replace)
         count = create_parquet(files, f"{folder.path}/files").count()
         if count or replace:
-            routed = _routed(check_by_position(lines, separator=separator))
+            routed = _routed(self.not_loaded(lines, replace).where(~is_header(layout.skip_header)), layout)
             routed.write.partitionBy("target").parquet(f"{folder.path}/lines")
-            for table in _SCHEMAS:
-                (folder / f"lines/target={table}").make_folder()
-            self._log.add(number, {"load_id": folder.name, "replaces": replace})
+            self._commit(number, folder, replace, count)
         else:
             folder.remove()
-        self.register_tables(replace)
-        log.info("Loaded %d files into %s.%s", count, self._namespace.name, RAW_TABLE)
+            self.register_tables()
         return count
 
-    def register_tables(self, replace: bool = False) -> None:
+    def load_accounts(self, accounts: DataFrame, replace: bool = False) -> None:
+        """Take over accounts that are typed already, such as those of an older system. They name no file."""
+        number, folder = len(self._log), OwnFolder(self._location, "load")
+        accounts.select(*ACCOUNT_COLUMNS).write.parquet(f"{folder.path}/{_PARTS[RAW_TABLE]}")
+        self._commit(number, folder, replace, count=0)
+
+    def not_loaded(self, rows: DataFrame, replace: bool = False) -> DataFrame:
+        """The rows whose ``file_path`` a load still has to take."""
+        if replace or not len(self._log):
+            return rows
+        return rows.join(self._loaded_files(), "file_path", "left_anti")
+
+    def register_tables(self) -> None:
         """Bring the catalog's two tables in line with the committed loads."""
-        loads = self._loads()
         for table, schema in _SCHEMAS.items():
-            if replace or not self._namespace.has(table):
-                self._namespace.create_or_replace(table, schema, f"{self._location.path}/{table}", "load_id")
-            folders = {load_id: f"{path}/lines/target={table}" for load_id, path in loads.items()}
-            self._namespace.set_partitions(table, "load_id", folders)
+            location = f"{self._location.path}/{table}"
+            self._namespace.ensure_table(table, f"{schema}, load_id string", location, partitioned_by="load_id")
+            self._namespace.set_partitions(table, "load_id", self._folders(table))
+
+    def load_ids(self) -> list[str]:
+        """The loads in force, oldest first: those from the last replacement on."""
+        return list(self._folders(RAW_TABLE))
 
-    def accounts(self) -> DataFrame:
-        """The raw table's account columns."""
-        return self._namespace.read(RAW_TABLE).select(*ACCOUNT_COLUMNS)
+    def accounts(self, load_ids: list[str] | None = None) -> DataFrame:
+        """The raw table's account columns, from all loads or from some."""
+        return self._read(RAW_TABLE, load_ids).select(*ACCOUNT_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """The quarantined lines, each with the reason why it did not load."""
-        return self._namespace.read(QUARANTINE_TABLE).drop("load_id")
+        return self._read(QUARANTINE_TABLE)
 
     def report(self) -> DataFrame:
         """Per loaded file, the rows and rejected lines that the two tables hold of it."""
         parts = (
             self._loaded_files(),
-            self._namespace.read(RAW_TABLE).select("file_path", "load_id"),
+            self._read(RAW_TABLE).select("file_path", F.lit(1).alias("loaded")),
             self.rejects().select("file_path", "line_no"),
         )
         mentions = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
         return mentions.groupBy("file_path").agg(
-            F.count("load_id").alias("loaded_rows"),
+            F.count("loaded").alias("loaded_rows"),
             F.count("line_no").alias("rejected_lines"),
             F.min("line_no").alias("first_rejected_line"),
         )
@@ -117,25 +162,60 @@ class RawLoader:
         lines = rejected.unionByName(loaded, allowMissingColumns=True)
         return lines.groupBy("outcome", "bad_column").agg(F.count("*").alias("line_count"))
 
-    def _files_to_skip(self, replace: bool) -> DataFrame | None:
-        return self._loaded_files() if len(self._log) and not replace else None
+    def _load_files(self, names: list[str], lines: DataFrame, replace: bool, layout: CsvFormat) -> None:
+        """One pass writes every line to its target, with no shuffle; only the rejected ones are then numbered.
+
+        Headers are among those and are dropped by their number. Should a header read like an account, the
+        accounts are numbered and written again without it.
+        """
+        number, folder = len(self._log), OwnFolder(self._location, "load")
+        literal_rows(self._spark, zip(names), "file_path string").coalesce(1).write.parquet(f"{folder.path}/files")
+        routed = _routed(lines, layout)
+        routed.write.partitionBy("target").parquet(f"{folder.path}/lines")
+        stored = self._spark.read.schema(routed.schema).parquet(f"{folder.path}/lines")
+        good, bad = (stored.where(F.col("target") == table) for table in (RAW_TABLE, QUARANTINE_TABLE))
+
+        parts = {QUARANTINE_TABLE: "rejects"}
+        with split_offsets(stored) as offsets:
+            _rejects(with_line_numbers(bad, offsets), layout).write.parquet(f"{folder.path}/rejects")
+            if not with_line_numbers(first_in_each_split(good), offsets).where(is_header(layout.skip_header)).isEmpty():
+                accounts = with_line_numbers(good, offsets).where(~is_header(layout.skip_header))
+                accounts.select(*ACCOUNT_COLUMNS, "file_path").write.parquet(f"{folder.path}/accounts")
+                parts[RAW_TABLE] = "accounts"
+        self._commit(number, folder, replace, len(names), **parts)
+
+    def _commit(self, number: int, folder: OwnFolder, replace: bool, count: int, **parts: str) -> None:
+        for part in ("files", *_PARTS.values()):
+            (folder / part).make_folder()
+        self._log.add(number, {"load_id": folder.name, "replaces": replace, **parts})
+        self.register_tables()
+        log.info("Loaded %d files into %s.%s", count, self._namespace.name, RAW_TABLE)
+
+    def _read(self, table: str, load_ids: list[str] | None = None) -> DataFrame:
+        folders = (path for load_id, path in self._folders(table).items() if load_ids is None or load_id in load_ids)
+        return self._spark.read.schema(_SCHEMAS[table]).parquet(*folders)
 
     def _loaded_files(self) -> DataFrame:
-        lists = (f"{path}/files" for path in self._loads().values())
-        return self._namespace.spark.read.schema("file_path string").parquet(*lists)
+        lists = (f"{self._location.path}/{load_id}/files" for load_id in self.load_ids())
+        return self._spark.read.schema("file_path string").parquet(*lists)
 
-    def _loads(self) -> dict[str, str]:
-        """The folders of the loads in force, which are those from the last replacement on."""
-        loads = {}
+    def _folders(self, table: str) -> dict[str, str]:
+        folders = {}
         for entry in self._log.entries():
             if entry["replaces"]:
-                loads.clear()
-            loads[entry["load_id"]] = f"{self._location.path}/{entry['load_id']}"
-        return loads
+                folders.clear()
+            folders[entry["load_id"]] = f"{self._location.path}/{entry['load_id']}/{entry.get(table, _PARTS[table])}"
+        return folders
+
+
+def _routed(lines: DataFrame, layout: CsvFormat) -> DataFrame:
+    """Check each line and mark it with its ``target`` table, so that one pass over the stage fills both."""
+    rejected = F.col("reason").isNotNull()
+    details = {name: F.when(rejected, F.col(name)) for name in ("line_text", "field_count")}
+    target = F.when(rejected, QUARANTINE_TABLE).otherwise(RAW_TABLE)
+    return check_by_position(lines, separator=layout.separator).withColumns(details | {"target": target})
 
 
-def _routed(checked: DataFrame) -> DataFrame:
-    """Mark each line with its ``target`` table, so that one pass over the stage fills both."""
-    details = (f"if(reason IS NULL, NULL, {name}) AS {name}" for name in _REJECT_DETAILS)
-    target = f"if(reason IS NULL, '{RAW_TABLE}', '{QUARANTINE_TABLE}') AS target"
-    return checked.selectExpr(*ACCOUNT_COLUMNS, "file_path", *details, target)
+def _rejects(checked: DataFrame, layout: CsvFormat) -> DataFrame:
+    rejected = F.col("reason").isNotNull() & ~is_header(layout.skip_header)
+    return checked.where(rejected).select("file_path", *_REJECT_DETAILS)

@@ -1,18 +1,26 @@
 """Monitoring a folder of arriving files, or an export that is cut into such files first."""
 
+import math
 import threading
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskflow.functions.file_names import chunk_number
 from riskflow.jobs.chunks import write_chunks
 from riskflow.operators.activity import HIGH_PAYMENT
 from riskflow.operators.chunking import CHUNK_SIZE
+from riskflow.operators.ordering import running_sums, slice_evenly
 from riskflow.reporting import log
+from riskflow.sources.archive import archived_pieces, restore_feed
 from riskflow.storage.filesystem import Location, OwnFolder
+from riskflow.storage.live_table import Transform
 from riskflow.storage.outputs import check_apart
+from riskflow.storage.scratch import materialized, temporary_folder
 from riskflow.streaming.job import TRIGGER_SECONDS
-from riskflow.streaming.monitor import Monitor
+from riskflow.streaming.monitor import Monitor, whole_files
 
 
 def monitor_folder(
@@ -24,14 +32,15 @@ def monitor_folder(
     threshold: int = HIGH_PAYMENT,
     max_files: int | None = None,
     multiline: bool = False,
+    pieces: Transform = whole_files,
 ) -> Monitor:
     """Store statistics and anomalies of the files in ``folder``, and return the monitor that reads them.
 
     It looks for new files every ``trigger_seconds`` until ``stop`` is set. Without an interval it handles
-    the files that are there and ends.
+    the files that are there and ends. A micro-batch takes the ``max_files`` oldest of the files that wait.
     """
     check_apart(spark, folder, output)
-    monitor = Monitor(spark, folder, output, threshold, max_files, multiline)
+    monitor = Monitor(spark, folder, output, threshold, max_files, multiline, pieces)
     if trigger_seconds is None:
         monitor.job.drain()
     else:
@@ -39,6 +48,30 @@ def monitor_folder(
     return monitor
 
 
+def replay_feed(reports: DataFrame, listing: DataFrame, output: str, batches: int) -> Monitor:
+    """Run the monitor over an archived feed in order of arrival, its files divided evenly over ``batches`` at most.
+
+    Files are ordered by their earliest arrival in either table, then by path. Each micro-batch's files are
+    restored to a hidden folder, and the folders are revealed to the running monitor one after the other.
+    """
+    spark, order = reports.sparkSession, F.struct("arrived_at", "file_path")
+    mentions = reports.select("file_path", "arrived_at").unionByName(listing)
+    arrivals = mentions.groupBy("file_path").agg(F.min("arrived_at").alias("arrived_at"), F.lit(1).alias("files"))
+    with ExitStack() as stack:
+        inbox = Location(spark, stack.enter_context(temporary_folder(spark, "inbox")))
+        files = stack.enter_context(materialized(arrivals, "arrivals"))
+        count = files.count()
+        per_batch = max(math.ceil(count / batches), 1)
+        numbered = running_sums(slice_evenly(files, order), [], order, ["files"])
+        dealt = numbered.selectExpr("file_path", f"concat('.', (files_so_far - 1) DIV {per_batch}) AS subfolder")
+        folders = stack.enter_context(materialized(dealt, "deliveries"))
+        restored = restore_feed(reports.join(folders, "file_path"), inbox.path, folders)
+
+        monitor = Monitor(spark, inbox.path, output, max_files=per_batch, pieces=partial(archived_pieces, restored))
+        monitor.job.follow((inbox / f".{number}").rename(str(number)) for number in range(math.ceil(count / per_batch)))
+    return monitor
+
+
 def chunk_and_monitor(
     spark: SparkSession, source: str, output: str, chunk_size: int = CHUNK_SIZE, multiline: bool = False
 ) -> DataFrame:

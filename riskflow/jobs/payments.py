@@ -1,6 +1,7 @@
 """Changes to the newest payment of a versioned account table: a general raise, and corrections by id."""
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ RAISE_FACTOR = Decimal("1.10")
 LAST_CORRECTED = "last_version_no"
 
 
-def raise_payments(table: VersionedTable, factor: Decimal = RAISE_FACTOR, tag: str = "raise") -> Version:
-    """Multiply every newest payment by ``factor``, once per ``tag``: running it again changes nothing."""
+def raise_payments(table: VersionedTable, factor: Decimal = RAISE_FACTOR, tag: str | None = "raise") -> Version:
+    """Multiply every newest payment by ``factor``: once per ``tag`` until that is undone, or without one each time."""
     return table.update({NEWEST_PAYMENT: scaled_amount(NEWEST_PAYMENT, factor)}, tag)
 
 
@@ -45,6 +46,21 @@ def payment_changes(table: VersionedTable) -> DataFrame:
     return changes.join(table.history(), "version").select("tag", ID, "before", "after")
 
 
+def payments_by_version(table: VersionedTable, key: str) -> DataFrame:
+    """For each version and value of ``key``: its rows, those whose payment that version changed, and the total."""
+    states = (
+        table.read(version).select(F.lit(version.number).alias("version"), key, NEWEST_PAYMENT, F.lit(1).alias("held"))
+        for version in table.versions()
+    )
+    changes = table.changes(NEWEST_PAYMENT, keep=[key]).select("version", key, F.lit(1).alias("changed"))
+    rows = reduce(DataFrame.unionByName, states).unionByName(changes, allowMissingColumns=True)
+    return rows.groupBy("version", key).agg(
+        F.count("held").alias("account_count"),
+        F.count("changed").alias("changed_rows"),
+        F.sum(NEWEST_PAYMENT).alias("total_pay_amt1"),
+    )
+
+
 def payment_history(table: VersionedTable) -> DataFrame:
     """The table's versions, each with the rows whose payment it changed and the payments' total.
 

@@ -1,6 +1,6 @@
 """Training the default predictor on 80% of the accounts and judging it on the rest."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from riskflow.model.dataset import (
     COPIES,
     TEST,
     TRAIN,
+    deal_into_folds,
     expand_copies,
     feature_array,
     has_label,
@@ -24,6 +25,7 @@ from riskflow.operators.profiling import column_totals, missing_counts
 from riskflow.reporting import log, log_missing, log_table
 from riskflow.schema import ACCOUNT_COLUMNS, FEATURES, ID, LABEL
 from riskflow.sources.export import read_export
+from riskflow.sources.tables import is_table
 from riskflow.sql_text import ddl
 from riskflow.storage.filesystem import Location
 from riskflow.storage.outputs import check_apart, create_parquet
@@ -62,6 +64,29 @@ def train_on_filled(spark: SparkSession, source: str, output: str | None = None,
         return _train_and_report(filled.withColumn(COPIES, F.lit(1)), counts, output)
 
 
+def cross_validate(spark: SparkSession, source: str, folds: int = 5, multiline: bool = False) -> DataFrame:
+    """Test the predictor on every usable account once: a row of counts and metrics for each fold.
+
+    ``source`` is a CSV export or, if it ends in ``.parquet``, a typed table. Each fold is scored by a model
+    fitted to the others. Its metrics are null unless the fold and the rest each hold both labels.
+    """
+    if folds < 2:
+        raise ValueError("cross-validation needs at least two folds")
+    accounts = spark.read.parquet(source) if is_table(source) else parse_columns(read_export(spark, source, multiline))
+    fold = F.col("fold_no")
+    with materialized(deal_into_folds(accounts.select(*ACCOUNT_COLUMNS).where(is_usable()), folds), "folds") as rows:
+        models = [logistic.fit(rows.where(fold != number), weight=COPIES) for number in range(folds)]
+        probability = F.coalesce(*(F.when(fold == number, model.probability()) for number, model in enumerate(models)))
+        measured = _measure(rows.withColumn("probability", probability), "fold_no")
+        sizes = rows.groupBy(fold).agg(F.struct(F.sum(COPIES), F.sum(F.col(COPIES) * F.col(LABEL))))
+        counts = dict.fromkeys(range(folds), (0, 0)) | dict(sizes.collect())
+
+    total = sum(size for size, _ in counts.values())
+    report = [(number, total - size, size, defaults, *measured[number]) for number, (size, defaults) in counts.items()]
+    counted = "fold_no int, train_rows bigint, test_rows bigint, test_defaults bigint"
+    return literal_rows(spark, report, f"{counted}, {ddl(dict.fromkeys(METRICS, 'double'))}")
+
+
 def score_export(spark: SparkSession, source: str, model: str, output: str, multiline: bool = False) -> DataFrame:
     """Score every row of an export with the model that a training job stored in ``model``.
 
@@ -129,16 +154,17 @@ def _train_and_report(rows: DataFrame, counts: Mapping[str, int], output: str |
         create_parquet(model.terms(spark), f"{output}/coefficients")
         create_parquet(_predictions(tested), f"{output}/predictions")
     schema = ddl(dict.fromkeys(counts, "bigint") | dict.fromkeys(METRICS, "double"))
-    return literal_rows(spark, [(*counts.values(), *_measure(tested))], schema)
+    return literal_rows(spark, [(*counts.values(), *_measure(tested, "side")[TEST])], schema)
 
 
-def _measure(tested: DataFrame) -> Sequence[float | None]:
-    """The test side's ``METRICS``; null unless both sides hold both labels."""
-    with materialized(tested.select("side", LABEL, "probability", "prediction", COPIES), "scores") as stored:
+def _measure(tested: DataFrame, part: str) -> Mapping[object, Sequence[float | None]]:
+    """The ``METRICS`` for each value of ``part``; null unless it was scored and holds both labels."""
+    with materialized(tested.select(part, LABEL, "probability", COPIES), "scores") as stored:
         scores = metrics.valid_scores(stored, LABEL)
-        area = roc.exact_area(scores, ["side"], LABEL, weight=COPIES).where("auc_roc IS NOT NULL")
-        shares = metrics.weighted_metrics(metrics.confusion(scores, ["side"], LABEL, F.col("prediction"), COPIES))
-        return area.join(shares, "side").select(*METRICS).first() or [None] * len(METRICS)
+        area = roc.exact_area(scores, [part], LABEL, weight=COPIES).where("auc_roc IS NOT NULL")
+        shares = metrics.weighted_metrics(metrics.confusion(scores, [part], LABEL, logistic.predicted_label(), COPIES))
+        measured = area.join(shares, part).select(part, F.struct(*METRICS)).collect()
+    return defaultdict(lambda: [None] * len(METRICS), measured)
 
 
 def _predictions(scored: DataFrame) -> DataFrame:

@@ -1,21 +1,26 @@
 """The warehouse: a raw table loaded from a stage, and a clean table with a history, both open to SQL."""
 
+from datetime import datetime
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskflow.jobs.loading import RawLoader
-from riskflow.jobs.payments import raise_payments
-from riskflow.operators import insights
+from riskflow.functions.arithmetic import rounded_percent, row_sum
+from riskflow.jobs.loading import CsvFormat, RawLoader
+from riskflow.jobs.payments import RAISE_FACTOR, raise_payments
 from riskflow.operators.features import clean_layout
-from riskflow.operators.figures import figures_by_column, figures_by_row, stack_figures
+from riskflow.operators.figures import figures_by_column, figures_by_row, one_row, stack_figures
+from riskflow.operators.insights import TREND_MONTHS
 from riskflow.reporting import log_table
-from riskflow.schema import CATEGORY, LABEL, NEWEST_PAYMENT, READABLE_NAMES
-from riskflow.sql_text import ddl
+from riskflow.schema import BILLS, CATEGORY, LABEL, NEWEST_PAYMENT, PAYMENTS, READABLE_NAMES
 from riskflow.storage.catalog import Namespace
+from riskflow.storage.scratch import materialize
 from riskflow.storage.versioned import VersionedTable, utc_now
 
 DEFAULT_NAMESPACE = "card_risk"
 CLEAN_TABLE = "accounts_clean"
+EARLIER_VIEW = "accounts_clean_earlier"
 
 
 class Warehouse:
@@ -24,29 +29,46 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, namespace: str = DEFAULT_NAMESPACE):
         self.namespace = Namespace(spark, namespace, location)
         self.raw = RawLoader(self.namespace)
-        self.clean = VersionedTable(spark, f"{location}/clean")
+        self.clean = VersionedTable(spark, f"{location}/clean", (namespace, CLEAN_TABLE))
+
+    def build_clean(self, accounts: DataFrame | None = None, committed_at: datetime | None = None) -> DataFrame:
+        """Create or replace the clean table from raw accounts, by default the raw table's, and return it."""
+        loads = self.raw.load_ids()
+        rows = clean_layout(self.raw.accounts(loads) if accounts is None else accounts)
+        return self.clean.read(self.clean.create(rows, committed_at, tag=loads[-1] if loads else None))
+
+    def append_delivery(self, stage: str, layout: CsvFormat = CsvFormat()) -> DataFrame:
+        """Load the stage's new files, add their accounts to the clean table, and return that.
 
-    def build_clean(self, accounts: DataFrame) -> DataFrame:
-        """Create or replace the clean table from raw accounts, and return it."""
-        self.clean.create(clean_layout(accounts))
-        return self._publish_clean()
+        A version is tagged with the last load that it includes. Raises and corrections of the older rows
+        therefore stay, and a run that was interrupted between the two steps is made good by the next.
+        """
+        self.raw.load(stage, layout=layout)
+        if not self.clean.versions():
+            return self.build_clean()
+        loads, included = self.raw.load_ids(), self.clean.tags()
+        done = max((place + 1 for place, load_id in enumerate(loads) if load_id in included), default=0)
+        if fresh := loads[done:]:
+            self.clean.append(clean_layout(self.raw.accounts(fresh)), tag=fresh[-1])
+        return self.clean.read()
 
-    def raise_payments(self, tag: str = "raise") -> DataFrame:
-        """Commit a 10% raise of the newest payments to the clean table, once per ``tag``."""
-        raise_payments(self.clean, tag=tag)
-        return self._publish_clean()
+    def raise_payments(self, tag: str | None = "raise", factor: Decimal = RAISE_FACTOR) -> DataFrame:
+        """Commit a raise of the newest payments to the clean table, once per ``tag``."""
+        raise_payments(self.clean, factor, tag)
+        return self.clean.read()
+
+    def name_earlier_state(
+        self, moment: datetime | None = None, offset_seconds: float = 0, view: str = EARLIER_VIEW
+    ) -> str:
+        """Let SQL read the clean table as it stood ``offset_seconds`` before ``moment``. Returns the view's name."""
+        self.namespace.set_view(view, self.clean.select_sql(self.clean.as_of(moment, offset_seconds)))
+        return self.namespace.full_name(view)
 
     def register_tables(self) -> None:
-        """Make the stored tables known to a catalog that is new, or behind their latest commits."""
+        """Make the stored tables known to a catalog that is new."""
         self.raw.register_tables()
         if self.clean.versions():
-            self._publish_clean()
-
-    def _publish_clean(self) -> DataFrame:
-        """Point the catalog at the current version. SQL needs plain files, so merged values are folded in."""
-        version = self.clean.compact()
-        self.namespace.create_or_replace(CLEAN_TABLE, ddl(version.types), self.clean.snapshot_path(version))
-        return self.namespace.read(CLEAN_TABLE)
+            self.clean.publish()
 
 
 def run_warehouse(spark: SparkSession, stage: str, location: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
@@ -58,24 +80,34 @@ def run_warehouse(spark: SparkSession, stage: str, location: str, namespace: str
     warehouse = Warehouse(spark, location, namespace)
     warehouse.raw.load(stage, replace=True)
     log_table("Raw table", warehouse.raw.accounts())
-    log_table("Clean table", warehouse.build_clean(warehouse.raw.accounts()))
+    log_table("Clean table", warehouse.build_clean())
     noted = utc_now()
     after = warehouse.raise_payments()
     return _figures(warehouse.clean.read(warehouse.clean.as_of(noted)), after)
 
 
 def _figures(before: DataFrame, after: DataFrame) -> DataFrame:
-    label = READABLE_NAMES[LABEL]
-    overall = (
-        before.agg(F.count("*").alias("row_count"), F.sum(NEWEST_PAYMENT).alias("pay_amt1_before")),
+    """One scan of the earlier version measures it as a whole, by education and by limit category."""
+    overall = {
+        "row_count": F.count("*"),
+        "pay_amt1_before": F.sum(NEWEST_PAYMENT),
+        **{name: F.avg(column) for name, column in TREND_MONTHS.items()},
+        "total_payments": F.sum(row_sum(PAYMENTS)),
+        "total_defaults": F.sum(READABLE_NAMES[LABEL]),
+    }
+    level = F.when(F.grouping("education") == 0, "education").when(F.grouping(CATEGORY) == 0, "category")
+    others = {"avg_total_bill": F.avg(row_sum(BILLS)), "level": level.otherwise("all")}
+    grouped = before.groupingSets([[], ["education"], [CATEGORY]], "education", CATEGORY)
+    levels = materialize(grouped.agg(*(value.alias(name) for name, value in (overall | others).items())), "figures")
+
+    totals = (
+        one_row(levels.where("level = 'all'").select(*overall)).fillna(0, ["row_count"]),
         after.agg(F.sum(NEWEST_PAYMENT).alias("pay_amt1_after")),
-        insights.bill_trend(before),
-        insights.payment_totals(before, label),
     )
-    rates = insights.default_rate_by(before, "education", label)
+    rates = levels.withColumn("default_rate", rounded_percent(F.col("total_defaults"), F.col("row_count")))
     return stack_figures(
         "metric",
-        *(figures_by_column(result, "topic").withColumn("item", F.lit("all")) for result in overall),
-        figures_by_row(rates, "default_rate", ["education"], "default_rate"),
-        figures_by_row(insights.average_bill_by(before), "avg_total_bill", [CATEGORY], "avg_total_bill"),
+        *(figures_by_column(result, "topic").withColumn("item", F.lit("all")) for result in totals),
+        figures_by_row(rates.where("level = 'education'"), "default_rate", ["education"], "default_rate"),
+        figures_by_row(levels.where("level = 'category'"), "avg_total_bill", [CATEGORY], "avg_total_bill"),
     )

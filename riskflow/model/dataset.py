@@ -50,6 +50,15 @@ def split_rows(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFA
     return divided.select(*rows.columns, sides).where(F.col(COPIES) > 0)
 
 
+def deal_into_folds(rows: DataFrame, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Like :func:`split_rows`, into ``folds`` equal parts: a row's copies go round from a drawn ``fold_no``."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_all"))
+    turns = counted.withColumn("_turn", F.explode(F.sequence(F.lit(0), F.least("_all", F.lit(folds)) - 1)))
+    fold = (F.floor(uniform_draw(rows.columns, seed) * folds) + F.col("_turn")) % folds
+    copies = F.expr(f"(_all - _turn - 1) DIV {folds:d} + 1")
+    return turns.select(*rows.columns, fold.cast("int").alias("fold_no"), copies.alias(COPIES))
+
+
 def expand_copies(rows: DataFrame, block: int = 100_000) -> DataFrame:
     """Repeat each row ``copies`` times. Very common rows are dealt out to many tasks in blocks first."""
     copies = F.col(COPIES)

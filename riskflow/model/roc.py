@@ -15,6 +15,7 @@ from riskflow.operators.ordering import SLICE, running_sums, slice_evenly
 from riskflow.operators.sketches import with_bounded_tasks
 from riskflow.schema import FEATURES, LABEL
 from riskflow.sql_text import literal, quoted
+from riskflow.storage.scratch import materialize
 
 CURVE_POINTS = 1000
 
@@ -22,8 +23,8 @@ CURVE_POINTS = 1000
 def curve(scores: DataFrame, by: Sequence[str], label: str, score: str = "probability") -> DataFrame:
     """At each distinct score, the defaults caught and the false alarms among the rows at or above it."""
     downward = -F.col(score)
-    counts = _counts_per_score(scores, by, label, score)
-    reached = running_sums(slice_evenly(counts, downward, like=scores), by, downward, ["positives", "negatives"])
+    counts = materialize(_counts_per_score(scores, by, label, score), "score-counts")
+    reached = running_sums(slice_evenly(counts, downward), by, downward, ["positives", "negatives"])
     return reached.select(
         *by,
         F.col(score).alias("threshold"),
@@ -38,8 +39,8 @@ def exact_area(
     scores: DataFrame, by: Sequence[str], label: str, score: str = "probability", weight: str | None = None
 ) -> DataFrame:
     """``positives``, ``negatives`` and ``auc_roc`` per group; the area is null without both labels."""
-    counts = _counts_per_score(scores, by, label, score, weight)
-    return _as_area(_pair_wins(slice_evenly(counts, F.col(score), like=scores), by, score), by)
+    counts = materialize(_counts_per_score(scores, by, label, score, weight), "score-counts")
+    return _as_area(_pair_wins(slice_evenly(counts, F.col(score)), by, score), by)
 
 
 def approximate_area(

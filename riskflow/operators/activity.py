@@ -44,17 +44,21 @@ def mean_bill() -> Column:
     return F.try_divide("bill_sum", "bill_count")
 
 
-def statistics(totals: DataFrame, key: str) -> DataFrame:
+def reported() -> list[str | Column]:
     """The sums as they are reported, with the mean bill in place of its two parts."""
-    return totals.select(key, "total_records", mean_bill().alias("avg_bill_amt1"), "default_count", "anomaly_count")
+    return ["total_records", mean_bill().alias("avg_bill_amt1"), "default_count", "anomaly_count"]
+
+
+def statistics(totals: DataFrame, key: str) -> DataFrame:
+    return totals.select(key, *reported())
 
 
 def running_bill_average(file_totals: DataFrame) -> DataFrame:
-    """The record count and mean bill over each file and all that arrived before it."""
+    """Add the record count and mean bill over each file and all that arrived before it; a null arrival is first."""
     arrival = F.struct("arrived_at", "file_path")
     so_far = running_sums(slice_evenly(file_totals, arrival), [], arrival, ["total_records", "bill_sum", "bill_count"])
     return so_far.select(
-        "file_path",
+        *file_totals.columns,
         F.col("total_records_so_far").alias("records_so_far"),
         F.try_divide("bill_sum_so_far", "bill_count_so_far").alias("running_avg_bill_amt1"),
     )

@@ -5,7 +5,7 @@ All but :func:`histogram`, which first needs the range of the data, work on stre
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskflow.functions.bands import equal_width_bin
@@ -18,33 +18,40 @@ HISTOGRAM_BINS = 50
 SCATTER_COLUMNS = ("age", LIMIT, LABEL)
 
 
-def summary_cards(accounts: DataFrame, limit: str = LIMIT, label: str = LABEL) -> DataFrame:
+def card_measures(limit: str = LIMIT, label: str = LABEL) -> list[Column]:
     """The row count, the mean limit, and the default rate in percent among labelled accounts."""
-    return accounts.agg(
+    return [
         F.count("*").alias("total_customers"),
         F.avg(limit).alias("avg_credit_limit"),
         (F.avg(label) * 100).alias("default_rate"),
-    )
+    ]
+
+
+def summary_cards(accounts: DataFrame, limit: str = LIMIT, label: str = LABEL) -> DataFrame:
+    """The :func:`card_measures` of all accounts."""
+    return accounts.agg(*card_measures(limit, label))
 
 
-def bin_counts(rows: DataFrame, column: str, low: int, high: int, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def bin_counts(
+    rows: DataFrame, column: str, low: int, high: int, bins: int = HISTOGRAM_BINS, weight: str | None = None
+) -> DataFrame:
     """The number of values in each occupied bin; bins -1 and ``bins`` hold those outside the range."""
     values = rows.where(F.col(column).isNotNull())
     return values.groupBy(equal_width_bin(column, low, high, bins).alias("bin_no")).agg(
-        F.count("*").alias("account_count")
+        (F.sum(weight) if weight else F.count("*")).alias("account_count")
     )
 
 
-def histogram(rows: DataFrame, column: str = LIMIT, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histogram(rows: DataFrame, column: str = LIMIT, bins: int = HISTOGRAM_BINS, weight: str | None = None) -> DataFrame:
     """Equal bins from the lowest to the highest value, with their edges, empty ones included.
 
-    A constant column gives one bin and a column without values none.
+    A constant column gives one bin and a column without values none. A row counts ``weight`` times.
     """
     low, high = rows.agg(F.min(column), F.max(column)).first()
     shown = 0 if low is None else 1 if low == high else bins
     low, high = low or 0, high or 0
     every_bin = rows.sparkSession.range(0, shown, 1, 1).selectExpr("CAST(id AS int) AS bin_no", "0L AS account_count")
-    counts = bin_counts(rows, column, low, high, bins).unionByName(every_bin)
+    counts = bin_counts(rows, column, low, high, bins, weight).unionByName(every_bin)
     place = F.col("bin_no").cast("bigint")
     return counts.groupBy("bin_no").agg(
         (low + place * (high - low) / bins).alias("bin_low"),

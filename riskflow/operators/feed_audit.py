@@ -14,19 +14,21 @@ def delivery_report(files: DataFrame) -> DataFrame:
     """Per folder: its chunks, its other files, the numbers that never came and the chunks that came late.
 
     A chunk is late if one with a higher number arrived before it. Going down from the highest
-    number, that is a comparison with the earliest arrival so far.
+    number, that is a comparison with the earliest arrival so far. Two paths can spell the same
+    folder and number; the later one is taken first, so that neither makes the other late.
     """
     named = files.select(folder_name().alias("folder"), chunk_number().alias("chunk_no"), "arrived_at")
     downward = -F.col("chunk_no")
-    # Chunk numbers are unique in a folder and below 2**30: at most 2**15 slices of 2**15 chunks.
+    # Chunk numbers are below 2**30: at most 2**15 slices of 2**15 numbers.
     sliced = named.where("chunk_no IS NOT NULL").withColumn(SLICE, F.shiftright(downward, 15))
-    chunks = running_minima(sliced, ["folder"], downward, ["arrived_at"])
+    latest_first = F.expr("TIMESTAMP_NTZ '1970-01-01' - arrived_at")
+    chunks = running_minima(sliced, ["folder"], F.struct(downward, latest_first), ["arrived_at"])
     everything = chunks.unionByName(named.where("chunk_no IS NULL"), allowMissingColumns=True)
     return everything.groupBy("folder").agg(
         F.count("chunk_no").alias("chunk_files"),
         F.count_if(F.col("chunk_no").isNull()).alias("other_files"),
         F.max("chunk_no").alias("highest_chunk"),
-        F.coalesce(F.max("chunk_no") + 1 - F.count("chunk_no"), F.lit(0)).alias("missing_chunks"),
+        F.coalesce(F.max("chunk_no") + 1 - F.count_distinct("chunk_no"), F.lit(0)).alias("missing_chunks"),
         F.count_if(F.col("arrived_at") > F.col("arrived_at_so_far")).alias("late_chunks"),
     )
 

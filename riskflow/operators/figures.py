@@ -13,6 +13,11 @@ def figures_by_row(result: DataFrame, topic: str, keys: Sequence[str], figure: s
     return result.select(F.lit(topic).alias("topic"), item.alias("item"), F.col(figure).cast("double").alias("figure"))
 
 
+def one_row(total: DataFrame) -> DataFrame:
+    """The grand total of some grouping sets, as a row of nulls where Spark gives none because the input was empty."""
+    return total.agg(*(F.max(name).alias(name) for name in total.columns))
+
+
 def figures_by_column(result: DataFrame, name_as: str) -> DataFrame:
     """One figure per column of a one-row ``result``, with the column's name in ``name_as``."""
     numbers = result.select(*(F.col(name).cast("double") for name in result.columns))

@@ -20,13 +20,13 @@ MIN_SLICES, MAX_SLICES = 200, 50_000
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def slice_evenly(rows: DataFrame, order: Column, like: DataFrame | None = None) -> DataFrame:
-    """Cut ``order`` into slices of similar size, at a sample of the rows or of a cheaper table ``like`` them.
+def slice_evenly(rows: DataFrame, order: Column) -> DataFrame:
+    """Cut ``order`` into slices of similar size, at a sample of the rows, which should be a stored table.
 
     The sample decides only how evenly work is spread. Once drawn it is a constant of the plan, so a
     row falls into the same slice in every task, including those that are run again.
     """
-    values = (rows if like is None else like).select(order)
+    values = rows.select(order)
     total = values.count()
     slices = min(max(total // ROWS_PER_SLICE, MIN_SLICES), MAX_SLICES)
     return slice_at(rows, order, values.sample(min(slices / max(total, 1), 1.0), seed=0))

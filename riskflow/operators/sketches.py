@@ -1,4 +1,4 @@
-"""Small stand-ins for large data, each from one pass: percentiles, distinct counts and samples."""
+"""Small stand-ins for large data: percentiles, distinct counts and samples."""
 
 import math
 from collections.abc import Sequence
@@ -11,10 +11,13 @@ from riskflow.literals import literal_rows
 from riskflow.operators.profiling import per_column
 from riskflow.schema import ID
 from riskflow.sql_text import quoted
+from riskflow.storage.scratch import materialize
 
 PERCENT_LEVELS = (1, 25, 50, 75, 95, 99)
 MAX_PARTIAL_RESULTS = 10_000
 
+_SAMPLE_MARGIN = 3
+
 
 def with_bounded_tasks(rows: DataFrame) -> DataFrame:
     """Let each task scan more rather than add tasks, since one task must merge all their summaries."""
@@ -66,6 +69,12 @@ def distinct_customers(reports: DataFrame, segment: str, key: str = ID, log2_ent
 
 
 def uniform_sample(rows: DataFrame, key: Sequence[str], size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly ``size`` rows, or all if there are fewer: those whose unique ``key`` draws lowest."""
-    drawn = with_bounded_tasks(rows.withColumn("_draw", uniform_draw(key, seed)))
-    return drawn.orderBy("_draw", *key).limit(size).drop("_draw")
+    """Exactly ``size`` rows, or all if there are fewer: those whose unique ``key`` draws lowest.
+
+    Only the rows below a cut-off, about three times ``size``, reach the last step, however many tasks there are.
+    """
+    drawn = rows.withColumn("_draw", uniform_draw(key, seed))
+    cut_off = _SAMPLE_MARGIN * size / max(rows.count(), 1)
+    while (candidates := materialize(drawn.where(F.col("_draw") < cut_off), "sample")).count() < size and cut_off < 1:
+        cut_off *= _SAMPLE_MARGIN
+    return candidates.orderBy("_draw", *key).limit(size).drop("_draw")

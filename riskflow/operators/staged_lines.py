@@ -14,9 +14,9 @@ from riskflow.functions.text import (
     BYTE_ORDER_MARK,
     QUOTE,
     WHITE_SPACE,
-    column_name,
     field_count,
     has_only_short_integers,
+    header_names,
     integer_sql,
     split_fields,
 )
@@ -30,8 +30,13 @@ HEADER_LINE = 1
 _PADDING = WHITE_SPACE + QUOTE
 
 
+def is_header(header_lines: int = 1) -> Column:
+    """True for the first ``header_lines`` lines of a file, whatever they say."""
+    return F.col("line_no").between(HEADER_LINE, header_lines)
+
+
 def check_by_position(lines: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES, separator: str = ",") -> DataFrame:
-    """Every line but the headers, with its typed fields and the verdict on loading it.
+    """Every line with its typed fields and the verdict on loading it.
 
     ``reason`` is null for a line that loads. It is ``field_count`` for one with too few or too many
     fields, and ``bad_value`` for one with a field that is neither empty nor a number of its column's
@@ -40,7 +45,7 @@ def check_by_position(lines: DataFrame, types: Mapping[str, str] = ACCOUNT_TYPES
     unreadable = F.zip_with("_fields", "_values", lambda field, value: (field != "") & value.isNull())
     first_unreadable = F.get(_names_of(types), (F.array_position(unreadable, True) - 1).cast("int"))
     checked = (
-        _read_fields(lines.where(F.col("line_no") != HEADER_LINE), _PADDING, separator, _by_place(types))
+        _read_fields(lines, _PADDING, separator, _by_place(types))
         .withColumn("field_count", F.size("_fields"))
         .withColumn("bad_column", F.when(~F.col("_spotless") & (F.col("field_count") == len(types)), first_unreadable))
         .drop("_spotless", "_fields")
@@ -130,7 +135,7 @@ def _by_place(types: Mapping[str, str]) -> str:
 
 
 def _header_names(lines: DataFrame, separator: str) -> DataFrame:
-    names = F.transform(split_fields("line_text", _PADDING + BYTE_ORDER_MARK, separator), column_name)
+    names = header_names("line_text", separator)
     return lines.where(F.col("line_no") == HEADER_LINE).select("file_path", names.alias("names"))
 
 

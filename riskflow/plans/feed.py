@@ -45,7 +45,7 @@ WITH files AS (
            TRY_CAST(regexp_extract(file_path, '(?:^|/)credit_chunk_(0|[1-9][0-9]{0,8})\.csv$', 1) AS BIGINT) AS n
     FROM feed_files)
 SELECT folder, count(n) AS chunk_files, count(*) - count(n) AS other_files, max(n) AS highest_chunk,
-       coalesce(max(n) + 1 - count(n), 0) AS missing_chunks, count(*) FILTER (late) AS late_chunks
+       coalesce(max(n) + 1 - count(DISTINCT n), 0) AS missing_chunks, count(*) FILTER (late) AS late_chunks
 FROM (SELECT *, EXISTS (FROM files AS higher WHERE higher.folder = files.folder AND higher.n > files.n
                         AND higher.arrived_at < files.arrived_at) AS late
       FROM files)

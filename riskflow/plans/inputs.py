@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from riskflow.sources.archive import restore_feed
+from riskflow.functions.file_names import CHUNK_PREFIX, matches_chunk_glob
 from riskflow.sources.export import ROWS_PER_PART, write_export
 from riskflow.sources.tables import read_table
 from riskflow.storage.scratch import temporary_folder
@@ -28,7 +28,9 @@ def export_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
 
 @contextmanager
 def feed_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    """A folder with the CSV files of ``card_feed``."""
+    """A folder with ``card_feed`` as large CSV parts, which are named like chunks if their rows' files were."""
+    reports = read_table(spark, data_dir, "card_feed")
     with temporary_folder(spark, "inbox") as folder:
-        restore_feed(read_table(spark, data_dir, "card_feed"), folder)
+        write_export(reports.where(matches_chunk_glob()), f"{folder}/chunks", name=CHUNK_PREFIX)
+        write_export(reports.where(~matches_chunk_glob()), f"{folder}/others")
         yield folder

@@ -1,15 +1,18 @@
 """Queries that prepare, train and apply the default predictor."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.jobs import training
 from riskflow.model import logistic
-from riskflow.model.dataset import is_usable, side_of
+from riskflow.model.dataset import has_label, is_usable, side_of
+from riskflow.operators.correlations import correlations
 from riskflow.plans import shared_sql as sql
 from riskflow.plans.inputs import export_files
 from riskflow.schema import FEATURES, ID, LABEL
-from riskflow.sources.tables import read_table
+from riskflow.sources.tables import read_table, table_path
 
 
 def default_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +27,29 @@ def preprocess_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
         return training.train_on_filled(spark, source, multiline=True)
 
 
+def default_model_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+    """The five metrics on each of five folds of the usable accounts, to show how far they depend on the split."""
+    return training.cross_validate(spark, table_path(data_dir, "card_accounts"), folds)
+
+
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation of every pair among the features and the label: which of the model's inputs repeat each other."""
+    accounts = _accounts(spark, data_dir).withColumn(LABEL, F.when(has_label(), F.col(LABEL)))
+    return correlations(accounts, [*FEATURES, LABEL])
+
+
+FEATURE_CORRELATIONS_SQL = f"""
+WITH accounts AS (SELECT * REPLACE (if({LABEL} IN (0, 1), {LABEL}, NULL) AS {LABEL}) FROM card_accounts)
+SELECT unnest([{
+    ", ".join(
+        f"struct_pack(column_a := '{a}', column_b := '{b}', pair_rows := CAST(regr_count({a}, {b}) AS BIGINT), "
+        f"correlation := nullif(corr({a}, {b}), 'NaN'))"
+        for a, b in combinations([*FEATURES, LABEL], 2)
+    )
+}], recursive := true) FROM accounts
+"""
+
+
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input: a label and 23 ordered features per usable account."""
     return training.model_input(_accounts(spark, data_dir))

@@ -1,5 +1,7 @@
 """Queries that run a streaming job over the whole feed and return what it stored."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from riskflow.jobs import monitoring
 from riskflow.operators import activity
 from riskflow.plans import shared_sql as sql
 from riskflow.schema import FEATURES, NEWEST_PAYMENT, STATUSES
-from riskflow.sources.archive import restore_feed, with_archived_paths
+from riskflow.sources.archive import archived_pieces, restore_feed
 from riskflow.sources.tables import read_table, stream_table, table_path
 from riskflow.storage.scratch import scratch_folder, temporary_folder
 from riskflow.streaming import figures, records
@@ -18,9 +20,9 @@ def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's statistics for each CSV file of the feed, those with only a header included."""
     reports, listing = (read_table(spark, data_dir, name) for name in ("card_feed", "feed_files"))
     with temporary_folder(spark, "inbox") as inbox:
-        restored = restore_feed(reports, inbox, listing)
-        monitor = monitoring.monitor_folder(spark, inbox, _new_output(spark), trigger_seconds=None)
-    return _per_archived_file(monitor, restored)
+        pieces = partial(archived_pieces, restore_feed(reports, inbox, listing))
+        monitor = monitoring.monitor_folder(spark, inbox, _new_output(spark), trigger_seconds=None, pieces=pieces)
+    return monitor.statistics()
 
 
 STREAM_MONITOR_SQL = f"""
@@ -29,32 +31,43 @@ FROM card_feed FULL JOIN (SELECT file_path FROM feed_files) USING (file_path) GR
 """
 
 
+def stream_monitor_by_batch(spark: SparkSession, data_dir: str, batches: int = 30) -> DataFrame:
+    """The monitor's figures for each micro-batch, when it reads a fixed number of files at a time as they arrived."""
+    reports, listing = (read_table(spark, data_dir, name) for name in ("card_feed", "feed_files"))
+    return monitoring.replay_feed(reports, listing, _new_output(spark), batches).batch_statistics()
+
+
+STREAM_MONITOR_BY_BATCH_SQL = f"""
+WITH files AS (
+    SELECT file_path,
+           (row_number() OVER (ORDER BY min(arrived_at), file_path) - 1) // ((count(*) OVER () + 29) // 30) AS batch_id
+    FROM (SELECT file_path, arrived_at FROM card_feed UNION ALL FROM feed_files) GROUP BY file_path)
+SELECT batch_id, count(DISTINCT file_path) AS file_count, count(line_no) AS total_records, {sql.ACTIVITY},
+       CAST(coalesce(sum(pay_amt1) FILTER (pay_amt1 > 50000), 0) AS BIGINT) AS anomaly_payment_sum
+FROM files LEFT JOIN card_feed USING (file_path) GROUP BY batch_id
+"""
+
+
 def stream_monitor_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's stored statistics and anomalies per file after a recovery drill.
 
-    The first half of the day has arrived when the monitor starts, and it is stopped after one file. The
-    second half arrives while it is down. A new monitor on the same output catches up with both, and a
+    About half of the files have arrived when the monitor starts, and it is stopped after one of them. The
+    others arrive while it is down. A new monitor on the same output catches up with both halves, and a
     third finds nothing to do.
     """
-    reports = read_table(spark, data_dir, "card_feed")
-    first, last = reports.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-    halfway = F.lit(first and (first + (last - first) / 2).isoformat()).cast("timestamp_ntz")
-    output = _new_output(spark)
+    reports, output = read_table(spark, data_dir, "card_feed"), _new_output(spark)
+    is_early = F.xxhash64("file_path") < 0
 
     with temporary_folder(spark, "inbox") as inbox:
-        early = restore_feed(reports.where(F.col("arrived_at") <= halfway), f"{inbox}/early")
-        Monitor(spark, inbox, output, max_files=1).job.step()
-        late = restore_feed(reports.where(F.col("arrived_at") > halfway), f"{inbox}/late")
-        monitoring.monitor_folder(spark, inbox, output, trigger_seconds=None)
-        monitor = monitoring.monitor_folder(spark, inbox, output, trigger_seconds=None)
-
-    restored = early.union(late).distinct()
-    anomalies = (
-        with_archived_paths(monitor.anomalies(), restored)
-        .groupBy("file_path")
-        .agg(F.count("*").alias("stored_anomalies"), F.sum(NEWEST_PAYMENT).alias("anomaly_payment_sum"))
-    )
-    statistics = _per_archived_file(monitor, restored).drop("anomaly_count")
+        early = restore_feed(reports.where(is_early), inbox)
+        Monitor(spark, inbox, output, max_files=1, pieces=partial(archived_pieces, early)).job.step()
+        pieces = partial(archived_pieces, early.union(restore_feed(reports.where(~is_early), inbox)))
+        for _ in range(2):
+            monitor = monitoring.monitor_folder(spark, inbox, output, trigger_seconds=None, pieces=pieces)
+
+    measures = F.count("*").alias("stored_anomalies"), F.sum(NEWEST_PAYMENT).alias("anomaly_payment_sum")
+    anomalies = monitor.anomalies().groupBy("file_path").agg(*measures)
+    statistics = monitor.statistics().drop("anomaly_count")
     return statistics.join(anomalies, "file_path", "left").fillna(0, ["stored_anomalies", "anomaly_payment_sum"])
 
 
@@ -211,8 +224,3 @@ def _feed_and_output(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str
 
 def _new_output(spark: SparkSession) -> str:
     return scratch_folder(spark, "stream").path
-
-
-def _per_archived_file(monitor: Monitor, restored: DataFrame) -> DataFrame:
-    totals = with_archived_paths(monitor.totals(), restored)
-    return activity.statistics(activity.add_up(totals, "file_path"), "file_path")

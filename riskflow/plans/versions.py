@@ -1,13 +1,15 @@
 """Queries that store the accounts as a versioned table, change their payments and travel back in time."""
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.jobs import payments
+from riskflow.jobs.warehouse import CLEAN_TABLE, Warehouse
 from riskflow.plans import shared_sql as sql
-from riskflow.schema import ID, NEWEST_PAYMENT
+from riskflow.schema import CATEGORY, ID, NEWEST_PAYMENT, PAYMENTS
 from riskflow.sources.tables import read_table
 from riskflow.storage.scratch import scratch_folder
 from riskflow.storage.versioned import VersionedTable, utc_now
@@ -152,6 +154,69 @@ FROM states JOIN versions USING (step) WHERE pay_amt1 IS DISTINCT FROM earlier
 """
 
 
+def warehouse_update_job(
+    spark: SparkSession, data_dir: str, factor: Decimal = payments.RAISE_FACTOR, namespace: str = "card_risk_update"
+) -> DataFrame:
+    """Each version of the named clean table by limit category, after two separate runs of the payment raise."""
+    folder = scratch_folder(spark, "warehouse").path
+    Warehouse(spark, folder, namespace).build_clean(read_table(spark, data_dir, "card_accounts"))
+    for _ in range(2):
+        Warehouse(spark, folder, namespace).raise_payments(tag=None, factor=factor)
+    totals = payments.payments_by_version(Warehouse(spark, folder, namespace).clean, CATEGORY)
+    return totals.selectExpr("CAST(version AS bigint) AS version_no", "* EXCEPT (version)")
+
+
+WAREHOUSE_UPDATE_JOB_SQL = f"""
+WITH RECURSIVE states AS (
+    SELECT CAST(0 AS BIGINT) AS version_no, limit_bal, CAST(pay_amt1 AS BIGINT) AS pay_amt1, false AS changed
+    FROM card_accounts
+    UNION ALL
+    SELECT version_no + 1, limit_bal, {sql.RAISED_PAYMENT}, {sql.RAISED_PAYMENT} <> pay_amt1
+    FROM states WHERE version_no < 2)
+SELECT version_no, {sql.LIMIT_CATEGORY} AS credit_limit_category, count(*) AS account_count,
+       count(*) FILTER (changed) AS changed_rows, CAST(sum(pay_amt1) AS BIGINT) AS total_pay_amt1
+FROM states GROUP BY ALL
+"""
+
+
+def sql_time_travel(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime | None = None,
+    offset_seconds: float = 10,
+    namespace: str = "card_risk_history",
+) -> DataFrame:
+    """The corrected payments by limit category, asked in SQL of the clean table and of an earlier state of it.
+
+    That state is the one ``offset_seconds`` before ``now``, by default before the newest commit.
+    """
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse").path, namespace)
+    warehouse.build_clean(read_table(spark, data_dir, "card_accounts"), committed_at=datetime.min)
+    corrections, commits = (read_table(spark, data_dir, name) for name in ("payment_corrections", "table_commits"))
+    payments.apply_corrections(warehouse.clean, corrections, commits)
+    newest = warehouse.clean.current()
+    earlier = warehouse.name_earlier_state(now or (newest.committed_at if newest.tag else None), offset_seconds)
+    return spark.sql(f"""
+        SELECT table_state, {CATEGORY}, count(*) AS account_count, sum({NEWEST_PAYMENT}) AS total_pay_amt1,
+               sum(0L + {" + ".join(PAYMENTS)}) AS total_payments
+        FROM (SELECT 'current' AS table_state, * FROM {warehouse.namespace.full_name(CLEAN_TABLE)}
+              UNION ALL SELECT 'earlier', * FROM {earlier})
+        GROUP BY ALL
+    """)
+
+
+SQL_TIME_TRAVEL_SQL = f"""
+WITH {_STATES},
+wanted AS (
+    SELECT 'current' AS table_state, count(*) AS step FROM versions
+    UNION ALL SELECT 'earlier', count(*) FROM versions
+    WHERE committed_at <= (SELECT max(committed_at) FROM versions) - INTERVAL 10 SECOND)
+SELECT table_state, {sql.LIMIT_CATEGORY} AS credit_limit_category, count(*) AS account_count,
+       CAST(sum(pay_amt1) AS BIGINT) AS total_pay_amt1, CAST(sum({sql.PAYMENT_TOTAL}) AS BIGINT) AS total_payments
+FROM wanted JOIN states USING (step) GROUP BY ALL
+"""
+
+
 def _stored(accounts: DataFrame, committed_at: datetime | None = None) -> VersionedTable:
     table = VersionedTable(accounts.sparkSession, scratch_folder(accounts.sparkSession, "accounts").path)
     table.create(accounts, committed_at)

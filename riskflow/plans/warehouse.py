@@ -1,4 +1,7 @@
-"""Queries that check staged files, load them, and build the warehouse."""
+"""Queries that check staged files, load them, and build the warehouse.
+
+Each run stores its tables in a new folder and names them in a fixed ``namespace``, in place of an earlier run's.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +44,9 @@ headers AS (
 """
 
 
-def warehouse_script(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_script(spark: SparkSession, data_dir: str, namespace: str = "card_risk_script") -> DataFrame:
     """From the stage to the portfolio's figures, including the payment total before and after a raise."""
-    return run_warehouse(spark, table_path(data_dir, "stage_lines"), *_new_warehouse(spark))
+    return run_warehouse(spark, table_path(data_dir, "stage_lines"), _new_folder(spark), namespace)
 
 
 WAREHOUSE_SCRIPT_SQL = f"""
@@ -64,9 +67,9 @@ SELECT 'avg_total_bill', {sql.LIMIT_CATEGORY} AS category, avg({sql.BILL_TOTAL})
 """
 
 
-def warehouse_load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_load_raw(spark: SparkSession, data_dir: str, namespace: str = "card_risk_raw") -> DataFrame:
     """The raw table after loading the staged files by column position, bad lines kept out."""
-    loader = Warehouse(spark, *_new_warehouse(spark)).raw
+    loader = Warehouse(spark, _new_folder(spark), namespace).raw
     loader.load(table_path(data_dir, "stage_lines"), replace=True)
     return loader.accounts()
 
@@ -87,16 +90,16 @@ FROM checked WHERE NOT loads
 """
 
 
-def warehouse_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_load_resume(spark: SparkSession, data_dir: str, namespace: str = "card_risk_resume") -> DataFrame:
     """The load report per file after a recovery drill.
 
     A first load stops short of the last file. Two more are given the whole stage, each by a new loader
     that knows only what is stored, so the first loads the rest and the second nothing.
     """
-    lines, warehouse = _lines(spark, data_dir), _new_warehouse(spark)
+    lines, folder = _lines(spark, data_dir), _new_folder(spark)
     last_file = lines.agg(F.max("file_path")).first()[0]
     for offered in (lines.where(F.col("file_path") < last_file), lines, lines):
-        loader = Warehouse(spark, *warehouse).raw
+        loader = Warehouse(spark, folder, namespace).raw
         loader.load_lines(offered)
     return loader.report()
 
@@ -109,9 +112,9 @@ FROM stage_lines LEFT JOIN checked USING (file_path, line_no) GROUP BY file_path
 """
 
 
-def warehouse_build_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_build_clean(spark: SparkSession, data_dir: str, namespace: str = "card_risk_clean") -> DataFrame:
     """The warehouse's clean table: the accounts under readable names, with their limit category."""
-    return Warehouse(spark, *_new_warehouse(spark)).build_clean(read_table(spark, data_dir, "card_accounts"))
+    return Warehouse(spark, _new_folder(spark), namespace).build_clean(read_table(spark, data_dir, "card_accounts"))
 
 
 WAREHOUSE_BUILD_CLEAN_SQL = f"SELECT {sql.CLEAN_ACCOUNT} FROM card_accounts"
@@ -161,17 +164,17 @@ QUALIFY file_path <> copy_of
 """
 
 
-def stage_and_load_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_and_load_export(spark: SparkSession, data_dir: str, namespace: str = "card_risk_export") -> DataFrame:
     """Put the export on a stage as CSV files, load it, and count its lines by outcome and offending column."""
-    loader = Warehouse(spark, *_new_warehouse(spark)).raw
+    loader = Warehouse(spark, _new_folder(spark), namespace).raw
     with export_files(spark, data_dir) as stage:
         loader.load(stage)
     return loader.outcomes()
 
 
-STAGE_AND_LOAD_EXPORT_SQL = rf"""
+STAGE_AND_LOAD_EXPORT_SQL = f"""
 WITH stage_lines AS (
-    SELECT 2 AS line_no, unnest(string_split_regex(record, '\r\n?|\n')) AS line_text
+    SELECT 2 AS line_no, unnest(string_split(record, chr(10))) AS line_text
     FROM (SELECT concat_ws(',', {sql.each(lambda name: f"coalesce({name}, '')")}) AS record FROM card_export)),
 {_CHECKED_LINES}
 SELECT CASE WHEN loads THEN 'loaded' WHEN len(fields) <> 25 THEN 'field_count' ELSE 'bad_value' END AS outcome,
@@ -184,7 +187,5 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stage_lines")
 
 
-def _new_warehouse(spark: SparkSession) -> tuple[str, str]:
-    """A location and a namespace that no other warehouse uses."""
-    folder = scratch_folder(spark, "warehouse")
-    return folder.path, folder.name.replace("-", "_")
+def _new_folder(spark: SparkSession) -> str:
+    return scratch_folder(spark, "warehouse").path

@@ -1,13 +1,12 @@
-"""Restoring the CSV files of an archived feed, so that jobs which read files can be run on history.
+"""Restoring the CSV files of an archived feed, so that the monitor can be run on history.
 
-The archive holds the reports as rows with their ``file_path`` and ``line_no``. Those paths may hold
-any character and one file any share of the rows, so a restored file is called
-``<stem>~<key>~<piece>[.csv]``: the key stands for the original path, and a very long file comes back
-in several pieces. A restored name matches the chunk pattern exactly if the original name does.
+The archive holds the reports as rows with their ``file_path`` and ``line_no``. Those paths may hold any
+character, so a restored file is named by a hash of its path. One file may hold any share of the rows, so a
+very long one is written by many tasks: its first piece arrives in the watched folder, and the others lie
+beside it in a hidden one.
 """
 
 import hashlib
-import re
 import uuid
 
 import pyarrow as pa
@@ -15,50 +14,57 @@ from pyarrow import csv, fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.functions.file_names import CHUNK_SUFFIX, file_name
+from riskflow.functions.file_names import file_name, folder_name
 from riskflow.schema import ACCOUNT_COLUMNS
 from riskflow.storage.filesystem import Location
 from riskflow.storage.scratch import materialize
 
 LINES_PER_PIECE = 50_000
 
+# Spark lists this many subfolders with a job instead of on one machine.
+_SUBFOLDERS = 64
+_FURTHER_PIECES = ".pieces"
+
 
 def restore_feed(
     reports: DataFrame, folder: str, listing: DataFrame | None = None, lines_per_piece: int = LINES_PER_PIECE
 ) -> DataFrame:
-    """Write the reports back to CSV files. Returns each one's ``file_name`` and ``archived_path``.
+    """Write the reports back to CSV files, and return the list of pieces that :func:`archived_pieces` needs.
 
-    Paths that only ``listing`` has become files with just a header. A file is written under a hidden
-    name and then renamed, so it is never seen in part, and a task that is run again does no harm.
+    Paths that only ``listing`` has become files with just a header. Files go to the ``subfolder`` that
+    their rows name, if these have such a column. A file is written under a hidden name and then renamed,
+    so it is never seen in part, and a task that is run again does no harm.
     """
     target = Location(reports.sparkSession, folder)
     target.make_folder()
     uri = target.arrow_uri
 
     def write_piece(key: tuple[pa.Scalar, ...], lines: pa.Table) -> pa.Table:
-        path, piece = (part.as_py() for part in key)
-        original = path.rpartition("/")[2]
-        # The plain beginning of the name leaves out whatever would make Spark hide or unzip the file.
-        stem = re.match(r"([A-Za-z0-9][\w-]{0,80})?", original, re.ASCII).group()
-        suffix = CHUNK_SUFFIX if original.endswith(CHUNK_SUFFIX) else ""
-        name = f"{stem}~{hashlib.sha224(path.encode()).hexdigest()}~{piece}{suffix}"
+        path, subfolder, number = (part.as_py() for part in key)
+        name = f"{hashlib.sha224(path.encode()).hexdigest()}.csv"
+        piece = f"{_FURTHER_PIECES}/{number}-{name}" if number else name
 
         system, root = fs.FileSystem.from_uri(uri)
-        draft = f"{root}/.{uuid.uuid4().hex}.draft"
+        draft, final = f"{root}/.{uuid.uuid4().hex}.draft", f"{root}/{subfolder}/{piece}"
         with system.open_output_stream(draft) as stream:
             csv.write_csv(lines.filter(lines["line_no"].is_valid()).sort_by("line_no").select(ACCOUNT_COLUMNS), stream)
-        system.move(draft, f"{root}/{name}")
-        return pa.table({"file_name": [name], "archived_path": [path]})
+        system.create_dir(final.rpartition("/")[0])
+        system.move(draft, final)
+        return pa.table({"file_name": [name], "piece": [piece], "archived_path": [path]})
+
+    def located(rows: DataFrame, *columns: str) -> DataFrame:
+        spread = F.pmod(F.xxhash64("file_path"), F.lit(_SUBFOLDERS)).alias("subfolder")
+        return rows.select("file_path", "subfolder" if "subfolder" in rows.columns else spread, *columns)
 
-    rows = reports.select("file_path", "line_no", *ACCOUNT_COLUMNS)
-    if listing is not None:
-        rows = rows.unionByName(listing.select("file_path"), allowMissingColumns=True)
-    pieces = rows.withColumn("piece", F.expr(f"coalesce(line_no DIV {lines_per_piece:d}, 0)"))
-    written = pieces.groupBy("file_path", "piece").applyInArrow(write_piece, "file_name string, archived_path string")
+    files = located(reports).distinct() if listing is None else located(reports).distinct().union(located(listing))
+    rows = located(reports, "line_no", *ACCOUNT_COLUMNS).unionByName(files, allowMissingColumns=True)
+    pieces = rows.groupBy("file_path", "subfolder", F.expr(f"coalesce(line_no DIV {lines_per_piece:d}, 0) AS number"))
+    written = pieces.applyInArrow(write_piece, "file_name string, piece string, archived_path string")
     return materialize(written, "restored")
 
 
-def with_archived_paths(rows: DataFrame, restored: DataFrame) -> DataFrame:
-    """Turn the ``file_path`` of the files that ``restored`` lists back into their path in the archive."""
-    named = rows.withColumn("file_name", file_name()).join(restored, "file_name")
-    return named.withColumn("file_path", F.col("archived_path")).select(rows.columns)
+def archived_pieces(restored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The listing of some restored files as that of all their pieces, each ``reported_as`` its path in the archive."""
+    pieces = arrived.withColumn("file_name", file_name()).join(restored, "file_name")
+    beside = (F.concat_ws("/", folder_name(column), "piece").alias(column) for column in ("file_path", "path"))
+    return pieces.select(*beside, F.col("archived_path").alias("reported_as"))

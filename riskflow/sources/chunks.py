@@ -1,58 +1,105 @@
-"""Folders of chunk files: small CSV files with a header and the 25 account fields in table order.
+"""Folders of chunk files: CSV files with a header that names the 25 account fields.
 
 Fields are read as text and typed afterwards. Spark's own CSV typing would turn ``120000.0``, which
-is how many tools write a whole number in a column with gaps, into null.
+is how many tools write a whole number in a column with gaps, into null. Header names may be in any
+case and have spaces for underscores.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.functions.file_names import CHUNK_GLOB
+from riskflow.functions.text import header_names, integer_sql
 from riskflow.operators.cleaning import parse_columns
-from riskflow.schema import ACCOUNT_TEXT_SCHEMA
+from riskflow.schema import ACCOUNT_COLUMNS, ACCOUNT_TEXT_SCHEMA, ACCOUNT_TYPES, ID
+from riskflow.sources.numbering import numbered_lines
 from riskflow.sources.tables import stream_options
+from riskflow.sql_text import ddl, literal
+from riskflow.storage.scratch import materialize
 
-_CSV_OPTIONS = {"header": True, "escape": '"', "recursiveFileLookup": True}
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_ORIGIN = (
-    "_metadata.file_path AS file_path",
-    "convert_timezone('UTC', CAST(_metadata.file_modification_time AS timestamp_ntz)) AS arrived_at",
-)
+_CSV_OPTIONS = {"escape": '"', "recursiveFileLookup": True}
+_PATH = "_metadata.file_path AS file_path"
+_ARRIVAL = "convert_timezone('UTC', CAST(_metadata.file_modification_time AS timestamp_ntz)) AS arrived_at"
+_EXPECTED = f"array({', '.join(map(literal, ACCOUNT_COLUMNS))})"
+_STARTS_WITH_NUMBER = r'\A[\s"+-]*+\d'
 
 
 def read_chunks(spark: SparkSession, folder: str, pattern: str = CHUNK_GLOB, multiline: bool = False) -> DataFrame:
-    """The accounts in all files at any depth of ``folder`` whose name matches ``pattern``.
+    """The accounts in all files at any depth of ``folder`` whose name matches ``pattern``, as :func:`read_reports`."""
+    return read_reports(spark, folder, ACCOUNT_COLUMNS, pattern, multiline).drop("file_path")
+
 
-    The files are listed now; those that arrive later are not part of the result.
+def read_reports(
+    spark: SparkSession, paths: str | list[str], columns: Sequence[str], pattern: str = "*", multiline: bool = False
+) -> DataFrame:
+    """The ``file_path`` and typed ``columns`` of each report, found through its own file's header.
+
+    A column that a header lacks is null. Files in table order, normally all, are read by position with
+    no join. The files are listed now; those that arrive later are not part of the result.
     """
-    reader = spark.read.schema(ACCOUNT_TEXT_SCHEMA).options(**_CSV_OPTIONS, multiLine=multiline)
-    return parse_columns(reader.csv(folder, pathGlobFilter=pattern))
 
+    def scan(width: int) -> DataFrame:
+        reader = spark.read.schema(ddl({f"field_{place}": "string" for place in range(width)})).options(**_CSV_OPTIONS)
+        return reader.csv(paths, header=True, multiLine=multiline, pathGlobFilter=pattern).selectExpr(_PATH, "*")
 
-def watch_chunks(spark: SparkSession, folder: str, max_files: int | None = None, multiline: bool = False) -> DataFrame:
-    """A stream of the reports in all files that arrive, with ``file_path`` and ``arrived_at`` (UTC)."""
-    reader = spark.readStream.schema(ACCOUNT_TEXT_SCHEMA).options(**_CSV_OPTIONS, **stream_options(spark, max_files))
-    return parse_columns(reader.csv(folder, multiLine=multiline).selectExpr("*", *_ORIGIN))
+    fields = scan(len(ACCOUNT_COLUMNS))
+    headers = _headers(spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter=pattern))
+    texts = {name: f"field_{ACCOUNT_COLUMNS.index(name)}" for name in columns}
+    if not headers.where(f"names <> {_EXPECTED}").isEmpty():
+        places = (f"CAST(array_position(names, {literal(name)}) - 1 AS int) AS {name}" for name in columns)
+        layouts = materialize(headers.selectExpr("file_path", "size(names) AS width", *places), "layouts")
+        fields = scan(layouts.agg(F.max("width")).first()[0])
+        in_order = F.array(*fields.columns[1:]).alias("fields")
+        fields = fields.select("file_path", in_order).join(layouts, "file_path")
+        texts = {name: f"get(fields, {name})" for name in columns}
+    typed = (f"{integer_sql(text, ACCOUNT_TYPES[name])} AS {name}" for name, text in texts.items())
+    return fields.selectExpr("file_path", *typed)
+
+
+@contextmanager
+def numbered_reports(spark: SparkSession, paths: list[str]) -> Iterator[DataFrame]:
+    """The reports of some files as in :func:`watch_chunks`, with ``line_no``, inside a ``with`` block.
+
+    The header is line 1. A file may have any size; it is read and numbered split by split.
+    """
+    with numbered_lines(spark.read.text(paths).selectExpr("value", _ARRIVAL)) as lines:
+        fields = F.inline(F.array(F.from_csv("value", ACCOUNT_TEXT_SCHEMA, {"escape": '"'})))
+        filled = lines.where("trim(value) <> ''").select(fields, "file_path", "line_no", "arrived_at")
+        yield parse_columns(filled.where(_is_report()))
 
 
-def watch_numbered_chunks(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Like :func:`watch_chunks`, and with each report's ``line_no``, the header being line 1.
+def watch_chunks(spark: SparkSession, folder: str, max_files: int | None = None, multiline: bool = False) -> DataFrame:
+    """A stream of the reports in all files that arrive, with ``file_path`` and ``arrived_at`` (UTC).
 
-    A stream can number lines only by taking a file in one piece. That is meant for chunk files;
-    cut larger ones first.
+    A stream sees a line apart from its file's header and so binds fields by position. A header that is
+    not in table order fails the stream, with the file's name, before any of its batch is committed.
     """
-    reader = spark.readStream.options(recursiveFileLookup=True, **stream_options(spark, max_files))
-    lines = (
-        reader.text(folder, wholetext=True)
-        .selectExpr(*_ORIGIN, r"posexplode(split(value, r'\r\n?|\n')) AS (place, line)")
-        .where("place > 0 AND trim(line) <> ''")
+    reader = spark.readStream.schema(ACCOUNT_TEXT_SCHEMA).options(**_CSV_OPTIONS, **stream_options(spark, max_files))
+    return parse_columns(reader.csv(folder, multiLine=multiline).selectExpr("*", _PATH, _ARRIVAL).where(_is_report()))
+
+
+def _headers(text: DataFrame) -> DataFrame:
+    """Each file's ``names``. Lines of numbers name nothing, so a task reduces them all to one row."""
+    lines = text.where("_metadata.file_block_start = 0 AND trim(value) <> ''").select(
+        F.expr(_PATH),
+        F.when(F.col("value").rlike(_STARTS_WITH_NUMBER), "").otherwise(F.col("value")).alias("line"),
+        F.monotonically_increasing_id().alias("place"),
     )
-    fields = F.from_csv("line", ACCOUNT_TEXT_SCHEMA, {"escape": '"'})
-    line_no = (F.col("place").cast("bigint") + 1).alias("line_no")
-    return parse_columns(lines.select(F.inline(F.array(fields)), "file_path", line_no, "arrived_at"))
+    earliest = lines.groupBy("file_path", "line").agg(F.min("place").alias("place"))
+    first = earliest.groupBy("file_path").agg(F.min_by("line", "place").alias("line"))
+    return first.select("file_path", header_names("line").alias("names"))
 
 
-def watch_listing(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the ``file_path`` of each arriving file, rows or not. No content is read."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    return reader.load(folder, recursiveFileLookup=True, **stream_options(spark, max_files)).selectExpr(_ORIGIN[0])
+def _is_report() -> Column:
+    """False for the text fields of a header in table order, an error for those of any other header."""
+    names = header_names(F.concat_ws(",", *(F.coalesce(name, F.lit("")) for name in ACCOUNT_COLUMNS)))
+    refusal = F.raise_error(F.format_string("the header of %s is not in table order", "file_path"))
+    return (
+        F.when(F.col(ID).rlike(_STARTS_WITH_NUMBER), True)
+        .when(names == F.expr(_EXPECTED), False)
+        .when(F.size(F.array_intersect(names, F.expr(_EXPECTED))) > 1, refusal)
+        .otherwise(True)
+    )

@@ -41,9 +41,10 @@ def open_numbered_export(spark: SparkSession, path: str, multiline: bool = False
             yield lines.selectExpr("line_no AS row_no", *ACCOUNT_COLUMNS)
 
 
-def write_export(accounts: DataFrame, path: str, rows_per_part: int = ROWS_PER_PART) -> None:
-    """Write the 25 account fields as CSV parts with a header into a new folder, such as a stage."""
-    accounts.select(*ACCOUNT_COLUMNS).write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=rows_per_part).csv(path)
+def write_export(accounts: DataFrame, path: str, rows_per_part: int = ROWS_PER_PART, name: str = "part") -> None:
+    """Write the 25 account fields into a new folder, such as a stage, as CSV parts whose names begin with ``name``."""
+    writer = accounts.select(*ACCOUNT_COLUMNS).write.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=rows_per_part)
+    writer.option("mapreduce.output.basename", name).csv(path)
 
 
 def _column_name(header: str) -> str:

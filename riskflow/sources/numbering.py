@@ -1,7 +1,13 @@
-"""Line numbers for text and CSV scans, without sorting the lines or giving a file to one task."""
+"""Line numbers for text and CSV scans, without sorting the lines or giving a file to one task.
+
+A task reads each split of a file from start to end, so consecutive ids give a line's place in its split,
+and the running total of the splits' lengths says where each one ends. How Spark cuts files depends on how
+many executors it has at the moment. A scan is therefore read only once, and whatever is made of its lines
+is stored with their places before any of them is numbered.
+"""
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,29 +15,43 @@ from pyspark.sql import functions as F
 from riskflow.operators.ordering import running_sums, slice_evenly
 from riskflow.storage.scratch import materialized
 
+PLACE = ("_split_start", "_id")
+
 _SPLIT = ["file_path", "_split_start"]
 
 
+def placed(scan: DataFrame) -> DataFrame:
+    """A plain file scan with each line's ``file_path`` and ``PLACE``."""
+    origin = ("_metadata.file_path AS file_path", "_metadata.file_block_start AS _split_start")
+    return scan.selectExpr(*origin, "monotonically_increasing_id() AS _id", "*")
+
+
 @contextmanager
-def numbered_lines(scan: DataFrame, per_file: bool = True) -> Iterator[DataFrame]:
-    """A plain file scan with ``file_path`` and ``line_no`` in front, readable inside the ``with`` block.
+def split_offsets(stored: DataFrame, per_file: bool = True) -> Iterator[DataFrame]:
+    """What :func:`with_line_numbers` needs: a row per split, from one stored row for each placed line.
 
     Lines count from 1 in each file, or with ``per_file`` off through all files in path order.
-
-    A task reads each split of a file from start to end, so consecutive ids give a line's place in its
-    split, and the running total of the splits' lengths says where each one ends. How Spark cuts files
-    depends on how many executors it has at the moment. The lines are therefore read only once, and
-    stored with their ids.
     """
-    with ExitStack() as stack:
-
-        def stored(rows: DataFrame) -> DataFrame:
-            return stack.enter_context(materialized(rows, "numbering"))
-
-        origin = ("_metadata.file_path AS file_path", "_metadata.file_block_start AS _split_start")
-        lines = stored(scan.selectExpr(*origin, "monotonically_increasing_id() AS _id", "*"))
-        splits = stored(lines.groupBy(_SPLIT).agg(F.max("_id").alias("last_id"), F.count("*").alias("lines")))
+    lengths = stored.groupBy(_SPLIT).agg(F.max("_id").alias("last_id"), F.count("*").alias("lines"))
+    with materialized(lengths, "splits") as splits:
         order = F.struct(*_SPLIT)
         ends = running_sums(slice_evenly(splits, order), ["file_path"] if per_file else [], order, ["lines"])
-        shifts = stored(ends.selectExpr(*_SPLIT, "lines_so_far - last_id AS _shift"))
-        yield lines.join(shifts, _SPLIT).select("file_path", F.expr("_id + _shift AS line_no"), *scan.columns)
+        with materialized(ends.selectExpr(*_SPLIT, "lines_so_far - last_id AS _offset"), "offsets") as offsets:
+            yield offsets
+
+
+def with_line_numbers(some: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Give some of the stored rows their ``line_no``."""
+    return some.join(offsets, _SPLIT).withColumn("line_no", F.col("_id") + F.col("_offset")).drop("_offset")
+
+
+def first_in_each_split(some: DataFrame) -> DataFrame:
+    """The place of the earliest of these rows in each split."""
+    return some.groupBy(_SPLIT).agg(F.min("_id").alias("_id"))
+
+
+@contextmanager
+def numbered_lines(scan: DataFrame, per_file: bool = True) -> Iterator[DataFrame]:
+    """A whole scan with ``file_path`` and ``line_no`` in front, readable inside the ``with`` block."""
+    with materialized(placed(scan), "numbering") as lines, split_offsets(lines, per_file) as offsets:
+        yield with_line_numbers(lines, offsets).select("file_path", "line_no", *scan.columns)

@@ -1,41 +1,40 @@
 """The stage: where CSV files wait to be loaded into the warehouse.
 
-A stage is just a location. Access to it is granted to the cluster, so no credentials pass through
-this library.
+A stage is just a location: a folder with the files at any depth or, if it ends in ``.parquet``, a table of
+their lines. Access to it is granted to the cluster, so no credentials pass through this library.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from riskflow.sources.numbering import numbered_lines
-from riskflow.sources.tables import TABLE_SCHEMAS, is_table
-from riskflow.storage.filesystem import Location
-
-
-@contextmanager
-def open_stage(spark: SparkSession, path: str, known: DataFrame | None = None) -> Iterator[DataFrame]:
-    """Every staged line as ``file_path``, ``line_no`` (from 1) and ``line_text``, inside a ``with`` block.
-
-    ``path`` holds the CSV files at any depth or, if it ends in ``.parquet``, a table of their lines.
-    Files whose ``file_path`` is in ``known`` are not needed and may be left out.
-    """
-    Location(spark, path).require("stage")
-    if is_table(path):
-        yield spark.read.schema(TABLE_SCHEMAS["stage_lines"]).parquet(path)
-        return
-    text = spark.read.text(path, recursiveFileLookup=True)
-    if known is not None:
-        text = text.where(_as_recent_as_a_new_file(spark, path, known))
-    with numbered_lines(text) as lines:
-        yield lines.withColumnRenamed("value", "line_text")
-
-
-def _as_recent_as_a_new_file(spark: SparkSession, path: str, known: DataFrame) -> Column:
-    """Spark applies this to its list of files, so a stage's history is not read again with every load."""
-    modified = F.unix_micros("_metadata.file_modification_time")
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    new_files = files.select("_metadata.file_path", modified.alias("modified")).join(known, "file_path", "left_anti")
-    return modified >= new_files.agg(F.min("modified")).first()[0]
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from riskflow.sources.listing import FILES_AT_ONCE
+from riskflow.sources.numbering import placed
+from riskflow.sources.tables import TABLE_SCHEMAS
+
+GROUP_BYTES_PER_CORE = 1 << 30
+
+
+def read_line_table(spark: SparkSession, path: str) -> DataFrame:
+    """Staged lines as ``file_path``, ``line_no`` (from 1) and ``line_text``."""
+    return spark.read.schema(TABLE_SCHEMAS["stage_lines"]).parquet(path)
+
+
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The ``line_text`` of staged files, placed but not numbered. Only a line feed ends a line."""
+    text = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    return placed(text).withColumnRenamed("value", "line_text")
+
+
+def in_groups(files: DataFrame, max_files: int = FILES_AT_ONCE) -> Iterator[list[Row]]:
+    """A listing in path order, cut into groups that are small enough to redo."""
+    max_bytes = GROUP_BYTES_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    group, size = [], 0
+    for file in files.orderBy("file_path").toLocalIterator():
+        group.append(file)
+        size += file.length
+        if len(group) == max_files or size >= max_bytes:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group

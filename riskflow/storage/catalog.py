@@ -9,7 +9,7 @@ from riskflow.storage.filesystem import Location
 
 
 class Namespace:
-    """A database of external tables, created if absent. Replacing a table leaves its files alone."""
+    """A database of external tables and views, created if absent. No change to it touches a file."""
 
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
@@ -17,25 +17,30 @@ class Namespace:
         self.location = Location(spark, location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {literal(self.location.path)}")
 
+    def full_name(self, table: str) -> str:
+        return f"{quoted(self.name)}.{quoted(table)}"
+
     def has(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self._full_name(table))
+        return self.spark.catalog.tableExists(self.full_name(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self._full_name(table))
+        return self.spark.table(self.full_name(table))
 
-    def create_or_replace(self, table: str, schema: str, location: str, partitioned_by: str | None = None) -> None:
-        """Declare a table over ``location``. A partitioned one is empty until it is given partitions."""
-        name = self._full_name(table)
-        if self.has(table):
-            self._check_external(name)
-            self.spark.sql(f"DROP TABLE {name}")
+    def ensure_table(self, table: str, schema: str, location: str, partitioned_by: str) -> None:
+        """Declare a partitioned table over ``location``, unless it is there. It is empty until given partitions."""
         Location(self.spark, location).make_folder()
-        partitioning = f"PARTITIONED BY ({quoted(partitioned_by)})" if partitioned_by else ""
-        self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {partitioning} LOCATION {literal(location)}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({schema}) USING parquet "
+            f"PARTITIONED BY ({quoted(partitioned_by)}) LOCATION {literal(location)}"
+        )
+
+    def set_view(self, view: str, query: str) -> None:
+        """Make a name stand for a query, in one step: ``CREATE OR REPLACE`` would drop the name first."""
+        self.spark.sql(f"{'ALTER' if self.has(view) else 'CREATE'} VIEW {self.full_name(view)} AS {query}")
 
     def set_partitions(self, table: str, column: str, locations: Mapping[str, str]) -> None:
         """Make a partitioned table consist of these folders, by partition value. No data is moved."""
-        name = self._full_name(table)
+        name = self.full_name(table)
         present = {row.partition.partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
 
         def partition(value: str) -> str:
@@ -51,6 +56,3 @@ class Namespace:
     def _check_external(self, name: str) -> None:
         if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} was not made by this library, and dropping any of it would delete data")
-
-    def _full_name(self, table: str) -> str:
-        return f"{quoted(self.name)}.{quoted(table)}"

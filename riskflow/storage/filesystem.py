@@ -54,6 +54,11 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def rename(self, name: str) -> None:
+        """Give this file or folder another name in the same folder."""
+        if not self._fs.rename(self._path, self._path.getParent().suffix(f"/{name}")):
+            raise OSError(f"{self.path} could not be renamed to {name}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -4,6 +4,7 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskflow.storage.commit_log import CommitLog
@@ -11,18 +12,20 @@ from riskflow.storage.filesystem import Location, OwnFolder
 
 Transform = Callable[[DataFrame], DataFrame]
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 class LiveTable:
     """Readers always get the state after some whole batch, and a repeated batch changes nothing.
 
     :meth:`replace` suits small results. :meth:`upsert` suits those that grow with the stream, and
-    needs ``combine``: an aggregation that reduces rows with the same key to one row of the same
+    needs ``combine``: an aggregation that reduces rows with the same ``key`` to one row of the same
     schema, whatever their order and grouping.
 
     Rewriting a large table for each small batch would cost more than the stream itself. An upsert
-    therefore writes the batch as a Parquet folder of its own and absorbs only earlier folders that
-    hold no more batches than it does. After n batches a row has been rewritten at most log2(n) times,
-    and a read combines as few folders.
+    therefore writes the batch as a Parquet folder of its own and merges it only with earlier folders of
+    about its size. A large folder is left alone until as many new rows have come, a row is rewritten a
+    logarithmic number of times, and a read combines as few folders.
 
     Folders that this object wrote and has since superseded are removed after ``retain_seconds``,
     which is the time that a reader has to finish.
@@ -33,6 +36,7 @@ class LiveTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
+        key: str | None = None,
         combine: Transform | None = None,
         retain_seconds: float = 6 * 3600,
     ):
@@ -40,7 +44,7 @@ class LiveTable:
         self._location = Location(spark, path)
         self._log = CommitLog(self._location)
         self._schema = schema
-        self._combine = combine
+        self._key, self._combine = key, combine
         self._retain_seconds = retain_seconds
         self._in_use: list[OwnFolder] = []
         self._superseded: list[tuple[float, OwnFolder]] = []
@@ -48,43 +52,60 @@ class LiveTable:
     def has_commits(self) -> bool:
         return len(self._log) > 0
 
+    def has_batch(self, batch_id: int) -> bool:
+        return batch_id <= self._state()[1]
+
     def read(self) -> DataFrame:
+        """While the newer folders are small, the rows of the oldest that they do not touch are not shuffled."""
         _, _, folders = self._state()
-        rows = self._read_folders(self._spark, list(folders))
-        return self._combine(rows) if len(folders) > 1 else rows
+        names = list(folders)
+        oldest = self._read_folders(names[:1])
+        if len(names) <= 1:
+            return oldest
+        newer = self._read_folders(names[1:])
+        if sum(folders[name] for name in names[1:]) > MAX_BROADCAST_KEYS:
+            return self._combine(oldest.unionByName(newer))
+        keys = F.broadcast(newer.select(F.col(self._key).alias("_key")))
+        same = F.col(self._key).eqNullSafe(F.col("_key"))
+        touched = oldest.join(keys, same, "left_semi").unionByName(newer)
+        return oldest.join(keys, same, "left_anti").unionByName(self._combine(touched))
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole content.
 
         A repeated batch is written again, because Spark saves a stream's state only as its rows are read.
         """
-        self._commit(len(self._log), batch_id, {self._write(rows): 1})
+        self._commit(len(self._log), batch_id, {self._write(rows): None})
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert the rows with new keys and combine the others with what the table holds."""
         number, last_batch, folders = self._state()
         if batch_id <= last_batch:
             return
-        absorbed, batches = [], 1
-        for name in reversed(list(folders)):
-            if folders[name] > batches:
-                break
-            absorbed.append(name)
-            batches += folders.pop(name)
-        if absorbed:
-            rows = rows.unionByName(self._read_folders(rows.sparkSession, absorbed))
-        self._commit(number, batch_id, folders | {self._write(self._combine(rows)): batches})
+        fresh, size = self._write_combined(rows)
+        merged = [fresh]
+        while folders and next(reversed(folders.values())) <= 2 * size:
+            name, count = folders.popitem()
+            merged.append(name)
+            size += count
+        if len(merged) > 1:
+            fresh, size = self._write_combined(self._read_folders(merged))
+        self._commit(number, batch_id, folders | {fresh: size})
 
     def _state(self) -> tuple[int, int, dict[str, int]]:
-        """The next commit's number, the last batch, and the live folders with their batch counts."""
+        """The next commit's number, the last batch, and the live folders with their row counts, oldest first."""
         number = len(self._log)
         if number == 0:
             return 0, -1, {}
         entry = self._log[number - 1]
         return number, entry["batch_id"], entry["folders"]
 
-    def _read_folders(self, spark: SparkSession, names: list[str]) -> DataFrame:
-        return spark.read.schema(self._schema).parquet(*(f"{self._location.path}/{name}" for name in names))
+    def _read_folders(self, names: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._location.path}/{name}" for name in names))
+
+    def _write_combined(self, rows: DataFrame) -> tuple[str, int]:
+        name = self._write(self._combine(rows))
+        return name, self._read_folders([name]).count()
 
     def _write(self, rows: DataFrame) -> str:
         folder = OwnFolder(self._location, "rows")
@@ -92,7 +113,7 @@ class LiveTable:
         self._in_use.append(folder)
         return folder.name
 
-    def _commit(self, number: int, batch_id: int, folders: dict[str, int]) -> None:
+    def _commit(self, number: int, batch_id: int, folders: dict[str, int | None]) -> None:
         self._log.add(number, {"batch_id": batch_id, "folders": folders})
         now = time.monotonic()
         self._superseded += [(now, folder) for folder in self._in_use if folder.name not in folders]

@@ -35,7 +35,7 @@ def create_parquet(rows: DataFrame, folder: str) -> DataFrame:
 
 def replace_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Write a Parquet folder in place of an earlier run's, and return the stored rows."""
-    _check_replaceable(Location(rows.sparkSession, folder))
+    _check_replaceable(Location(rows.sparkSession, folder), r"part-\d+-[\w.-]+\.parquet")
     rows.write.mode("overwrite").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -53,7 +53,7 @@ def replace_csv_files(
     """
     spark = rows.sparkSession
     target = Location(spark, folder)
-    _check_replaceable(target)
+    _check_replaceable(target, r"\d+".join(map(re.escape, name_pattern.split("{}"))))
     writer = rows.withColumnRenamed("run", _PENDING).write.mode("overwrite").partitionBy(_PENDING)
     writer.options(**CSV_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static").csv(folder)
     uri = target.arrow_uri
@@ -76,10 +76,9 @@ def replace_csv_files(
     spark.range(0, files, files_per_run).foreachPartition(move_into_place)
 
 
-def _check_replaceable(folder: Location) -> None:
-    """Only the finished or unfinished output of a Spark job may be replaced, never other files."""
-    if not folder.exists() or (folder / "_SUCCESS").exists():
-        return
+def _check_replaceable(folder: Location, own_files: str) -> None:
+    """Refuse a folder unless a Spark job wrote it, and it holds nothing but files named like this job's own."""
+    own = re.compile(rf"\.?(?:{own_files}|_SUCCESS)(?:\.crc)?|_temporary|{re.escape(_PENDING)}=\d+")
     names = folder.names()
-    if names and "_temporary" not in names:
-        raise FileExistsError(f"{folder.path} is not the output of an earlier run; choose another location")
+    if names and not ({"_SUCCESS", "_temporary"} & set(names) and all(map(own.fullmatch, names))):
+        raise FileExistsError(f"{folder.path} holds more than the output of an earlier run; choose another location")

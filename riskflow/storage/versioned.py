@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskflow.literals import literal_rows
-from riskflow.sql_text import ddl
+from riskflow.sql_text import ddl, quoted
+from riskflow.storage.catalog import Namespace
 from riskflow.storage.commit_log import CommitLog, Entry
 from riskflow.storage.filesystem import Location, OwnFolder
 
@@ -35,7 +36,10 @@ def utc_now() -> datetime:
 
 @dataclass(frozen=True)
 class Version:
-    """One committed state. ``tag`` names the change that led to it, so that it is applied only once."""
+    """One committed state. ``tag`` names the change that led to it, so that it is applied only once.
+
+    ``restores`` is the number of the version that it went back to, and ``sql_name`` the table's namespace and name.
+    """
 
     number: int
     committed_at: datetime
@@ -46,6 +50,8 @@ class Version:
     overlay: str | None = None
     overlay_key: str | None = None
     overlay_columns: list[str] = field(default_factory=list)
+    restores: int | None = None
+    sql_name: list[str] | None = None
 
     def to_entry(self) -> Entry:
         return asdict(self) | {"committed_at": self.committed_at.isoformat()}
@@ -56,10 +62,15 @@ class Version:
 
 
 class VersionedTable:
-    """The table in one folder. Readers see all of a commit or none of it."""
+    """The table in one folder. Readers see all of a commit or none of it.
+
+    With ``sql_name``, a namespace and a name, SQL finds the current version there. The table remembers that
+    name, and every later commit keeps it current, whoever makes it.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sql_name: Sequence[str] | None = None):
         self.spark = spark
+        self._sql_name = sql_name and list(sql_name)
         self._location = Location(spark, path)
         self._log = CommitLog(self._location)
 
@@ -92,30 +103,61 @@ class VersionedTable:
         """The rows of a version, by default the current one. Later commits do not affect them."""
         return self._rows(version or self.current()).drop(_ROW)
 
-    def snapshot_path(self, version: Version) -> str:
-        return f"{self._location.path}/{version.snapshot}"
+    def tags(self) -> dict[str, Version]:
+        """The tagged changes that the current state includes, newest first. Those that were undone are left out."""
+        tagged, wanted = {}, None
+        for version in reversed(self.versions()):
+            if wanted in (None, version.number):
+                wanted = version.restores
+                if version.tag is not None:
+                    tagged.setdefault(version.tag, version)
+        return tagged
+
+    def select_sql(self, version: Version) -> str:
+        """A statement that gives the rows of a version, for a view."""
+        columns = {name: f"base.{quoted(name)}" for name in version.types}
+        source = f"parquet.{quoted(self._folder(version.snapshot))} AS base"
+        if version.overlay:
+            changes = f"SELECT * FROM parquet.{quoted(self._folder(version.overlay))} WHERE {_in_force(version)}"
+            source += f" LEFT JOIN ({changes}) ON {columns[version.overlay_key]} = _key"
+            for name in version.overlay_columns:
+                columns[name] = f"if(_values IS NULL, {columns[name]}, _values.{quoted(name)})"
+        return f"SELECT {', '.join(f'{value} AS {quoted(name)}' for name, value in columns.items())} FROM {source}"
+
+    def publish(self) -> None:
+        """Point the table's SQL name, if it has one, at the current version."""
+        current = self.current()
+        if sql_name := self._sql_name or current.sql_name:
+            namespace = Namespace(self.spark, sql_name[0], self._location.path.rpartition("/")[0])
+            namespace.set_view(sql_name[1], self.select_sql(current))
 
-    def create(self, rows: DataFrame, committed_at: datetime | None = None) -> Version:
+    def create(self, rows: DataFrame, committed_at: datetime | None = None, tag: str | None = None) -> Version:
         """Create or replace the table. Its history starts anew."""
         numbered = rows.withColumn(_ROW, F.monotonically_increasing_id())
-        return self._commit_snapshot(numbered, "create", follows=None, committed_at=committed_at)
+        return self._commit_snapshot(numbered, "create", None, tag, committed_at)
+
+    def append(self, rows: DataFrame, tag: str | None = None) -> Version:
+        """Add rows, as a new snapshot. The changes made to the others stay."""
+        current = self.current()
+        first_free = (self._snapshot(current).agg(F.max(_ROW)).first()[0] or 0) + 1
+        numbered = rows.withColumn(_ROW, F.monotonically_increasing_id() + first_free)
+        return self._commit_snapshot(self._rows(current).unionByName(numbered), "append", current, tag)
 
     def update(
         self,
         assignments: Mapping[str, Column],
-        tag: str,
+        tag: str | None,
         where: Column | None = None,
         committed_at: datetime | None = None,
     ) -> Version:
-        """Set columns, on all rows or those matching ``where``, unless ``tag`` is already committed.
+        """Set columns, on all rows or those matching ``where``, unless ``tag`` is among the table's :meth:`tags`.
 
         A column takes the type of its new value.
         """
         # In this order, a commit that slips in is either found by its tag or takes the next number first.
         current = self.current()
-        for version in self.versions():
-            if version.tag == tag:
-                return version
+        if done := self.tags().get(tag):
+            return done
         _check_columns(current, assignments)
         if committed_at:
             _check_order(current, [committed_at])
@@ -141,7 +183,7 @@ class VersionedTable:
         _check_order(base, list(pending.values()))
         if base.overlay and (base.overlay_key, base.overlay_columns) != (key, list(columns)):
             base = replace(base, snapshot=self._write(self._rows(base), "snapshot"), overlay=None)
-        base = replace(base, operation="merge", overlay_key=key, overlay_columns=list(columns))
+        base = replace(base, operation="merge", overlay_key=key, overlay_columns=list(columns), restores=None)
 
         numbers = {tag: number for number, tag in enumerate(pending, start=base.number + 1)}
         values = _winning_values(changes, base, numbers)
@@ -152,8 +194,7 @@ class VersionedTable:
         neighbours = {"_until": F.lead("_since").over(per_key), "_previous": F.lag("_values").over(per_key)}
         overlay = self._write(values.withColumns(neighbours), "overlay")
         for tag, number in numbers.items():
-            version = replace(base, number=number, committed_at=pending[tag], tag=tag, overlay=overlay)
-            self._log.add(number, version.to_entry())
+            self._commit(replace(base, number=number, committed_at=pending[tag], tag=tag, overlay=overlay))
 
     def restore(self, version: Version) -> Version:
         """Make an earlier state the current one again. The versions in between stay readable.
@@ -163,12 +204,9 @@ class VersionedTable:
         current = self.current()
         if version not in self.versions():
             raise ValueError("that version is not part of this table's history")
-        if version.overlay:
-            return self._commit_snapshot(self._rows(version), "restore", current)
-        moment = max(utc_now(), current.committed_at)
-        restored = Version(current.number + 1, moment, "restore", None, version.types, version.snapshot)
-        self._log.add(restored.number, restored.to_entry())
-        return restored
+        snapshot = self._write(self._rows(version), "snapshot") if version.overlay else version.snapshot
+        number, moment = current.number + 1, max(utc_now(), current.committed_at)
+        return self._commit(Version(number, moment, "restore", None, version.types, snapshot, restores=version.number))
 
     def compact(self) -> Version:
         """The current state as a plain snapshot: a new version with the same rows, if it had an overlay."""
@@ -181,10 +219,11 @@ class VersionedTable:
         """The rows whose ``column`` differs between two versions: ``keep``, ``before`` and ``after``.
 
         Both sides are as long as the table, however small their files look, so neither may be broadcast.
+        A row that only one version has counts as null in the other.
         """
         old = self._rows(before).select(_ROW, F.col(column).alias("before"))
         new = self._rows(after).select(_ROW, *keep, F.col(column).alias("after"))
-        return _changed(old.join(new.hint("merge"), _ROW).select(*keep, "before", "after"))
+        return _changed(old.join(new.hint("merge"), _ROW, "full").select(*keep, "before", "after"))
 
     def changes(self, column: str, keep: Sequence[str] = ()) -> DataFrame:
         """Every change of ``column`` from one version to the next: ``version`` and as in :meth:`diff`."""
@@ -225,18 +264,19 @@ class VersionedTable:
         )
 
     def _snapshot(self, version: Version) -> DataFrame:
-        return self.spark.read.schema(ddl(version.types | {_ROW: "bigint"})).parquet(self.snapshot_path(version))
+        return self.spark.read.schema(ddl(version.types | {_ROW: "bigint"})).parquet(self._folder(version.snapshot))
 
     def _overlay(self, version: Version) -> DataFrame:
         values = f"struct<{ddl({name: version.types[name] for name in version.overlay_columns})}>"
         key = version.types[version.overlay_key]
         schema = f"_key {key}, _since int, _until int, _values {values}, _previous {values}"
-        return self.spark.read.schema(schema).parquet(f"{self._location.path}/{version.overlay}")
+        return self.spark.read.schema(schema).parquet(self._folder(version.overlay))
 
     def _overlay_in_force(self, version: Version) -> DataFrame:
-        return self._overlay(version).where(
-            f"_since <= {version.number} AND (_until IS NULL OR _until > {version.number})"
-        )
+        return self._overlay(version).where(_in_force(version))
+
+    def _folder(self, name: str) -> str:
+        return f"{self._location.path}/{name}"
 
     def _commit_snapshot(
         self,
@@ -249,8 +289,13 @@ class VersionedTable:
         number, earliest = (follows.number + 1, follows.committed_at) if follows else (len(self._log), datetime.min)
         snapshot = self._write(rows, "snapshot")
         moment = _in_utc(committed_at) if committed_at else max(utc_now(), earliest)
-        version = Version(number, moment, operation, tag, dict(rows.drop(_ROW).dtypes), snapshot)
-        self._log.add(number, version.to_entry())
+        return self._commit(Version(number, moment, operation, tag, dict(rows.drop(_ROW).dtypes), snapshot))
+
+    def _commit(self, version: Version) -> Version:
+        version = replace(version, sql_name=self._sql_name or (self.current().sql_name if version.number else None))
+        self._log.add(version.number, version.to_entry())
+        if version.sql_name:
+            self.publish()
         return version
 
     def _write(self, rows: DataFrame, purpose: str) -> str:
@@ -273,6 +318,10 @@ def _winning_values(changes: DataFrame, base: Version, numbers: Mapping[str, int
     )
 
 
+def _in_force(version: Version) -> str:
+    return f"_since <= {version.number} AND (_until IS NULL OR _until > {version.number})"
+
+
 def _overlaid(values: str, column: str) -> Column:
     """The column's merged value if the struct ``values`` is there, even a null one; else its own."""
     return F.when(F.col(values).isNotNull(), F.col(values)[column]).otherwise(F.col(column)).alias(column)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from riskflow.functions.file_names import matches_chunk_glob
 from riskflow.operators import activity, charts
 from riskflow.schema import ACCOUNT_COLUMNS, LIMIT
+from riskflow.sql_text import ddl
 from riskflow.storage.live_table import LiveTable
+from riskflow.storage.scratch import materialized
 from riskflow.streaming.job import StreamJob, keep_figure, upsert_rows
 
 
@@ -44,6 +46,7 @@ def interval_statistics(reports: DataFrame, output: str, seconds: int = 5) -> St
     intervals = reports.withColumn("interval_start", F.window("arrived_at", f"{seconds} seconds")["start"])
     return upsert_rows(
         activity.contributions(intervals, ["interval_start"]),
+        "interval_start",
         partial(activity.add_up, key="interval_start"),
         partial(activity.statistics, key="interval_start"),
         output,
@@ -64,26 +67,40 @@ def missing_values(reports: DataFrame, output: str) -> StreamJob:
         cells = files.unpivot(["file_path", "total_records"], list(ACCOUNT_COLUMNS), "column_name", "missing_count")
         return cells.where("missing_count > 0").select("file_path", "column_name", "missing_count", "total_records")
 
-    return upsert_rows(gaps, combine, present, output)
+    return upsert_rows(gaps, "file_path", combine, present, output)
 
 
 def running_bill_average(reports: DataFrame, output: str) -> StreamJob:
     """The mean newest bill over each file and all that arrived before it.
 
-    A file that is read late changes the figure of every later one. The job therefore keeps one row
-    of sums per file, and after each batch derives the result from those instead of from the reports.
+    A file that is read late changes the figure of every later one. The table keeps each file's sums beside
+    its figures, and a batch writes anew only the files from the earliest arrival that it touches: when files
+    come in order, its own.
     """
-    spark = reports.sparkSession
+    spark, figures = reports.sparkSession, {"records_so_far": "bigint", "running_avg_bill_amt1": "double"}
     parts = activity.contributions(reports, ["file_path", "arrived_at"])
+    types = dict(parts.dtypes) | figures
 
-    def combine(rows: DataFrame) -> DataFrame:
+    def per_file(rows: DataFrame) -> DataFrame:
         return activity.add_up(rows, "file_path", F.min("arrived_at").alias("arrived_at"))
 
-    files = LiveTable(spark, f"{output}/files", parts.schema, combine)
-    table = LiveTable(spark, f"{output}/table", "file_path string, records_so_far bigint, running_avg_bill_amt1 double")
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("file_path").agg(F.max_by(F.struct("*"), "batch_id").alias("row")).select("row.*")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        files.upsert(batch, batch_id)
-        table.replace(activity.running_bill_average(files.read()), batch_id)
+    table = LiveTable(spark, f"{output}/table", f"{ddl(types)}, batch_id bigint", "file_path", newest)
 
-    return StreamJob(spark, parts.writeStream.foreachBatch(store), output, table.read)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            return
+        stored = table.read().select(*parts.columns)
+        with materialized(per_file(batch), "arrivals") as arrived:
+            touched = arrived.unionByName(stored.join(arrived, "file_path", "left_semi"))
+            since = F.lit(touched.agg(F.min("arrived_at").cast("string")).first()[0]).cast("timestamp_ntz")
+            # All earlier files fall into one row without a path, which opens the running sums.
+            later = {name: F.when(F.col("arrived_at") >= since, F.col(name)) for name in ("file_path", "arrived_at")}
+            with materialized(per_file(stored.withColumns(later).unionByName(arrived)), "later-files") as files:
+                renewed = activity.running_bill_average(files).where("file_path IS NOT NULL")
+                table.upsert(renewed.select(*types, F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id)
+
+    writer = parts.writeStream.foreachBatch(store)
+    return StreamJob(spark, writer, output, lambda: table.read().select("file_path", *figures))

@@ -5,7 +5,7 @@ Starting a job on a folder that was used before carries on from there.
 """
 
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from riskflow.literals import literal_rows
 from riskflow.session import many_small_files, session_settings
 from riskflow.storage.filesystem import Location
 from riskflow.storage.live_table import LiveTable, Transform
+from riskflow.streaming.arrivals import NumberedArrivals, Stream, for_each_batch
 
 TRIGGER_SECONDS = 5.0
 
@@ -66,6 +67,17 @@ class StreamJob:
 
         return self._run(trigger_seconds, supervise)
 
+    def follow(self, deliveries: Iterable[object]) -> DataFrame:
+        """Catch up after each step of ``deliveries``, which brings new input; then stop and return the result."""
+
+        def supervise(query: StreamingQuery) -> None:
+            for _ in deliveries:
+                query.processAllAvailable()
+                # The first wait may end with a look for input that began before the delivery.
+                query.processAllAvailable()
+
+        return self._run(_POLL_SECONDS, supervise)
+
     def _run(self, trigger_seconds: float | None, supervise: Callable[[StreamingQuery], object]) -> DataFrame:
         with many_small_files(self.spark):
             query = self.start(trigger_seconds)
@@ -78,10 +90,13 @@ class StreamJob:
         return self.result()
 
 
-def append_rows(rows: DataFrame, output: str) -> StreamJob:
-    """Append a stream without aggregates to a Parquet table, through Spark's exactly-once file sink."""
+def append_rows(rows: Stream, output: str) -> StreamJob:
+    """Append a stream without aggregates to a Parquet table, exactly once: by Spark's file sink, or batch by batch."""
     spark, table = rows.sparkSession, f"{output}/table"
-    writer = rows.writeStream.format("parquet").outputMode("append").option("path", table)
+    if isinstance(rows, NumberedArrivals):
+        writer = for_each_batch(rows, lambda batch, batch_id: append_batch(batch, table, batch_id))
+    else:
+        writer = rows.writeStream.format("parquet").outputMode("append").option("path", table)
     return StreamJob(spark, writer, output, lambda: read_appended(spark, table, rows.schema))
 
 
@@ -97,14 +112,14 @@ def keep_figure(reports: DataFrame, figure: Transform, output: str) -> StreamJob
     return StreamJob(spark, writer, output, result, _SMALL_STATE)
 
 
-def upsert_rows(rows: DataFrame, combine: Transform, present: Transform, output: str) -> StreamJob:
-    """Keep one stored row per key, for keys that grow with the stream.
+def upsert_rows(rows: Stream, key: str, combine: Transform, present: Transform, output: str) -> StreamJob:
+    """Keep one stored row per ``key``, for keys that grow with the stream.
 
     ``combine`` merges rows with the same key, and ``present`` turns stored rows into the result. The
     table is the only state, so there is no watermark and a row counts however late it comes.
     """
-    table = LiveTable(rows.sparkSession, f"{output}/table", rows.schema, combine)
-    writer = rows.writeStream.foreachBatch(table.upsert)
+    table = LiveTable(rows.sparkSession, f"{output}/table", rows.schema, key, combine)
+    writer = for_each_batch(rows, table.upsert)
     return StreamJob(rows.sparkSession, writer, output, lambda: present(table.read()))
 
 

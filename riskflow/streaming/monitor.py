@@ -4,19 +4,35 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from riskflow.literals import literal_rows
 from riskflow.operators import activity
 from riskflow.reporting import log
-from riskflow.sources.chunks import watch_chunks, watch_listing
+from riskflow.schema import ACCOUNT_TYPES, LABEL, NEWEST_BILL, NEWEST_PAYMENT
+from riskflow.sources.chunks import read_reports
+from riskflow.sources.listing import exactly, watch_listing
+from riskflow.sql_text import ddl
+from riskflow.storage.live_table import Transform
 from riskflow.streaming.job import StreamJob, append_batch, read_appended
 
+_TOTALS = dict.fromkeys(activity.TOTALS, "bigint")
+_ANOMALY = {name: ACCOUNT_TYPES[name] for name in activity.ANOMALY_COLUMNS}
+
+
+def whole_files(arrived: DataFrame) -> DataFrame:
+    """Each file is its own only piece."""
+    return arrived.withColumn("reported_as", F.col("file_path"))
+
 
 class Monitor:
     """Watches ``folder`` and appends to the tables ``statistics`` and ``anomalies`` in ``output``.
 
-    Figures are kept per file, so they do not depend on how many files a micro-batch happens to hold.
-    A file with only a header has no rows to be noticed by; the folder's listing is streamed along
-    with the rows so that it is reported too.
+    What is streamed is the folder's listing, ``max_files`` at a time. Each micro-batch reads exactly the
+    files that it lists, so ``statistics`` holds one row for every file, one with only a header too.
+
+    Where a file stands for several pieces, ``pieces`` turns a listing into theirs and adds the path that
+    they are ``reported_as``.
     """
 
     def __init__(
@@ -27,43 +43,47 @@ class Monitor:
         threshold: int = activity.HIGH_PAYMENT,
         max_files: int | None = None,
         multiline: bool = False,
+        pieces: Transform = whole_files,
     ):
-        reports = watch_chunks(spark, folder, max_files, multiline)
-        measured = activity.contributions(reports, ["file_path", *activity.ANOMALY_COLUMNS], threshold)
-        self._spark = spark
-        self._rows = measured.unionByName(watch_listing(spark, folder, max_files), allowMissingColumns=True)
+        self._spark, self._threshold, self._multiline, self._pieces = spark, threshold, multiline, pieces
         self._statistics, self._anomalies = f"{output}/statistics", f"{output}/anomalies"
-        self.job = StreamJob(spark, self._rows.writeStream.foreachBatch(self._store), output, self.statistics)
-
-    def totals(self) -> DataFrame:
-        """The stored sums, one row per file and batch."""
-        schema = self._rows.select("file_path", *activity.TOTALS).schema.add("batch_id", "long")
-        return read_appended(self._spark, self._statistics, schema)
+        writer = watch_listing(spark, folder, max_files).writeStream.foreachBatch(self._store)
+        self.job = StreamJob(spark, writer, output, self.statistics)
 
     def statistics(self) -> DataFrame:
         """Per file: its records, mean newest bill, defaults and anomalies."""
-        return activity.statistics(activity.add_up(self.totals(), "file_path"), "file_path")
+        return activity.statistics(self._read(self._statistics, _TOTALS), "file_path")
 
     def batch_statistics(self) -> DataFrame:
-        """The same figures per micro-batch, over all the files that it held."""
-        return activity.statistics(activity.add_up(self.totals(), "batch_id"), "batch_id")
+        """The same figures per micro-batch, with the number of its files and the sum of its anomalous payments."""
+        rows = self._read(self._statistics, _TOTALS).unionByName(self.anomalies(), allowMissingColumns=True)
+        files = F.count("total_records").alias("file_count")
+        payments = F.coalesce(F.sum(NEWEST_PAYMENT), F.lit(0)).alias("anomaly_payment_sum")
+        totals = activity.add_up(rows, "batch_id", files, payments)
+        return totals.select("batch_id", "file_count", *activity.reported(), "anomaly_payment_sum")
 
     def anomalies(self) -> DataFrame:
-        """The file, id, payment and limit of every anomaly."""
-        return read_appended(self._spark, self._anomalies, _anomalies_in(self._rows).schema)
+        """The file, id, payment, limit and micro-batch of every anomaly."""
+        return self._read(self._anomalies, _ANOMALY)
 
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def _read(self, table: str, types: dict[str, str]) -> DataFrame:
+        return read_appended(self._spark, table, StructType.fromDDL(f"file_path string, {ddl(types)}, batch_id bigint"))
+
+    def _store(self, arrived: DataFrame, batch_id: int) -> None:
+        spark, pieces = self._spark, self._pieces(arrived).select("path", "file_path", "reported_as").collect()
+        names = literal_rows(spark, [piece[1:] for piece in pieces], "file_path string, reported_as string")
+        paths, columns = [exactly(piece.path) for piece in pieces], [*_ANOMALY, NEWEST_BILL, LABEL]
+        reports = read_reports(spark, paths, columns, multiline=self._multiline).join(names, "file_path")
+
+        reported_as = F.col("reported_as").alias("file_path")
+        measured = activity.contributions(reports, [reported_as, *_ANOMALY], self._threshold).persist()
         try:
-            totals = activity.add_up(batch, "file_path")
+            every_file = measured.unionByName(names.select(reported_as), allowMissingColumns=True)
+            totals = activity.add_up(every_file, "file_path")
             append_batch(totals.withColumn("avg_bill_amt1", activity.mean_bill()), self._statistics, batch_id)
-            append_batch(_anomalies_in(batch), self._anomalies, batch_id)
+            append_batch(measured.where("anomaly_count = 1").select("file_path", *_ANOMALY), self._anomalies, batch_id)
             if log.isEnabledFor(logging.INFO):
-                summary = activity.add_up(batch.withColumn("batch_id", F.lit(batch_id)), "batch_id")
+                summary = activity.add_up(totals.withColumn("batch_id", F.lit(batch_id)), "batch_id")
                 log.info("Stored %s", activity.statistics(summary, "batch_id").first())
         finally:
-            batch.unpersist()
-
-
-def _anomalies_in(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("anomaly_count") == 1).select("file_path", *activity.ANOMALY_COLUMNS)
+            measured.unpersist()

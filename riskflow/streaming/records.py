@@ -17,6 +17,7 @@ from riskflow.operators.features import preprocessed_layout
 from riskflow.operators.profiling import column_totals
 from riskflow.schema import ACCOUNT_COLUMNS, FEATURES, ID, LABEL
 from riskflow.storage.filesystem import Location
+from riskflow.streaming.arrivals import Stream
 from riskflow.streaming.job import StreamJob, append_batch, append_rows, read_appended, upsert_rows
 
 _STATE_ON_DISK = {
@@ -28,10 +29,13 @@ _STATE_ON_DISK = {
 }
 
 
-def payment_alerts(reports: DataFrame, output: str, threshold: int = HIGH_PAYMENT) -> StreamJob:
+def payment_alerts(reports: Stream, output: str, threshold: int = HIGH_PAYMENT) -> StreamJob:
     """An alert for every report whose newest payment exceeds the threshold."""
-    alerts = reports.where(is_high_payment(threshold)).select("file_path", "line_no", *ANOMALY_COLUMNS)
-    return append_rows(alerts, output)
+
+    def alerts(rows: DataFrame) -> DataFrame:
+        return rows.where(is_high_payment(threshold)).select("file_path", "line_no", *ANOMALY_COLUMNS)
+
+    return append_rows(reports.transform(alerts), output)
 
 
 def cleaned_reports(reports: DataFrame, output: str, accounts: DataFrame) -> StreamJob:
@@ -62,15 +66,17 @@ def cleaned_reports(reports: DataFrame, output: str, accounts: DataFrame) -> Str
     return StreamJob(spark, writer, output, lambda: read_appended(spark, table, cleaned.schema), _STATE_ON_DISK)
 
 
-def latest_reports(reports: DataFrame, output: str) -> StreamJob:
+def latest_reports(reports: Stream, output: str) -> StreamJob:
     """One row per id: its latest report, and how many it has had.
 
     Latest means by arrival, then file, then line, and not by when the job reads it. The latest report
     is an aggregate, not a window, so each task reduces a hot id to one row before the shuffle.
     """
-    report = F.struct("arrived_at", "file_path", "line_no", *FEATURES, LABEL)
-    known = reports.where(F.col(ID).isNotNull())
-    rows = known.select(ID, report.alias("report"), F.lit(1).cast("bigint").alias("report_count"))
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        report = F.struct("arrived_at", "file_path", "line_no", *FEATURES, LABEL)
+        known = rows.where(F.col(ID).isNotNull())
+        return known.select(ID, report.alias("report"), F.lit(1).cast("bigint").alias("report_count"))
 
     def combine(candidates: DataFrame) -> DataFrame:
         return candidates.groupBy(ID).agg(F.max("report").alias("report"), F.sum("report_count").alias("report_count"))
@@ -78,10 +84,10 @@ def latest_reports(reports: DataFrame, output: str) -> StreamJob:
     def present(stored: DataFrame) -> DataFrame:
         return stored.select(ID, "report.*", "report_count").select(*ACCOUNT_COLUMNS, "arrived_at", "report_count")
 
-    return upsert_rows(rows, combine, present, output)
+    return upsert_rows(reports.transform(keyed), ID, combine, present, output)
 
 
-def scored_reports(reports: DataFrame, output: str, accounts: DataFrame) -> StreamJob:
+def scored_reports(reports: Stream, output: str, accounts: DataFrame) -> StreamJob:
     """Every report's chance of default, null where it lacks a feature.
 
     The model is trained on ``accounts`` at the first start and kept in ``output``, so that all scores
@@ -90,8 +96,10 @@ def scored_reports(reports: DataFrame, output: str, accounts: DataFrame) -> Stre
     saved = Location(reports.sparkSession, output) / "model.json"
     if not saved.exists():
         logistic.fit(accounts.where(is_usable())).save(saved)
-    scores = logistic.DefaultModel.load(saved).score(reports)
-    return append_rows(
-        scores.select("file_path", "line_no", ID, has_features().alias("is_scored"), "probability", "prediction"),
-        output,
-    )
+    model = logistic.DefaultModel.load(saved)
+
+    def scores(rows: DataFrame) -> DataFrame:
+        is_scored = has_features().alias("is_scored")
+        return model.score(rows).select("file_path", "line_no", ID, is_scored, "probability", "prediction")
+
+    return append_rows(reports.transform(scores), output)

@@ -12,7 +12,7 @@ from riskflow.operators.cleaning import fill_with_means
 from riskflow.schema import ACCOUNT_COLUMNS
 from riskflow.sources.tables import read_table, table_path
 from tests.compare import assert_rows
-from tests.tables import LONG_MAX, account, write_csv
+from tests.tables import HEADER, LONG_MAX, account, write_csv
 
 
 def visible(folder):
@@ -87,3 +87,20 @@ def test_a_dashboard_refresh_takes_in_new_chunks(spark, tmp_path):
     assert_rows(cards, [("total_customers", 2), ("avg_credit_limit", 10_000), ("default_rate", 50)])
     refreshes = spark.read.parquet(str(tmp_path / "panels")).where("item = 'total_customers'").orderBy("refreshed_at")
     assert [row.figure for row in refreshes.collect()] == [1, 2]
+
+
+def test_swapped_columns_do_not_reach_the_dashboard(spark, tmp_path):
+    write_csv(tmp_path / "inbox" / "credit_chunk_0.csv", [account(limit_bal=100_000, age=30)])
+    swapped = HEADER.replace("LIMIT_BAL", "*").replace(",AGE,", ",LIMIT_BAL,").replace("*", "AGE")
+    write_csv(tmp_path / "inbox" / "credit_chunk_1.csv", [account(limit_bal=30, age=100_000)], swapped)
+    panels = dashboard.refresh_dashboard(spark, str(tmp_path / "inbox"), str(tmp_path / "panels"))
+    assert panels.where("item = 'avg_credit_limit'").first().figure == 100_000
+
+
+def test_cutting_again_is_refused_where_someone_else_has_delivered(spark, tmp_path):
+    source = write_csv(tmp_path / "export.csv", [account()])
+    chunks.write_chunks(spark, source, str(tmp_path / "inbox"))
+    foreign = write_csv(tmp_path / "inbox" / "office_7" / "credit_chunk_0.csv", [account()])
+    with pytest.raises(FileExistsError):
+        chunks.write_chunks(spark, source, str(tmp_path / "inbox"))
+    assert os.path.exists(foreign)

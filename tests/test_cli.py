@@ -1,6 +1,10 @@
 """The commands, chained as a user would chain them."""
 
+import os
 import random
+import signal
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -84,6 +88,30 @@ def test_warehouse_corrections_and_time_travel(spark, run, tmp_path, export):
     run("restore", location / "clean", "--moment", before, "--offset-seconds", 0.001)
     assert "|restore|NULL|1|2189|" in run("history", location / "clean")
 
+    run("raise", location / "clean", "--factor", "2")
+    assert_rows(spark.sql("SELECT sum(pay_amt1) FROM commands.accounts_clean"), [(4378,)])
+    statement = "SELECT sum(pay_amt1) FROM commands.accounts_clean_earlier"
+    assert "|2189|" in run("sql", location, statement, "--namespace", "commands", "--moment", before)
+
+
+def test_the_monitor_stops_cleanly_on_a_signal(spark, run, tmp_path):
+    def signal_once_started():
+        deadline = time.monotonic() + 120
+        while not (tmp_path / "monitor" / "statistics").exists() and time.monotonic() < deadline:
+            time.sleep(0.05)
+        os.kill(os.getpid(), signal.SIGTERM)
+
+    write_csv(tmp_path / "inbox" / "a.csv", [account(pay_amt1=60_000)])
+    handlers = {number: signal.getsignal(number) for number in (signal.SIGINT, signal.SIGTERM)}
+    try:
+        with ThreadPoolExecutor(1) as pool:
+            pool.submit(signal_once_started)
+            assert "|0|1|1|1.0|0|1|60000|" in run("monitor", tmp_path / "inbox", tmp_path / "monitor", "--by-batch")
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+    assert not spark.streams.active
+
 
 def test_a_named_query(run, blank_data):
     assert "|3|7.0|NULL|" in run("query", "dashboard.summary_cards", blank_data)

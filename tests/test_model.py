@@ -18,7 +18,7 @@ from riskflow.plans import evaluation, models, shared_sql, streams
 from riskflow.schema import ACCOUNT_COLUMNS, FEATURES, LABEL
 from riskflow.sources.tables import read_table
 from tests.compare import assert_rows, connect
-from tests.tables import NOON, account, write_folder
+from tests.tables import NOON, account, write_csv, write_folder
 
 
 def frame(data_dir, statement):
@@ -252,3 +252,33 @@ def test_the_quick_area_resolves_rare_defaults_in_a_narrow_range_of_scores(spark
     scores = literal_rows(spark, zip(labels.tolist(), chances.tolist()), "label int, probability double").repartition(6)
     area = roc.approximate_area(scores, [], "label").first().auc_roc
     assert area == pytest.approx(pairwise_area(labels, chances), abs=0.003)
+
+
+def test_every_fold_does_about_as_well_as_the_best_fit(spark, medium_data):
+    accounts = usable(frame(medium_data, "FROM card_accounts"))
+    folds, best = models.default_model_cross_validation(spark, medium_data).collect(), best_metrics(accounts)
+    assert [fold.fold_no for fold in folds] == list(range(5))
+    assert np.sum([fold[2:4] for fold in folds], axis=0).tolist() == [len(accounts), accounts[LABEL].sum()]
+    for fold in folds:
+        assert fold.train_rows == len(accounts) - fold.test_rows
+        assert abs(fold.test_rows - len(accounts) / 5) <= 2 * math.sqrt(len(accounts))
+        assert fold[4:] == pytest.approx(best, abs=0.01 + 4 / math.sqrt(fold.test_rows))
+
+
+def test_copies_are_dealt_evenly_and_folds_of_one_label_have_no_metrics(spark, tmp_path, empty_data):
+    folder = write_folder(tmp_path, {"card_accounts": [account()] * 11})
+    folds = models.default_model_cross_validation(spark, folder, folds=2).drop("fold_no")
+    assert_rows(folds, [(5, 6, 0, *[None] * 5), (6, 5, 0, *[None] * 5)])
+    assert_rows(models.default_model_cross_validation(spark, empty_data), [(n, 0, 0, 0, *[None] * 5) for n in range(5)])
+
+
+def test_test_rows_shape_neither_the_fill_values_nor_the_model(spark, tmp_path, monkeypatch):
+    def coefficients(test_age):
+        rows = [account(id=n, age=None if n % 7 == 0 else 20 + n % 9, **{LABEL: int(n % 9 > n % 5)}) for n in range(90)]
+        rows += [account(id=100 + n, age=test_age, **{LABEL: n % 2}) for n in range(20)]
+        training.train_on_filled(spark, write_csv(tmp_path / f"{test_age}.csv", rows), str(tmp_path / str(test_age)))
+        return dict(spark.read.parquet(str(tmp_path / str(test_age) / "coefficients")).collect())
+
+    by_id = F.when(F.col("id") < 100, dataset.TRAIN).otherwise(dataset.TEST)
+    monkeypatch.setattr(training, "side_of", lambda key: by_id)
+    assert coefficients(30) == pytest.approx(coefficients(9000))

@@ -1,6 +1,8 @@
 """Every named query that has a SQL statement returns what DuckDB makes of that statement."""
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
@@ -20,8 +22,9 @@ def test_query_matches_its_sql(spark, query, statement, small_data, awkward_data
     """The four folders run side by side, which saves time and shows that queries can share a session."""
 
     def check(data_dir):
+        own_names = {"namespace": f"test_{uuid.uuid4().hex}"} if "namespace" in signature(query).parameters else {}
         try:
-            assert_matches_sql(query(spark, data_dir), data_dir, statement)
+            assert_matches_sql(query(spark, data_dir, **own_names), data_dir, statement)
         except Exception as failure:
             failure.add_note(f"on the tables in {data_dir}")
             raise

@@ -5,14 +5,20 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from riskflow.operators import staged_lines
+from riskflow.functions.draws import uniform_draw
+from riskflow.jobs.dashboard import refresh_dashboard
+from riskflow.jobs.warehouse import Warehouse
+from riskflow.operators import sketches, staged_lines
 from riskflow.plans import cleaning, dashboard, evaluation, feed, portfolio, versions
 from riskflow.schema import ACCOUNT_TYPES
 from riskflow.session import session_settings
+from riskflow.sources.export import write_export
 from riskflow.sources.tables import read_table
 from riskflow.storage.scratch import materialize
 from riskflow.storage.versioned import VersionedTable
+from tests.compare import assert_rows
 from tests.tables import NOON
+from tests.traffic import traffic
 
 # With these, a few thousand rows are too many to broadcast and enough to count as skew.
 AS_IF_LARGE = {
@@ -37,12 +43,10 @@ def plan_of(result):
         (portfolio.default_rate_by_segment, 6),
         (portfolio.avg_bill_by_limit_band, 7),
         (dashboard.payment_status_profile, 6),
-        (dashboard.age_limit_sample, 5),
         (cleaning.missing_value_report, 25),
         (cleaning.column_means, 25),
         (feed.high_payments_by_band, 4),
         (feed.approx_distinct_customers, 2),
-        (evaluation.roc_auc_exact, 3),
         (evaluation.roc_auc_approx, 3),
         (evaluation.threshold_sweep, 3),
         (evaluation.baseline_rule_metrics, 2),
@@ -56,6 +60,54 @@ def test_one_scan_of_just_the_needed_columns_and_no_python(spark, small_data, qu
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("query", [evaluation.roc_auc_exact, evaluation.roc_curve])
+def test_roc_queries_read_their_scores_once(spark, tmp_path, query):
+    scores = spark.range(50_000).selectExpr("'m' model_name", "int(id % 2) actual_label", "id % 7 / 7D probability")
+    scores.write.parquet(str(tmp_path / "holdout_scores.parquet"))
+    with traffic(spark) as rows:
+        query(spark, str(tmp_path)).collect()
+    assert 50_000 <= rows["read"] < 51_000
+
+
+def plain_accounts(spark, count):
+    return spark.range(count).selectExpr("id", *(f"id % 3 AS {name}" for name in list(ACCOUNT_TYPES)[1:]))
+
+
+def test_the_dashboard_reads_its_files_twice_and_shuffles_only_sums(spark, tmp_path):
+    write_export(plain_accounts(spark, 20_000), str(tmp_path / "inbox"), name="credit_chunk_")
+    with traffic(spark) as rows:
+        refresh_dashboard(spark, str(tmp_path / "inbox"), str(tmp_path / "panels"))
+    assert 40_000 <= rows["read"] < 41_000 and rows["shuffled"] < 500
+
+
+def test_a_load_neither_copies_nor_shuffles_good_lines(spark, tmp_path):
+    write_export(plain_accounts(spark, 20_000), str(tmp_path / "stage"))
+    loader = Warehouse(spark, str(tmp_path / "warehouse"), "plain_load").raw
+    with session_settings(spark, AS_IF_LARGE), traffic(spark) as rows:
+        loader.load(str(tmp_path / "stage"))
+    assert 20_000 <= rows["written"] < 20_500 and rows["shuffled"] < 500
+    assert_rows(loader.outcomes(), [("loaded", None, 20_000)])
+
+
+def test_a_long_file_is_split_when_loaded_files_are_too_many_to_broadcast(spark, tmp_path):
+    path = "if(rand(1) < 0.5, 0, floor(rand(2) * 40)) || '.csv' AS file_path"
+    lines = materialize(spark.range(0, 60_000, 1, 8).selectExpr(path, "id AS line_no", "'' AS line_text"), "test")
+    loader = Warehouse(spark, str(tmp_path), "skewed_load").raw
+    loader.load_lines(lines.where("file_path = '1.csv'"))
+    with session_settings(spark, AS_IF_LARGE):
+        total = loader.not_loaded(lines).agg(F.sum("line_no"))
+        total.collect()
+        assert "skew=true" in plan_of(total)
+
+
+def test_a_sample_is_the_lowest_draws_and_few_rows_reach_its_last_step(spark):
+    numbers = spark.range(0, 100_000, 1, 16)
+    with traffic(spark) as rows:
+        sample = sketches.uniform_sample(numbers, ["id"], 100)
+    assert 100 <= rows["written"] < 400
+    assert_rows(sample, numbers.orderBy(uniform_draw(["id"])).take(100))
+
+
 def test_filters_reach_the_scans(spark, small_data):
     assert plan_of(versions.update_spot_check(spark, small_data)).count("LessThanOrEqual(id,5)") == 2
     assert plan_of(cleaning.drop_incomplete_rows(spark, small_data)).count("IsNotNull(") == 25

@@ -5,13 +5,15 @@ import os
 from datetime import UTC
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from riskflow.schema import ACCOUNT_COLUMNS
 from riskflow.session import session_settings
 from riskflow.sources import archive, chunks
 from riskflow.sources.export import read_export, open_numbered_export
-from riskflow.sources.stage import open_stage
+from riskflow.sources.numbering import numbered_lines
 from riskflow.sources.tables import read_table
+from riskflow.streaming.arrivals import NumberedArrivals
 from riskflow.streaming.job import append_rows
 from tests.compare import assert_rows
 from tests.tables import HEADER, NOON, account, csv_line, write_csv
@@ -39,7 +41,7 @@ def test_export_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
         read_export(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("read", [read_export, open_numbered_export, open_stage])
+@pytest.mark.parametrize("read", [read_export, open_numbered_export])
 @pytest.mark.parametrize("name", ["absent.csv", "absent.parquet"])
 def test_missing_input_is_named(spark, tmp_path, read, name):
     with pytest.raises(FileNotFoundError, match=name), read(spark, str(tmp_path / name)):
@@ -64,10 +66,11 @@ def test_staged_lines_keep_their_numbers_across_splits(spark, tmp_path):
         for name, lines in files.items()
         for number, line in enumerate([HEADER, *lines], start=1)
     ]
-    with session_settings(spark, TINY_SPLITS), open_stage(spark, str(tmp_path)) as lines:
+    text = spark.read.text(str(tmp_path), recursiveFileLookup=True)
+    with session_settings(spark, TINY_SPLITS), numbered_lines(text) as lines:
         assert lines.rdd.getNumPartitions() > 3
         assert_rows(lines, expected)
-        assert_rows(lines.where("line_text = 'line 700'").select("line_no"), [(702,)])
+        assert_rows(lines.where("value = 'line 700'").select("line_no"), [(702,)])
 
 
 def test_line_numbers_hold_when_the_cluster_shrinks_meanwhile(spark, tmp_path):
@@ -76,7 +79,7 @@ def test_line_numbers_hold_when_the_cluster_shrinks_meanwhile(spark, tmp_path):
         return session_settings(spark, splitting)
 
     write_csv(tmp_path / "a.csv", map(str, range(2, 1001)), header="1")
-    with cores("4"), open_stage(spark, str(tmp_path)) as lines, cores("3"):
+    with cores("4"), numbered_lines(spark.read.text(str(tmp_path))) as lines, cores("3"):
         assert_rows(lines.drop("file_path"), [(number, str(number)) for number in range(1, 1001)])
 
 
@@ -94,7 +97,7 @@ def test_streamed_reports_know_their_line_and_arrival(spark, tmp_path):
     lines = [csv_line(account(id=7)) + "\r", "", csv_line(account(id='"8.0"'))]
     path = write_csv(tmp_path / "inbox" / "credit_chunk_0.csv", lines)
     os.utime(path, (NOON.replace(tzinfo=UTC).timestamp(),) * 2)
-    reports = chunks.watch_numbered_chunks(spark, str(tmp_path / "inbox"))
+    reports = NumberedArrivals(spark, str(tmp_path / "inbox"))
     stored = append_rows(reports, str(tmp_path / "out")).drain()
     assert_rows(
         stored.select("id", "default_payment_next_month", "file_path", "line_no", "arrived_at"),
@@ -102,10 +105,39 @@ def test_streamed_reports_know_their_line_and_arrival(spark, tmp_path):
     )
 
 
-def test_restored_feed_holds_every_report_and_splits_long_files(spark, tmp_path, awkward_data):
+def test_a_streamed_file_is_numbered_across_its_splits(spark, tmp_path):
+    write_csv(tmp_path / "inbox" / "long [1].csv", (account(id=number) for number in range(2, 301)))
+    with session_settings(spark, TINY_SPLITS):
+        stored = append_rows(NumberedArrivals(spark, str(tmp_path / "inbox")), str(tmp_path / "out")).drain()
+        unnumbered = append_rows(chunks.watch_chunks(spark, str(tmp_path / "inbox")), str(tmp_path / "plain")).drain()
+    assert len(stored.inputFiles()) > 3 and len(unnumbered.inputFiles()) > 3
+    assert_rows(stored.select("id", "line_no"), [(number, number) for number in range(2, 301)])
+    assert_rows(unnumbered, stored.drop("line_no").collect())
+
+
+def test_each_chunk_is_bound_by_its_own_header_across_its_splits(spark, tmp_path):
+    row = dict(zip(ACCOUNT_COLUMNS, range(25)))
+    write_csv(tmp_path / "credit_chunk_0.csv", [row])
+    backwards = "branch," + ",".join(reversed(HEADER.split(",")))
+    write_csv(tmp_path / "credit_chunk_1.csv", ["x," + csv_line(row, ACCOUNT_COLUMNS[::-1])] * 90, backwards)
+    write_csv(tmp_path / "credit_chunk_2.csv", ["7"], "Id")
+    with session_settings(spark, TINY_SPLITS):
+        assert_rows(chunks.read_chunks(spark, str(tmp_path)), [row.values()] * 91 + [(7, *[None] * 24)])
+
+
+@pytest.mark.parametrize("watch", [chunks.watch_chunks, NumberedArrivals])
+def test_a_stream_refuses_a_header_in_another_order(spark, tmp_path, watch):
+    write_csv(tmp_path / "inbox" / "swapped.csv", [account()], HEADER.replace("SEX,EDUCATION", "EDUCATION,SEX"))
+    with pytest.raises(StreamingQueryException, match="swapped.csv is not in table order"):
+        append_rows(watch(spark, str(tmp_path / "inbox")), str(tmp_path / "out")).drain()
+
+
+def test_a_restored_feed_shows_one_file_per_path_however_many_pieces_it_has(spark, tmp_path, awkward_data):
     reports = read_table(spark, awkward_data, "card_feed")
     folder = tmp_path / "in box"
-    restored = dict(archive.restore_feed(reports, str(folder), lines_per_piece=20_000).collect())
-    assert set(os.listdir(folder)) == restored.keys()
-    assert len(restored) > len(set(restored.values())) == reports.select("file_path").distinct().count()
-    assert_rows(chunks.read_chunks(spark, str(folder), "*"), reports.select(*ACCOUNT_COLUMNS).collect())
+    restored = archive.restore_feed(reports, str(folder), lines_per_piece=20_000)
+    pieces = [str(path) for path in folder.rglob("*.csv")]
+    assert len(pieces) == restored.count() > len(list(folder.glob("*/*.csv")))
+    assert len(list(folder.glob("*/*.csv"))) == reports.select("file_path").distinct().count()
+    found = chunks.read_reports(spark, pieces, ACCOUNT_COLUMNS).drop("file_path")
+    assert_rows(found, reports.select(*ACCOUNT_COLUMNS).collect())

@@ -4,6 +4,7 @@ import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from riskflow.literals import literal_rows
@@ -72,8 +73,8 @@ def test_two_writers_cannot_take_the_same_commit(spark, tmp_path):
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
     namespace = Namespace(spark, "occupied", str(tmp_path))
     spark.range(2).write.saveAsTable("occupied.numbers")
-    with pytest.raises(ValueError, match="not made by this library"):
-        namespace.create_or_replace("numbers", "id bigint", str(tmp_path / "other"))
+    with pytest.raises(AnalysisException, match="view"):
+        namespace.set_view("numbers", "SELECT 1 AS id")
     assert namespace.read("numbers").count() == 2
 
 
@@ -81,7 +82,7 @@ def counting_table(spark, folder, **options):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("count").alias("count"))
 
-    return LiveTable(spark, str(folder), COUNTS, add_up, **options)
+    return LiveTable(spark, str(folder), COUNTS, "key", add_up, **options)
 
 
 def test_upserts_add_up_ignore_repeated_batches_and_leave_few_folders(spark, tmp_path):
@@ -91,7 +92,7 @@ def test_upserts_add_up_ignore_repeated_batches_and_leave_few_folders(spark, tmp
         for _ in range(2):
             table.upsert(literal_rows(spark, [(batch, 1), (None, 1), (None, 1)], COUNTS), batch)
         assert_rows(table.read(), [*((key, 1) for key in range(batch + 1)), (None, 2 * batch + 2)])
-        assert len(list(tmp_path.glob("rows-*"))) == (batch + 1).bit_count()
+        assert len(list(tmp_path.glob("rows-*"))) <= 2
 
 
 def test_a_live_table_keeps_what_a_reader_or_an_earlier_run_may_need(spark, tmp_path):

@@ -5,6 +5,7 @@ import random
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -19,7 +20,8 @@ from riskflow.streaming import figures, monitor, records
 from riskflow.streaming.monitor import Monitor
 from tests.compare import assert_matches_sql, assert_rows
 from tests.failures import Interrupted, failing_commit, forget_last_batch
-from tests.tables import account, write_csv, write_table
+from tests.tables import NOON, account, write_csv, write_table
+from tests.traffic import traffic
 
 
 class Deliveries:
@@ -65,12 +67,12 @@ def test_restarts_and_a_repeated_batch_change_nothing(spark, tmp_path, awkward_d
     assert_matches_sql(result.drop("month_no"), awkward_data, statement)
 
 
-def test_a_crash_between_the_running_average_s_two_tables_is_made_good(spark, tmp_path, awkward_data):
+def test_a_crash_before_the_running_average_s_commit_is_made_good(spark, tmp_path, awkward_data):
     feed = Deliveries(awkward_data, tmp_path)
     feed.deliver(0)
     feed.job(spark, figures.running_bill_average).drain()
     feed.deliver(1)
-    with failing_commit(after=1), pytest.raises(StreamingQueryException):
+    with failing_commit(), pytest.raises(StreamingQueryException):
         feed.job(spark, figures.running_bill_average).drain()
     feed.deliver(2)
     result = feed.job(spark, figures.running_bill_average).drain()
@@ -98,6 +100,23 @@ def test_scoring_keeps_its_model_across_restarts(spark, tmp_path, small_data):
     assert_rows(result, streams.stream_score_accounts(spark, small_data).collect())
 
 
+@pytest.mark.parametrize("build", [figures.running_bill_average, records.latest_reports])
+def test_small_batches_after_a_large_one_cost_what_they_hold(spark, tmp_path, awkward_data, build):
+    feed = Deliveries(awkward_data, tmp_path)
+
+    def deliver(numbers):
+        rows = [{"id": n, "file_path": str(n), "line_no": 2, "arrived_at": NOON + timedelta(0, n)} for n in numbers]
+        write_table(tmp_path / "card_feed.parquet" / f"{numbers[0]}.parquet", "card_feed", rows)
+        return feed.job(spark, build).drain()
+
+    deliver(range(20_000))
+    with traffic(spark) as rows:
+        for number in range(20_000, 20_004):
+            result = deliver([number])
+        assert len(result.collect()) == 20_004
+    assert 0 < rows["written"] < 50 and rows["shuffled"] < 200
+
+
 @pytest.fixture
 def inbox(tmp_path):
     reports = [account(id=1, bill_amt1=10, pay_amt1=50_000), account(id=2, bill_amt1="21.0", pay_amt1=50_001)]
@@ -128,8 +147,8 @@ def test_a_crash_between_the_monitor_s_two_tables_leaves_one_copy_in_each(spark,
     forget_last_batch(output)
     restarted = Monitor(spark, str(inbox), str(output))
     assert_rows(by_name(restarted.job.drain()), STATISTICS)
-    assert_rows(restarted.batch_statistics(), [(0, 3, 15.5, 1, 1)])
-    assert_rows(by_name(restarted.anomalies()), [("a.csv", 2, 50_001, 10_000)])
+    assert_rows(restarted.batch_statistics(), [(0, 2, 3, 15.5, 1, 1, 50_001)])
+    assert_rows(by_name(restarted.anomalies()), [("a.csv", 2, 50_001, 10_000, 0)])
 
 
 def test_one_step_leaves_input_behind_and_an_idle_start_adds_nothing(spark, tmp_path, inbox):
@@ -143,6 +162,33 @@ def test_one_step_leaves_input_behind_and_an_idle_start_adds_nothing(spark, tmp_
     assert_rows(by_name(job().step()), STATISTICS)
 
 
+def test_files_that_arrive_under_a_running_monitor_get_one_true_row_each(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    query = Monitor(spark, str(tmp_path / "inbox"), str(tmp_path / "output")).job.start(0.1)
+    try:
+        for number in range(300):
+            write_csv(tmp_path / "inbox" / f"{{{number}}} %20*.csv", [account()])
+            time.sleep(0.015)
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = spark.read.parquet(str(tmp_path / "output" / "statistics"))
+    assert_rows(stored.select("total_records"), [(1,)] * 300)
+
+
+def test_the_monitor_stores_one_row_for_an_archived_file_of_many_pieces(spark, awkward_data):
+    stored = spark.read.parquet(*streams.stream_monitor(spark, awkward_data).inputFiles())
+    columns = "file_path", "total_records", "avg_bill_amt1", "default_count", "anomaly_count"
+    assert_matches_sql(stored.select(*columns), awkward_data, streams.STREAM_MONITOR_SQL)
+
+
+def test_the_monitor_binds_a_file_by_its_header(spark, tmp_path, inbox):
+    write_csv(inbox / "short.csv", ["70000,8"], "PAY_AMT1,BILL_AMT1")
+    statistics = Monitor(spark, str(inbox), str(tmp_path / "output")).job.drain()
+    assert_rows(by_name(statistics), [*STATISTICS, ("short.csv", 1, 8, 0, 1)])
+
+
 def test_a_file_dated_long_ago_is_still_read(spark, tmp_path, inbox):
     def drain():
         return Monitor(spark, str(inbox), str(tmp_path / "output")).job.drain()

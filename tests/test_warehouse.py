@@ -7,7 +7,12 @@ import uuid
 
 import pytest
 
+from riskflow.jobs.loading import CsvFormat
+from riskflow.jobs.payments import payment_history
 from riskflow.jobs.warehouse import Warehouse, run_warehouse
+from riskflow.plans.warehouse import warehouse_build_clean
+from riskflow.session import session_settings
+from riskflow.storage.versioned import VersionedTable, utc_now
 from tests.compare import assert_rows
 from tests.failures import Interrupted, failing_commit
 from tests.tables import HEADER, account, csv_line, write_csv
@@ -58,7 +63,7 @@ def test_each_file_lands_once_whatever_happens_in_between(spark, tmp_path, stage
     assert_rows(loader.report(), [(f"file:{stage}/{name}", *outcome) for name, outcome in outcomes.items()])
 
 
-def test_loaded_files_older_than_all_new_ones_are_not_opened_again(spark, tmp_path, namespace):
+def test_loaded_files_are_not_opened_again(spark, tmp_path, namespace):
     def put(name, content, modified):
         (stage / name).write_bytes(content)
         os.utime(stage / name, (modified, modified))
@@ -88,6 +93,77 @@ def test_a_new_catalog_gets_the_tables_back_from_storage(spark, tmp_path, stage,
 def test_another_separator_can_be_loaded(spark, tmp_path, namespace):
     write_csv(tmp_path / "stage" / "a.csv", [csv_line(account()).replace(",", ";")], HEADER.replace(",", ";"))
     loader = Warehouse(spark, str(tmp_path / "warehouse"), namespace).raw
-    loader.load(str(tmp_path / "stage"), separator=";")
+    loader.load(str(tmp_path / "stage"), layout=CsvFormat(separator=";"))
     assert_rows(loader.accounts(), [account().values()])
     assert_rows(loader.rejects(), [])
+
+
+@pytest.mark.parametrize("name", ["absent", "absent.parquet"])
+def test_a_missing_stage_is_named(spark, tmp_path, namespace, name):
+    with pytest.raises(FileNotFoundError, match=name):
+        Warehouse(spark, str(tmp_path / "warehouse"), namespace).raw.load(str(tmp_path / name))
+
+
+@pytest.mark.parametrize("skip", [0, 2])
+def test_header_lines_are_skipped_whatever_they_say_and_rejects_numbered_across_splits(spark, tmp_path, skip):
+    lines = [csv_line(account(id=number)) if number != 150 else "broken\ron purpose" for number in range(1, 201)]
+    write_csv(tmp_path / "stage" / "a [*].csv", lines[1:], header=lines[0])
+    loader = Warehouse(spark, str(tmp_path / "warehouse"), f"skip_{skip}").raw
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        loader.load(str(tmp_path / "stage"), layout=CsvFormat(skip_header=skip))
+    assert_rows(loader.accounts().select("id"), [(number,) for number in range(skip + 1, 201) if number != 150])
+    assert_rows(loader.rejects().select("line_no", "line_text"), [(150, "broken\ron purpose")])
+
+
+def test_an_interrupted_load_keeps_its_finished_groups(spark, tmp_path, namespace):
+    for number in range(3):
+        write_csv(tmp_path / "stage" / f"{number}.csv", [account(id=number)])
+    loader = Warehouse(spark, str(tmp_path / "warehouse"), namespace).raw
+    with failing_commit(after=1), pytest.raises(Interrupted):
+        loader.load(str(tmp_path / "stage"), max_files=2)
+    assert_rows(spark.sql(f"SELECT id FROM {namespace}.accounts_raw"), [(0,), (1,)])
+    assert loader.load(str(tmp_path / "stage"), max_files=2) == 1
+    assert_rows(loader.accounts().select("id"), [(0,), (1,), (2,)])
+
+
+def test_building_the_clean_table_again_replaces_it(spark, blank_data, awkward_data):
+    warehouse_build_clean(spark, awkward_data)
+    databases = spark.sql("SHOW DATABASES").collect()
+    rebuilt = warehouse_build_clean(spark, blank_data)
+    assert spark.sql("SHOW DATABASES").collect() == databases
+    assert_rows(spark.table("card_risk_clean.accounts_clean"), rebuilt.collect())
+
+
+def test_sql_follows_every_commit_whoever_makes_it(spark, tmp_path, stage, namespace):
+    def assert_payments(expected, name=f"{namespace}.accounts_clean"):
+        assert_rows(spark.sql(f"SELECT pay_amt1 FROM {name}"), [(expected,)] * 2)
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), namespace)
+    warehouse.append_delivery(str(stage))
+    table = VersionedTable(spark, str(tmp_path / "warehouse" / "clean"))
+    warehouse.raise_payments()
+    assert_payments(17)
+    correction = spark.sql("SELECT 1 AS id, 99 AS pay_amt1, 'a' AS tag, 0 AS priority")
+    table.merge(correction, "id", ["pay_amt1"], {"a": utc_now()})
+    assert_rows(spark.table(f"{namespace}.accounts_clean"), table.read().collect())
+    corrected = utc_now()
+    table.restore(table.versions()[0])
+    assert_payments(15)
+    for _ in range(2):
+        warehouse.raise_payments()
+        assert_payments(17)
+    assert_payments(99, warehouse.name_earlier_state(corrected))
+
+
+def test_a_later_delivery_keeps_earlier_changes_and_survives_an_interruption(spark, tmp_path, stage, namespace):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), namespace)
+    warehouse.append_delivery(str(stage))
+    warehouse.raise_payments()
+    write_csv(stage / "later.csv", [], header=csv_line(account(id=5, pay_amt1=100)))
+    with failing_commit(after=1), pytest.raises(Interrupted):
+        warehouse.append_delivery(str(stage), CsvFormat(skip_header=0))
+    for _ in range(2):
+        warehouse.append_delivery(str(stage), CsvFormat(skip_header=0))
+    assert_rows(spark.sql(f"SELECT id, pay_amt1 FROM {namespace}.accounts_clean"), [(1, 17), (1, 17), (5, 100)])
+    history = payment_history(warehouse.clean).select("operation", "total_pay_amt1")
+    assert_rows(history, [("create", 30), ("update", 34), ("append", 134)])

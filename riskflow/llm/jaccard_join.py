@@ -54,14 +54,14 @@ def link_near_duplicates(
         rows = docs.select(*named(digest), rank.alias("rank"), text().alias("text"))
         texts = work.store(_distinct_texts(rows, list(digest), shingle_words, similarity), "texts")
         sets = work.store(_sets_worth_counting(texts, shingle_words, similarity, work), "shingle-sets")
-        members = _deal_into_tiles(_rarest_first(sets, similarity, work), tile_texts, work)
+        members = _deal_into_tiles(_rarest_first(texts, sets, similarity, work), tile_texts, work)
         traverse = partial(_traverse, similarity)
         schema = f"node {_NODE}, root {_NODE}, links bigint"
         forests = work.store(map_batches(_tile_pairs(members, work), traverse, schema), "forests")
 
         roots = smallest_reachable(forests.select("node", "root"), work)
         links = forests.groupBy("node").agg(F.sum("links").alias("links"))
-        classes = texts.select(*digest, "size", "copies", "node").join(roots, "node", "left")
+        classes = texts.select(*digest, "size", "copies", _node()).join(roots, "node", "left")
         classes = keep(classes.join(links, "node", "left"), "similarity-classes")
 
     def result(found: Column) -> Column:
@@ -83,13 +83,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
 
 def _distinct_texts(rows: DataFrame, digest: list[str], shingle_words: int, similarity: Fraction) -> DataFrame:
-    """Each text once, with a ``node`` that orders it, the ``size`` of its set and the shingles to count first."""
+    """Each text once, with a number, its lowest ``rank``, its set's ``size`` and the shingles to count first."""
     grouped = rows.groupBy(*digest).agg(
         F.min("rank").alias("rank"), F.count("*").alias("copies"), F.first("text").alias("text")
     )
-    numbered = grouped.withColumn("node", F.struct("rank", F.monotonically_increasing_id().alias("text_no")))
+    numbered = grouped.withColumn("text_no", F.monotonically_increasing_id())
     highest = int(min(1, (1 - similarity) * _PROBE_MARGIN) * (2**64 - 1))
-    return with_fields(numbered.drop("rank"), _shingles_up_to(highest, shingle_words))
+    return with_fields(numbered, _shingles_up_to(highest, shingle_words))
+
+
+def _node() -> Column:
+    """A text as a node of the graph of links, ordered like its earliest document."""
+    return F.struct("rank", "text_no").alias("node")
 
 
 def _shingles_up_to(highest: int, shingle_words: int) -> Column:
@@ -102,7 +107,7 @@ def _least_overlap(similarity: Fraction) -> Column:
 
 
 def _holdings(sets: DataFrame) -> DataFrame:
-    return sets.select("node.text_no", F.explode("shingles").alias("shingle"))
+    return sets.select("text_no", F.explode("shingles").alias("shingle"))
 
 
 def _holders(sets: DataFrame) -> DataFrame:
@@ -111,14 +116,14 @@ def _holders(sets: DataFrame) -> DataFrame:
 
 def _sets_worth_counting(texts: DataFrame, shingle_words: int, similarity: Fraction, work: Workspace) -> DataFrame:
     """The whole sets of the texts that the shingles counted so far do not rule out."""
-    unique = _holders(texts).where("holders = 1").groupBy("origin").agg(F.count("*").alias("unique"))
-    counted = texts.join(work.store(unique, "unique-shingles"), F.col("node.text_no") == F.col("origin"), "left")
-    possible = F.col("size") - F.coalesce("unique", F.lit(0)) >= _least_overlap(similarity)
-    remaining = counted.where(possible & (F.col("size") > 0)).select("node", "copies", "text")
-    return with_fields(remaining, _shingles_up_to(2**64 - 1, shingle_words)).drop("text")
+    unique = _holders(texts).where("holders = 1").select(F.col("origin").alias("text_no"), F.lit(-1).alias("spare"))
+    spare = texts.where("size > 0").select("text_no", F.col("size") - _least_overlap(similarity))
+    possible = unique.union(spare).groupBy("text_no").agg(F.sum("spare").alias("spare")).where("spare >= 0")
+    remaining = texts.join(work.store(possible.select("text_no"), "possible"), "text_no", "left_semi")
+    return with_fields(remaining.select("text_no", "text"), _shingles_up_to(2**64 - 1, shingle_words)).drop("text")
 
 
-def _rarest_first(sets: DataFrame, similarity: Fraction, work: Workspace) -> DataFrame:
+def _rarest_first(texts: DataFrame, sets: DataFrame, similarity: Fraction, work: Workspace) -> DataFrame:
     """Each text's shared shingles by rising frequency, of which similar texts share one among the first ``prefix``.
 
     Its ``home`` is the median origin of these shingles: for near copies, the text that most of them came from.
@@ -127,9 +132,9 @@ def _rarest_first(sets: DataFrame, similarity: Fraction, work: Workspace) -> Dat
     in_order = F.sort_array(F.collect_list(F.struct("holders", "shingle", "origin")))
     held = _holdings(sets).join(shared, "shingle")
     ordered = held.repartition("text_no").groupBy("text_no").agg(in_order.alias("all"))
-    described = sets.select("node.text_no", "node", "copies", "size").join(ordered, "text_no")
+    described = texts.select("text_no", "rank", "copies", "size").join(ordered, "text_no")
     candidates = described.select(
-        "node",
+        _node(),
         "copies",
         "size",
         F.col("all.shingle").alias("shingles"),

@@ -157,11 +157,14 @@ def _tile_pairs(members: DataFrame, work: Workspace) -> DataFrame:
     prefixes = members.select("tile", F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"))
     prefixes = work.store(prefixes.distinct(), "tile-prefixes")
     meetings = prefixes.join(prefixes.withColumnRenamed("tile", "other"), "shingle").where("tile < other")
-
-    tiles = members.groupBy("tile").agg(F.collect_list(F.struct("node", "copies", "size", "shingles")).alias("first"))
-    across = meetings.drop("shingle").distinct().join(tiles, "tile").join(tiles.toDF("other", "second"), "other")
-    within = tiles.where(F.size("first") > 1).select("first", F.slice("first", 1, 0))
-    return across.select("first", "second").union(within)
+    pairs = meetings.select(F.array("tile", "other").alias("pair")).distinct()
+
+    tiles = members.groupBy("tile").agg(F.collect_list(F.struct("node", "copies", "size", "shingles")).alias("texts"))
+    # Dealt out by pair, the traversals of a tile with many partners run in as many tasks.
+    sides = pairs.withColumn("tile", F.explode("pair")).join(tiles, "tile").repartition("pair")
+    across = sides.groupBy("pair").agg(F.first("texts").alias("first"), F.last("texts").alias("second"))
+    within = tiles.where(F.size("texts") > 1).select("texts", F.slice("texts", 1, 0))
+    return across.drop("pair").union(within)
 
 
 def _shingle_sets(shingle_words: int, highest: int, block: TextBlock) -> pa.Array:

@@ -30,7 +30,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, slop
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The rows in which no window of any item occurs, unchanged."""
-    return without_documents(docs, _index_and_search(docs, items, window, slop).where("n_hit > 0"))
+    contaminated = _index_and_search(docs, items, window, slop).where("n_hit > 0")
+    return without_documents(docs, keep(contaminated.select(*KEY), "contaminated"))
 
 
 def search_index(

@@ -1,8 +1,12 @@
 """The operators applied to the ``documents`` of a data folder, with production parameters.
 
-Each query returns one row per document, with counts and digests in place of whole texts.
+Each query returns one row per document, with counts and digests in place of whole texts. A document
+without an id is in no fold and is never learned from. Where SQL can state a result, a ``*_SQL`` constant for
+DuckDB follows the function, and the tests hold the two against each other.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +26,9 @@ from riskflow.sources.tables import table_path
 SCORE_CUTOFF = 0.3
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
+_LOWERED = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+
 
 def read_corpus_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
@@ -46,6 +53,28 @@ def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     return result.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+NGRAM_JACCARD_JOIN_SQL = rf"""
+WITH RECURSIVE words AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, unnest([words[n:n + 3] FOR n IN range(1, greatest(len(words) - 2, 2))]) AS shingle
+    FROM words WHERE len(words) > 0),
+sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+shared AS (
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS common
+    FROM shingles AS a JOIN shingles AS b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL),
+links AS MATERIALIZED (
+    SELECT shared.doc_id, other FROM shared JOIN sizes AS a USING (doc_id) JOIN sizes AS b ON b.doc_id = other
+    WHERE 100 * common >= 85 * (a.size + b.size - common)),
+reached AS (
+    SELECT doc_id, doc_id AS target FROM documents
+    UNION SELECT links.doc_id, target FROM links JOIN reached ON reached.doc_id = other)
+SELECT doc_id, size AS n_shingles, (SELECT min(target) FROM reached WHERE doc_id = sizes.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE doc_id = sizes.doc_id) AS n_links
+FROM sizes
+"""
+
+
 def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in 10-word windows of benchmark items, and of which items."""
     result = find_contamination(read_corpus_table(spark, sf_dir), read_corpus_table(spark, sf_dir, "benchmark"))
@@ -60,6 +89,24 @@ def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_DECONTAMINATION_SQL = f"""
+WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
+items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
+windows AS (
+    SELECT item_id, width, unnest([words[n:n + width - 1] FOR n IN range(1, len(words) - width + 2)]) AS phrase
+    FROM items WHERE width > 0),
+places AS (
+    SELECT doc_id, unnest(range(len(words))) AS place,
+           unnest([words[n + 1:n + width] FOR n IN range(len(words))]) AS phrase
+    FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM windows)) AS width FROM texts)),
+hits AS (SELECT doc_id, item_id, unnest(range(place, place + width)) AS word FROM places JOIN windows USING (phrase))
+SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
+       sha256(array_to_string(list_sort(list_distinct(list(CAST(item_id AS VARCHAR)))), ',')) AS items_sha256,
+       n_hit > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id) GROUP BY doc_id
+"""
+
+
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quality score for each document, from a model fitted with a fifth of the labels held out."""
     docs, held_out = read_corpus_table(spark, sf_dir), _in_fold(0, of=5)

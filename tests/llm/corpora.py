@@ -3,16 +3,20 @@
 import random
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskflow.literals import literal_rows
+from riskflow.sources.tables import table_path
 
 Document = tuple[int | None, str | None]
 
 # Names that the operators use along the way, and one that needs quoting.
 CLASHING = ("rank", "fingerprint", "size", "node", "count", "start", "term", "row", "places", "digest_high", "a.b c")
+# Made-up insults.
+INSULTS = ("zorgle", "quüxbat", "frimp", "wazzik")
 
 
 def words(rng: random.Random, count: int, syllables: str = "ka lo mi ne su ra té vo bi da ñu pe") -> list[str]:
@@ -24,6 +28,13 @@ def prose(rng: random.Random, count: int, **options: str) -> str:
     return "".join(word + end for word, end in zip(words(rng, count, **options), ends)).rstrip(" ,.\n") + "."
 
 
+def insulting(rng: random.Random) -> str:
+    tokens = prose(rng, 80).split(" ")
+    for place in rng.sample(range(0, 70, 5), 3):
+        tokens.insert(place, rng.choice(INSULTS))
+    return " ".join(tokens)
+
+
 def odd_rows(rng: random.Random) -> list[Document]:
     """Null, empty and blank texts, null and repeated ids, a repeated row and extreme ids."""
     repeated = (9005, prose(rng, 90))
@@ -38,6 +49,18 @@ def documents(spark: SparkSession, rows: Iterable[Document], results: Sequence[s
     return docs.select("*", *(F.lit("extra").alias(name) for name in (*CLASHING, *results)))
 
 
+def data_folder(spark: SparkSession, folder: Path, **tables: Sequence[Sequence]) -> str:
+    """A data folder whose documents have extra columns named like results. Tables not given are empty."""
+    schemas = {
+        "documents": "doc_id bigint, text string, n_chars bigint, lang string, score string, spans string, row string",
+        "labels": "doc_id bigint, quality int, toxic int",
+        "benchmark": "item_id bigint, text string",
+    }
+    for name, schema in schemas.items():
+        literal_rows(spark, tables.get(name, []), schema).coalesce(2).write.parquet(table_path(str(folder), name))
+    return str(folder)
+
+
 def results_of(result: DataFrame, rows: Sequence[Document]) -> list[Row]:
     """The result in rank order, once it is seen to hold every input row with its extra columns."""
     assert len(set(result.columns)) == len(result.columns)

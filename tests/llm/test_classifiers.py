@@ -10,11 +10,10 @@ from riskflow.llm.labelled import labelled_sample
 from riskflow.llm.language import LanguageModel
 from riskflow.llm.quality_model import QualityModel
 from riskflow.llm.toxicity import ToxicityModel
-from tests.llm.corpora import documents, odd_rows, prose, results_of, words
+from tests.llm.corpora import INSULTS, documents, insulting, odd_rows, prose, results_of, words
 
 LABELS = "doc_id bigint, label int"
-# Made-up insults and made-up languages.
-INSULTS = ("zorgle", "quüxbat", "frimp", "wazzik")
+# Made-up languages.
 SYLLABLES = {"aa": "ka lo mi ne su ra", "bb": "sch ung ber ka ö lo", "cc": "да не ко ми ра"}
 
 
@@ -29,13 +28,6 @@ def junk(rng):
     return rng.choice(["### ".join(tokens), "!! ".join(tokens).upper(), f"{tokens[0]} " * 50])
 
 
-def insulting(rng):
-    tokens = prose(rng, 80).split(" ")
-    for place in rng.sample(range(0, 70, 5), 3):
-        tokens.insert(place, rng.choice(INSULTS))
-    return " ".join(tokens)
-
-
 def test_quality_follows_the_length_of_the_bad_lines(spark):
     rng = random.Random(6)
     examples = [(prose(rng, 150), 1) if number % 4 else (f"{junk(rng)}\n{junk(rng)}", 0) for number in range(240)]

@@ -1,30 +1,9 @@
-"""The whole pipeline on a corpus with one planted case for each stage, and the named queries."""
+"""The whole pipeline on a corpus with one planted case for each stage."""
 
-import hashlib
 import random
-import zlib
-
-import pyarrow.parquet as pq
-import pytest
 
 import corpus_pipeline
-from riskflow.literals import literal_rows
-from riskflow.llm import queries
-from riskflow.sources.tables import table_path
-from tests.llm.corpora import odd_rows, prose
-from tests.llm.test_classifiers import insulting
-
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, n_chars bigint, lang string, score string, spans string, row string",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-}
-
-
-def data_folder(spark, folder, **tables):
-    for name, schema in SCHEMAS.items():
-        literal_rows(spark, tables.get(name, []), schema).coalesce(2).write.parquet(table_path(str(folder), name))
-    return str(folder)
+from tests.llm.corpora import data_folder, insulting, odd_rows, prose
 
 
 def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
@@ -49,30 +28,3 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path)).collect() == []
-
-
-def test_item_ids_are_sorted_as_text_in_their_digest(spark, tmp_path):
-    rows = [(doc_id, text, *[None] * 5) for doc_id, text in ((1, "a b c"), (2, None))]
-    folder = data_folder(spark, tmp_path, documents=rows, benchmark=[(9, "A b"), (10, "b")])
-    assert sorted(queries.benchmark_decontamination(spark, folder).collect()) == [
-        (1, 3, 2, 2, hashlib.sha256(b"10,9").hexdigest(), True),
-        (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), False),
-    ]
-
-
-@pytest.mark.parametrize(
-    ("query", "table", "truth", "fold", "folds", "accuracy"),
-    [
-        (queries.quality_classifier, "labels", "quality", 0, 5, 0.97),
-        (queries.toxicity, "labels", "toxic", 2, 4, 0.94),
-        (queries.language_id, "documents", "lang", 2, 4, 0.98),
-    ],
-    ids=["quality", "toxicity", "language"],
-)
-def test_held_out_accuracy(spark, medium_data, query, table, truth, fold, folds, accuracy):
-    known = {row["doc_id"]: row[truth] for row in pq.read_table(table_path(medium_data, table)).to_pylist()}
-    found = query(spark, medium_data).withColumnRenamed("lang_pred", "predicted").collect()
-    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in found)
-    assert all(0 <= row.score <= 1 for row in found)
-    right = [row.predicted == known[row.doc_id] for row in found if row.held_out and row.doc_id in known]
-    assert sum(right) / len(right) >= accuracy

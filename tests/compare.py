@@ -7,8 +7,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from riskflow.sources.tables import TABLE_SCHEMAS, table_path
-
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -23,10 +21,9 @@ SPARK_TYPES = {
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of the data folder."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(table_path(data_dir, name))
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

@@ -6,7 +6,7 @@ which documents are kept.
 """
 
 import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,7 @@ from riskflow.llm.workspace import Workspace
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _TIMING_RUNS = 2
 _LEAST_SECONDS = 0.005
@@ -31,27 +32,14 @@ class Step(NamedTuple):
     rejection_rate: float
 
 
-def text_measures() -> dict[str, Column]:
-    """Counts over the whole ``text``, whose words are separated by ASCII white space; all 0 for a null text.
+def with_measures(docs: DataFrame) -> DataFrame:
+    """Add the ``MEASURES`` of the whole text, whose words are separated by ASCII white space; all 0 for null.
 
     ``word_chars`` counts the code points in words and ``n_symbols`` those of ``SYMBOL``. ``n_dup_lines``
     counts the lines with a word that equal an earlier line, and ``n_repeat_words`` the words inside any
     sequence of three that occurs more than once.
     """
-    lines = F.filter(F.split(text(), "\n"), lambda line: line.rlike(WORD))
-    counts = {
-        "n_words": _count(WORD),
-        "word_chars": F.length(F.regexp_replace(text(), r"[\x20\x09-\x0D]+", "")),
-        "n_symbols": _count(SYMBOL),
-        "n_dup_lines": let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
-        "n_repeat_words": let(F.regexp_extract_all(text(), F.lit(WORD), 0), _words_in_repeated_triples),
-    }
-    return {name: count.cast("bigint") for name, count in counts.items()}
-
-
-def with_measures(docs: DataFrame) -> DataFrame:
-    """Add the columns of :func:`text_measures`."""
-    return docs.withColumns(text_measures())
+    return with_fields(docs, let(_words(), lambda words: F.struct(*named(_measures(words)))))
 
 
 def standard_rules(measured: bool = False) -> dict[str, Column]:
@@ -60,7 +48,7 @@ def standard_rules(measured: bool = False) -> dict[str, Column]:
     Each computes what it needs from the text when it is reached. With ``measured`` they read the columns
     of :func:`with_measures` instead.
     """
-    count = {name: F.col(name) if measured else column for name, column in text_measures().items()}
+    count = {name: F.col(name) if measured else column for name, column in _measures(_words()).items()}
     characters = F.length(text())
     return {
         "too_short": count["n_words"] < 50,
@@ -121,23 +109,50 @@ def _count(pattern: str) -> Column:
     return F.regexp_count(text(), F.lit(pattern)).cast("bigint")
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(text(), F.lit(WORD), 0)
+
+
+def _measures(words: Column) -> dict[str, Column]:
+    lines = F.filter(F.split(text(), "\n"), lambda line: line.rlike(WORD))
+    counts = (
+        F.size(words),
+        F.length(F.concat_ws("", words)),
+        _count(SYMBOL),
+        let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
+        let(words, _words_in_repeated_triples),
+    )
+    return {name: count.cast("bigint") for name, count in zip(MEASURES, counts)}
+
+
 def _words_in_repeated_triples(words: Column) -> Column:
-    """Sorting brings equal triples together, so the work stays near linear for a text of any length."""
-    count = F.size(words) - 2
-    columns = [F.slice(words, offset, count) for offset in (1, 2, 3)]
-    in_order = F.sort_array(F.arrays_zip(*columns, F.sequence(F.lit(1), count)))
+    """Triples are first compared as numbers, a hash above a place, and only those that agree as text."""
+
+    def triple(place: Column) -> list[Column]:
+        return [F.get(words, place), F.get(words, place + 1), F.get(words, place + 2)]
+
+    def spelled(number: Column) -> Column:
+        place = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *triple(place)).alias("triple"), place.alias("place"))
+
+    places = F.sequence(F.lit(0), F.size(words) - 3)
+    numbers = F.transform(places, lambda place: F.shiftleft(F.xxhash64(*triple(place)), 32) + place)
+    suspects = F.transform(_with_twins(numbers, lambda number: F.shiftright(number, 32)), spelled)
+    repeated = _with_twins(suspects, lambda suspect: suspect["triple"])["place"]
+    covered = F.flatten(F.transform(repeated, lambda place: F.array(place, place + 1, place + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
+
 
-    def same(one: Column, other: Column) -> Column:
-        return (one["2"] == other["2"]) & (one["1"] == other["1"]) & (one["0"] == other["0"])
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, by which they sort, with another. The work is near linear."""
 
-    def covered(triples: Column) -> Column:
-        def has_twin(one: Column, at: Column) -> Column:
-            return same(one, F.get(triples, at - 1)) | same(one, F.get(triples, at + 1))
+    def among_neighbours(in_order: Column) -> Column:
+        def has_twin(item: Column, at: Column) -> Column:
+            return (key(item) == key(F.get(in_order, at - 1))) | (key(item) == key(F.get(in_order, at + 1)))
 
-        places = F.transform(F.filter(triples, has_twin), lambda one: F.sequence(one["3"], one["3"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
+        return F.filter(in_order, has_twin)
 
-    return F.when(count > 1, let(in_order, covered)).otherwise(0)
+    return let(F.sort_array(items), among_neighbours)
 
 
 def _seconds(sample: DataFrame, condition: Column) -> float:

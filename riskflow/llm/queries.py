@@ -127,7 +127,7 @@ def quality_rule_cascade(spark: SparkSession, sf_dir: str) -> DataFrame:
     steps = quality_rules.order_rules(quality_rules.with_measures(quality_rules.draw_sample(docs)), rules)
     judged = quality_rules.apply_cascade(quality_rules.with_measures(docs), steps)
     base_failed = rules["too_short"] | rules["repeated_phrases"]
-    return judged.select("doc_id", *quality_rules.text_measures(), base_failed.alias("base_failed"), "kept")
+    return judged.select("doc_id", *quality_rules.MEASURES, base_failed.alias("base_failed"), "kept")
 
 
 def pii_sanitisation(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from riskflow.llm.quality_rules import Step, apply_cascade, plan_cascade, standard_rules, text_measures, with_measures
+from riskflow.llm.quality_rules import MEASURES, Step, apply_cascade, plan_cascade, standard_rules, with_measures
 from tests.llm.corpora import documents, odd_rows, prose, results_of, words
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,9 +26,8 @@ def test_measures(spark):
     parts = ["a", "A", "é𝒳", "#", " ", " ", "\n", "\r\n", "\x0b", "\xa0"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(200))) for _ in range(100)]
     rows = [*enumerate([*texts, "a a a", "a a a a", "a b c a b c d", prose(rng, 100_000)]), *odd_rows(rng)]
-    names = list(text_measures())
     for row in results_of(with_measures(documents(spark, rows, ["n_words"])), rows):
-        assert [row[name] for name in names] == measures(row.text or "")
+        assert [row[name] for name in MEASURES] == measures(row.text or "")
 
 
 def test_each_standard_rule_rejects_its_kind_of_junk(spark):

@@ -56,7 +56,9 @@ def restore_feed(
         spread = F.pmod(F.xxhash64("file_path"), F.lit(_SUBFOLDERS)).alias("subfolder")
         return rows.select("file_path", "subfolder" if "subfolder" in rows.columns else spread, *columns)
 
-    files = located(reports).distinct() if listing is None else located(reports).distinct().union(located(listing))
+    # A row without a line makes sure that a file has a first piece.
+    long_files = located(reports.where(~F.col("line_no").between(0, lines_per_piece - 1))).distinct()
+    files = long_files if listing is None else long_files.union(located(listing))
     rows = located(reports, "line_no", *ACCOUNT_COLUMNS).unionByName(files, allowMissingColumns=True)
     pieces = rows.groupBy("file_path", "subfolder", F.expr(f"coalesce(line_no DIV {lines_per_piece:d}, 0) AS number"))
     written = pieces.applyInArrow(write_piece, "file_name string, piece string, archived_path string")

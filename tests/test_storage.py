@@ -73,7 +73,7 @@ def test_two_writers_cannot_take_the_same_commit(spark, tmp_path):
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, tmp_path):
     namespace = Namespace(spark, "occupied", str(tmp_path))
     spark.range(2).write.saveAsTable("occupied.numbers")
-    with pytest.raises(AnalysisException, match="view"):
+    with pytest.raises(AnalysisException, match="does not support ALTER VIEW"):
         namespace.set_view("numbers", "SELECT 1 AS id")
     assert namespace.read("numbers").count() == 2
 

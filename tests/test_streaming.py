@@ -167,7 +167,7 @@ def test_files_that_arrive_under_a_running_monitor_get_one_true_row_each(spark,
     query = Monitor(spark, str(tmp_path / "inbox"), str(tmp_path / "output")).job.start(0.1)
     try:
         for number in range(300):
-            write_csv(tmp_path / "inbox" / f"{{{number}}} %20*.csv", [account()])
+            write_csv(tmp_path / "inbox" / f"{number}.csv", [account()])
             time.sleep(0.015)
         for _ in range(2):
             query.processAllAvailable()
@@ -184,9 +184,9 @@ def test_the_monitor_stores_one_row_for_an_archived_file_of_many_pieces(spark, a
 
 
 def test_the_monitor_binds_a_file_by_its_header(spark, tmp_path, inbox):
-    write_csv(inbox / "short.csv", ["70000,8"], "PAY_AMT1,BILL_AMT1")
+    write_csv(inbox / "{short}*.csv", ["70000,8"], "PAY_AMT1,BILL_AMT1")
     statistics = Monitor(spark, str(inbox), str(tmp_path / "output")).job.drain()
-    assert_rows(by_name(statistics), [*STATISTICS, ("short.csv", 1, 8, 0, 1)])
+    assert_rows(by_name(statistics), [*STATISTICS, ("%7Bshort%7D*.csv", 1, 8, 0, 1)])
 
 
 def test_a_file_dated_long_ago_is_still_read(spark, tmp_path, inbox):

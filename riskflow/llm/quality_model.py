@@ -5,6 +5,7 @@ No feature names a word, so a model carries over to languages that it was not fi
 """
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
@@ -25,7 +26,7 @@ _CHARACTER_CLASSES = [
     byte_class(members.encode())
     for members in (string.ascii_uppercase, string.digits, _PROSE_MARKS, _EMPHATIC_MARKS, _SYMBOLS)
 ]
-_PENALTY = 0.1
+_PENALTY, _SCORE_PENALTY = 0.1, 0.01
 _MEAN_RUN_LINES = 3
 
 
@@ -40,47 +41,73 @@ class _Lines(NamedTuple):
 
 @dataclass(frozen=True)
 class QualityModel:
+    """The field, and a logistic curve from a document's share of good text to the chance that it is labelled good."""
+
     chain: Chain
+    curve: Chain
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 6000, max_bytes: int = 20 << 20) -> Self:
         """Fit on at most ``max_rows`` documents and ``max_bytes`` of text; ``label`` is 1 for good and 0 for bad.
 
-        A line takes the label of its document. The field also sees the same lines shuffled in short runs, so
-        that it meets good text turning bad and learns to judge a line rather than follow its neighbours blindly.
-        Without labelled texts, every line is good with probability one half.
+        Without labelled texts, every line and document is good with probability one half.
         """
-        nothing = _lines(TextBlock(pa.array([""])))
-        features, line_labels, lengths = [_with_neighbours(nothing.features, nothing.bounds)], [[]], [[0]]
-        for block, good in labelled_blocks(labelled_sample(docs, labels, max_rows, max_bytes)):
-            lines = _lines(block)
-            for order in (np.arange(len(lines.starts)), _shuffled_in_runs(len(lines.starts))):
-                features.append(_with_neighbours(lines.features[order], lines.bounds))
-                line_labels.append(good[owners(lines.bounds)][order])
-                lengths.append(np.diff(lines.bounds))
-        bounds = bounds_of(np.concatenate(lengths))
-        return cls(fit_chain(DenseFeatures(np.vstack(features)), np.concatenate(line_labels), bounds, _PENALTY))
+        blocks = [(_lines(TextBlock(pa.array([], pa.string()))), np.zeros(0, bool))]
+        sample = labelled_sample(docs, labels, max_rows, max_bytes)
+        blocks += [(_lines(block), good) for block, good in labelled_blocks(sample)]
+        chain = _fit_lines(blocks)
+        shares = np.concatenate([_good_share(lines, _good(chain, lines)) for lines, _ in blocks])
+        good = np.concatenate([good for _, good in blocks])
+        return cls(chain, fit_chain(DenseFeatures(shares[:, None]), good, np.arange(len(good) + 1), _SCORE_PENALTY))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score`` and ``bad_lines``, the code-point spans of the lines that are more likely bad than good.
+        """Add ``good_share``, the ``score`` that follows from it, and ``bad_lines``.
 
-        The score is the mean probability of a line being good, weighted by the lines' lengths. A null,
-        empty or blank text scores 0.
+        The share is the mean probability of a line being good, weighted by the lines' lengths. Bad lines, those
+        more likely bad than good, are given as spans of code points. A null, empty or blank text scores 0.
         """
         return with_fields(docs, self.judge(text()))
 
     def judge(self, texts: Column) -> Column:
         """The results of :meth:`score` as one struct."""
-        return per_block(partial(_judge, self.chain), f"score double, bad_lines {SPANS}")(texts)
+        result = f"score double, good_share double, bad_lines {SPANS}"
+        return per_block(partial(_judge, self.chain, self.curve), result)(texts)
 
 
-def _judge(chain: Chain, block: TextBlock) -> pa.Array:
-    lines = _lines(block)
-    good = chain.marginals(DenseFeatures(_with_neighbours(lines.features, lines.bounds)), lines.bounds)
+def _fit_lines(blocks: Sequence[tuple[_Lines, np.ndarray]]) -> Chain:
+    """A line takes the label of its document.
+
+    The field also sees the same lines shuffled in short runs, so that it meets good text turning bad and
+    learns to judge a line rather than follow its neighbours blindly.
+    """
+    features, labels, lengths = [], [], []
+    for lines, good in blocks:
+        for order in (np.arange(len(lines.starts)), _shuffled_in_runs(len(lines.starts))):
+            features.append(_with_neighbours(lines.features[order], lines.bounds))
+            labels.append(good[owners(lines.bounds)][order])
+            lengths.append(np.diff(lines.bounds))
+    bounds = bounds_of(np.concatenate(lengths))
+    return fit_chain(DenseFeatures(np.vstack(features)), np.concatenate(labels), bounds, _PENALTY)
+
+
+def _good(chain: Chain, lines: _Lines) -> np.ndarray:
+    return chain.marginals(DenseFeatures(_with_neighbours(lines.features, lines.bounds)), lines.bounds)
+
+
+def _good_share(lines: _Lines, good: np.ndarray) -> np.ndarray:
     lengths = lines.ends - lines.starts
-    score = row_sums(good * lengths, lines.bounds) / np.maximum(row_sums(lengths, lines.bounds), 1)
-    bad = good < 0.5
-    return as_struct(score=score.clip(0, 1), bad_lines=block.character_spans(lines.starts[bad], lines.ends[bad]))
+    return row_sums(good * lengths, lines.bounds) / np.maximum(row_sums(lengths, lines.bounds), 1)
+
+
+def _judge(chain: Chain, curve: Chain, block: TextBlock) -> pa.Array:
+    lines = _lines(block)
+    good = _good(chain, lines)
+    share, bad = _good_share(lines, good), good < 0.5
+    return as_struct(
+        score=curve.marginals(DenseFeatures(share[:, None]), np.arange(len(block) + 1)) * (np.diff(lines.bounds) > 0),
+        good_share=share,
+        bad_lines=block.character_spans(lines.starts[bad], lines.ends[bad]),
+    )
 
 
 def _lines(block: TextBlock) -> _Lines:
@@ -108,16 +135,15 @@ def _lines(block: TextBlock) -> _Lines:
             per_word(_repeated(hashes, owners(word_bounds)), word_bounds),
             per_word(_repeated(pairs, owners(words.bounds)), word_bounds),
             _repeated(line_hashes, texts),
-            block.data[words.ends[word_bounds[filled + 1] - 1] - 1] == ord("."),
         ]
     ).astype(np.float32)
     return _Lines(starts, ends, np.searchsorted(starts, block.bounds), own)
 
 
 def _with_neighbours(own: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Each line's features, followed by those of the lines before and after it in its text."""
+    """Each line's features and their squares, followed by the features of the lines before and after it."""
     first = changes(owners(bounds))[:, None]
-    return np.hstack([own, np.roll(own, 1, axis=0) * ~first, np.roll(own * ~first, -1, axis=0)])
+    return np.hstack([own, own**2, np.roll(own, 1, axis=0) * ~first, np.roll(own * ~first, -1, axis=0)])
 
 
 def _shuffled_in_runs(count: int) -> np.ndarray:

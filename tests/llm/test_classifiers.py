@@ -38,7 +38,7 @@ def test_quality_follows_the_length_of_the_bad_lines(spark):
     found = {row.doc_id: row for row in results_of(model.score(documents(spark, rows, ["score"])), rows)}
     assert [found[doc_id].score > 0.5 for doc_id in range(40)] == [True] * 20 + [False] * 20
     assert found[40].bad_lines == [(len(good) + 1, len(good) + 1 + len(bad))]
-    assert found[40].score == pytest.approx(1 - len(bad) / len(found[40].text), abs=0.1)
+    assert found[40].good_share == pytest.approx(1 - len(bad) / len(found[40].text), abs=0.1)
     assert [found[doc_id].score for doc_id in (9000, 9001, 9002)] == [0, 0, 0]
 
 

@@ -1,6 +1,6 @@
 """The operators applied to the ``documents`` of a data folder, with production parameters.
 
-Each query returns one row per document, with counts and digests in place of whole texts. A document
+Each query returns one row per document, mostly with digests in place of whole texts. A document
 without an id is in no fold and is never learned from. Where SQL can state a result, a ``*_SQL`` constant for
 DuckDB follows the function, and the tests hold the two against each other.
 """
@@ -159,14 +159,14 @@ def byte_bpe(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What each document loses to earlier copies of its lines and passages, as ``start:end``, comma-joined."""
+    """Each text without the lines and passages seen earlier, and their spans as ``start:end``, comma-joined."""
     return remove_repeated_lines(read_corpus_table(spark, sf_dir)).select(
         "doc_id",
         "n_removed_chars",
         "n_passage_words",
         _size("removed_spans").alias("n_spans"),
         _joined(F.col("removed_spans"), "start", "end").alias("spans"),
-        F.sha2("kept_text", 256).alias("kept_sha256"),
+        "kept_text",
     )
 
 

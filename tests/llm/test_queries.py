@@ -78,12 +78,7 @@ def test_held_out_accuracy(spark, medium_data, query, table, truth, fold, folds,
         ),
         (queries.byte_bpe, " the", (1, digest(bytes([6, 1, 0, 0])), digest(b" the")), (0, digest(b""), digest(b""))),
         (queries.quality_rule_cascade, "a # c\na # c", (6, 6, 2, 1, 6, True, False), (0, 0, 0, 0, 0, True, False)),
-        (
-            queries.substring_dedup,
-            "a b c d é\nA b c d é",
-            (9, 0, 1, "10:19", digest("a b c d é\n".encode())),
-            (0, 0, 0, "", digest(b"")),
-        ),
+        (queries.substring_dedup, "a b c d é\nA b c d é", (9, 0, 1, "10:19", "a b c d é\n"), (0, 0, 0, "", "")),
     ],
     ids=["decontamination", "identifiers", "tokens", "rules", "lines"],
 )

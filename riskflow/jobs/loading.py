@@ -133,6 +133,10 @@ class RawLoader:
         """The loads in force, oldest first: those from the last replacement on."""
         return list(self._folders(RAW_TABLE))
 
+    def replaced_ids(self) -> set[str]:
+        """The loads that a later one has replaced."""
+        return {entry["load_id"] for entry in self._log.entries()} - set(self.load_ids())
+
     def accounts(self, load_ids: list[str] | None = None) -> DataFrame:
         """The raw table's account columns, from all loads or from some."""
         return self._read(RAW_TABLE, load_ids).select(*ACCOUNT_COLUMNS)

@@ -42,11 +42,12 @@ class Warehouse:
 
         A version is tagged with the last load that it includes. Raises and corrections of the older rows
         therefore stay, and a run that was interrupted between the two steps is made good by the next.
+        A clean table that is absent, or stems from loads that have been replaced, is built anew.
         """
         self.raw.load(stage, layout=layout)
-        if not self.clean.versions():
-            return self.build_clean()
         loads, included = self.raw.load_ids(), self.clean.tags()
+        if not self.clean.versions() or included.keys() & self.raw.replaced_ids():
+            return self.build_clean()
         done = max((place + 1 for place, load_id in enumerate(loads) if load_id in included), default=0)
         if fresh := loads[done:]:
             self.clean.append(clean_layout(self.raw.accounts(fresh)), tag=fresh[-1])

@@ -24,7 +24,7 @@ _CSV_OPTIONS = {"escape": '"', "recursiveFileLookup": True}
 _PATH = "_metadata.file_path AS file_path"
 _ARRIVAL = "convert_timezone('UTC', CAST(_metadata.file_modification_time AS timestamp_ntz)) AS arrived_at"
 _EXPECTED = f"array({', '.join(map(literal, ACCOUNT_COLUMNS))})"
-_STARTS_WITH_NUMBER = r'\A[\s"+-]*+\d'
+_STARTS_WITH_NUMBER = r'\A[\s",+-]*+\d'
 
 
 def read_chunks(spark: SparkSession, folder: str, pattern: str = CHUNK_GLOB, multiline: bool = False) -> DataFrame:

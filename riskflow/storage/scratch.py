@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _folder_on_this_machine()
+    return _folder_on_this_machine().name
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -52,5 +52,6 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 
 
 @functools.cache
-def _folder_on_this_machine() -> str:
-    return tempfile.mkdtemp(prefix="riskflow-")
+def _folder_on_this_machine() -> tempfile.TemporaryDirectory:
+    """A new folder, which is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="riskflow-", ignore_cleanup_errors=True)

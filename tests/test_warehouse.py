@@ -167,3 +167,6 @@ def test_a_later_delivery_keeps_earlier_changes_and_survives_an_interruption(spa
     assert_rows(spark.sql(f"SELECT id, pay_amt1 FROM {namespace}.accounts_clean"), [(1, 17), (1, 17), (5, 100)])
     history = payment_history(warehouse.clean).select("operation", "total_pay_amt1")
     assert_rows(history, [("create", 30), ("update", 34), ("append", 134)])
+
+    warehouse.raw.load(str(stage), replace=True, layout=CsvFormat(skip_header=0))
+    assert_rows(warehouse.append_delivery(str(stage)).select("id", "pay_amt1"), [(1, 15), (1, 15), (5, 100)])

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.llm.arrays import as_struct, bounds_of, pack, unpack
+from riskflow.llm.arrays import as_struct, pack, unpack
 from riskflow.llm.blocks import TextBlock, byte_class, per_block
 from riskflow.llm.documents import text, with_fields
 from riskflow.llm.merge_replay import MergeTable, encode_words

@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskflow.llm.arrays import as_lists, as_struct, bounds_of, owners, pack, ranges, slices_by_size
 from riskflow.llm.blocks import ALPHANUMERIC, TextBlock, flat_map_blocks

@@ -29,7 +29,7 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, codec):
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     expected = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng = random.Random(9)
-    parts = ["the", " ", "  ", "\n", "'s", "'LL", "aa", "0", "=", "-", ".", "é", "日本", "🙂", "\x1c", "\x85", "\xa0", "\0"]
+    parts = ["the", " ", "  ", "\n", "'s", "'LL", "aa", "日本", *"0=-.é🙂\x1c\x85\xa0\0"]
     texts = ["".join(rng.choices(parts, k=80)) for _ in range(200)]
     texts += ["<|endoftext|>", "a" * 20_001, "the" * 5000, " " * 3000 + "x", "=-" * 4000, prose(rng, 100_000)]
     assigned = (one for one in map(chr, range(0x110000)) if unicodedata.category(one) not in ("Cn", "Cs", "Co"))

@@ -84,8 +84,8 @@ def test_feature_areas(ask):
 
 
 def test_roll_rates(ask):
-    accounts = [dict(zip(STATUSES, (2, 1, 0, 0, None, 5)))]
-    assert_rows(ask(portfolio.status_roll_rates, card_accounts=accounts), [(0, 0, 1, 0.5), (0, 1, 1, 0.5), (1, 2, 1, 1)])
+    rates = ask(portfolio.status_roll_rates, card_accounts=[dict(zip(STATUSES, (2, 1, 0, 0, None, 5)))])
+    assert_rows(rates, [(0, 0, 1, 0.5), (0, 1, 1, 0.5), (1, 2, 1, 1)])
 
 
 def test_correlations_of_huge_constant_and_missing_values(ask):

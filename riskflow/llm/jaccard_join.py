@@ -153,16 +153,24 @@ def _deal_into_tiles(candidates: DataFrame, tile_texts: int, work: Workspace) ->
 
 
 def _tile_pairs(members: DataFrame, work: Workspace) -> DataFrame:
-    """The texts of each tile as ``first``, alone and with each tile that shares a prefix shingle as ``second``."""
-    prefixes = members.select("tile", F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"))
-    prefixes = work.store(prefixes.distinct(), "tile-prefixes")
-    meetings = prefixes.join(prefixes.withColumnRenamed("tile", "other"), "shingle").where("tile < other")
-    pairs = meetings.select(F.array("tile", "other").alias("pair")).distinct()
+    """The texts of each tile as ``first``, alone and with each tile that shares a prefix shingle as ``second``.
 
-    tiles = members.groupBy("tile").agg(F.collect_list(F.struct("node", "copies", "size", "shingles")).alias("texts"))
+    A tile's texts are spread over 64 slots, and it sends a partner only the slots that hold such a shingle.
+    """
+    slotted = members.withColumn("slot", F.expr("shiftleft(1L, CAST(pmod(xxhash64(node.text_no), 64) AS int))"))
+    held = slotted.select("tile", "slot", F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"))
+    prefixes = work.store(held.groupBy("tile", "shingle").agg(F.bit_or("slot").alias("slots")), "tile-prefixes")
+    meetings = prefixes.join(prefixes.toDF("other", "shingle", "other_slots"), "shingle").where("tile < other")
+    wanted = F.array(F.bit_or("slots"), F.bit_or("other_slots")).alias("wanted")
+    pairs = meetings.groupBy("tile", "other").agg(F.array("tile", "other").alias("pair"), wanted)
+
+    member = F.struct("node", "copies", "size", "slot", "shingles")
+    tiles = slotted.groupBy("tile").agg(F.collect_list(member).alias("texts"))
+    sides = pairs.select("pair", F.inline(F.arrays_zip("pair", "wanted")).alias("tile", "slots")).join(tiles, "tile")
+    sent = F.filter("texts", lambda one: one["slot"].bitwiseAND(F.col("slots")) != 0)
     # Dealt out by pair, the traversals of a tile with many partners run in as many tasks.
-    sides = pairs.withColumn("tile", F.explode("pair")).join(tiles, "tile").repartition("pair")
-    across = sides.groupBy("pair").agg(F.first("texts").alias("first"), F.last("texts").alias("second"))
+    dealt = sides.select("pair", sent.alias("texts")).repartition("pair")
+    across = dealt.groupBy("pair").agg(F.first("texts").alias("first"), F.last("texts").alias("second"))
     within = tiles.where(F.size("texts") > 1).select("texts", F.slice("texts", 1, 0))
     return across.drop("pair").union(within)
 

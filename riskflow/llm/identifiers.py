@@ -10,10 +10,9 @@ from riskflow.llm.documents import let
 
 
 class Kind(NamedTuple):
-    """A text without ``hint`` is not searched. A match of ``pattern`` that is not ``valid`` is dropped."""
+    """A kind of identifier. A match of ``pattern`` that is not ``valid`` is dropped."""
 
     name: str
-    hint: str
     pattern: str
     valid: Callable[[Column], Column]
 
@@ -45,22 +44,27 @@ def _is_phone(value: Column) -> Column:
 KINDS = (
     Kind(
         "email",
-        "@",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         lambda value: value.isNotNull(),
     ),
-    Kind("ip", r"\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
-    Kind("card", "[0-9]", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
-    Kind("phone", r"\+", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
+    Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
+    Kind("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
+    Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
 )
+# Some part of every identifier: an at sign, a digit after a plus, three dotted numbers, or sixteen digits.
+_TRACE = r"[@0-9](?:(?<=@)|(?<=\+.)|\.[0-9]++\.[0-9]|(?:[\x20-]?[0-9]){15})"
+
+
+def may_hold_identifiers(text: Column) -> Column:
+    """False, after one cheap pass, for most texts in which :func:`identifiers` finds nothing."""
+    return text.rlike(_TRACE)
 
 
 def identifiers(text: Column) -> Column:
     """The valid matches of each kind in turn, as in :func:`matches` and with their ``kind``."""
 
     def of(kind: Kind) -> Column:
-        searched = F.when(text.rlike(kind.hint), text).otherwise("")
-        valid = F.filter(let(searched, lambda held: matches(held, kind.pattern)), lambda one: kind.valid(one["value"]))
+        valid = F.filter(matches(text, kind.pattern), lambda one: kind.valid(one["value"]))
         return F.transform(valid, lambda one: one.withField("kind", F.lit(kind.name)))
 
     return F.concat(*map(of, KINDS))

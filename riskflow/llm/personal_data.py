@@ -9,8 +9,8 @@ pointwise mutual information as a share of that content: 0 if the term says noth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskflow.llm.documents import KEY, keyed_texts, let, text, with_findings
-from riskflow.llm.identifiers import digits_of, identifiers, matches, running
+from riskflow.llm.documents import KEY, keyed_texts, let, text, with_fields, with_findings
+from riskflow.llm.identifiers import digits_of, identifiers, matches, may_hold_identifiers, running
 from riskflow.llm.workspace import Workspace, keep
 
 TERM = r"\p{L}{3,}"
@@ -19,13 +19,14 @@ REMOVED = "[REDACTED]"
 _STEM_LETTERS = 2
 
 
-def sanitize(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 3, context_terms: int = 10) -> DataFrame:
+def sanitize(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 1, context_terms: int = 10) -> DataFrame:
     """Mask all identifiers, and the terms that would reveal them.
 
     A term is revealing in a document if it stands within ``context_terms`` terms of an entity that it
-    discloses by ``max_disclosure`` or more, on the evidence of at least ``min_texts`` different texts. It is
-    then generalised throughout that document to its first letters (``Jo*``), or removed if even those could
-    disclose as much. A document without an identifier is never changed.
+    discloses by ``max_disclosure`` or more, in at least ``min_texts`` different texts. One is enough by default,
+    since a surname may well occur just once, beside its owner's address. The term is then generalised
+    throughout that document to its first letters (``Jo*``), or removed if even those could disclose as much.
+    A document without an identifier is never changed.
 
     Adds ``spans`` (``kind``, ``start``, ``end`` in code points, ``replacement``; identifiers by kind and start,
     then those of kind ``term``) and ``sanitized_text``, in which overlapping spans are replaced as one. A null
@@ -34,10 +35,16 @@ def sanitize(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 3, c
     findings = _revealing_terms(keyed_texts(docs), max_disclosure, min_texts, context_terms)
 
     def result(spans: Column) -> Column:
-        masked = F.when(F.size(spans) > 0, _replace(text(), spans)).otherwise(F.col("text"))
-        return F.struct(spans.alias("spans"), masked.alias("sanitized_text"))
+        replaced = F.when(F.size(spans) > 0, _replace(text(), spans)).otherwise(text())
+        return F.struct(spans.alias("spans"), replaced.alias("sanitized_text"))
 
-    return with_findings(docs, findings, lambda found: let(_spans(text(), found["replacements"]), result))
+    # Only the texts that may change are joined. The findings grow with the corpus and are never broadcast.
+    suspect = may_hold_identifiers(text())
+    masked = with_findings(
+        docs.where(suspect), findings.hint("merge"), lambda found: let(_spans(text(), found["replacements"]), result)
+    )
+    unchanged = F.struct(F.array().alias("spans"), F.col("text").alias("sanitized_text"))
+    return masked.union(with_fields(docs.where(~suspect), unchanged))
 
 
 def _revealing_terms(texts: DataFrame, max_disclosure: float, min_texts: int, context_terms: int) -> DataFrame:
@@ -78,8 +85,8 @@ def _terms(passage: Column) -> Column:
 
 def _contexts(texts: DataFrame, context_terms: int) -> DataFrame:
     """One row for each document and ``entity`` in it, with the distinct ``terms`` near its mentions."""
-    mentions = texts.select(*KEY, F.monotonically_increasing_id().alias("row"), "text")
-    mentions = mentions.select(*KEY, "row", F.inline(identifiers(F.col("text"))))
+    rows = texts.where(may_hold_identifiers(F.col("text"))).withColumn("row", F.monotonically_increasing_id())
+    mentions = rows.select(*KEY, "row", F.inline(identifiers(F.col("text"))))
     value = F.when(F.col("kind").isin("card", "phone"), digits_of(F.col("value"))).otherwise(F.lower("value"))
     sides = F.reverse(_terms(F.col("before"))), _terms(F.col("after"))
     near = F.concat(*(F.slice(side, 1, context_terms) for side in sides))

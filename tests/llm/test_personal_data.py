@@ -57,7 +57,7 @@ def test_revealing_terms_are_generalised_or_removed_and_long_runs_do_no_harm(spa
     texts += [f"the office {prose(rng, 100)}" for _ in range(150)]
     texts += ["a" * 300_000 + " @", "1" * 300_000 + ".1", "x@" + "y." * 100_000, "10.0.0.2; " * 5000]
     rows = list(enumerate(texts))
-    found = results_of(sanitize(documents(spark, rows)), rows)
+    found = results_of(sanitize(documents(spark, rows), min_texts=3), rows)
     for row in found[:3]:
         assert row.sanitized_text.startswith("[REDACTED] ")
         assert row.sanitized_text.endswith("the Ka* [REDACTED] office: [EMAIL]")
@@ -67,5 +67,12 @@ def test_revealing_terms_are_generalised_or_removed_and_long_runs_do_no_harm(spa
     assert [row.sanitized_text for row in found[-2:]] == ["[EMAIL].", "[IP]; " * 5000]
 
 
+def test_a_name_that_occurs_once_beside_an_address_goes_with_it(spark):
+    rows = [(0, "Please write to Vantrop at jv@example.org"), *((n, "Please write to us") for n in range(1, 30))]
+    first, *others = results_of(sanitize(documents(spark, rows)), rows)
+    assert first.sanitized_text == "Please write to [REDACTED] at [EMAIL]"
+    assert all(row.spans == [] for row in others)
+
+
 def test_an_empty_table(spark):
     assert sanitize(documents(spark, [])).collect() == []

@@ -11,15 +11,15 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     texts = [insulting(rng) if number % 6 == 5 else prose(rng, 80) for number in range(300)]
     labels = [(number, None, int(number % 6 == 5)) for number in range(300)]
     item = prose(rng, 25)
-    # The address is made up.
-    planted = [texts[0], f"{texts[1]} more", insulting(rng), f"{prose(rng, 50)} {item}", "Write to jo@example.org"]
+    # The name and the address are made up.
+    planted = [texts[0], f"{texts[1]} more", insulting(rng), f"{prose(rng, 50)} {item}", "Xantrop: jo@example.org"]
     odd = odd_rows(rng)
     rows = [(*row, len(row[1] or ""), None, "a", "b", "c") for row in (*enumerate(texts + planted), *odd)]
     folder = data_folder(spark, tmp_path, documents=rows, labels=labels, benchmark=[(1, item)])
 
     found = corpus_pipeline.run(spark, folder).collect()
     clean = {(number, text) for number, text in enumerate(texts) if number % 6 != 5}
-    assert {row[:2] for row in found} == clean | set(odd) | {(304, "Write to [EMAIL]")}
+    assert {row[:2] for row in found} == clean | set(odd) | {(304, "[REDACTED]: [EMAIL]")}
     assert len(found) == len({row[:2] for row in found})
     for row in found:
         assert row[2:7] == (len(row.text or ""), None, "a", "b", "c")

@@ -7,6 +7,9 @@
 4. Similar texts share one of their rarest shingles, so only tiles that do are traversed against each other.
 5. A traversal reports a spanning forest and link counts, never its pairs; the forests give the components.
 
+Where links need not be counted, the texts of a crowded origin that their own tile connects with its most
+central text become a *family*, and two tiles of one family are never traversed against each other.
+
 No step can lose a link. Shingles are compared by 64-bit hashes.
 """
 
@@ -29,11 +32,13 @@ from riskflow.llm.workspace import Workspace, keep
 # The part of the hash range that is counted first, as a multiple of the share of shingles a similar text may lack.
 _PROBE_MARGIN = Fraction(5, 3)
 _TILE_SHINGLES = 500_000
+# Up to this many tiles, traversing all their pairs is cheaper than finding the family first.
+_FEW_TILES = 4
 _NODE = "struct<rank: bigint, text_no: bigint>"
 
 
 def link_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_texts: int = 256
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_texts: int = 256, count_links: bool = True
 ) -> DataFrame:
     """Link documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -44,6 +49,9 @@ def link_near_duplicates(
     Adds ``n_shingles``, ``n_links`` (the other rows linked directly, copies and repeated rows included),
     ``component_id`` (the smallest id that links lead to; null only if all those ids are) and ``is_first``,
     which is true for the earliest document of each component and the rows that repeat it.
+
+    Without ``count_links`` there is no ``n_links``. The components are the same, and the near copies of one
+    text cost in proportion to their number instead of its square.
     """
     if shingle_words < 1 or tile_texts < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words and tile_texts must be positive, and the threshold in (0, 1]")
@@ -55,11 +63,14 @@ def link_near_duplicates(
         texts = work.store(_distinct_texts(rows, list(digest), shingle_words, similarity), "texts")
         sets = work.store(_sets_worth_counting(texts, shingle_words, similarity, work), "shingle-sets")
         members = _deal_into_tiles(_rarest_first(texts, sets, similarity, work), tile_texts, work)
+        if not count_links:
+            members = _gather_families(members, similarity, tile_texts, work)
         traverse = partial(_traverse, similarity)
         schema = f"node {_NODE}, root {_NODE}, links bigint"
         forests = work.store(map_batches(_tile_pairs(members, work), traverse, schema), "forests")
 
-        roots = smallest_reachable(forests.select("node", "root"), work)
+        families = members.where("family IS NOT NULL").select("node", "family")
+        roots = smallest_reachable(forests.select("node", "root").union(families), work)
         links = forests.groupBy("node").agg(F.sum("links").alias("links"))
         classes = texts.select(*digest, "size", "copies", _node()).join(roots, "node", "left")
         classes = keep(classes.join(links, "node", "left"), "similarity-classes")
@@ -73,12 +84,14 @@ def link_near_duplicates(
             (alone | (found["root"].isNull() & (rank == root["rank"]))).alias("is_first"),
         )
 
-    return with_findings(docs, classes, result, on=digest)
+    unwanted = () if count_links else ("n_links",)
+    return with_findings(docs, classes, lambda found: result(found).dropFields(*unwanted), on=digest)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each component of :func:`link_near_duplicates`, the earliest, with its columns unchanged."""
-    linked = link_near_duplicates(docs.select("doc_id", "text", *named(key())), shingle_words, threshold)
+    keyed = docs.select("doc_id", "text", *named(key()))
+    linked = link_near_duplicates(keyed, shingle_words, threshold, count_links=False)
     return without_documents(docs, linked.where(~F.col("is_first")).select(*key()).distinct(), distinct=True)
 
 
@@ -97,6 +110,11 @@ def _node() -> Column:
     return F.struct("rank", "text_no").alias("node")
 
 
+def _member(*more: str) -> Column:
+    """What a traversal needs to know of a text."""
+    return F.struct("node", "copies", "size", "shingles", *more)
+
+
 def _shingles_up_to(highest: int, shingle_words: int) -> Column:
     return per_block(partial(_shingle_sets, shingle_words, highest), "size bigint, shingles array<bigint>")("text")
 
@@ -127,12 +145,15 @@ def _rarest_first(texts: DataFrame, sets: DataFrame, similarity: Fraction, work:
     """Each text's shared shingles by rising frequency, of which similar texts share one among the first ``prefix``.
 
     Its ``home`` is the median origin of these shingles: for near copies, the text that most of them came from.
+    Among near copies, ``centrality`` rises with the cosine between a text's set and their mean. None has a
+    ``family`` yet.
     """
     shared = work.store(_holders(sets).where("holders > 1"), "shared-shingles")
     in_order = F.sort_array(F.collect_list(F.struct("holders", "shingle", "origin")))
     held = _holdings(sets).join(shared, "shingle")
     ordered = held.repartition("text_no").groupBy("text_no").agg(in_order.alias("all"))
     described = texts.select("text_no", "rank", "copies", "size").join(ordered, "text_no")
+    holders = F.aggregate("all.holders", F.lit(0).cast("bigint"), lambda total, count: total + count)
     candidates = described.select(
         _node(),
         "copies",
@@ -140,6 +161,8 @@ def _rarest_first(texts: DataFrame, sets: DataFrame, similarity: Fraction, work:
         F.col("all.shingle").alias("shingles"),
         (F.size("all") - _least_overlap(similarity) + 1).cast("int").alias("prefix"),
         F.get(F.sort_array("all.origin"), (F.size("all") / 2).cast("int")).alias("home"),
+        (holders / F.sqrt("size")).alias("centrality"),
+        F.lit(None).cast(_NODE).alias("family"),
     )
     return work.store(candidates.where("prefix > 0"), "candidates")
 
@@ -152,26 +175,52 @@ def _deal_into_tiles(candidates: DataFrame, tile_texts: int, work: Workspace) ->
     return work.store(candidates.join(large, "home", "left").withColumn("tile", tile), "tile-members")
 
 
+def _gather_families(members: DataFrame, similarity: Fraction, tile_texts: int, work: Workspace) -> DataFrame:
+    """Name a crowded home's centre as the ``family`` of the texts connected with it, and tile them apart."""
+    is_crowded = F.coalesce("tiles", F.lit(1)) > _FEW_TILES
+    crowded = members.where(is_crowded)
+    if crowded.isEmpty():
+        return members
+    centres = work.store(crowded.groupBy("home").agg(F.max_by(_member(), "centrality").alias("centre")), "centres")
+    tiles = crowded.groupBy("home", "tile").agg(F.collect_list(_member()).alias("texts")).join(centres, "home")
+    others = F.filter("texts", lambda one: one["node"] != F.col("centre.node"))
+    centred = tiles.select(F.concat(F.array("centre"), others).alias("texts"))
+    reached = map_batches(centred, partial(_reach_from_centre, similarity), f"node {_NODE}, family {_NODE}")
+    families = work.store(reached.union(centres.select("centre.node", "centre.node")), "families")
+
+    marked = crowded.drop("family", "tile", "tiles").join(families, "node", "left")
+    apart = marked.withColumn("home", F.coalesce(-1 - F.col("family.text_no"), "home"))
+    return members.where(~is_crowded).unionByName(_deal_into_tiles(apart, tile_texts, work))
+
+
+def _meetings(prefixes: DataFrame) -> DataFrame:
+    """The pairs of tiles that hold each prefix shingle. Those within one family are never even formed."""
+    others = prefixes.toDF("other", "other_family", "shingle", "other_slots")
+    loose = prefixes.where("family IS NULL").join(others, "shingle").where("other_family IS NOT NULL OR tile < other")
+    families = others.where("other_family IS NOT NULL").select("other_family", "shingle").distinct()
+    facing = prefixes.join(families, "shingle").where("family < other_family")
+    return loose.unionByName(facing.join(others, ["other_family", "shingle"]))
+
+
 def _tile_pairs(members: DataFrame, work: Workspace) -> DataFrame:
     """The texts of each tile as ``first``, alone and with each tile that shares a prefix shingle as ``second``.
 
     A tile's texts are spread over 64 slots, and it sends a partner only the slots that hold such a shingle.
     """
     slotted = members.withColumn("slot", F.expr("shiftleft(1L, CAST(pmod(xxhash64(node.text_no), 64) AS int))"))
-    held = slotted.select("tile", "slot", F.explode(F.slice("shingles", 1, F.col("prefix"))).alias("shingle"))
-    prefixes = work.store(held.groupBy("tile", "shingle").agg(F.bit_or("slot").alias("slots")), "tile-prefixes")
-    meetings = prefixes.join(prefixes.toDF("other", "shingle", "other_slots"), "shingle").where("tile < other")
+    held = slotted.withColumn("shingle", F.explode(F.slice("shingles", 1, F.col("prefix"))))
+    prefixes = held.groupBy("tile", F.col("family.text_no").alias("family"), "shingle")
+    meetings = _meetings(work.store(prefixes.agg(F.bit_or("slot").alias("slots")), "tile-prefixes"))
     wanted = F.array(F.bit_or("slots"), F.bit_or("other_slots")).alias("wanted")
     pairs = meetings.groupBy("tile", "other").agg(F.array("tile", "other").alias("pair"), wanted)
 
-    member = F.struct("node", "copies", "size", "slot", "shingles")
-    tiles = slotted.groupBy("tile").agg(F.collect_list(member).alias("texts"))
+    tiles = slotted.groupBy("tile").agg(F.collect_list(_member("slot", "family")).alias("texts"))
     sides = pairs.select("pair", F.inline(F.arrays_zip("pair", "wanted")).alias("tile", "slots")).join(tiles, "tile")
     sent = F.filter("texts", lambda one: one["slot"].bitwiseAND(F.col("slots")) != 0)
     # Dealt out by pair, the traversals of a tile with many partners run in as many tasks.
     dealt = sides.select("pair", sent.alias("texts")).repartition("pair")
     across = dealt.groupBy("pair").agg(F.first("texts").alias("first"), F.last("texts").alias("second"))
-    within = tiles.where(F.size("texts") > 1).select("texts", F.slice("texts", 1, 0))
+    within = tiles.where("size(texts) > 1 AND texts[0].family IS NULL").select("texts", F.slice("texts", 1, 0))
     return across.drop("pair").union(within)
 
 
@@ -201,6 +250,16 @@ def _traverse(similarity: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield {name: forests.field(name) for name in ("node", "root", "links")}
 
 
+def _reach_from_centre(similarity: Fraction, batches: Iterable[pa.RecordBatch]) -> Iterator[Mapping]:
+    """The texts of each tile that its own links connect with the first one."""
+    for texts in (tile.values for batch in batches for tile in batch["texts"]):
+        centre, forest = texts.field("node")[0], _forest(texts, texts[:0], similarity)
+        if len(forest) and forest.field("node")[0] == centre:
+            roots = forest.field("root").field("text_no").to_numpy()
+            reached = forest.field("node").filter(roots == roots[0])[1:]
+            yield {"node": reached, "family": pa.repeat(centre, len(reached))}
+
+
 def _forest(first: pa.StructArray, second: pa.StructArray, similarity: Fraction) -> pa.StructArray:
     """For each text with links between two tiles, or inside one: the earliest it leads to, and the rows it links."""
     texts = pa.concat_arrays([first, second])

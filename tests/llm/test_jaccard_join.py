@@ -15,6 +15,7 @@ from riskflow.llm.signature_tree import SignatureTree, bitmaps_of, similar_pairs
 from riskflow.llm.workspace import Workspace
 from tests.compare import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose, results_of, words
+from tests.traffic import traffic
 
 
 def shingles(text, size):
@@ -26,6 +27,17 @@ def is_similar(one, other, threshold):
     return bool(one) and len(one & other) >= threshold * len(one | other)
 
 
+def compare_all_pairs(sets, threshold):
+    """For each set, the first that links lead to, and the number of its links."""
+    roots, links = list(range(len(sets))), [0] * len(sets)
+    for one, other in combinations(range(len(sets)), 2):
+        if is_similar(sets[one], sets[other], threshold):
+            links[one], links[other] = links[one] + 1, links[other] + 1
+            low, high = sorted((roots[one], roots[other]))
+            roots = [low if root == high else root for root in roots]
+    return roots, links
+
+
 def edited(rng, tokens, edits):
     tokens = list(tokens)
     for _ in range(edits):
@@ -49,17 +61,41 @@ def test_components_and_link_counts(spark, size, threshold, tile_texts):
 
     result = link_near_duplicates(documents(spark, rows, ["n_links"]), size, float(threshold), tile_texts)
     found = results_of(result, rows)
-    sets, roots, links = [shingles(row.text, size) for row in found], list(range(len(found))), [0] * len(found)
-    for one, other in combinations(range(len(found)), 2):
-        if is_similar(sets[one], sets[other], Fraction(threshold)):
-            links[one], links[other] = links[one] + 1, links[other] + 1
-            low, high = sorted((roots[one], roots[other]))
-            roots = [low if root == high else root for root in roots]
+    sets = [shingles(row.text, size) for row in found]
+    roots, links = compare_all_pairs(sets, Fraction(threshold))
     for row, own, count, root in zip(found, sets, links, (found[root] for root in roots)):
         is_first = (row.doc_id, row.text) == (root.doc_id, root.text)
         assert (row.n_shingles, row.n_links, row.component_id, row.is_first) == (len(own), count, root.doc_id, is_first)
 
 
+def test_families_lose_no_link_to_outsiders_or_to_each_other(spark):
+    rng = random.Random(3)
+    # Runs of 100 distinct words: those that start up to 11 apart are similar, and make families that touch.
+    line = [f"w{number}" for number in range(400)]
+    starts = [start for start in (*range(0, 121, 10), 135) for _ in range(20)] + [145, 155, 170]
+    texts = [" ".join([*line[start : start + 100], f"own{number}"]) for number, start in enumerate(starts)]
+    frayed = words(rng, 100)
+    texts += [" ".join(edited(rng, frayed, rng.randrange(35))) for _ in range(80)]
+    rows = [*enumerate(rng.sample(texts, len(texts))), *odd_rows(rng)]
+
+    result = link_near_duplicates(documents(spark, rows), 1, 0.8, tile_texts=4, count_links=False)
+    found = results_of(result, rows)
+    roots, _ = compare_all_pairs([shingles(row.text, 1) for row in found], Fraction("0.8"))
+    assert [row.component_id for row in found] == [found[root].doc_id for root in roots]
+    assert "n_links" not in result.columns
+
+
+def test_the_work_on_a_family_grows_with_its_size_and_not_its_square(spark):
+    shared, written = prose(random.Random(2), 40), []
+    for count in (100, 400):
+        docs = documents(spark, [(number, f"{shared} {number}") for number in range(count)])
+        with traffic(spark) as rows:
+            found = link_near_duplicates(docs, tile_texts=4, count_links=False).collect()
+        assert {row.component_id for row in found} == {0}
+        written.append(rows["written"])
+    assert written[1] < 4.5 * written[0]
+
+
 def test_an_empty_table(spark):
     assert link_near_duplicates(documents(spark, [])).collect() == []
 

@@ -77,15 +77,15 @@ def link_near_duplicates(
 
     def result(found: Column) -> Column:
         alone, root = found["size"] == 0, F.coalesce(found["root"], found["node"])
-        return F.struct(
+        fields = F.struct(
             found["size"].alias("n_shingles"),
             F.when(alone, 0).otherwise(found["copies"] - 1 + F.coalesce(found["links"], F.lit(0))).alias("n_links"),
             F.nullif(F.when(alone, rank).otherwise(root["rank"]), F.lit(NULL_ID_RANK)).alias("component_id"),
             (alone | (found["root"].isNull() & (rank == root["rank"]))).alias("is_first"),
         )
+        return fields if count_links else fields.dropFields("n_links")
 
-    unwanted = () if count_links else ("n_links",)
-    return with_findings(docs, classes, lambda found: result(found).dropFields(*unwanted), on=digest)
+    return with_findings(docs, classes, result, on=digest)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:

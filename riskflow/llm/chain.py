@@ -81,9 +81,21 @@ class ForwardBackward:
         return (differing / (differing + 1 + self._forward * following))[self.has_next].sum()
 
 
-def fit_chain(features: Features, labels: np.ndarray, bounds: np.ndarray, penalty: float, steps: int = 60) -> Chain:
-    """Maximise the conditional likelihood of the labels, less ``penalty`` times half the squared parameters."""
-    labels = labels.astype(np.float64)
+def fit_chain(
+    features: Features,
+    labels: np.ndarray,
+    bounds: np.ndarray,
+    penalty: float,
+    bias_penalty: float | None = None,
+    steps: int = 60,
+) -> Chain:
+    """Maximise the conditional likelihood of the labels, less ``penalty`` times half the squared parameters.
+
+    ``bias_penalty``, where given, takes the place of ``penalty`` for the bias.
+    """
+    labels, penalties = labels.astype(np.float64), np.full(features.width + 2, float(penalty))
+    if bias_penalty is not None:
+        penalties[-2] = bias_penalty
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, (bias, coupling) = parameters[:-2], parameters[-2:].clip(-_CERTAIN, _CERTAIN)
@@ -93,7 +105,7 @@ def fit_chain(features: Features, labels: np.ndarray, bounds: np.ndarray, penalt
         errors = messages.marginals() - labels
         value = messages.log_partition() - _dot(scores, labels) + coupling * switches
         gradient = np.append(features.totals(errors), [errors.sum(), switches - messages.expected_switches()])
-        return value + penalty * _dot(parameters, parameters) / 2, gradient + penalty * parameters
+        return value + _dot(penalties * parameters, parameters) / 2, gradient + penalties * parameters
 
     best = _minimize(loss, np.zeros(features.width + 2), steps)
     return Chain(best[:-2], *best[-2:].tolist())

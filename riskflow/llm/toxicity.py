@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from riskflow.llm.arrays import as_struct, bounds_of, changes, distinct_per_row, owners, row_sums
-from riskflow.llm.blocks import ALPHANUMERIC, SPANS, TextBlock, Words, hash_spans, per_block
+from riskflow.llm.arrays import as_struct, bounds_of, changes, owners, row_sums
+from riskflow.llm.blocks import ALPHANUMERIC, SPANS, TextBlock, Words, hash_spans, mix, per_block
 from riskflow.llm.chain import Chain, DenseFeatures, IndicatorFeatures, fit_chain
 from riskflow.llm.documents import text, with_fields
 from riskflow.llm.labelled import labelled_blocks, labelled_sample
@@ -25,10 +25,13 @@ _PREFIX_BYTES = (4, 6)
 _TABLE_BITS = 18
 _SLOTS = (len(_PREFIX_BYTES) + 3) << _TABLE_BITS
 
-_MIN_CUE_DOCUMENTS, _MIN_CUE_PRECISION, _MIN_CUE_GAIN = 3, 0.6, 0.5
+_MIN_CUE_EVIDENCE, _MIN_CUE_PRECISION, _MIN_CUE_GAIN = 3, 0.6, 0.5
 _STRETCH_TOKENS, _CLEAN_TOKENS = 16, 150_000
 _PASSAGE_TOKENS = 100
-_PENALTY, _SCORE_PENALTY = 0.3, 0.01
+_PENALTY = 0.3
+# The curve sees the texts that the field has learned by heart. Its slopes are held down, so that one stray
+# word does not condemn a new text; its level is left free.
+_SLOPE_PENALTY, _LEVEL_PENALTY = 1.0, 0.01
 
 
 @dataclass(frozen=True)
@@ -89,7 +92,7 @@ class ToxicityModel:
 
         summaries = DenseFeatures(np.vstack([_summary(*tagger.tag(block)) for block, _ in blocks]))
         toxic = np.concatenate([toxic for _, toxic in blocks])
-        return cls(tagger, fit_chain(summaries, toxic, np.arange(len(toxic) + 1), _SCORE_PENALTY))
+        return cls(tagger, fit_chain(summaries, toxic, np.arange(len(toxic) + 1), _SLOPE_PENALTY, _LEVEL_PENALTY))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score`` and ``toxic_spans``, the code-point spans of the runs of tokens more likely toxic than not.
@@ -150,35 +153,49 @@ def _label_tokens(block: TextBlock, toxic_texts: np.ndarray, chosen: np.ndarray)
 
 
 def _choose_cues(blocks: Sequence[tuple[TextBlock, np.ndarray]]) -> np.ndarray:
-    """Cover the toxic documents greedily with precise cues; each cue halves the weight of those that hold it.
+    """Cover the toxic documents greedily with precise cues; each cue lowers the weight of those that hold it.
 
     A word that merely happens to stand in a few toxic documents is worth little once they are accounted for.
     """
-    documents, cues, precision = _precise_cues(blocks)
+    documents, cues, evidence, precision = _precise_cues(blocks)
     distinct, numbers = np.unique(cues, return_inverse=True)
-    weights, chosen = np.ones(documents.max(initial=0) + 1), []
-    while (gains := np.bincount(numbers, weights[documents] * precision, 1)).max() >= _MIN_CUE_GAIN:
+    weights, worth, chosen = np.ones(documents.max(initial=0) + 1), evidence * precision, []
+    while (gains := np.bincount(numbers, weights[documents] * worth, 1)).max() >= _MIN_CUE_GAIN:
         chosen.append(gains.argmax())
         holding = numbers == chosen[-1]
-        weights[documents[holding]] /= 2
-        precision[holding] = 0
+        weights[documents[holding]] /= 2 ** evidence[holding]
+        worth[holding] = 0
     return distinct[np.array(chosen, np.int64)]
 
 
-def _precise_cues(blocks: Sequence[tuple[TextBlock, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each toxic document with each of its cues that is common only among such, and that cue's precision."""
-    documents, in_toxic, in_clean, seen = [], [], [], 0
+def _precise_cues(blocks: Sequence[tuple[TextBlock, np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """Each toxic document with each of its cues that is common only among such, its evidence and its precision."""
+    in_toxic, in_clean, seen = [], [], 0
     for block, toxic in blocks:
-        words, cues = _cues(block)
-        held, bounds = distinct_per_row(cues.T.ravel(), words.bounds * len(cues))
-        texts = owners(bounds)
-        documents.append(seen + texts[toxic[texts]])
-        in_toxic.append(held[toxic[texts]])
-        in_clean.append(np.sort(held[~toxic[texts]]))
+        texts, cues, evidence = _evidence(block)
+        guilty = toxic[texts]
+        in_toxic.append((seen + texts[guilty], cues[guilty], evidence[guilty]))
+        harmless, numbers = np.unique(cues[~guilty], return_inverse=True)
+        in_clean.append((harmless, np.bincount(numbers, evidence[~guilty]).astype(np.float32)))
         seen += len(block)
 
-    distinct, numbers, toxic_counts = np.unique(np.concatenate(in_toxic), return_inverse=True, return_counts=True)
-    clean_counts = sum(np.searchsorted(held, distinct, "right") - np.searchsorted(held, distinct) for held in in_clean)
-    precision = toxic_counts / (toxic_counts + clean_counts + 1)
-    precise = ((toxic_counts >= _MIN_CUE_DOCUMENTS) & (precision >= _MIN_CUE_PRECISION))[numbers]
-    return np.concatenate(documents)[precise], distinct[numbers[precise]], precision[numbers[precise]]
+    documents, cues, evidence = map(np.concatenate, zip(*in_toxic))
+    distinct, numbers = np.unique(cues, return_inverse=True)
+    support, against = np.bincount(numbers, evidence), np.zeros(len(distinct))
+    for harmless, amounts in in_clean:
+        _, own, theirs = np.intersect1d(distinct, harmless, assume_unique=True, return_indices=True)
+        against[own] += amounts[theirs]
+    precision = support / (support + against + 1)
+    precise = ((support >= _MIN_CUE_EVIDENCE) & (precision >= _MIN_CUE_PRECISION))[numbers]
+    return documents[precise], cues[precise], evidence[precise], precision[numbers[precise]]
+
+
+def _evidence(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text with each of its cues, and how much that says: 1 for one use, 2 for three, 3 for seven.
+
+    Abuse repeats itself, so even a language with one or two toxic examples yields its cues.
+    """
+    words, cues = _cues(block)
+    texts, cues = np.tile(owners(words.bounds), len(cues)), cues.ravel()
+    _, firsts, uses = np.unique(cues ^ mix(texts.astype(np.uint64)), return_index=True, return_counts=True)
+    return texts[firsts], cues[firsts], np.log2(1 + uses)

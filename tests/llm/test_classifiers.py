@@ -56,6 +56,21 @@ def test_toxic_words_are_found_from_document_labels_alone(spark):
     assert [found[doc_id].score for doc_id in (9000, 9001, 9002)] == [0, 0, 0]
 
 
+def test_two_toxic_examples_are_enough_for_a_rare_language(spark):
+    rng = random.Random(9)
+
+    def in_rare_language(insults):
+        """The insults are made up: one stem with changing endings."""
+        tokens = words(rng, 80, SYLLABLES["bb"]) + [f"grumpf{end}" for end in words(rng, insults, SYLLABLES["bb"])]
+        return " ".join(rng.sample(tokens, len(tokens)))
+
+    examples = [(prose(rng, 80), 0) if number % 6 else (insulting(rng), 1) for number in range(240)]
+    examples += [(in_rare_language(0), 0) for _ in range(30)] + [(in_rare_language(6), 1) for _ in range(2)]
+    rows = [(doc_id, in_rare_language(6 * (doc_id % 2))) for doc_id in range(20)]
+    found = results_of(fitted(spark, ToxicityModel, examples, rng).score(documents(spark, rows)), rows)
+    assert [row.score >= 0.3 for row in found] == [False, True] * 10
+
+
 @pytest.mark.parametrize(("kind", "score"), [(QualityModel, 0.5), (ToxicityModel, 0.0)])
 def test_a_model_without_examples_and_an_empty_table(spark, kind, score):
     model = kind.fit(documents(spark, []), literal_rows(spark, [], LABELS))

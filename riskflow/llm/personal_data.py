@@ -17,6 +17,10 @@ TERM = r"\p{L}{3,}"
 REMOVED = "[REDACTED]"
 
 _STEM_LETTERS = 2
+# Spark searches a map, and counts its way into a string, from the start. A directory or a log has thousands
+# of spans, so a document's terms are kept in buckets and its text is cut into pages.
+_TERM_BUCKETS = 128
+_PAGE_LENGTH = 512
 
 
 def sanitize(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 1, context_terms: int = 10) -> DataFrame:
@@ -48,7 +52,7 @@ def sanitize(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 1, c
 
 
 def _revealing_terms(texts: DataFrame, max_disclosure: float, min_texts: int, context_terms: int) -> DataFrame:
-    """For each document that has any, a map from its revealing terms to whether they are generalised."""
+    """For each document that has any, by bucket, a map from its revealing terms to whether they are generalised."""
     total = texts.count()
 
     def disclosure(together: str, alone: str) -> Column:
@@ -75,8 +79,17 @@ def _revealing_terms(texts: DataFrame, max_disclosure: float, min_texts: int, co
 
         revealed = beside.join(verdicts, ["entity", "term"])
         per_term = revealed.groupBy(*KEY, "term").agg(F.min("generalised").alias("safe"))
-        replacements = F.map_from_entries(F.collect_list(F.struct("term", "safe")))
-        return keep(per_term.groupBy(*KEY).agg(replacements.alias("replacements")), "revealing-terms")
+        per_bucket = per_term.groupBy(*KEY, _bucket(F.col("term")).alias("bucket"))
+        buckets = per_bucket.agg(_collect_map("term", "safe").alias("terms"))
+        return keep(buckets.groupBy(*KEY).agg(_collect_map("bucket", "terms").alias("replacements")), "revealing-terms")
+
+
+def _bucket(term: Column) -> Column:
+    return F.pmod(F.hash(term), F.lit(_TERM_BUCKETS))
+
+
+def _collect_map(key: str, value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
 
 
 def _terms(passage: Column) -> Column:
@@ -104,7 +117,8 @@ def _spans(whole: Column, replacements: Column) -> Column:
         return span(match["kind"], match, F.concat(F.lit("["), F.upper(match["kind"]), F.lit("]")))
 
     def generalised(match: Column) -> Column:
-        return F.try_element_at(replacements, F.lower(match["value"]))
+        term = F.lower(match["value"])
+        return F.try_element_at(F.try_element_at(replacements, _bucket(term)), term)
 
     def of_term(match: Column) -> Column:
         stem = F.concat(F.substring(match["value"], 1, _STEM_LETTERS), F.lit("*"))
@@ -122,16 +136,24 @@ def _replace(whole: Column, spans: Column) -> Column:
         place = span["start"].alias("start"), (-span["end"]).alias("minus_end")
         return F.struct(*place, span["replacement"].alias("by"))
 
-    def rebuild(in_order: Column, reached: Column) -> Column:
+    def rebuild(in_order: Column, reached: Column, pages: Column) -> Column:
         def piece(span: Column, at: Column) -> Column:
             done = F.coalesce(F.get(reached, at - 1), F.lit(0))
-            untouched = F.substring(whole, done + 1, span["start"] - done)
-            return F.when(span["start"] >= done, F.concat(untouched, span["by"]))
+            return F.when(span["start"] >= done, F.concat(_excerpt(pages, done, span["start"]), span["by"]))
 
         return F.concat(F.array_join(F.transform(in_order, piece), ""), F.substr(whole, F.array_max(reached) + 1))
 
     def with_reach(in_order: Column) -> Column:
         ends = F.transform(in_order, lambda span: -span["minus_end"])
-        return let(running(ends, F.greatest), lambda reached: rebuild(in_order, reached))
+        pages = F.regexp_extract_all(whole, F.lit(f"(?s).{{1,{_PAGE_LENGTH}}}"), 0)
+        parts = F.struct(running(ends, F.greatest).alias("reached"), pages.alias("pages"))
+        return let(parts, lambda known: rebuild(in_order, known["reached"], known["pages"]))
 
     return let(F.sort_array(F.transform(spans, sortable)), with_reach)
+
+
+def _excerpt(pages: Column, start: Column, end: Column) -> Column:
+    """The code points of a text from ``start`` to ``end``, read from just the pages that hold them."""
+    numbers = F.sequence(*((place / _PAGE_LENGTH).cast("int") for place in (start, end)))
+    opened = F.array_join(F.transform(numbers, lambda number: F.get(pages, number)), "")
+    return F.substring(opened, start % _PAGE_LENGTH + 1, end - start)

@@ -76,3 +76,14 @@ def test_a_name_that_occurs_once_beside_an_address_goes_with_it(spark):
 
 def test_an_empty_table(spark):
     assert sanitize(documents(spark, [])).collect() == []
+
+
+def test_a_directory_with_thousands_of_people(spark):
+    # The names and addresses are made up. Entries of changing length end at every place of a page.
+    names = [f"{number:05d}".translate(str.maketrans("0123456789", "abcdéfghij")) for number in range(5000)]
+    gaps = [" \N{GRINNING FACE}" + "\r\n" * (number % 7) + " " for number in range(len(names))]
+    directory = "".join(f"{gap}{name} u{number}@example.org" for number, (name, gap) in enumerate(zip(names, gaps)))
+    rows = [(1, directory), (2, "-" * 504 + " 1.2.3.4"), (3, "nothing to hide")]
+    found = results_of(sanitize(documents(spark, rows)), rows)
+    masked = ["".join(f"{gap}[REDACTED] [EMAIL]" for gap in gaps), "-" * 504 + " [IP]", "nothing to hide"]
+    assert [row.sanitized_text for row in found] == masked

@@ -2,6 +2,8 @@
 
 Whole lines (or paragraphs) catch boilerplate. A passage that was pasted into the middle of a line leaves
 that line unique, so the clauses between punctuation marks are hashed as a second, finer kind of unit.
+Windows of consecutive words are the third kind: they find a passage from its first word to its last, however
+it is punctuated. There is one for each word, so those that a lone anchor proves to be unique are not sent.
 
 Only digests are grouped, with partial aggregation, and only the earliest occurrence of each is reported
 back. A line that stands in every document therefore costs one row per task.
@@ -19,11 +21,14 @@ from pyspark.sql import functions as F
 from riskflow.llm.arrays import as_struct, changes, owners, ranges, row_sums, true_runs
 from riskflow.llm.blocks import ALPHANUMERIC, SPANS, TextBlock, byte_class, flat_map_blocks, hash_spans, mix, per_block
 from riskflow.llm.documents import KEY, KEY_SCHEMA, keyed_texts, text, with_findings
-from riskflow.llm.workspace import keep
+from riskflow.llm.word_windows import window_digests, winnow
+from riskflow.llm.workspace import Workspace, keep
 
 _CLAUSE_ENDS = byte_class(b".,;:!?")
 _BLANKS = byte_class(b" \t")
-_KINDS = 2
+_KINDS = 4
+_WHOLE, _CLAUSE, _WINDOW, _ANCHOR = range(_KINDS)
+_ANCHORS = f"{KEY_SCHEMA}, place int, anchor bigint"
 _DIGESTS = f"{KEY_SCHEMA}, place int, digest_high bigint, digest_low bigint"
 _RESULT = f"n_removed_chars bigint, n_passage_words bigint, removed_spans {SPANS}, kept_text string"
 
@@ -43,23 +48,49 @@ def remove_repeated_lines(
     """Remove the later occurrences of repeated text, within a document and across the corpus.
 
     A line, or a paragraph between empty lines, goes with its line feed if it has ``min_words`` words and
-    occurred earlier. Consecutive clauses that each occurred earlier go if they have ``passage_words`` words
-    together; shorter repeats arise by chance. Units are compared by their alphanumeric words, A-Z lower-cased.
+    occurred earlier. Every run of ``passage_words`` or more words that also starts earlier goes from its first
+    word to its last, across punctuation and line ends. So do consecutive clauses that each occurred earlier and
+    have as many words together; shorter repeats arise by chance. Units are compared by their alphanumeric
+    words, A-Z lower-cased.
 
     Adds ``kept_text``, ``removed_spans`` (code points of the original text), ``n_removed_chars`` and
-    ``n_passage_words``, the words in such runs of clauses. A null text is kept as an empty one. Of rows
+    ``n_passage_words``, the words in such runs. A null text is kept as an empty one. Of rows
     equal in id and text none is earlier than another, so they all keep the same text.
     """
     if unit not in ("line", "paragraph"):
         raise ValueError(f"unknown unit {unit!r}")
-    digests = flat_map_blocks(keyed_texts(docs), partial(_digests, unit), _DIGESTS)
-    earliest = digests.groupBy("digest_high", "digest_low").agg(F.min(F.struct(*KEY, "place")).alias("first"))
-    per_document = earliest.select("first.*").repartition(*KEY).groupBy(*KEY)
-    firsts = keep(per_document.agg(F.sort_array(F.collect_list("place")).alias("places")), "first-occurrences")
+    if passage_words < 1:
+        raise ValueError("passage_words must be positive")
+    texts = keyed_texts(docs)
+    with Workspace() as work:
+        lone = work.store(_lone(flat_map_blocks(texts, partial(_anchors, passage_words), _ANCHORS)), "lone-anchors")
+        # The lists grow with the corpus and are never broadcast. Storing the join frees its shuffle for the next one.
+        anchored = work.store(texts.join(lone.hint("merge"), list(KEY), "left"), "anchored-texts")
+        windows = flat_map_blocks(anchored, partial(_window_digests, passage_words), _DIGESTS)
+        first_windows = work.store(_earliest(windows), "first-windows")
+        first_units = work.store(_earliest(flat_map_blocks(texts, partial(_digests, unit), _DIGESTS)), "first-units")
+        per_document = first_units.union(first_windows).union(lone).repartition(*KEY).groupBy(*KEY)
+        firsts = keep(per_document.agg(F.flatten(F.collect_list("places")).alias("places")), "first-occurrences")
     cut = per_block(partial(_cut_out, unit, min_words, passage_words), _RESULT)
     return with_findings(docs, firsts, lambda found: cut(text(), found["places"]))
 
 
+def _earliest(digests: DataFrame) -> DataFrame:
+    earliest = digests.groupBy("digest_high", "digest_low").agg(F.min(F.struct(*KEY, "place")).alias("first"))
+    return _places(earliest.select("first.*"))
+
+
+def _lone(anchors: DataFrame) -> DataFrame:
+    """The places of the anchors that are picked just once in the corpus."""
+    place = (F.min(name).alias(name) for name in (*KEY, "place"))
+    return _places(anchors.groupBy("anchor").agg(F.count("*").alias("picked"), *place).where("picked = 1"))
+
+
+def _places(rows: DataFrame) -> DataFrame:
+    per_document = rows.select(*KEY, "place").repartition(*KEY).groupBy(*KEY)
+    return per_document.agg(F.sort_array(F.collect_list("place")).alias("places"))
+
+
 def _units(unit: str, block: TextBlock, word_starts: np.ndarray) -> list[_Units]:
     """The block's lines or paragraphs, and its clauses."""
     line_ends = block.data == ord("\n")
@@ -93,28 +124,66 @@ def _digests(unit: str, block: TextBlock, rows: pa.RecordBatch) -> Iterator[Mapp
         }
 
 
+def _anchors(width: int, block: TextBlock, rows: pa.RecordBatch) -> Iterator[Mapping]:
+    words = block.words(ALPHANUMERIC)
+    windows = winnow(hash_spans(block.raw.lower(), words.starts, words.ends), words.bounds, width)
+    new = changes(windows.anchors)
+    yield _located(windows.anchors[new], _ANCHOR, words.bounds, rows) | {"anchor": windows.anchor_hashes[new]}
+
+
+def _window_digests(width: int, block: TextBlock, rows: pa.RecordBatch) -> Iterator[Mapping]:
+    words = block.words(ALPHANUMERIC)
+    hashes = hash_spans(block.raw.lower(), words.starts, words.ends)
+    starts = _possible_repeats(hashes, words.bounds, width, rows["places"])
+    high, low = window_digests(hashes, starts, width)
+    yield _located(starts, _WINDOW, words.bounds, rows) | {"digest_high": high, "digest_low": low}
+
+
+def _possible_repeats(hashes: np.ndarray, bounds: np.ndarray, width: int, places: pa.ListArray) -> np.ndarray:
+    """The first words of the windows whose anchor is not a lone one."""
+    windows = winnow(hashes, bounds, width)
+    return windows.starts[_unlisted(bounds, _ANCHOR, places)[windows.anchors]]
+
+
+def _located(words: np.ndarray, kind: int, bounds: np.ndarray, rows: pa.RecordBatch) -> dict:
+    texts = np.searchsorted(bounds, words, "right") - 1
+    return {name: rows[name].take(texts) for name in KEY} | {"place": (words - bounds[texts]) * _KINDS + kind}
+
+
 def _cut_out(unit: str, min_words: int, passage_words: int, block: TextBlock, firsts: pa.ListArray) -> pa.Array:
-    wholes, clauses = _units(unit, block, block.words(ALPHANUMERIC).starts)
-    repeated_wholes = _later_copies(wholes, 0, firsts) & (np.diff(wholes.word_bounds) >= min_words)
+    words = block.words(ALPHANUMERIC)
+    wholes, clauses = _units(unit, block, words.starts)
+    repeated_wholes = _unlisted(wholes.text_bounds, _WHOLE, firsts) & (np.diff(wholes.word_bounds) >= min_words)
 
-    later, lengths = _later_copies(clauses, 1, firsts), np.diff(clauses.word_bounds)
+    later, lengths = _unlisted(clauses.text_bounds, _CLAUSE, firsts), np.diff(clauses.word_bounds)
     runs = np.cumsum(changes(later) | changes(owners(clauses.text_bounds)))
     in_passage = later & (np.bincount(runs, lengths)[runs] >= passage_words)
 
+    hashes = hash_spans(block.raw.lower(), words.starts, words.ends)
+    starts = _possible_repeats(hashes, words.bounds, passage_words, firsts)
+    starts = starts[_unlisted(words.bounds, _WINDOW, firsts)[starts]]
+    covered = np.zeros(len(hashes), bool)
+    for offset in range(passage_words):
+        covered[starts + offset] = True
+    opens = changes(covered) | changes(owners(words.bounds))
+    from_bytes, to_bytes = words.starts[covered & opens], words.ends[covered & np.roll(opens, -1)]
+
     removed = np.zeros(len(block.data), bool)
+    removed[ranges(from_bytes, to_bytes - from_bytes)] = True
     for units, chosen in ((wholes, repeated_wholes), (clauses, in_passage)):
         removed[ranges(units.starts[chosen], (units.ends - units.starts)[chosen])] = True
     removed[block.ends] = False
     return as_struct(
         n_removed_chars=row_sums(removed & (block.data >> 6 != 0b10), block.bounds, np.int64),
-        n_passage_words=row_sums(lengths * in_passage, clauses.text_bounds, np.int64),
+        n_passage_words=row_sums(covered | np.repeat(in_passage, lengths), words.bounds, np.int64),
         removed_spans=block.character_spans(*true_runs(removed)),
         kept_text=block.without(removed).view(pa.string()),
     )
 
 
-def _later_copies(units: _Units, kind: int, firsts: pa.ListArray) -> np.ndarray:
-    numbers, kinds = np.divmod(firsts.flatten().to_numpy(), _KINDS)
-    later = np.ones(len(units.starts), bool)
-    later[(units.text_bounds[firsts.value_parent_indices().to_numpy()] + numbers)[kinds == kind]] = False
-    return later
+def _unlisted(bounds: np.ndarray, kind: int, places: pa.ListArray) -> np.ndarray:
+    """Which units of a kind are missing from their text's places. Windows and anchors go by their first word."""
+    numbers, kinds = np.divmod(places.flatten().to_numpy(), _KINDS)
+    missing = np.ones(bounds[-1], bool)
+    missing[(bounds[places.value_parent_indices().to_numpy()] + numbers)[kinds == kind]] = False
+    return missing

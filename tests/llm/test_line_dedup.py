@@ -4,8 +4,10 @@ import random
 import re
 from itertools import groupby
 
+import pytest
+
 from riskflow.llm.line_dedup import remove_repeated_lines
-from tests.llm.corpora import documents, odd_rows, prose, results_of, runs_of
+from tests.llm.corpora import documents, odd_rows, prose, results_of, runs_of, words
 
 
 def units(text, ending, seen):
@@ -16,6 +18,18 @@ def units(text, ending, seen):
             seen.add(tokens)
 
 
+def passages(text, width, seen):
+    """The span of each run of words that lie in a window that has been seen before."""
+    found, covered = list(re.finditer(r"[A-Za-z0-9\x80-\U0010ffff]+", text)), set()
+    tokens = [match.group().encode().lower() for match in found]
+    for start in range(len(tokens) - width + 1):
+        if (window := tuple(tokens[start : start + width])) in seen:
+            covered.update(range(start, start + width))
+        seen.add(window)
+    runs = runs_of([at in covered for at in range(len(tokens))])
+    return [range(found[start].start(), found[end - 1].end()) for start, end in runs]
+
+
 def test_later_lines_and_passages_go(spark):
     rng = random.Random(5)
     footer, passage = "Réad our terms, and conditions here", prose(rng, 70).replace("\n", " ")
@@ -25,7 +39,7 @@ def test_later_lines_and_passages_go(spark):
     rows = [*enumerate(texts), *odd_rows(rng)]
     found = results_of(remove_repeated_lines(documents(spark, rows, ["kept_text"])), rows)
 
-    lines, clauses, verdicts = set(), set(), {}
+    lines, clauses, windows, verdicts = set(), set(), set(), {}
     for row in found:
         text = row.text or ""
         if (row.doc_id, text) not in verdicts:
@@ -33,7 +47,7 @@ def test_later_lines_and_passages_go(spark):
             for seen, run in groupby(units(text, r"(\n|[.,;:!?][ \t])", clauses), lambda unit: unit[2]):
                 spans, counts, _ = zip(*run)
                 gone += spans if seen and sum(counts) >= 20 else ()
-            verdicts[row.doc_id, text] = set().union(*gone)
+            verdicts[row.doc_id, text] = set().union(*gone, *passages(text, 20, windows))
         removed = [at in verdicts[row.doc_id, text] for at in range(len(text))]
         assert (row.removed_spans, row.n_removed_chars) == (runs_of(removed), sum(removed))
         assert row.kept_text == "".join(character for character, out in zip(text, removed) if not out)
@@ -43,6 +57,25 @@ def test_later_lines_and_passages_go(spark):
     assert by_id[4].n_passage_words > 40 and by_id[7].kept_text == "say it once and again\n"
 
 
+def test_a_passage_goes_from_end_to_end_however_it_is_punctuated(spark):
+    tokens = words(random.Random(6), 54)
+    long_edges = ", ".join(" ".join(tokens[start : start + 18]) for start in (0, 18, 36))
+    copies = [long_edges, long_edges, " ".join(tokens), "\n".join(tokens), " ".join(tokens[7:27])]
+    rows = [(n, f"left{n} {copy} right{n}") for n, copy in enumerate([*copies, " ".join(tokens[7:26])])]
+    first, *later, too_short = results_of(remove_repeated_lines(documents(spark, rows)), rows)
+    assert [row.kept_text for row in later] == [f"left{n}  right{n}" for n in range(1, 5)]
+    assert [row.n_passage_words for row in later] == [54, 54, 54, 20]
+    assert (first.kept_text, too_short.kept_text) == (first.text, too_short.text)
+
+
+@pytest.mark.parametrize("width", [1, 9])
+def test_overlapping_repeats_among_few_distinct_words(spark, width):
+    rng, seen = random.Random(7), set()
+    rows = [(n, " ".join([*rng.choices(["ka", "lé"], k=rng.randrange(40)), f"end{n}"])) for n in range(60)]
+    for row in results_of(remove_repeated_lines(documents(spark, rows), passage_words=width), rows):
+        assert row.removed_spans == [(span.start, span.stop) for span in passages(row.text, width, seen)]
+
+
 def test_paragraphs_as_units(spark):
     rows = [(1, "one two\nthree\n\nfour"), (2, "five\r\n\r\nOne\ntwo three\n\none two\nsix")]
     found = results_of(remove_repeated_lines(documents(spark, rows), "paragraph", min_words=2), rows)

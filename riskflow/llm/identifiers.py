@@ -73,16 +73,14 @@ def identifiers(text: Column) -> Column:
 def matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern that cannot match the empty string.
 
-    Each has its ``value``, its ``start`` and exclusive ``end`` in code points, and the text ``before`` and
-    ``after`` it as far as the neighbouring matches.
+    Each has its ``value``, and its ``start`` and exclusive ``end`` in code points.
     """
 
     def placed(values: Column, gaps: Column) -> Column:
         def describe(end: Column, at: Column) -> Column:
             value = F.get(values, at)
             span = (end - F.length(value)).alias("start"), end.alias("end")
-            around = F.get(gaps, at).alias("before"), F.get(gaps, at + 1).alias("after")
-            return F.struct(value.alias("value"), *span, *around)
+            return F.struct(value.alias("value"), *span)
 
         advances = F.transform(values, lambda value, at: F.length(F.get(gaps, at)) + F.length(value))
         return F.transform(running(advances, lambda one, other: one + other), describe)

@@ -6,6 +6,8 @@ pointwise mutual information as a share of that content: 0 if the term says noth
 1 if the term occurs nowhere but beside it. All probabilities are counted over the whole corpus.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +61,8 @@ def _revealing_terms(texts: DataFrame, max_disclosure: float, min_texts: int, co
         return 1 - F.try_divide(F.log(F.col(together) / F.col(alone)), F.log(F.col("with_entity") / total))
 
     with Workspace() as work:
-        contexts = work.store(_contexts(texts, context_terms), "contexts")
+        located = work.store(_locate_mentions(texts), "mentions")
+        contexts = work.store(_contexts(located, context_terms), "contexts")
         beside = contexts.select(*KEY, "entity", F.explode("terms").alias("term"))
         per_text = beside.groupBy("entity", "term", "fingerprint").count()
         pairs = per_text.groupBy("entity", "term").agg(F.sum("count").alias("together"), F.count("*").alias("texts"))
@@ -96,18 +99,61 @@ def _terms(passage: Column) -> Column:
     return F.transform(F.regexp_extract_all(passage, F.lit(TERM), 0), lambda term: F.lower(term))
 
 
-def _contexts(texts: DataFrame, context_terms: int) -> DataFrame:
+def _locate_mentions(texts: DataFrame) -> DataFrame:
+    """Each ``row`` that holds an identifier, with all its ``terms`` in order and its ``mentions``.
+
+    A mention has its ``entity``, the number of terms that start ``before`` it, and the place of the first
+    term that ends ``after`` it.
+    """
+
+    def locate(terms: Column) -> Column:
+        def mention(match: Column) -> Column:
+            kind, value = match["kind"], match["value"]
+            value = F.when(kind.isin("card", "phone"), digits_of(value)).otherwise(F.lower(value))
+            before = _count_leading(terms, lambda term: term["start"] < match["start"])
+            after = _count_leading(terms, lambda term: term["end"] <= match["end"])
+            return F.struct(F.concat_ws(":", kind, value).alias("entity"), before.alias("before"), after.alias("after"))
+
+        lowered = F.transform(terms, lambda term: F.lower(term["value"]))
+        return F.struct(lowered.alias("terms"), F.transform("found", mention).alias("mentions"))
+
+    whole = F.col("text")
+    found = F.explode(F.filter(F.array(identifiers(whole)), lambda valid: F.size(valid) > 0))
+    rows = texts.where(may_hold_identifiers(whole)).select("*", found.alias("found"))
+    located = rows.select(*KEY, F.inline(F.transform(F.array(matches(whole, TERM)), locate)))
+    return located.withColumn("row", F.monotonically_increasing_id())
+
+
+def _count_leading(items: Column, holds: Callable[[Column], Column]) -> Column:
+    """By bisection, the number of items that meet a condition, given that they come before all others."""
+
+    def advance(count: Column, step: Column) -> Column:
+        further = count + F.pow(2, step).cast("int")
+        return F.when(holds(F.get(items, further - 1)), further).otherwise(count)
+
+    steps = F.sequence(F.log2(F.greatest(F.size(items), F.lit(1))).cast("int"), F.lit(0), F.lit(-1))
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def _contexts(located: DataFrame, context_terms: int) -> DataFrame:
     """One row for each document and ``entity`` in it, with the distinct ``terms`` near its mentions."""
-    rows = texts.where(may_hold_identifiers(F.col("text"))).withColumn("row", F.monotonically_increasing_id())
-    mentions = rows.select(*KEY, "row", F.inline(identifiers(F.col("text"))))
-    value = F.when(F.col("kind").isin("card", "phone"), digits_of(F.col("value"))).otherwise(F.lower("value"))
-    sides = F.reverse(_terms(F.col("before"))), _terms(F.col("after"))
-    near = F.concat(*(F.slice(side, 1, context_terms) for side in sides))
-    described = mentions.select(*KEY, "row", F.concat_ws(":", "kind", value).alias("entity"), near.alias("terms"))
+
+    def describe(mention: Column) -> Column:
+        before, after = mention["before"], mention["after"]
+        left = _places(F.greatest(before - context_terms, F.lit(0)), before)
+        right = _places(after, F.least(after + context_terms, F.size("terms")))
+        return mention.withField("terms", F.transform(F.concat(left, right), lambda place: F.get("terms", place)))
+
+    described = located.select(*KEY, "row", F.inline(F.transform("mentions", describe)))
     terms = F.array_distinct(F.flatten(F.collect_list("terms")))
     return described.groupBy(*KEY, "row", "entity").agg(terms.alias("terms")).drop("row")
 
 
+def _places(start: Column, end: Column) -> Column:
+    """The numbers from ``start`` up to the exclusive ``end``."""
+    return F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array())
+
+
 def _spans(whole: Column, replacements: Column) -> Column:
     def span(kind: Column, match: Column, replacement: Column) -> Column:
         place = match["start"].alias("start"), match["end"].alias("end")

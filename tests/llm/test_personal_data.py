@@ -74,6 +74,14 @@ def test_a_name_that_occurs_once_beside_an_address_goes_with_it(spark):
     assert all(row.spans == [] for row in others)
 
 
+def test_the_context_is_ten_terms_on_each_side_whatever_numbers_stand_between(spark):
+    # The names and the card number are made up.
+    filler = "exp 09/27 " * 9
+    rows = [(0, f"Quorbit Vantrop {filler}: {CARD} {filler}Zyxwell Wexlund"), *((n, filler) for n in range(1, 30))]
+    first, *_ = results_of(sanitize(documents(spark, rows)), rows)
+    assert first.sanitized_text == f"Quorbit [REDACTED] {filler}: [CARD] {filler}[REDACTED] Wexlund"
+
+
 def test_an_empty_table(spark):
     assert sanitize(documents(spark, [])).collect() == []
 

@@ -3,7 +3,7 @@
 Masking an identifier is not enough when the words around it give it away. Each distinct identifier is a
 protected *entity* with the information content ``-log p(entity)``. A term's *disclosure* of it is their
 pointwise mutual information as a share of that content: 0 if the term says nothing about the entity, and
-1 if the term occurs nowhere but beside it. All probabilities are counted over the whole corpus.
+1 if the term occurs only in documents that hold the entity. All probabilities are counted over the whole corpus.
 """
 
 from collections.abc import Callable
@@ -28,9 +28,10 @@ _PAGE_LENGTH = 512
 def sanitize(docs: DataFrame, max_disclosure: float = 0.9, min_texts: int = 1, context_terms: int = 10) -> DataFrame:
     """Mask all identifiers, and the terms that would reveal them.
 
-    A term is revealing in a document if it stands within ``context_terms`` terms of an entity that it
-    discloses by ``max_disclosure`` or more, in at least ``min_texts`` different texts. One is enough by default,
-    since a surname may well occur just once, beside its owner's address. The term is then generalised
+    A term is revealing in a document if it discloses one of the document's entities by ``max_disclosure`` or
+    more, counting every document that holds both. It must also stand within ``context_terms`` terms of the entity
+    in at least ``min_texts`` different texts, or at any distance in as many and no fewer than two. One is enough
+    by default, since a surname may well occur just once, beside its owner's address. The term is then generalised
     throughout that document to its first letters (``Jo*``), or removed if even those could disclose as much.
     A document without an identifier is never changed.
 
@@ -63,11 +64,19 @@ def _revealing_terms(texts: DataFrame, max_disclosure: float, min_texts: int, co
     with Workspace() as work:
         located = work.store(_locate_mentions(texts), "mentions")
         contexts = work.store(_contexts(located, context_terms), "contexts")
-        beside = contexts.select(*KEY, "entity", F.explode("terms").alias("term"))
-        per_text = beside.groupBy("entity", "term", "fingerprint").count()
-        pairs = per_text.groupBy("entity", "term").agg(F.sum("count").alias("together"), F.count("*").alias("texts"))
-        pairs = work.store(pairs.where(F.col("texts") >= min_texts), "co-occurrences")
-        entities = work.store(contexts.groupBy("entity").agg(F.count("*").alias("with_entity")), "entities")
+        counts = F.count("*").alias("with_entity"), (F.min("fingerprint") < F.max("fingerprint")).alias("recurs")
+        entities = work.store(contexts.groupBy("entity").agg(*counts), "entities")
+        # Where an entity has just one text, no distant term can have the support of two.
+        recurring = work.store(contexts.join(entities.where("recurs"), "entity", "left_semi"), "recurring")
+        distant = work.store(_distant_terms(located, recurring), "distant-terms")
+        close = contexts.select(*KEY, "entity", "terms", F.lit(True).alias("near"))
+        around = close.unionByName(distant.withColumn("near", F.lit(False)))
+        beside = around.select(*KEY, "entity", "near", F.explode("terms").alias("term"))
+
+        per_text = beside.groupBy("entity", "term", "fingerprint", "near").count()
+        supported = (F.count_if("near") >= max(min_texts, 1)) | (F.count("*") >= max(min_texts, 2))
+        pairs = per_text.groupBy("entity", "term").agg(F.sum("count").alias("together"), supported.alias("supported"))
+        pairs = work.store(pairs.where("supported").drop("supported"), "co-occurrences")
 
         held = texts.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
         terms = work.store(held.groupBy("term").agg(F.count("*").alias("with_term")), "terms")
@@ -136,7 +145,10 @@ def _count_leading(items: Column, holds: Callable[[Column], Column]) -> Column:
 
 
 def _contexts(located: DataFrame, context_terms: int) -> DataFrame:
-    """One row for each document and ``entity`` in it, with the distinct ``terms`` near its mentions."""
+    """One row for each document and ``entity`` in it, with the distinct ``terms`` near its mentions.
+
+    ``inside`` has the places of the terms that are part of those mentions.
+    """
 
     def describe(mention: Column) -> Column:
         before, after = mention["before"], mention["after"]
@@ -146,7 +158,16 @@ def _contexts(located: DataFrame, context_terms: int) -> DataFrame:
 
     described = located.select(*KEY, "row", F.inline(F.transform("mentions", describe)))
     terms = F.array_distinct(F.flatten(F.collect_list("terms")))
-    return described.groupBy(*KEY, "row", "entity").agg(terms.alias("terms")).drop("row")
+    inside = F.flatten(F.collect_list(_places(F.col("before"), F.col("after"))))
+    return described.groupBy(*KEY, "row", "entity").agg(terms.alias("terms"), inside.alias("inside"))
+
+
+def _distant_terms(located: DataFrame, contexts: DataFrame) -> DataFrame:
+    """For each context, the other distinct ``terms`` that its document holds outside the entity's mentions."""
+    whole = located.select("row", F.col("terms").alias("all_terms"))
+    places = F.array_except(_places(F.lit(0), F.size("all_terms")), "inside")
+    others = F.array_except(F.transform(places, lambda place: F.get("all_terms", place)), "terms")
+    return contexts.join(whole.hint("merge"), "row").select(*KEY, "entity", others.alias("terms"))
 
 
 def _places(start: Column, end: Column) -> Column:

@@ -82,6 +82,19 @@ def test_the_context_is_ten_terms_on_each_side_whatever_numbers_stand_between(sp
     assert first.sanitized_text == f"Quorbit [REDACTED] {filler}: [CARD] {filler}[REDACTED] Wexlund"
 
 
+def test_a_distant_name_goes_if_different_texts_hold_it_with_the_address(spark):
+    # The names and addresses are made up.
+    body = "please write soon " * 5
+    texts = [f"Vantrop {body * n}jv@example.org" for n in (1, 2)]
+    texts += [f"{body}Zyxwell 10.0.0.1", f"Zyxwell {body}10.0.0.1"]
+    texts += [f"Quorbit {body}10.0.0.2"] * 2
+    rows = list(enumerate([*texts, *[body] * 30]))
+    found = results_of(sanitize(documents(spark, rows)), rows)
+    masked = [f"[REDACTED] {body * n}[EMAIL]" for n in (1, 2)]
+    masked += [f"{body}[REDACTED] [IP]", f"[REDACTED] {body}[IP]"]
+    assert [row.sanitized_text for row in found] == [*masked, *[f"Quorbit {body}[IP]"] * 2, *[body] * 30]
+
+
 def test_an_empty_table(spark):
     assert sanitize(documents(spark, [])).collect() == []
 

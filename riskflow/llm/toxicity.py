@@ -26,7 +26,7 @@ _TABLE_BITS = 18
 _SLOTS = (len(_PREFIX_BYTES) + 3) << _TABLE_BITS
 
 _MIN_CUE_EVIDENCE, _MIN_CUE_PRECISION, _MIN_CUE_GAIN = 3, 0.6, 0.5
-_STRETCH_TOKENS, _CLEAN_TOKENS = 16, 150_000
+_STRETCH_TOKENS = 16
 _PASSAGE_TOKENS = 100
 _PENALTY = 0.3
 # The curve sees the texts that the field has learned by heart. Its slopes are held down, so that one stray
@@ -42,14 +42,14 @@ class SpanTagger:
     chain: Chain
 
     @classmethod
-    def fit(cls, examples: Sequence[tuple[TextBlock, np.ndarray]]) -> Self:
+    def fit(cls, examples: Sequence[tuple[TextBlock, np.ndarray]], clean_tokens: int | None) -> Self:
         """Fit on blocks of text with a flag for each alphanumeric word, true if it is toxic.
 
         Nearly all tokens are clean and alike. The fit takes every stretch that holds a word that is toxic
-        somewhere, and an even selection of the others.
+        somewhere, and an even selection of the others, of about ``clean_tokens`` tokens at most; all with ``None``.
         """
         toxic_words = np.concatenate([_cues(block)[1][0][toxic] for block, toxic in examples])
-        spacing = sum(len(toxic) for _, toxic in examples) // _CLEAN_TOKENS + 1
+        spacing = 1 if clean_tokens is None else sum(len(toxic) for _, toxic in examples) // clean_tokens + 1
         features, labels, lengths = [], [], []
         for block, toxic in examples:
             words, cues = _cues(block)
@@ -79,16 +79,28 @@ class ToxicityModel:
     curve: Chain
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_bytes: int = 20 << 20) -> Self:
+    def fit(
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_rows: int = 8000,
+        max_bytes: int = 20 << 20,
+        clean_tokens: int | None = 150_000,
+    ) -> Self:
         """Fit on at most ``max_rows`` documents and ``max_bytes`` of text; ``label`` is 1 for toxic and 0 for clean.
 
+        Within that sample the field learns from every stretch with a toxic word, and from about ``clean_tokens``
+        of the other tokens at most. ``None`` takes them all, at the cost of memory and time.
+
         A harmless sentence and an empty text are always among the examples, so a model that was given no
         toxic document, or no labels at all, finds nothing toxic.
         """
+        if clean_tokens is not None and clean_tokens < 1:
+            raise ValueError("clean_tokens must be positive")
         blocks = [(TextBlock(pa.array(["", "This is a plain sentence."])), np.zeros(2, bool))]
         blocks += labelled_blocks(labelled_sample(docs, labels, max_rows, max_bytes))
         cues = _choose_cues(blocks)
-        tagger = SpanTagger.fit([(block, _label_tokens(block, toxic, cues)) for block, toxic in blocks])
+        tagger = SpanTagger.fit([(block, _label_tokens(block, toxic, cues)) for block, toxic in blocks], clean_tokens)
 
         summaries = DenseFeatures(np.vstack([_summary(*tagger.tag(block)) for block, _ in blocks]))
         toxic = np.concatenate([toxic for _, toxic in blocks])

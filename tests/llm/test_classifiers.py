@@ -56,6 +56,18 @@ def test_toxic_words_are_found_from_document_labels_alone(spark):
     assert [found[doc_id].score for doc_id in (9000, 9001, 9002)] == [0, 0, 0]
 
 
+def test_the_bound_on_clean_tokens_can_be_set_or_lifted(spark):
+    rng = random.Random(21)
+    rows = [(n, prose(rng, 80) if n % 10 else insulting(rng)) for n in range(100)]
+    docs = documents(spark, rows)
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("label"))
+    models = [ToxicityModel.fit(docs, labels, clean_tokens=bound) for bound in (500, 10_000, None)]
+    few, enough, unbounded = (len(model.tagger.slots) for model in models)
+    assert few < enough == unbounded
+    with pytest.raises(ValueError, match="clean_tokens"):
+        ToxicityModel.fit(docs, labels, clean_tokens=0)
+
+
 def test_two_toxic_examples_are_enough_for_a_rare_language(spark):
     rng = random.Random(9)
 

@@ -41,10 +41,22 @@ def fit_toxicity(spark: SparkSession, sf_dir: str) -> ToxicityModel:
 
 
 def suffix_array_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What is left of each text without the 400-byte strings that occur twice or more, first occurrences included."""
-    result = remove_repeated_bytes(read_corpus_table(spark, sf_dir), min_length=400, keep_first=False)
-    spans, digest = _size("removed_spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
-    return result.select("doc_id", "n_bytes", "n_removed", spans, digest)
+    """What is left of each text without the 400-byte strings that occur twice or more, first occurrences included.
+
+    The last three columns give the repeated passages of over 50 words, which can be shorter than 400 bytes, and
+    what is left once these go too.
+    """
+    result = remove_repeated_bytes(read_corpus_table(spark, sf_dir), min_length=400, keep_first=False, passage_words=51)
+    return result.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        _size("removed_spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+        "n_passage_bytes",
+        _size("passage_spans").alias("n_passages"),
+        F.sha2("kept_without_passages", 256).alias("without_passages_sha256"),
+    )
 
 
 def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:

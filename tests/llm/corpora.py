@@ -1,6 +1,7 @@
 """Small corpora for the tests. All text is made up: random syllables, and odd rows on purpose."""
 
 import random
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -70,6 +71,27 @@ def results_of(result: DataFrame, rows: Sequence[Document]) -> list[Row]:
     return sorted(found, key=lambda row: (row.doc_id is None, row.doc_id, row.tie_break))
 
 
+def passage_bytes(texts: Sequence[tuple[int | None, bytes]], size: int, keep_first: bool) -> list[bytearray]:
+    """For each id and text, given in rank order: 1 for the bytes inside a repeated run of ``size`` words."""
+
+    def windows(raw: bytes) -> list[tuple[bytes, int, int]]:
+        found = list(re.finditer(rb"\S+", raw))
+        spans = [(first.start(), last.end()) for first, last in zip(found, found[size - 1 :])]
+        return [(b" ".join(raw[start:end].split()), start, end) for start, end in spans]
+
+    copies, first = Counter(), {}
+    for doc_id, raw in texts:
+        for window, start, _ in windows(raw):
+            copies[window] += 1
+            first.setdefault(window, (doc_id, raw, start))
+    marks = [bytearray(len(raw)) for _, raw in texts]
+    for (doc_id, raw), inside in zip(texts, marks):
+        for window, start, end in windows(raw):
+            if first[window] != (doc_id, raw, start) if keep_first else copies[window] > 1:
+                inside[start:end] = b"\1" * (end - start)
+    return marks
+
+
 def runs_of(flags: Sequence[bool]) -> list[tuple[int, int]]:
     edges = [at for at, (before, flag) in enumerate(zip([False, *flags], [*flags, False])) if before != flag]
     return list(zip(edges[::2], edges[1::2]))

@@ -10,7 +10,7 @@ import pytest
 from riskflow.llm import queries
 from riskflow.sources.tables import table_path
 from tests.compare import assert_matches_sql, assert_rows
-from tests.llm.corpora import data_folder, runs_of
+from tests.llm.corpora import data_folder, passage_bytes, runs_of
 
 
 def column_by_id(data_dir, table, column):
@@ -39,15 +39,27 @@ def test_repeated_bytes_of_a_corpus_of_several_blocks(spark, medium_data):
 
     texts = {doc_id: text.encode() for doc_id, text in column_by_id(medium_data, "documents", "text").items()}
     copies, expected = Counter(window for raw in texts.values() for window in windows(raw)), []
-    for doc_id, raw in texts.items():
+    for (doc_id, raw), inside in zip(texts.items(), passage_bytes(list(texts.items()), 51, keep_first=False)):
         removed = bytearray(len(raw))
         for start, end in runs_of([copies[window] > 1 for window in windows(raw)]):
             removed[start : end + 399] = b"\1" * (end + 399 - start)
         kept = bytes(byte for byte, gone in zip(raw, removed) if not gone)
-        expected.append((doc_id, len(raw), sum(removed), len(runs_of(removed)), digest(kept)))
+        rest = bytes(byte for byte, *gone in zip(raw, removed, inside) if not any(gone))
+        passages = sum(inside), len(runs_of(inside)), digest(rest)
+        expected.append((doc_id, len(raw), sum(removed), len(runs_of(removed)), digest(kept), *passages))
     assert_rows(queries.suffix_array_dedup(spark, medium_data), expected)
 
 
+def test_a_passage_of_over_fifty_words_is_found_though_it_has_under_400_bytes(spark, tmp_path):
+    over, fifty = (" ".join(f"{letter}{n}" for n in range(size)) for letter, size in [("é", 51), ("b", 50)])
+    texts = [f"one {over} two", f"three {over}", f"four {fifty} five", f"six {fifty}"]
+    folder = data_folder(spark, tmp_path, documents=[(n, text, *[None] * 5) for n, text in enumerate(texts)])
+    passages = [(len(over.encode()), 1, digest(rest)) for rest in (b"one  two", b"three ")]
+    passages += [(0, 0, digest(text.encode())) for text in texts[2:]]
+    expected = [(n, len(raw), 0, 0, digest(raw), *passages[n]) for n, raw in enumerate(map(str.encode, texts))]
+    assert_rows(queries.suffix_array_dedup(spark, folder), expected)
+
+
 @pytest.mark.parametrize(
     ("query", "table", "truth", "fold", "folds", "accuracy"),
     [

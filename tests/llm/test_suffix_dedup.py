@@ -7,7 +7,7 @@ import pytest
 
 from riskflow.llm.suffix_dedup import remove_repeated_bytes
 from riskflow.session import session_settings
-from tests.llm.corpora import documents, odd_rows, prose, results_of, runs_of
+from tests.llm.corpora import documents, odd_rows, passage_bytes, prose, results_of, runs_of
 
 
 def check(spark, rows, length, keep_first, **options):
@@ -54,5 +54,23 @@ def test_dense_repeats_whether_or_not_buckets_are_split(spark, length, keep_firs
         check(spark, rows + odd_rows(rng), length, keep_first, bucket_pieces=bucket_pieces)
 
 
+@pytest.mark.parametrize(("size", "keep_first", "bucket_pieces"), [(9, True, 3), (9, False, 1024), (1, True, 1024)])
+def test_repeated_runs_of_words_whatever_their_bytes_and_spacing(spark, size, keep_first, bucket_pieces):
+    rng = random.Random(size + bucket_pieces)
+    spaced = [word + space for word in ("a", "é" * 20) for space in (" ", "\n", " \t")]
+    rows = [(rng.randrange(60), "".join(rng.choices(spaced, k=rng.randrange(30)))) for _ in range(50)]
+    found = check(spark, rows + odd_rows(rng), 150, keep_first, bucket_pieces=bucket_pieces, passage_words=size)
+    texts = [(row.doc_id, (row.text or "").encode()) for row in found]
+    for row, (_, raw), inside in zip(found, texts, passage_bytes(texts, size, keep_first)):
+        assert (row.n_passage_bytes, row.passage_spans) == (sum(inside), runs_of(inside))
+        gone = {at for start, end in row.removed_spans + row.passage_spans for at in range(start, end)}
+        assert row.kept_without_passages == bytes(byte for at, byte in enumerate(raw) if at not in gone)
+
+
+def test_passages_among_texts_without_a_word(spark):
+    found = check(spark, [(1, None), (2, " \n")], 400, keep_first=False, passage_words=51)
+    assert [(row.passage_spans, row.kept_without_passages) for row in found] == [([], b""), ([], b" \n")]
+
+
 def test_an_empty_table(spark):
     assert check(spark, [], 400, keep_first=True) == []
